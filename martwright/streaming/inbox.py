@@ -1,0 +1,58 @@
+"""The folder in which a raw table's rows arrive as files."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from martwright.operators.rows import batches
+from martwright.sources.files import write_files
+from martwright.sources.raw import SCHEMAS, read_raw
+from martwright.warehouse import Warehouse
+
+BatchLoad = Callable[[DataFrame], None]
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """Parquet files of ``table`` arriving in ``<warehouse>/inbox/<table>``.
+
+    ``max_batch_bytes`` keeps a backlog from becoming one enormous micro-batch.
+    """
+
+    warehouse: Warehouse
+    table: str
+    max_batch_bytes: int = 256 << 30
+
+    @property
+    def path(self) -> str:
+        """Where producers put their files."""
+        return f"{self.warehouse.root}/inbox/{self.table}"
+
+    def follow(self, consumer: str, load: BatchLoad, every: str | None = None) -> StreamingQuery:
+        """Start passing the files that ``consumer`` has not finished to ``load``, batch by batch.
+
+        With ``every``, such as ``"5 minutes"``, the stream keeps watching the folder. Without it,
+        the stream ends when it has caught up. Either way the next start resumes where it stopped.
+        """
+        reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.table])
+        arrivals = reader.option("maxBytesPerTrigger", self.max_batch_bytes).option("maxFileAge", "36500d").parquet(self.path)
+        return (
+            arrivals.writeStream.foreachBatch(lambda rows, batch_id: load(rows))
+            .option("checkpointLocation", f"{self.warehouse.root}/streams/{consumer}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
+
+    def replay(self, data_dir: str, arrival: str, deliveries: int, consumer: str, load: BatchLoad) -> None:
+        """Deliver the archived table in order of ``arrival``, catching up and stopping after each delivery."""
+        archive = read_raw(self.warehouse.spark, data_dir, self.table)
+        shares = [number / deliveries for number in range(1, deliveries)]
+        cuts = archive.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
+        for rows in batches(archive, arrival, cuts or []):
+            write_files(rows, self.path, mode="append")
+            self.follow(consumer, load).awaitTermination()
