@@ -6,27 +6,31 @@ from __future__ import annotations
 def ratio(numerator: str, denominator: str, places: int = 2) -> str:
     """A quotient rounded half away from zero, in integers, since DuckDB divides decimals as doubles."""
     top, bottom = (f"(({value})::DECIMAL(30,7) * 10000000)::HUGEINT" for value in (numerator, denominator))
-    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
+    magnitude = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = f"sign({top}) * sign({bottom}) * ({magnitude})"
     return f"(({units})::DECIMAL(30,0) * {10**-places:.{places}f})::DECIMAL(18,{places})"
 
 
 def title_case(text: str) -> str:
     """Lower case after a letter or digit, upper case elsewhere."""
     letter = f"({text})[i]"
-    cased = rf"CASE WHEN i > 1 AND regexp_matches(({text})[i - 1], '[\pL\p{{Nd}}]') THEN lower({letter}) ELSE upper({letter}) END"
+    continues_word = rf"i > 1 AND regexp_matches(({text})[i - 1], '[\pL\p{{Nd}}]')"
+    cased = f"CASE WHEN {continues_word} THEN lower({letter}) ELSE upper({letter}) END"
     joined = f"array_to_string(list_transform(range(1, length({text}) + 1), lambda i: {cased}), '')"
     return f"CASE WHEN {text} = '' THEN '' ELSE {joined} END"
 
 
 def real_date(text: str) -> str:
     """A real ``yyyy-MM-dd`` day, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    is_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {is_formed} THEN try_cast({text} AS DATE) END"
 
 
 def utc_instant(text: str) -> str:
     """An ISO 8601 time with a zone as UTC, else null."""
     pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))) END"
+    as_utc = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {as_utc} END"
 
 
 def business_date(utc_time: str) -> str:

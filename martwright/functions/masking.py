@@ -22,7 +22,7 @@ def mask_email(email: ColumnOrName) -> Column:
 
 def mask_digits(text: ColumnOrName, keep_last: int = 4) -> Column:
     """Turn every digit but the last few into ``*`` and keep all other characters."""
-    return F.regexp_replace(text, f"[0-9](?=(?:[^0-9]*+[0-9]){{{keep_last}}})", "*")
+    return F.regexp_replace(text, rf"\d(?=(?:\D*+\d){{{keep_last}}})", "*")
 
 
 def pseudonym(text: ColumnOrName, secret: str) -> Column:

@@ -15,6 +15,13 @@ MONEY = "decimal(18,2)"
 _EXACT_IN_DOUBLE = 1e12
 
 
+def parse_number(text: ColumnOrName, kind: str) -> Column:
+    """Digits with an optional sign, and for a decimal ``kind`` an optional point; null if they do not fit."""
+    text = as_column(text)
+    digits = r"(\d+(\.\d*)?|\.\d+)" if kind.startswith("decimal") else r"\d+"
+    return F.when(text.rlike(rf"\A[+-]?{digits}\z"), text.try_cast(kind))
+
+
 def money(amount: ColumnOrName) -> Column:
     """The amount in the type that all reported totals share."""
     return as_column(amount).cast(MONEY)

@@ -23,10 +23,10 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
 
 
 def parse_json_records(text: ColumnOrName, record_type: str) -> Column:
-    """The records of a document that is either one object or an array of them; else null."""
-    text = as_column(text)
-    as_array = parse_json(text, f"array<{record_type}>")
-    return F.when(text.rlike(r"\A\s*\["), as_array).otherwise(F.array_compact(F.array(parse_json(text, record_type))))
+    """The records of a document that is either one object or an array of them. Anything else has none."""
+    is_array = as_column(text).rlike(r"\A\s*\[")
+    records = F.when(is_array, parse_json(text, f"array<{record_type}>"))
+    return F.array_compact(F.coalesce(records, F.array(parse_json(text, record_type))))
 
 
 def first_entry(mapping: ColumnOrName) -> Column:

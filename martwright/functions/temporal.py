@@ -49,8 +49,17 @@ def parse_instant(text: ColumnOrName) -> Column:
     text = as_column(text)
     has_seconds = F.substring(text, 17, 1) == ":"
     complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    micros = F.unix_micros(complete.try_cast("timestamp_ltz"))
-    return F.when(text.rlike(rf"\A{_ISO_INSTANT}\z"), F.timestamp_add("MICROSECOND", micros, moment(_EPOCH)))
+    return F.when(text.rlike(rf"\A{_ISO_INSTANT}\z"), to_utc_clock(complete.try_cast("timestamp_ltz")))
+
+
+def to_utc_clock(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows at a ``timestamp_ltz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
+def to_instant(utc_time: ColumnOrName) -> Column:
+    """A UTC time, cut to the second, as the ``timestamp_ltz`` that a watermark needs."""
+    return F.timestamp_seconds(_epoch_seconds(as_column(utc_time)))
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:

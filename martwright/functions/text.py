@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
 
-_WORDS_AND_GAPS = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
+_WORDS_AND_GAPS = r"\p{javaLetterOrDigit}+|\P{javaLetterOrDigit}+"
 
 
 def normalize_key(text: ColumnOrName) -> Column:
@@ -63,9 +63,9 @@ def short_digest(text: ColumnOrName, length: int = 8) -> Column:
 
 def digits_only(text: ColumnOrName) -> Column:
     """The digits 0-9 of the text; null if it has none."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(text, r"\D+", ""), F.lit(""))
 
 
 def safe_name(text: ColumnOrName, max_length: int = 64) -> Column:
     """A label fit for a table or folder name: anything but ASCII letters and digits becomes ``_``."""
-    return F.substring(F.regexp_replace(text, "[^A-Za-z0-9]", "_"), 1, max_length)
+    return F.substring(F.regexp_replace(text, r"\W", "_"), 1, max_length)

@@ -51,6 +51,7 @@ from martwright.plans.trips.analytics import (
     trip_column_profile,
     trip_fare_sequence,
     trip_features,
+    trips_per_holiday,
 )
 from martwright.plans.trips.fare_model import fare_model_check
 from martwright.plans.trips.layouts import trips_compaction, trips_format_conversion, trips_partitioned_layout
@@ -60,6 +61,7 @@ from martwright.plans.uploads.csv_orders import csv_orders_load, csv_schema_infe
 from martwright.plans.users.activity import post_activity_daily_incremental, user_post_summary_incremental
 from martwright.plans.users.addresses import (
     posts_with_address_at_time,
+    user_address_changes,
     user_address_snapshot,
     user_load_change_summary,
     users_as_of,
@@ -83,6 +85,7 @@ from martwright.plans.weather.countries import (
 )
 from martwright.plans.weather.daily import daily_weather_mart, weather_quality_summary, weather_staging_upsert
 from martwright.plans.weather.positions import position_readings_load
+from martwright.streaming.polls import stream_poll_health
 from martwright.streaming.sales import stream_daily_sales
 from martwright.streaming.trips import stream_hourly_zone_trips, stream_trips_to_table
 
@@ -142,6 +145,7 @@ JOBS_BY_AREA = {
         post_activity_daily_incremental,
         user_address_snapshot,
         users_as_of,
+        user_address_changes,
         posts_with_address_at_time,
         user_load_change_summary,
         user_dimension_mart,
@@ -182,6 +186,7 @@ JOBS_BY_AREA = {
         trip_features,
         daily_trip_summary,
         holiday_trip_effect,
+        trips_per_holiday,
         top_fares_per_day,
         trip_fare_sequence,
         first_last_trip_per_day,
@@ -198,6 +203,7 @@ JOBS_BY_AREA = {
         trips_gold_airport,
     ),
     "streaming": (
+        stream_poll_health,
         stream_daily_sales,
         stream_trips_to_table,
         stream_hourly_zone_trips,

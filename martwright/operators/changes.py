@@ -93,7 +93,8 @@ def change_summary(before: DataFrame, after: DataFrame, keys: Sequence[str], **t
     ``totals`` are further aggregates over each key's ``old`` and ``new`` row, taken in the same pass.
     """
     content = F.struct(*[name for name in after.columns if name not in keys])
-    pairs = before.select(*keys, content.alias("old")).join(after.select(*keys, content.alias("new")), list(keys), "full")
+    earlier, later = before.select(*keys, content.alias("old")), after.select(*keys, content.alias("new"))
+    pairs = earlier.join(later, list(keys), "full")
     old, new = F.col("old"), F.col("new")
     return pairs.agg(
         *named(totals),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -14,7 +14,7 @@ from martwright.functions.conditions import all_present
 from martwright.operators.joins import enrich
 from martwright.operators.keys import number_rows
 from martwright.operators.rows import first_per_key, named
-from martwright.session import side_by_side
+from martwright.session import side_by_side, spool
 
 UNKNOWN_MEMBER_KEY = 0
 
@@ -96,16 +96,28 @@ class Star:
     """A fact table and its dimensions, each listed under the column that it shares with the fact.
 
     Callers ask for attributes by name, and only the dimensions that hold them are joined.
+    ``derived`` names the dimensions that are computed from a large source instead of stored.
     """
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
+    derived: Collection[str] = ()
 
     def widen(self, attributes: Sequence[str]) -> DataFrame:
-        """Every fact with the given attributes."""
+        """Every fact with the given attributes.
+
+        Derived dimensions are computed first. Spark then knows which are small enough to
+        broadcast, and does not shuffle the fact just to find that out.
+        """
+        located = self._locate(attributes)
+
+        def lookup(key: str) -> DataFrame:
+            members = self.dimensions[key].select(key, *located[key])
+            return spool(members) if key in self.derived else members
+
         rows = self.fact
-        for key, wanted in self._locate(attributes).items():
-            rows = enrich(rows, self.dimensions[key].select(key, *wanted), [key])
+        for key, members in zip(located, side_by_side(rows.sparkSession, *[partial(lookup, key) for key in located])):
+            rows = enrich(rows, members, [key])
         return rows
 
     def summarize(self, attributes: Sequence[str], **measures: Column) -> DataFrame:

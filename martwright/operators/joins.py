@@ -59,7 +59,8 @@ def lookup_normalized(
     one per key before the join.
     """
     newest = latest_per_key(records.withColumn("_match", normalize(key)).drop(key), ["_match"], newest_by)
-    return enrich(rows.withColumn("_match", normalize(key)), newest.select("_match", *columns), ["_match"]).drop("_match")
+    matched = enrich(rows.withColumn("_match", normalize(key)), newest.select("_match", *columns), ["_match"])
+    return matched.drop("_match")
 
 
 def join_as_of(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import enrich
 from martwright.operators.rows import union_all
-from martwright.session import materialize, materialize_and_count
+from martwright.session import materialize, materialize_and_count, spool
 
 
 def linked_groups(records: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFrame:
@@ -44,10 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so chains of any length need a logarithmic number of passes and linear work.
     """
     relabelings = []
-    edges, edge_count = materialize_and_count(_without_loops(edges))
+    edges = materialize(_without_loops(edges))
     for seed in itertools.count():
-        ends = _in_both_directions(edges)
-        relabelings.append(materialize(_lowest_neighbours(ends, seed)))
+        relabelings.append(spool(_lowest_neighbours(_in_both_directions(edges), seed)))
         edges, edge_count = materialize_and_count(_without_loops(_relabel(edges, relabelings[-1])))
         if not edge_count:
             break

@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.conditions import all_of
 from martwright.functions.numbers import percent
-from martwright.operators.rows import named, union_all
+from martwright.operators.rows import named
 from martwright.session import materialize
 
 Levels = Sequence[Sequence[str]]
@@ -45,36 +46,55 @@ def measures_by_level(
 
     Distinct counts do not add up, so Spark alone would shuffle a copy of the facts for each
     level and count. Instead, every id marks the one finest cell in which it counts for each
-    cell of each level. Those marks do add up, so the facts are shuffled once per id column
-    and only the small table of finest cells is rolled up. An id's window holds at most one
-    row per finest cell.
+    cell of each level. Those marks do add up, so only the small table of finest cells is
+    rolled up. An id's window holds at most one row per finest cell. The id columns must be
+    of one type.
     """
-    cell_tables = [facts.groupBy(*attributes).agg(*named({name: F.sum(value) for name, value in sums.items()}))]
-    for name, id_column in distinct_counts.items():
-        visits = facts.where(F.col(id_column).isNotNull()).select(id_column, *attributes).distinct()
-        marks = {}
-        for index, level in enumerate(levels):
-            others = [attribute for attribute in attributes if attribute not in level]
-            first_visit = F.row_number().over(Window.partitionBy(id_column, *level).orderBy(*others)) == 1
-            marks[f"{name}_{index}"] = first_visit if others else F.lit(True)
-        marked = visits.repartition(id_column).withColumns(marks)
-        cell_tables.append(marked.groupBy(*attributes).agg(*[F.count_if(mark).alias(mark) for mark in marks]))
-
-    cells = union_all(cell_tables)
-    totals = cells.groupingSets([list(level) for level in levels], *attributes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *[F.sum(name).alias(name) for name in cells.columns if name not in attributes],
+    counter, is_first_counter = F.col("_counter"), F.col("_counter") == 0
+    ids = F.array(*distinct_counts.values())
+    visits = (
+        facts.select(*attributes, *named(sums), F.posexplode(ids).alias("_counter", "_id"))
+        .groupBy(counter, "_id", *attributes)
+        .agg(*[F.sum(F.when(is_first_counter, F.col(name))).alias(name) for name in sums])
     )
 
-    def at_own_level(name: str) -> Column:
+    # Sorted by a level's attributes first, a row opens a new cell of that level if they differ from the row before.
+    rows_before, marks = {}, {}
+    for level in levels:
+        order = _sort_order(attributes, level)
+        before = f"_before_{'_'.join(order)}"
+        rows_before[before] = F.lag(F.struct(*attributes)).over(Window.partitionBy(counter, "_id").orderBy(*order))
+        is_same_cell = F.col(before).isNotNull() & all_of(F.col(name).eqNullSafe(F.col(before)[name]) for name in level)
+        marks[f"_mark_{_rolled_up(attributes, level)}"] = F.count_if(F.col("_id").isNotNull() & ~is_same_cell)
+    cells = (
+        visits.withColumns(rows_before)
+        .groupBy(counter, *attributes)
+        .agg(*[F.sum(name).alias(name) for name in sums], *named(marks))
+    )
+
+    def count_at_own_level(index: int) -> Column:
         choices = [
-            F.when(F.col("rolled_up") == _rolled_up(attributes, level), F.col(f"{name}_{index}"))
-            for index, level in enumerate(levels)
+            F.when(F.grouping_id() == bits, F.sum(F.when(counter == index, F.col(f"_mark_{bits}"))))
+            for bits in (_rolled_up(attributes, level) for level in levels)
         ]
-        return F.coalesce(*choices, F.lit(0)).alias(name)
+        return F.coalesce(*choices)
 
-    return totals.select("rolled_up", *attributes, *sums, *map(at_own_level, distinct_counts))
+    totals = cells.groupingSets([list(level) for level in levels], *attributes).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        *[F.sum(name).alias(name) for name in sums],
+        *[count_at_own_level(index).alias(name) for index, name in enumerate(distinct_counts)],
+    )
+    return totals.select("rolled_up", *attributes, *sums, *distinct_counts)
 
 
 def _rolled_up(attributes: Sequence[str], level: Sequence[str]) -> int:
     return sum(1 << bit for bit, attribute in enumerate(reversed(attributes)) if attribute not in level)
+
+
+def _sort_order(attributes: Sequence[str], level: Sequence[str]) -> list[str]:
+    """The attributes with the level's first. Rotations are preferred, so that many levels share one sort."""
+    for start in range(len(attributes)):
+        rotation = [*attributes[start:], *attributes[:start]]
+        if set(rotation[: len(level)]) == set(level):
+            return rotation
+    return [*level, *[attribute for attribute in attributes if attribute not in level]]

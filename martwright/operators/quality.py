@@ -35,7 +35,9 @@ def quarantine(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
 
 def violations_per_rule(rows: DataFrame, rules: Rules) -> DataFrame:
     """Each ``rule`` with its number of ``violations``, from one pass."""
-    counts = [F.struct(F.lit(name).alias("rule"), F.count_if(broken).alias("violations")) for name, broken in rules.items()]
+    counts = [
+        F.struct(F.lit(name).alias("rule"), F.count_if(broken).alias("violations")) for name, broken in rules.items()
+    ]
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 

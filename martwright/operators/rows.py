@@ -26,7 +26,8 @@ def conform(rows: DataFrame, target: Mapping[str, tuple[ColumnOrName, str]]) ->
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls by a default per column, keeping each column's type."""
     types = {field.name: field.dataType for field in rows.schema}
-    return rows.withColumns({name: F.coalesce(name, F.lit(value).cast(types[name])) for name, value in defaults.items()})
+    filled = {name: F.coalesce(name, F.lit(value).cast(types[name])) for name, value in defaults.items()}
+    return rows.withColumns(filled)
 
 
 def add_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

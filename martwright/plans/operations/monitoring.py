@@ -37,7 +37,8 @@ def run_step_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """
     Warehouse(spark, warehouse_dir).report("recent_run_steps", recent_run_steps(spark, data_dir))
     step = ["feed_id", "logical_date", "step_name"]
-    outcome = [F.col(name).alias(f"last_{name}") for name in ("run_id", "status", "rows_loaded", "message", "finished_at")]
+    shown = ("run_id", "status", "rows_loaded", "message", "finished_at")
+    outcome = [F.col(name).alias(f"last_{name}") for name in shown]
     return (
         read_raw(spark, data_dir, "run_log")
         .groupBy(*step)

@@ -51,7 +51,8 @@ def pending_load_dates(
 ) -> DataFrame:
     """Each feed's queue of days to load, oldest first. The open day is due once all others are done."""
     days = unfinished_days(read_raw(spark, data_dir, "run_log"), read_polls(spark, data_dir), first_day, open_day)
-    queue = days.withColumn("queue_position", F.row_number().over(Window.partitionBy("feed_id").orderBy("logical_date")))
+    oldest_first = Window.partitionBy("feed_id").orderBy("logical_date")
+    queue = days.withColumn("queue_position", F.row_number().over(oldest_first))
     return queue.where((F.col("reason") != "open_day") | (F.col("queue_position") == 1))
 
 

@@ -28,7 +28,8 @@ def recorded_source(polls: DataFrame) -> Source:
     """A source that replays recorded attempts. An attempt that was not recorded gets no answer."""
 
     def ask(requests: DataFrame, attempt_no: int) -> DataFrame:
-        recorded = polls.where(F.col("attempt_no") == attempt_no).select(*REQUEST, "response_id", "http_status", "orders")
+        attempts = polls.where(F.col("attempt_no") == attempt_no)
+        recorded = attempts.select(*REQUEST, "response_id", "http_status", "orders")
         return requests.join(first_per_key(recorded, REQUEST, ["response_id"]).drop("response_id"), REQUEST, "left")
 
     return ask

@@ -66,9 +66,9 @@ def with_labels(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
 
 def refresh_sales(warehouse: Warehouse, also: Collection[date] = ()) -> None:
     """Rebuild the days whose staged orders changed, and the days in ``also``, logging each."""
-    sales = warehouse.table(SALES_TABLE, "sales_date")
+    sales, orders = warehouse.table(SALES_TABLE, "sales_date"), orders_table(warehouse)
     with warehouse.log.step("build_analytics") as step:
-        days = refresh_days(sales, orders_table(warehouse), lambda orders: with_labels(warehouse, daily_totals(orders)), also)
+        days = refresh_days(sales, orders, lambda staged: with_labels(warehouse, daily_totals(staged)), also)
         step.rows_by_day = dict.fromkeys(days, 0) | rows_per_day(sales.read_days(days), "sales_date")
 
 
@@ -85,7 +85,9 @@ def daily_orders_load(
     warehouse, polls = Warehouse(spark, warehouse_dir), read_polls(spark, data_dir)
     if logical_dates:
         polls = polls.where(F.col("logical_date").isin(*logical_dates))
-    side_by_side(spark, partial(refresh_masters, warehouse, data_dir), partial(stage_orders, warehouse, complete_entries(polls)))
+    side_by_side(
+        spark, partial(refresh_masters, warehouse, data_dir), partial(stage_orders, warehouse, complete_entries(polls))
+    )
     refresh_sales(warehouse, also=logical_dates)
     return warehouse.read(SALES_TABLE)
 
@@ -141,7 +143,8 @@ def orders_publish_gate(spark: SparkSession, data_dir: str, warehouse_dir: str |
         (failing_orders == 0).alias("published"),
         F.when(failing_orders == 0, F.count("*")).otherwise(0).alias("published_rows"),
     )
-    verdicts = warehouse.store_all("reports", {"sales_gate": verdicts, "blocked_sales_days": unknown.distinct()})["sales_gate"]
+    findings = {"sales_gate": verdicts, "blocked_sales_days": unknown.distinct()}
+    verdicts = warehouse.store_all("reports", findings)["sales_gate"]
     _publish_passing_days(warehouse, totals, verdicts)
     return verdicts
 
@@ -156,7 +159,9 @@ def order_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_ok(), F.array_size("orders")).alias("listed"),
     ).distinct()
     polled = answers.groupBy("logical_date").agg(
-        F.count("*").alias("responses"), F.sum("declared").alias("declared_orders"), F.sum("listed").alias("raw_entries")
+        F.count("*").alias("responses"),
+        F.sum("declared").alias("declared_orders"),
+        F.sum("listed").alias("raw_entries"),
     )
     loaded = (
         latest_orders(polls, ["order_date", "store_id", "product_id"])
@@ -181,4 +186,5 @@ def _publish_passing_days(warehouse: Warehouse, totals: DataFrame, verdicts: Dat
     published = warehouse.table(PUBLISHED_TABLE, "sales_date")
     with warehouse.log.step("publish_sales") as step:
         days = (passes.keys() | published.days()) - blocked
-        step.rows_loaded = published.replace_days(with_labels(warehouse, totals.where(F.col("sales_date").isin(days))), days)
+        passing = with_labels(warehouse, totals.where(F.col("sales_date").isin(days)))
+        step.rows_loaded = published.replace_days(passing, days)

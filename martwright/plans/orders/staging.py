@@ -78,7 +78,8 @@ def orders_staging_upsert(
     """
     warehouse, polls = Warehouse(spark, warehouse_dir), read_polls(spark, data_dir)
     _, refused = quarantine(list_entries(polls), required_fields(*REQUIRED_FIELDS))
-    warehouse.report("refused_order_entries", refused.select("response_id", "position", "order_id", "failed_rules").distinct())
+    refusals = refused.select("response_id", "position", "order_id", "failed_rules").distinct()
+    warehouse.report("refused_order_entries", refusals)
     for answers in batches(polls, "fetched_at", cuts):
         stage_orders(warehouse, complete_entries(answers))
     return orders_table(warehouse).read().select("order_id", *ORDER_FIELDS, "loaded_at")

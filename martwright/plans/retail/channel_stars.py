@@ -53,7 +53,8 @@ def webshop_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     warehouse, export = Warehouse(spark, warehouse_dir), read_export(spark, data_dir)
     valid = export.where(all_present(*WEBSHOP_REQUIRED))
     sale_order = ["order_date", "order_id", "product_code", "line_no"]
-    lines = valid.select(*sale_order, "customer_id", "quantity", money(F.col("quantity") * F.col("unit_price")).alias("amount"))
+    amount = money(F.col("quantity") * F.col("unit_price")).alias("amount")
+    lines = valid.select(*sale_order, "customer_id", "quantity", amount)
     dimensions, sales, source_rows, _ = side_by_side(
         spark,
         partial(_store_dimensions, warehouse, valid, WEBSHOP_DIMENSIONS),
@@ -62,7 +63,8 @@ def webshop_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         partial(_report_refused, warehouse, "webshop_refused_lines", export, WEBSHOP_REQUIRED),
     )
     keys = ["sale_key", "order_date", "order_id", "customer_key", "product_key"]
-    facts = warehouse.store("webshop.fact_sales", add_dimension_keys(sales, dimensions).select(*keys, "quantity", "amount"))
+    keyed = add_dimension_keys(sales, dimensions).select(*keys, "quantity", "amount")
+    facts = warehouse.store("webshop.fact_sales", keyed)
     tables = [*WEBSHOP_DIMENSIONS.values(), "webshop.fact_sales"]
     warehouse.report_row_counts("webshop_star_rows", tables, retail_export=source_rows)
 
@@ -114,14 +116,17 @@ def segment_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             "product": BRANDED_PRODUCT.members(valid, LINE_ORDER).select(product, "product_category"),
         },
     )
-    totals = star.summarize(["customer_segment", "product_category"], line_count=F.count("*"), revenue=F.sum("total_amount"))
+    totals = star.summarize(
+        ["customer_segment", "product_category"], line_count=F.count("*"), revenue=F.sum("total_amount")
+    )
     return totals.withColumn("revenue", money("revenue"))
 
 
 def webshop_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and computed revenue of the web shop's facts per product code."""
     valid = read_export(spark, data_dir).where(all_present(*WEBSHOP_REQUIRED))
-    star = Star(valid.select("product_code", *WEBSHOP_MEASURES), {"product_code": WEBSHOP_PRODUCT.members(valid, LINE_ORDER)})
+    products = WEBSHOP_PRODUCT.members(valid, LINE_ORDER)
+    star = Star(valid.select("product_code", *WEBSHOP_MEASURES), {"product_code": products})
     totals = star.summarize(
         ["product_code", *WEBSHOP_PRODUCT.attributes],
         total_quantity=F.sum("quantity"),
@@ -130,7 +135,9 @@ def webshop_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("revenue", money("revenue"))
 
 
-def _store_dimensions(warehouse: Warehouse, valid: DataFrame, tables: Mapping[Dimension, str]) -> dict[Dimension, DataFrame]:
+def _store_dimensions(
+    warehouse: Warehouse, valid: DataFrame, tables: Mapping[Dimension, str]
+) -> dict[Dimension, DataFrame]:
     def store(dimension: Dimension) -> DataFrame:
         return warehouse.store(tables[dimension], dimension.build(valid, LINE_ORDER))
 

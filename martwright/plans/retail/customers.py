@@ -48,6 +48,8 @@ def customer_keys_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = RUN_CUTS
 ) -> DataFrame:
     """Grow the stored customer dimension in runs divided at ``cuts``, and return it."""
+    if any(cut.day != 1 for cut in cuts):
+        raise ValueError("a month is one batch, so runs can be divided only at the first of a month")
     warehouse = Warehouse(spark, warehouse_dir)
     for lines in batches(read_export(spark, data_dir), "order_date", cuts):
         extend_customers(warehouse, lines)
@@ -76,7 +78,8 @@ def customer_history_load(
     for lines in batches(read_export(spark, data_dir), "order_date", cuts):
         with warehouse.log.step("load_customer_history") as step:
             versions = customer_versions(table.read_if_exists(), lines)
-            step.rows_loaded = table.replace(fill_keys(versions, "customer_key", ["customer_id", "valid_from"]), "snapshot")
+            keyed = fill_keys(versions, "customer_key", ["customer_id", "valid_from"])
+            step.rows_loaded = table.replace(keyed, "snapshot")
     return with_inclusive_ends(table.read()).select(
         "customer_key", "customer_id", "city", "segment", "valid_from", "valid_to", "is_current"
     )

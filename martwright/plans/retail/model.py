@@ -61,7 +61,8 @@ def with_name_parts(customers: DataFrame) -> DataFrame:
 def star_over_export(export: DataFrame) -> Star:
     """The star as a view of the export, joined on natural keys. Nothing has to be loaded first."""
     spark = export.sparkSession
-    members = {dimension.natural_key[0]: dimension.members(export, LINE_ORDER) for dimension in (CUSTOMER, PRODUCT, STORE)}
+    described = {"customer_id": CUSTOMER, "product_name": PRODUCT, "store_name": STORE}
+    members = {key: dimension.members(export, LINE_ORDER) for key, dimension in described.items()}
     fact = export.where(is_sale()).select(
         "line_no",
         "order_id",
@@ -74,7 +75,7 @@ def star_over_export(export: DataFrame) -> Star:
         "total_amount",
     )
     times = {"full_date": calendar_between(spark, FIRST_DAY, LAST_DAY), "time_key": time_dimension(spark)}
-    return Star(fact, {**members, **times})
+    return Star(fact, members | times, derived=members.keys())
 
 
 def stored_star(warehouse: Warehouse) -> Star:

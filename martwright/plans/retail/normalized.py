@@ -153,10 +153,13 @@ def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame])
         STORE: tables["stores"],
         PAYMENT: tables["payment_methods"],
     }
-    members = {dimension: rows.select(*dimension.natural_key, *dimension.attributes) for dimension, rows in sources.items()}
+    members = {
+        dimension: rows.select(*dimension.natural_key, *dimension.attributes) for dimension, rows in sources.items()
+    }
 
     payments = tables["payments"].select("order_key", "payment_id", "payment_method_id")
-    orders = tables["order_headers"].where(in_calendar()).join(first_per_key(payments, ["order_key"], ["payment_id"]), "order_key")
+    first_payments = first_per_key(payments, ["order_key"], ["payment_id"])
+    orders = tables["order_headers"].where(in_calendar()).join(first_payments, "order_key")
     sales = enrich(tables["order_lines"], orders, ["order_key"], "inner")
     for parent in ("products", "stores", "payment_methods"):
         sales = enrich(sales, tables[parent], [PRIMARY_KEYS[parent]])

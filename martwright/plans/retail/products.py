@@ -33,7 +33,8 @@ def store_snowflake(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     slim_products, branches = snowflake(products, [CATEGORY, BRAND])
     tables = {"dim_product": slim_products, "dim_category": branches[CATEGORY], "dim_brand": branches[BRAND]}
     stored = warehouse.store_all("snowflake", tables)
-    return enrich(enrich(stored["dim_product"], stored["dim_category"], [CATEGORY.key]), stored["dim_brand"], [BRAND.key])
+    with_categories = enrich(stored["dim_product"], stored["dim_category"], [CATEGORY.key])
+    return enrich(with_categories, stored["dim_brand"], [BRAND.key])
 
 
 def product_snowflake(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

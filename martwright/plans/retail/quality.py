@@ -9,6 +9,7 @@ from martwright.functions.conditions import all_present
 from martwright.operators.quality import attribute_conflicts, quarantine, repeated_rows, violations_per_rule
 from martwright.operators.rows import union_all
 from martwright.plans.retail.model import CUSTOMER, LINE_ORDER, PRODUCT, STORE, in_calendar, read_export
+from martwright.session import materialize
 from martwright.warehouse import Warehouse
 
 ACCEPTED_PAYMENTS = ("Card", "Cash", "Gift card", "Transfer", "Invoice")
@@ -33,7 +34,8 @@ def retail_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Store clean and quarantined lines apart, and return the verdict on every line."""
     warehouse, export, rules = Warehouse(spark, warehouse_dir), read_export(spark, data_dir), line_rules()
     repeats = warehouse.report("retail_repeated_lines", repeated_rows(export, LINE_ORDER))
-    clean, refused = quarantine(export.join(repeats.withColumn("is_repeat", F.lit(True)), LINE_ORDER, "left"), rules)
+    marked = materialize(export.join(repeats.withColumn("is_repeat", F.lit(True)), LINE_ORDER, "left"))
+    clean, refused = quarantine(marked, rules)
     stored = warehouse.store_all(
         "staging", {"retail_clean": clean.drop("is_repeat"), "retail_quarantine": refused.drop("is_repeat")}
     )
@@ -41,7 +43,7 @@ def retail_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     broken = {name: F.find_in_set(F.lit(name), "failed_rules") > 0 for name in rules}
     warehouse.report("retail_violations", violations_per_rule(refused, broken))
-    verdicts = union_all([clean.select("line_no", F.lit("").alias("failed_rules")), refused.select("line_no", "failed_rules")])
+    verdicts = clean.withColumn("failed_rules", F.lit("")).unionByName(refused)
     return verdicts.select("line_no", (F.col("failed_rules") == "").alias("is_clean"), "failed_rules")
 
 

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.conditions import all_present, band, is_true
+from martwright.functions.conditions import all_present, band
 from martwright.functions.numbers import exact_mean, exact_sum, from_hundredths, hundredths, ratio
 from martwright.functions.temporal import day_name
 from martwright.operators import checks
 from martwright.operators.ordered import OrderedGroups, following, previous, running_count, running_sum
 from martwright.operators.quality import profile
 from martwright.operators.ranking import top_k, top_n_per_group
-from martwright.operators.rows import first_and_last
+from martwright.operators.rows import first_and_last, named
 from martwright.plans.trips.model import MINIMUM_FARE, pickup_date, read_trips, trip_minutes
+from martwright.sources.literals import values
 from martwright.warehouse import Warehouse
 
 # Conversion factors for the metric, euro edition of the zone summary.
 KILOMETRES_PER_MILE = Decimal("1.60934")
 EUROS_PER_DOLLAR = Decimal("0.92")
 
-# New Year's Day, Martin Luther King Jr. Day and Presidents' Day of 2016.
-HOLIDAYS = (date(2016, 1, 1), date(2016, 1, 18), date(2016, 2, 15))
+# The United States federal holidays of early 2016.
+HOLIDAYS = {
+    date(2016, 1, 1): "New Year's Day",
+    date(2016, 1, 18): "Martin Luther King Jr. Day",
+    date(2016, 2, 15): "Presidents' Day",
+}
 
 LONG_TRIP_MILES = 5
 FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
@@ -103,22 +108,23 @@ def daily_trip_summary(
     return daily.join(best.drop("avg_fare"), "pickup_date", "left")
 
 
-def holiday_trip_effect(spark: SparkSession, data_dir: str, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
+def holiday_trip_effect(spark: SparkSession, data_dir: str, holidays: Mapping[date, str] = HOLIDAYS) -> DataFrame:
     """Trips and mean fare on holidays and on other days, per weekday and under ``All``."""
-    daily = (
-        read_trips(spark, data_dir)
-        .groupBy(pickup_date())
-        .agg(F.count("*").alias("trips"), F.count("fare_amount").alias("fares"), exact_sum("fare_amount").alias("total"))
-        .withColumns({"is_holiday": is_true(F.col("pickup_date").isin(*holidays)), "weekday": day_name("pickup_date")})
-    )
-    labels = F.array_compact(F.array(F.lit("All"), "weekday"))
+    days = _daily_fares(spark, data_dir).join(_holiday_table(spark, holidays), "pickup_date", "left")
+    labels = F.array_compact(F.array(F.lit("All"), day_name("pickup_date")))
     return (
-        daily.withColumn("day_name", F.explode(labels))
-        .groupBy("is_holiday", "day_name")
-        .agg(F.sum("trips").alias("trip_count"), ratio(F.sum("total"), F.sum("fares")).alias("avg_fare"))
+        days.withColumn("day_name", F.explode(labels))
+        .groupBy(F.col("holiday_name").isNotNull().alias("is_holiday"), "day_name")
+        .agg(F.sum("trip_count").alias("trip_count"), ratio(F.sum("total"), F.sum("fares")).alias("avg_fare"))
     )
 
 
+def trips_per_holiday(spark: SparkSession, data_dir: str, holidays: Mapping[date, str] = HOLIDAYS) -> DataFrame:
+    """Trips and mean fare on each holiday that has trips."""
+    days = _daily_fares(spark, data_dir).join(_holiday_table(spark, holidays), "pickup_date")
+    return days.select("pickup_date", "holiday_name", "trip_count", ratio("total", "fares").alias("avg_fare"))
+
+
 def top_fares_per_day(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The most expensive trips of each day; ties go to the smaller trip id."""
     trips = _dated_fares(spark, data_dir).where(all_present("fare_amount"))
@@ -169,10 +175,22 @@ def approx_fare_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
         read_trips(spark, data_dir)
         .where(all_present("fare_amount"))
         .groupBy("pickup_zip")
-        .agg(F.count("*").alias("trip_count"), *[quantiles[index].alias(name) for index, name in enumerate(FARE_QUANTILES)])
+        .agg(
+            F.count("*").alias("trip_count"),
+            *[quantiles[index].alias(name) for index, name in enumerate(FARE_QUANTILES)],
+        )
     )
 
 
 def _dated_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_trips(spark, data_dir).where(all_present("pickup_datetime"))
     return trips.select(pickup_date(), "trip_id", "pickup_datetime", "fare_amount")
+
+
+def _daily_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = {"trip_count": F.count("*"), "fares": F.count("fare_amount"), "total": exact_sum("fare_amount")}
+    return read_trips(spark, data_dir).groupBy(pickup_date()).agg(*named(totals))
+
+
+def _holiday_table(spark: SparkSession, holidays: Mapping[date, str]) -> DataFrame:
+    return values(spark, holidays.items(), "pickup_date date, holiday_name string")

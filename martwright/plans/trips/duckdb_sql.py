@@ -27,7 +27,8 @@ v0 AS (
 v1 AS (SELECT * REPLACE (CASE WHEN fare_amount < 2.5 THEN 2.5 ELSE fare_amount END AS fare_amount) FROM v0),
 v2 AS (FROM v1 WHERE trip_distance ISNULL OR trip_distance <= 50),
 fixes AS (
-    SELECT DISTINCT ON (trip_id) trip_id, fare_amount FROM fare_corrections ORDER BY issued_at DESC, correction_id DESC),
+    SELECT DISTINCT ON (trip_id) trip_id, fare_amount
+    FROM fare_corrections ORDER BY issued_at DESC, correction_id DESC),
 v3 AS (
     FROM v2 ANTI JOIN fixes USING (trip_id)
     UNION ALL SELECT trip_id, pickup_datetime, dropoff_datetime, trip_distance, fixes.fare_amount, pickup_zip
@@ -112,6 +113,13 @@ FROM (SELECT 'All' AS day_name, * FROM taxi_trips
       UNION ALL SELECT dayname(pickup_datetime), * FROM taxi_trips WHERE pickup_datetime NOTNULL)
 GROUP BY 1, 2"""
 
+TRIPS_PER_HOLIDAY = f"""
+SELECT pickup_date, holiday_name, count(*) AS trip_count, {_mean("fare_amount")} AS avg_fare
+FROM taxi_trips JOIN (VALUES (DATE '2016-01-01', 'New Year''s Day'), (DATE '2016-01-18', 'Martin Luther King Jr. Day'),
+                             (DATE '2016-02-15', 'Presidents'' Day')) holidays (pickup_date, holiday_name)
+     ON pickup_datetime::DATE = pickup_date
+GROUP BY 1, 2"""
+
 TOP_FARES_PER_DAY = f"""
 WITH {_DATED}
 SELECT pickup_date, row_number() OVER (PARTITION BY pickup_date ORDER BY fare_amount DESC, trip_id)::INT AS fare_rank,

@@ -42,7 +42,8 @@ def trips_format_conversion(spark: SparkSession, data_dir: str, warehouse_dir: s
     exports = f"{Warehouse(spark, warehouse_dir).root}/exports"
     trips = with_pickup_month(read_trips(spark, data_dir).drop("pickup_zip", "loaded_at"))
     write_files(trips, f"{exports}/trips_csv", "csv", mode="overwrite")
-    write_files(read_csv_export(spark, f"{exports}/trips_csv", trips.schema), f"{exports}/trips_parquet", mode="overwrite")
+    exported = read_csv_export(spark, f"{exports}/trips_csv", trips.schema)
+    write_files(exported, f"{exports}/trips_parquet", mode="overwrite")
     return read_parquet(spark, f"{exports}/trips_parquet", trips.schema)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.delimited import decode_single_byte, decode_utf8, split_fields, split_lines
+from martwright.functions.numbers import parse_number
 from martwright.functions.temporal import parse_date
 from martwright.operators.checks import require_row_count
 from martwright.operators.joins import enrich
@@ -30,9 +31,6 @@ ORDER_FIELDS = {
     "status": "string",
 }
 
-_WHOLE_NUMBER = r"\A[+-]?\d+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
-
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """One row per line: ``upload_id``, ``record_no`` (0 for the header), ``fields`` and ``header_width``.
@@ -45,7 +43,8 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     separator = F.when(F.col("field_sep").isin(*SEPARATORS), F.col("field_sep")).otherwise(SEPARATORS[0])
     files = uploads.select("upload_id", separator.alias("separator"), split_lines(text).alias("lines"))
     measured = files.withColumn("header_width", F.size(split_fields(F.get("lines", 0), "separator", SEPARATORS)))
-    lines = measured.select("upload_id", "separator", "header_width", F.posexplode_outer("lines").alias("record_no", "line"))
+    numbered_lines = F.posexplode_outer("lines").alias("record_no", "line")
+    lines = measured.select("upload_id", "separator", "header_width", numbered_lines)
     return lines.hint("rebalance", "upload_id", "record_no").select(
         "upload_id", "record_no", "header_width", split_fields("line", "separator", SEPARATORS).alias("fields")
     )
@@ -53,14 +52,17 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse_orders(uploads: DataFrame) -> DataFrame:
     """Every record with typed fields and its first ``problem``, and a row for each unreadable file."""
-    fields = F.col("fields")
+    fields, width = F.col("fields"), F.size("fields")
     texts = {name: F.nullif(F.get(fields, index), F.lit("")) for index, name in enumerate(ORDER_FIELDS)}
     records = split_uploads(uploads).where(~F.col("record_no").eqNullSafe(0))
     typed = records.select("*", *named({name: _typed(texts[name], kind) for name, kind in ORDER_FIELDS.items()}))
     problem = F.coalesce(
         F.when(F.col("record_no").isNull(), "the file is empty or not in its declared charset"),
-        F.when(F.size(fields) != len(ORDER_FIELDS), F.format_string(f"%d fields instead of {len(ORDER_FIELDS)}", F.size(fields))),
-        *[F.when(F.col(name).isNull(), F.concat(F.lit(f"{name} is no {kind}: "), texts[name])) for name, kind in ORDER_FIELDS.items()],
+        F.when(width != len(ORDER_FIELDS), F.format_string(f"%d fields instead of {len(ORDER_FIELDS)}", width)),
+        *[
+            F.when(F.col(name).isNull(), F.concat(F.lit(f"{name} is no {kind}: "), texts[name]))
+            for name, kind in ORDER_FIELDS.items()
+        ],
     )
     return typed.select("upload_id", "record_no", *ORDER_FIELDS, problem.alias("problem"))
 
@@ -117,7 +119,4 @@ def _typed(text: Column, kind: str) -> Column:
     """The field as its type; null if it is empty or does not fit. Only text keeps its padding."""
     if kind == "string":
         return text
-    bare = F.trim(text)
-    if kind == "date":
-        return parse_date(bare)
-    return F.when(bare.rlike(_DECIMAL_NUMBER if kind.startswith("decimal") else _WHOLE_NUMBER), bare.try_cast(kind))
+    return parse_date(F.trim(text)) if kind == "date" else parse_number(F.trim(text), kind)

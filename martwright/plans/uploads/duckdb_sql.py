@@ -15,7 +15,8 @@ baltic AS (
 files AS (
     SELECT upload_id, CASE WHEN field_sep = ';' THEN ';' ELSE ',' END AS sep,
            regexp_split_to_array(regexp_replace(
-               CASE WHEN charset = 'windows-1257' THEN text ELSE try(decode(content)) END, '\r?\n$', ''), '\r?\n') AS lines
+               CASE WHEN charset = 'windows-1257' THEN text ELSE try(decode(content)) END,
+               '\r?\n$', ''), '\r?\n') AS lines
     FROM order_uploads LEFT JOIN baltic USING (upload_id) WHERE octet_length(content) > 0),
 lines AS (
     SELECT upload_id, record_no, list_transform(

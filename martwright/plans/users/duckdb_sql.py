@@ -90,6 +90,11 @@ FROM (SELECT DISTINCT uuid, loaded_at::DATE FROM posts LEFT JOIN users USING (us
 
 USER_ADDRESS_SNAPSHOT = f"WITH {_STAGING}, {_HISTORY} SELECT * FROM versions"
 
+USER_ADDRESS_CHANGES = f"""
+WITH {_STAGING}, {_HISTORY}
+SELECT user_id, count(*) AS version_count, min(valid_from) AS first_seen, max(valid_from) AS unchanged_since
+FROM versions GROUP BY user_id"""
+
 USERS_AS_OF = f"""
 WITH {_STAGING}, {_HISTORY},
 numbered AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY valid_from)::INT AS version_no FROM versions)

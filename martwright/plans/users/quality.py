@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.operators.joins import without_match
-from martwright.plans.users.models import body_length
 from martwright.plans.users.staging import first_posts, flatten_users, latest_users, read_feed, read_payloads
 from martwright.session import materialize, side_by_side
 from martwright.warehouse import Warehouse
@@ -49,7 +48,7 @@ def mart_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     users, posts = side_by_side(
         spark,
         lambda: materialize(latest_users(payloads, ["uuid", "email"]).withColumnRenamed("uuid", "user_key")),
-        lambda: materialize(first_posts(feed.withColumn("body_length", body_length()), ["user_id", "body_length"])),
+        lambda: materialize(first_posts(feed, ["user_id", "body_length"])),
     )
     tables = {
         "user_payloads": payloads.select("delivery_id", "user_id", "login.uuid"),

@@ -73,9 +73,17 @@ def latest_users(payloads: DataFrame, fields: Sequence[str] = USER_FIELDS) -> Da
     return latest_per_key(flatten_users(payloads).select("user_id", *fields, *ARRIVAL), ["user_id"], ARRIVAL)
 
 
-def first_posts(feed: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+def measured_posts(feed: DataFrame) -> DataFrame:
+    """The deliveries that have a post id, with ``body_length``: the body's size without outer spaces.
+
+    It is measured once here, so that no summary has to read or shuffle the texts.
+    """
+    return feed.where(all_present("post_id")).withColumn("body_length", F.length(F.trim("body")))
+
+
+def first_posts(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The posts that staging would hold after this feed, reading only the wanted fields."""
-    return first_per_key(feed.where(all_present("post_id")).select("post_id", *fields, *ARRIVAL), ["post_id"], ARRIVAL)
+    return first_per_key(measured_posts(feed).select("post_id", *fields, *ARRIVAL), ["post_id"], ARRIVAL)
 
 
 def stage_users(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -92,7 +100,7 @@ def stage_posts(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the posts that staging has not seen. A post's first version and load time stay."""
     table = warehouse.table(POSTS_TABLE)
     with warehouse.log.step("stage_posts") as step:
-        unseen = unseen_rows(table.read_if_exists(), feed.where(all_present("post_id")), ["post_id"], ARRIVAL)
+        unseen = unseen_rows(table.read_if_exists(), measured_posts(feed), ["post_id"], ARRIVAL)
         step.rows_loaded = table.append(stamp_load(unseen, table))
 
 

@@ -58,7 +58,8 @@ def countries_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Rebuild the country table and return it, with a view of populous countries and totals per continent."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.log.step("refresh_countries") as step:
-        countries = warehouse.full_refresh("marts.countries", current_countries(read_answers(spark, data_dir, "countries")))
+        answers = read_answers(spark, data_dir, "countries")
+        countries = warehouse.full_refresh("marts.countries", current_countries(answers))
         step.rows_loaded = warehouse.table("marts.countries").version().rows_written
         warehouse.publish_view("marts.populous_countries", countries.where(F.col("population") > POPULOUS_ABOVE))
         warehouse.report("continent_totals", continent_totals(countries))
@@ -96,7 +97,8 @@ def flatten_countries(answers: DataFrame) -> DataFrame:
         currency["value"]["name"].alias("currency_name"),
         *ARRIVAL,
     )
-    return fill_defaults(flat.where(all_present("country_code", "country_name")), {"currency_code": "", "currency_name": ""})
+    identified = flat.where(all_present("country_code", "country_name"))
+    return fill_defaults(identified, {"currency_code": "", "currency_name": ""})
 
 
 def stage_countries(warehouse: Warehouse, answers: DataFrame) -> None:

@@ -69,7 +69,8 @@ def stage_weather(warehouse: Warehouse, answers: DataFrame) -> None:
     """Upsert readings, rewriting only their days. Revised measures win; a reading's coordinates stay."""
     table = warehouse.table(STAGING_TABLE, "observation_date")
     with warehouse.log.step("stage_weather") as step:
-        step.rows_by_day = upsert_days(table, flatten_readings(answers), READING_KEY, ARRIVAL, ["latitude", "longitude"])
+        readings = flatten_readings(answers)
+        step.rows_by_day = upsert_days(table, readings, READING_KEY, ARRIVAL, keep=["latitude", "longitude"])
 
 
 def weather_staging_upsert(

@@ -3,7 +3,8 @@
 from martwright.functions.duckdb_sql import ratio, real_date, title_case
 
 _ANSWERS = """
-answers AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM api_responses WHERE http_status = 200)"""
+answers AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM api_responses WHERE http_status = 200)"""
 
 _CURRENT_COUNTRIES = f"""
 newest AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import parse_number
 from martwright.functions.payloads import parse_json
 from martwright.functions.temporal import from_epoch_seconds
 from martwright.operators.changes import upsert
@@ -26,7 +27,7 @@ def latest_positions(answers: DataFrame) -> DataFrame:
     """The last readable position for each observation time."""
 
     def degrees(name: str) -> Column:
-        return F.col("position.iss_position")[name].try_cast("decimal(8,4)").alias(name)
+        return parse_number(f"position.iss_position.{name}", "decimal(8,4)").alias(name)
 
     parsed = answers.select(*_FETCH_ORDER, F.explode(F.array(parse_json("body", _POSITION))).alias("position"))
     positions = parsed.select(
@@ -38,7 +39,10 @@ def latest_positions(answers: DataFrame) -> DataFrame:
 def with_landed_readings(positions: DataFrame, answers: DataFrame) -> DataFrame:
     """Add ``reading``: the first weather answer for a position's coordinates that landed at or after it."""
     readings = answers.select(
-        *COORDINATES, F.col("loaded_at").alias("answered_at"), "response_id", parse_json("body", _READING).alias("reading")
+        *COORDINATES,
+        F.col("loaded_at").alias("answered_at"),
+        "response_id",
+        parse_json("body", _READING).alias("reading"),
     )
     earliest = first_per_key(readings, [*COORDINATES, "answered_at"], ["response_id"]).drop("response_id")
     return join_as_of(positions, earliest, COORDINATES, "loaded_at", "answered_at", forward=True).drop("answered_at")

@@ -75,6 +75,17 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table whose true size Spark knows when it plans.
+
+    A checkpoint keeps the size estimate of the plan behind it. That hides a small lookup
+    from the broadcast threshold, and in a loop of joins the estimate grows without end.
+    """
+    path = scratch_folder(rows.sparkSession, "spool")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

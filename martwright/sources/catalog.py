@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Publish the rows as a view of this session, replacing an earlier one, and return the view."""
+    """Publish the rows as a view of this session, replacing an earlier one, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def publish_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:

@@ -18,6 +18,9 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# An unquoted empty field is null and a quoted one is empty text. Spark tells the two apart
+# only if its null marker is a text that never occurs.
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 _CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "lineSep": "\n",
@@ -36,10 +39,10 @@ def read_csv(
     """CSV files with a header line and one record per line.
 
     With a schema, the header must match it and a value that does not fit its type fails the
-    read; without one, the types are inferred. Empty fields are null and text keeps its
-    padding. Code pages such as ``windows-1257`` need ``spark.sql.legacy.javaCharsets=true``.
+    read; without one, the types are inferred. Text keeps its padding. Code pages such as
+    ``windows-1257`` need ``spark.sql.legacy.javaCharsets=true``.
     """
-    reader = spark.read.options(**_CSV_DIALECT, sep=separator, encoding=encoding, mode="FAILFAST")
+    reader = spark.read.options(**_CSV_READ_OPTIONS, sep=separator, encoding=encoding)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False)
@@ -48,11 +51,9 @@ def read_csv(
 def read_csv_export(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back exactly what :func:`write_files` wrote as CSV, failing on a bad value.
 
-    An unquoted empty field is null and a quoted one is empty text. Spark tells the two apart
-    only if its null marker is a text that never occurs.
+    Text may hold line breaks, so each file is read by one task, as it was written by one.
     """
-    options = {**_CSV_DIALECT, "lineSep": "\n", "multiLine": True, "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**options).csv(path, schema=schema, mode="FAILFAST")
+    return spark.read.options(**_CSV_READ_OPTIONS).csv(path, schema=schema, lineSep="\n", multiLine=True)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

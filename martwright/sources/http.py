@@ -8,11 +8,11 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from http import HTTPStatus
-from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.functions.payloads import parse_json
@@ -28,7 +28,7 @@ Source = Callable[[DataFrame, int], DataFrame]
 MAX_ATTEMPTS = 3
 FIRST_PAUSE_SECONDS = 1
 
-_ANSWER_COLUMNS = "http_status int, body string, error string"
+_ANSWER_SCHEMA = pa.schema({"http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
 
 
 def is_ok() -> Column:
@@ -63,18 +63,18 @@ def fetch(requests: DataFrame, url: Column, transport: Transport = http_get, con
     def answer(address: str) -> tuple[int | None, str | None, str | None]:
         try:
             return *transport(address), None
-        except (OSError, ValueError, HTTPException) as failure:
+        except Exception as failure:
             return None, None, repr(failure)
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, address in enumerate(batch["_url"].to_pylist()):
-                status, body, error = answer(address)
+                # One answer at a time keeps large bodies from piling up in memory.
                 request = batch.slice(index, 1).drop_columns("_url")
-                answered = [pa.array([status], pa.int32()), pa.array([body], pa.string()), pa.array([error], pa.string())]
+                answered = [pa.array([value], kind) for value, kind in zip(answer(address), _ANSWER_SCHEMA.types)]
                 yield pa.RecordBatch.from_arrays([*request.columns, *answered], names=schema.names)
 
-    schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
+    schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER_SCHEMA)])
     return requests.withColumn("_url", url).repartition(connections).mapInArrow(answer_batches, schema)
 
 

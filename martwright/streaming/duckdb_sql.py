@@ -1,4 +1,4 @@
-"""What the trip streams leave in their tables, stated in DuckDB SQL over the raw table."""
+"""What the streams leave in their tables, stated in DuckDB SQL over the raw tables."""
 
 from martwright.plans.trips.duckdb_sql import IS_COMPLETED, TRIP_SECONDS
 
@@ -13,3 +13,10 @@ SELECT pickup_zip, date_trunc('hour', pickup_datetime) AS hour_start, count(*) F
        count(*) FILTER (is_late) AS late_trips
 FROM (SELECT DISTINCT *, loaded_at > pickup_datetime + INTERVAL 24 HOURS AS is_late FROM taxi_trips)
 WHERE pickup_datetime NOTNULL AND pickup_zip NOTNULL GROUP BY ALL"""
+
+POLL_HEALTH = """
+SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS polls,
+       count(*) FILTER (http_status = 200 AND orders NOTNULL) AS delivered,
+       count(*) FILTER (http_status ISNULL) AS unanswered,
+       coalesce(sum(len(orders)) FILTER (http_status = 200), 0)::BIGINT AS orders_received
+FROM (SELECT DISTINCT ON (response_id) * FROM order_polls) GROUP BY ALL"""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.orders.masters import refresh_masters
 from martwright.plans.orders.sales import SALES_TABLE, load_polls
-from martwright.streaming.inbox import Inbox
+from martwright.streaming.file_stream import FileStream
 from martwright.warehouse import Warehouse
 
+SALES_STREAM = FileStream("daily_sales", "order_polls", "fetched_at", load_polls)
+
 
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = 3
@@ -22,5 +22,5 @@ def stream_daily_sales(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_masters(warehouse, data_dir)
-    Inbox(warehouse, "order_polls").replay(data_dir, "fetched_at", deliveries, "daily_sales", partial(load_polls, warehouse))
+    SALES_STREAM.replay(warehouse, data_dir, deliveries)
     return warehouse.read(SALES_TABLE)

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.conditions import all_present
 from martwright.functions.numbers import exact_sum
 from martwright.functions.temporal import hour_start
 from martwright.operators.rows import fill_defaults
-from martwright.plans.trips.model import is_completed, pickup_date, trip_minutes
-from martwright.streaming.inbox import Inbox
+from martwright.plans.trips.model import is_completed, trip_minutes
+from martwright.streaming.file_stream import FileStream
 from martwright.warehouse import Warehouse
-from martwright.warehouse.incremental import append_unseen, refresh_days
+from martwright.warehouse.incremental import accumulate, append_unseen
 
 TRIPS_TABLE = "silver.streamed_trips"
 PICKUPS_TABLE = "silver.zone_pickups"
 HOURLY_TABLE = "gold.hourly_zone_trips"
 
+# Late trips make every batch reach several days back. Weekly folders keep that to a few files.
+WEEK = "pickup_week"
+HOURLY_KEY = (WEEK, "pickup_zip", "hour_start")
+
 LATE_AFTER = timedelta(hours=24)
 
 
@@ -35,26 +38,30 @@ def store_trips(warehouse: Warehouse, events: DataFrame) -> None:
         "fare_amount",
         "total_amount",
         trip_minutes().alias("trip_minutes"),
-        pickup_date(),
+        _pickup_week(),
     )
     with warehouse.log.step("stream_trips") as step:
-        step.rows_loaded = append_unseen(warehouse.table(TRIPS_TABLE, "pickup_date"), trips, ["trip_id"])
+        step.rows_loaded = append_unseen(warehouse.table(TRIPS_TABLE, WEEK), trips, ["trip_id"])
 
 
 def count_zone_hours(warehouse: Warehouse, events: DataFrame) -> None:
-    """Record the new pickups of a batch, and recount the days that they fall on."""
+    """Record the new pickups of a batch, and add them to the hourly totals."""
     pickups = events.where(all_present("pickup_datetime", "pickup_zip")).select(
         "trip_id",
         "pickup_zip",
         hour_start("pickup_datetime").alias("hour_start"),
         "fare_amount",
         (F.col("loaded_at") - F.col("pickup_datetime") > LATE_AFTER).alias("is_late"),
-        pickup_date(),
+        _pickup_week(),
     )
-    ledger = warehouse.table(PICKUPS_TABLE, "pickup_date")
+    ledger = warehouse.table(PICKUPS_TABLE, WEEK)
     with warehouse.log.step("stream_zone_hours") as step:
         step.rows_loaded = append_unseen(ledger, pickups, ["trip_id"])
-        refresh_days(warehouse.table(HOURLY_TABLE, "pickup_date"), ledger, _hourly_totals)
+        accumulate(warehouse.table(HOURLY_TABLE, WEEK), ledger, _hourly_totals, HOURLY_KEY)
+
+
+TRIP_STREAM = FileStream("trips", "taxi_trips", "loaded_at", store_trips)
+ZONE_HOUR_STREAM = FileStream("zone_hours", "taxi_trips", "loaded_at", count_zone_hours)
 
 
 def stream_trips_to_table(
@@ -62,8 +69,8 @@ def stream_trips_to_table(
 ) -> DataFrame:
     """Stream the trips into a table that holds each completed trip exactly once, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    Inbox(warehouse, "taxi_trips").replay(data_dir, "loaded_at", deliveries, "trips", partial(store_trips, warehouse))
-    return warehouse.read(TRIPS_TABLE).drop("pickup_date")
+    TRIP_STREAM.replay(warehouse, data_dir, deliveries)
+    return warehouse.read(TRIPS_TABLE).drop(WEEK)
 
 
 def stream_hourly_zone_trips(
@@ -74,14 +81,17 @@ def stream_hourly_zone_trips(
     A trip that reached us over a day after its pickup is counted apart, in ``late_trips``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load = partial(count_zone_hours, warehouse)
-    Inbox(warehouse, "taxi_trips").replay(data_dir, "loaded_at", deliveries, "zone_hours", load)
-    return warehouse.read(HOURLY_TABLE).drop("pickup_date")
+    ZONE_HOUR_STREAM.replay(warehouse, data_dir, deliveries)
+    return warehouse.read(HOURLY_TABLE).drop(WEEK)
+
+
+def _pickup_week() -> Column:
+    return F.trunc(F.to_date("pickup_datetime"), "week").alias(WEEK)
 
 
 def _hourly_totals(pickups: DataFrame) -> DataFrame:
     is_late = F.col("is_late")
-    totals = pickups.groupBy("pickup_date", "pickup_zip", "hour_start").agg(
+    totals = pickups.groupBy(*HOURLY_KEY).agg(
         F.count_if(~is_late).alias("trip_count"),
         exact_sum(F.when(~is_late, F.col("fare_amount"))).alias("fare_total"),
         F.count_if(is_late).alias("late_trips"),

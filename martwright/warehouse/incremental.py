@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import unseen_rows, upsert
 from martwright.operators.joins import with_match, without_match
 from martwright.operators.rows import union_all
-from martwright.session import materialize, materialize_and_count
+from martwright.session import materialize, spool
 from martwright.warehouse.table import Table
 
 LOAD_NO = "load_no"
@@ -88,6 +88,24 @@ def refresh_days(
     return stale
 
 
+def accumulate(target: Table, source: Table, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> int:
+    """Add to stored totals those of the rows that were appended to ``source`` since the last call.
+
+    ``summarize`` returns ``keys``, among them the target's day column, and additive measures.
+    The totals and the mark move in one step, so no row is added twice or missed. Returns the
+    number of totals that changed.
+    """
+    counted, newest = target.mark(_SOURCE_VERSION), source.version().number
+    additions = materialize(summarize(source.read_appended_since(counted)))
+    changed = rows_per_day(additions, target.day_column)
+    totals = additions
+    if target.exists():
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in additions.dtypes if name not in keys]
+        totals = target.read_days(changed).unionByName(additions).groupBy(*keys).agg(*sums)
+    target.replace_days(totals, changed, {_SOURCE_VERSION: newest})
+    return sum(changed.values())
+
+
 def refresh_keys(
     target: Table,
     sources: Mapping[str, Table],
@@ -106,8 +124,8 @@ def refresh_keys(
         return target.replace(build(**inputs), marks=marks)
 
     news = union_all(rows_past(source, target.mark(name)).select(*keys) for name, source in sources.items())
-    touched, touched_count = materialize_and_count(news.dropna().distinct())
-    if not touched_count:
+    touched = spool(news.dropna().distinct())
+    if touched.isEmpty():
         return None
     rebuilt = build(**{name: with_match(rows, touched, keys) for name, rows in inputs.items()})
     return target.replace(without_match(target.read(), touched, keys).unionByName(rebuilt), "refresh", marks)

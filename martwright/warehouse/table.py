@@ -47,7 +47,11 @@ class Version:
 
 
 class Table:
-    """A table at ``path``. With a ``day_column``, which is never null, each day has its own folder."""
+    """A table at ``path``.
+
+    With a ``day_column``, which is never null, each of its dates has a folder of its own. The
+    column may hold the first days of weeks or months where daily folders would be too small.
+    """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
         self.spark = spark
@@ -105,6 +109,11 @@ class Table:
         by_day = version.folders_by_day()
         return self._scan(version, [folder for day in sorted(days) for folder in by_day.get(day, [])])
 
+    def read_appended_since(self, number: int | None) -> DataFrame:
+        """The rows that an append-only table gained after a version, or all of them for None."""
+        version, earlier = self.version(), set() if number is None else set(self.version(number).folders)
+        return self._scan(version, [folder for folder in version.folders if folder not in earlier])
+
     def replace(
         self,
         rows: DataFrame,
@@ -153,13 +162,11 @@ class Table:
     ) -> int:
         number = self.version_count()
         folder = f"write_id=w{uuid.uuid4().hex}"
-        day = F.col(self.day_column) if self.day_column else F.lit(None).cast("date")
-        observation = Observation()
-        arranged = rows.hint("rebalance", self.day_column) if self.day_column else rows
-        observed = arranged.observe(
-            observation, F.count("*").alias("rows"), F.count(day).alias("dated"), F.collect_set(day).alias("days")
-        )
-        writer = observed.write.option("maxRecordsPerFile", max_rows_per_file)
+        observation, metrics = Observation(), [F.count("*").alias("rows")]
+        if self.day_column:
+            rows = rows.hint("rebalance", self.day_column)
+            metrics += [F.count(self.day_column).alias("dated"), F.collect_set(self.day_column).alias("days")]
+        writer = rows.observe(observation, *metrics).write.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.day_column)
 
         seen = observation.get
