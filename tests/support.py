@@ -47,13 +47,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Assert equal column names, column types and rows. Only doubles may differ, by rounding noise."""
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> int:
+    """Assert equal column names, column types and rows, and return the number of rows.
+
+    Only doubles may differ, by rounding noise.
+    """
     found, expected = frame.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names, f"{found.schema.names} instead of {expected.schema.names}"
+    assert found.schema.types == expected.schema.types, f"{found.schema.types} instead of {expected.schema.types}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for found_row, expected_row in zip(_arrow_rows(found), _arrow_rows(expected)):
         assert all(map(_same_value, found_row, expected_row)), f"{found_row} instead of {expected_row}"
+    return found.num_rows
 
 
 def executed_plan(frame: DataFrame) -> str:
