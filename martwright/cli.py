@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from martwright.jobs import JOBS
 from martwright.session import build_session
+from martwright.sources.catalog import publish_table
 from martwright.sources.files import write_files
 
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -26,8 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the raw tables")
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        command.add_argument("--preview-rows", type=int, default=20, help="how many rows of the result to show")
+        command.add_argument("--output", help="write the result to this new Parquet folder")
+        command.add_argument("--publish", metavar="NAMESPACE.TABLE", help="replace this catalog table by the result")
+        command.add_argument("--preview-rows", type=int, default=20, help="rows to show if the result is not kept")
         _add_job_options(command, job)
     return parser
 
@@ -35,13 +37,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, output, preview_rows = JOBS[options.pop("job")], options.pop("output"), options.pop("preview_rows")
+    job, output, publish, preview_rows = map(options.pop, ("job", "output", "publish", "preview_rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = JOBS[job](build_session(), **options)
     if output:
         write_files(result, output)
-    else:
+    if publish:
+        publish_table(result, publish)
+    if not output and not publish:
         result.show(preview_rows, truncate=40)
 
 

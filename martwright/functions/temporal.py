@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -38,6 +38,11 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz" if isinstance(value, datetime) else "date")
 
 
+def on_days(day: ColumnOrName, days: Collection[date]) -> Column:
+    """Whether a date is one of ``days``."""
+    return as_column(day).isin([moment(each) for each in sorted(days)])
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written as ``yyyy-MM-dd``; null for any other text."""
     text = as_column(text)

@@ -53,6 +53,19 @@ class Dimension:
         return self.with_keys(self.members(source, first_by))
 
 
+def member_variants(source: DataFrame, dimensions: Collection[Dimension], first_by: str) -> DataFrame:
+    """A small stand-in for the source from which each of these dimensions can be built.
+
+    It takes one scan, which pays off where every scan must read many columns to filter the
+    source. The dimensions must have no column in common.
+    """
+    column_sets = [[*dimension.natural_key, *dimension.attributes] for dimension in dimensions]
+    columns = [name for column_set in column_sets for name in column_set]
+    if len(set(columns)) < len(columns):
+        raise ValueError("dimensions that share a column cannot share a scan")
+    return spool(source.groupingSets(column_sets, *columns).agg(F.min(first_by).alias(first_by)))
+
+
 def build_dimensions(
     source: DataFrame, dimensions: Sequence[Dimension], first_by: str | None = None
 ) -> dict[Dimension, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import padded_code
-from martwright.session import materialize
+from martwright.session import materialize_and_measure
 
 # monotonically_increasing_id keeps the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
@@ -23,10 +23,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     Each range is then shifted by the size of those before it; one count per range is collected.
     """
     ordered = rows.orderBy(*[F.asc_nulls_last(column) for column in order_by])
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    placed, highest = materialize_and_measure(ordered.withColumn(name, F.monotonically_increasing_id()), F.max(name))
+    last_range = (highest or 0) >> _POSITION_BITS
     range_no = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
-    firsts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
+    firsts = itertools.accumulate((sizes.get(index, 0) for index in range(last_range)), initial=start)
     first_in_range = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[range_no]
     number = first_in_range + F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
     return placed.select(number.alias(name), *rows.columns)
@@ -36,9 +37,8 @@ def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Give the next free keys, in order, to the rows that have none. Given keys never change."""
     if key not in rows.columns:
         return number_rows(rows, order_by, key)
-    rows = materialize(rows)
-    highest = rows.agg(F.max(key)).first()[0] or 0
-    newcomers = number_rows(rows.where(F.col(key).isNull()).drop(key), order_by, key, highest + 1)
+    rows, highest = materialize_and_measure(rows, F.max(key))
+    newcomers = number_rows(rows.where(F.col(key).isNull()).drop(key), order_by, key, (highest or 0) + 1)
     return newcomers.unionByName(rows.where(F.col(key).isNotNull()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import enrich
 from martwright.operators.rows import union_all
-from martwright.session import materialize, materialize_and_count, spool
+from martwright.session import materialize, materialize_and_measure, spool
 
 
 def linked_groups(records: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_without_loops(edges))
     for seed in itertools.count():
         relabelings.append(spool(_lowest_neighbours(_in_both_directions(edges), seed)))
-        edges, edge_count = materialize_and_count(_without_loops(_relabel(edges, relabelings[-1])))
+        edges, edge_count = materialize_and_measure(_without_loops(_relabel(edges, relabelings[-1])), F.count("*"))
         if not edge_count:
             break
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money
+from martwright.functions.temporal import on_days
 from martwright.functions.text import normalize_key
 from martwright.operators.joins import enrich
 from martwright.operators.rows import fill_defaults, slice_batch
@@ -84,7 +85,7 @@ def daily_orders_load(
     """Load the answers for some logical dates, or for all, and return the whole table of daily sales."""
     warehouse, polls = Warehouse(spark, warehouse_dir), read_polls(spark, data_dir)
     if logical_dates:
-        polls = polls.where(F.col("logical_date").isin(*logical_dates))
+        polls = polls.where(on_days("logical_date", logical_dates))
     side_by_side(
         spark, partial(refresh_masters, warehouse, data_dir), partial(stage_orders, warehouse, complete_entries(polls))
     )
@@ -186,5 +187,5 @@ def _publish_passing_days(warehouse: Warehouse, totals: DataFrame, verdicts: Dat
     published = warehouse.table(PUBLISHED_TABLE, "sales_date")
     with warehouse.log.step("publish_sales") as step:
         days = (passes.keys() | published.days()) - blocked
-        passing = with_labels(warehouse, totals.where(F.col("sales_date").isin(days)))
+        passing = with_labels(warehouse, totals.where(on_days("sales_date", days)))
         step.rows_loaded = published.replace_days(passing, days)

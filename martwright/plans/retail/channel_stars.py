@@ -12,7 +12,7 @@ from martwright.functions.conditions import all_present
 from martwright.functions.numbers import money
 from martwright.functions.temporal import date_key, day_name, iso_weekday
 from martwright.operators.calendar import calendar_covering
-from martwright.operators.dimensional import Dimension, Star, add_dimension_keys
+from martwright.operators.dimensional import Dimension, Star, add_dimension_keys, member_variants
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import quarantine, required_fields
 from martwright.plans.retail.model import CUSTOMER, LINE_ORDER, PAYMENT, read_export
@@ -80,10 +80,11 @@ def campaign_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     warehouse, export = Warehouse(spark, warehouse_dir), read_export(spark, data_dir)
     valid = export.where(all_present(*CAMPAIGN_REQUIRED))
+    variants = member_variants(valid, [*CAMPAIGN_DIMENSIONS, Dimension("date_key", ("order_date",))], LINE_ORDER)
     dimensions, *_ = side_by_side(
         spark,
-        partial(_store_dimensions, warehouse, valid, CAMPAIGN_DIMENSIONS),
-        partial(warehouse.store, "campaigns.dim_date", calendar_covering(valid, "order_date")),
+        partial(_store_dimensions, warehouse, variants, CAMPAIGN_DIMENSIONS),
+        partial(warehouse.store, "campaigns.dim_date", calendar_covering(variants, "order_date")),
         partial(_report_refused, warehouse, "campaign_refused_lines", export, CAMPAIGN_REQUIRED),
     )
     keys = [dimension.key for dimension in CAMPAIGN_DIMENSIONS]
@@ -136,10 +137,10 @@ def webshop_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_dimensions(
-    warehouse: Warehouse, valid: DataFrame, tables: Mapping[Dimension, str]
+    warehouse: Warehouse, source: DataFrame, tables: Mapping[Dimension, str]
 ) -> dict[Dimension, DataFrame]:
     def store(dimension: Dimension) -> DataFrame:
-        return warehouse.store(tables[dimension], dimension.build(valid, LINE_ORDER))
+        return warehouse.store(tables[dimension], dimension.build(source, LINE_ORDER))
 
     return dict(zip(tables, side_by_side(warehouse.spark, *[partial(store, dimension) for dimension in tables])))
 

@@ -13,7 +13,7 @@ from martwright.functions.numbers import money
 from martwright.functions.text import padded_code, short_digest
 from martwright.operators import checks
 from martwright.operators.dimensional import Dimension, add_dimension_keys, snowflake
-from martwright.operators.joins import enrich
+from martwright.operators.joins import enrich, lookup_first
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import quarantine, required_fields
 from martwright.operators.reconcile import differences
@@ -31,7 +31,7 @@ from martwright.plans.retail.model import (
 )
 from martwright.plans.retail.products import CATALOG_CATEGORY, SKU_DIGITS, SKU_PREFIX
 from martwright.plans.retail.star import store_star
-from martwright.session import side_by_side
+from martwright.session import materialize, side_by_side
 from martwright.warehouse import Warehouse
 
 LAYER = "normalized"
@@ -146,9 +146,9 @@ def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame])
     The first payment and the first primary billing address count, so no line is multiplied.
     """
     billing = tables["addresses"].where(F.col("is_primary") & (F.col("address_type") == "billing"))
-    cities = first_per_key(billing, ["customer_id"], ["address_id"]).withColumnRenamed("city", "customer_city")
+    cities = billing.select("customer_id", "address_id", F.col("city").alias("customer_city"))
     sources = {
-        CUSTOMER: tables["customers"].join(cities, "customer_id", "left"),
+        CUSTOMER: lookup_first(tables["customers"], cities, ["customer_id"], ["address_id"]),
         PRODUCT: enrich(tables["products"], tables["categories"], ["category_id"]),
         STORE: tables["stores"],
         PAYMENT: tables["payment_methods"],
@@ -197,7 +197,7 @@ def _product_tables(export: DataFrame) -> dict[str, DataFrame]:
 
 
 def _customer_tables(export: DataFrame) -> dict[str, DataFrame]:
-    customers = CUSTOMER.members(export, LINE_ORDER)
+    customers = materialize(CUSTOMER.members(export, LINE_ORDER))
     # The export knows one address per customer, so the customer's id serves as its key.
     addresses = customers.select(
         F.col("customer_id").alias("address_id"),

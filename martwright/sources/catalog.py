@@ -11,9 +11,10 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def publish_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Publish the rows as a catalog table, replacing an earlier one, and return the table."""
+def publish_table(rows: DataFrame, name: str) -> DataFrame:
+    """Publish the rows as the catalog table ``namespace.table``, replacing an earlier one, and return the table."""
     spark = rows.sparkSession
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-    rows.write.saveAsTable(f"{namespace}.{name}", format="parquet", mode="overwrite")
-    return spark.table(f"{namespace}.{name}")
+    if namespace := name.rpartition(".")[0]:
+        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+    return spark.table(name)

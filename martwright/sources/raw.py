@@ -1,9 +1,14 @@
-"""The raw tables that the jobs start from, each a Parquet file or folder named ``<table>.parquet``."""
+"""The raw tables that the jobs start from, and their schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.files import read_csv, read_json, read_parquet
+from martwright.sources.filesystem import Folder
+
+_READERS = {"parquet": read_parquet, "csv": read_csv, "json": read_json}
+
 # Times mean UTC, except in the two trip tables, which keep the city's wall clock.
 SCHEMAS = {
     "taxi_trips": """
@@ -53,5 +58,10 @@ SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One raw table, read against its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """One raw table, read against its declared schema.
+
+    It is the file or folder ``<table>.parquet`` in ``data_dir``, else ``<table>.csv``, else ``<table>.json``.
+    """
+    folder = Folder(spark, data_dir)
+    suffix = next((suffix for suffix in _READERS if folder.contains(f"{table}.{suffix}")), "parquet")
+    return _READERS[suffix](spark, f"{data_dir}/{table}.{suffix}", SCHEMAS[table])

@@ -15,8 +15,8 @@ FROM (SELECT DISTINCT *, loaded_at > pickup_datetime + INTERVAL 24 HOURS AS is_l
 WHERE pickup_datetime NOTNULL AND pickup_zip NOTNULL GROUP BY ALL"""
 
 POLL_HEALTH = """
-SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS polls,
-       count(*) FILTER (http_status = 200 AND orders NOTNULL) AS delivered,
-       count(*) FILTER (http_status ISNULL) AS unanswered,
-       coalesce(sum(len(orders)) FILTER (http_status = 200), 0)::BIGINT AS orders_received
-FROM (SELECT DISTINCT ON (response_id) * FROM order_polls) GROUP BY ALL"""
+SELECT feed_id, fetched_at::DATE AS poll_date, max(fetched_at) AS last_poll_at,
+       max(fetched_at) FILTER (delivered) AS last_delivery_at,
+       max(len(orders)) FILTER (delivered)::INT AS largest_delivery, max(attempt_no) AS most_attempts,
+       bool_or(delivered IS NOT TRUE) AS had_failure
+FROM (SELECT *, http_status = 200 AND orders NOTNULL AS delivered FROM order_polls) GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""The health of the order feeds, hour by hour, from the stream of polls."""
+"""The health of each order feed, day by day, from the stream of polls."""
 
 from __future__ import annotations
 
@@ -6,52 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.temporal import to_instant, to_utc_clock
-from martwright.operators.changes import upsert
+from martwright.operators.changes import merge
 from martwright.session import materialize
 from martwright.sources.http import is_ok
 from martwright.streaming.file_stream import FileStream
 from martwright.warehouse import Warehouse
 
 HEALTH_TABLE = "operations.poll_health"
+HEALTH_KEY = ("feed_id", "poll_date")
 
 # How long after our own poller stamped an answer its file may take to arrive.
 MAX_DELAY = "7 days"
 
 
-def count_polls(polls: DataFrame) -> DataFrame:
-    """Polls and their outcomes per hour, each answer counted once. The watermark bounds the state."""
+def daily_health(polls: DataFrame) -> DataFrame:
+    """How each feed's polls went on each UTC day. The watermark bounds the state.
+
+    Every measure is a minimum or a maximum, so an answer that comes again changes nothing
+    and needs no de-duplication.
+    """
     received = F.when(is_ok(), F.array_size("orders"))
-    return (
-        polls.select("response_id", "http_status", received.alias("received"), to_instant("fetched_at").alias("time"))
+    days = (
+        polls.withColumn("time", to_instant("fetched_at"))
         .withWatermark("time", MAX_DELAY)
-        .dropDuplicates(["response_id", "time"])
-        .groupBy(F.window("time", "1 hour"))
+        .groupBy("feed_id", F.window("time", "1 day").alias("poll_date"))
         .agg(
-            F.count("*").alias("polls"),
-            F.count("received").alias("delivered"),
-            F.count_if(F.col("http_status").isNull()).alias("unanswered"),
-            F.sum(F.coalesce("received", F.lit(0))).alias("orders_received"),
+            F.max("fetched_at").alias("last_poll_at"),
+            F.max(F.when(received.isNotNull(), F.col("fetched_at"))).alias("last_delivery_at"),
+            F.max(received).alias("largest_delivery"),
+            F.max("attempt_no").alias("most_attempts"),
+            F.bool_or(received.isNull()).alias("had_failure"),
         )
-        .select(to_utc_clock("window.start").alias("hour_start"), "polls", "delivered", "unanswered", "orders_received")
     )
+    return days.withColumn("poll_date", to_utc_clock("poll_date.start").cast("date"))
 
 
-def store_health(warehouse: Warehouse, changed_hours: DataFrame) -> None:
-    """Upsert the changed hours. Counts only grow, so the row with more polls is the newer one."""
+def store_health(warehouse: Warehouse, changed_days: DataFrame) -> None:
+    """Merge the rows that a batch changed into the stored table."""
     table = warehouse.table(HEALTH_TABLE)
     with warehouse.log.step("stream_poll_health") as step:
-        hours = upsert(table.read_if_exists(), materialize(changed_hours), ["hour_start"], ["polls"])
-        step.rows_loaded = table.replace(hours, "upsert")
+        step.rows_loaded = table.replace(merge(table.read_if_exists(), materialize(changed_days), HEALTH_KEY), "merge")
 
 
 # A backlog is taken in one batch: split up, its newer files could make its older ones look late.
-HEALTH_STREAM = FileStream("poll_health", "order_polls", "fetched_at", store_health, count_polls, max_batch_bytes=None)
+HEALTH_STREAM = FileStream("poll_health", "order_polls", "fetched_at", store_health, daily_health, max_batch_bytes=None)
 
 
 def stream_poll_health(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Stream the polls into hourly counts of polls, deliveries, silences and orders, and return them."""
+    """Stream the polls into a table that shows which feeds fail or have gone quiet, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     HEALTH_STREAM.replay(warehouse, data_dir, deliveries)
     return warehouse.read(HEALTH_TABLE)

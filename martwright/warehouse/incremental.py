@@ -34,7 +34,8 @@ def rows_past(table: Table, mark: int) -> DataFrame:
 
 def rows_per_day(rows: DataFrame, day_column: str) -> dict[date, int]:
     """The number of rows on each day. The calendar bounds what is collected."""
-    return dict(rows.groupBy(day_column).count().collect())
+    counts = rows.groupBy(day_column).count().select(F.col(day_column).cast("string"), "count")
+    return {date.fromisoformat(day): count for day, count in counts.collect()}
 
 
 def upsert_days(
@@ -46,11 +47,14 @@ def upsert_days(
     leave are found from the stored key column alone and are rewritten too.
     """
     day = table.day_column
-    batch = materialize(upsert(None, source, keys, order_by, keep))
-    loaded = rows_per_day(batch, day)
-    if not table.exists():
+    batch = upsert(None, source, keys, order_by, keep)
+    if table.is_empty():
         table.replace(batch)
-    elif loaded:
+        return rows_per_day(table.read(), day)
+
+    batch = materialize(batch)
+    loaded = rows_per_day(batch, day)
+    if loaded:
         touched = set(loaded)
         if day not in keys:
             touched |= rows_per_day(table.read().join(batch, list(keys), "left_semi"), day).keys()

@@ -165,7 +165,8 @@ class Table:
         observation, metrics = Observation(), [F.count("*").alias("rows")]
         if self.day_column:
             rows = rows.hint("rebalance", self.day_column)
-            metrics += [F.count(self.day_column).alias("dated"), F.collect_set(self.day_column).alias("days")]
+            folder_names = F.collect_set(self.day_column).cast("array<string>")
+            metrics += [F.count(self.day_column).alias("dated"), folder_names.alias("days")]
         writer = rows.observe(observation, *metrics).write.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.day_column)
 
@@ -173,7 +174,7 @@ class Table:
         if self.day_column:
             if seen["dated"] < seen["rows"]:
                 raise ValueError(f"{self.path}: {self.day_column} must not be null")
-            if allowed_days is not None and not set(seen["days"]) <= set(allowed_days):
+            if allowed_days is not None and not set(seen["days"]) <= set(map(str, allowed_days)):
                 raise ValueError(f"{self.path}: some rows lie outside the days being replaced")
             added = [f"{folder}/{self.day_column}={day}" for day in sorted(seen["days"])]
         else:

@@ -27,8 +27,10 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert parse(["shop_dimensions_refresh", "--data-dir", "raw", "--force"]).force is True
 
 
-def test_a_result_is_written_or_previewed(spark, messy_data, tmp_path, capsys):
+def test_a_result_is_written_published_or_previewed(spark, messy_data, tmp_path, capsys):
     cli.main(["top_products", "--data-dir", messy_data, "--count", "4", "--output", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 4
+    cli.main(["top_products", "--data-dir", messy_data, "--publish", "analytics.top_products"])
+    assert spark.table("analytics.top_products").count() == 10
     cli.main(["top_products", "--data-dir", messy_data, "--preview-rows", "2"])
     assert "only showing top 2 rows" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from __future__ import annotations
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import session
 from tests.support import rows_of
@@ -36,7 +37,7 @@ def test_a_single_machine_may_leave_the_folder_unset():
 
 
 def test_stored_intermediate_results_keep_their_rows(spark):
-    rows, count = session.materialize_and_count(spark.range(3))
+    rows, count = session.materialize_and_measure(spark.range(3), F.count("*"))
     assert (rows_of(rows), count) == ([(0,), (1,), (2,)], 3)
     assert rows_of(session.spool(rows)) == rows_of(rows)
 

@@ -12,6 +12,7 @@ from martwright.sources import catalog, files, http
 from martwright.sources.filesystem import Folder
 from martwright.sources.jdbc import Database
 from martwright.sources.literals import date_series, integer_series, values
+from martwright.sources.raw import read_raw
 from tests.support import rows_of, settings
 
 LINE_BREAKS = ["\n", "\r", "a\r\nb"]
@@ -59,6 +60,13 @@ def test_json_array_file_becomes_rows(spark, tmp_path):
     assert rows_of(files.read_json(spark, str(tmp_path), "id int")) == [(1,), (2,)]
 
 
+def test_a_raw_table_may_come_as_csv_or_json(spark, tmp_path):
+    (tmp_path / "shop_stores.csv").write_text("row_no,store_id,store_name,city,region\n1,S1,Depot,,\n")
+    (tmp_path / "user_payloads.json").write_text('[{"user_id": 1, "location": {"city": "Alby"}}]')
+    assert rows_of(read_raw(spark, str(tmp_path), "shop_stores")) == [(1, "S1", "Depot", None, None)]
+    assert rows_of(read_raw(spark, str(tmp_path), "user_payloads"), "user_id", "location.city") == [(1, "Alby")]
+
+
 def test_landed_json_may_be_an_object_an_array_or_null(spark, tmp_path):
     for number, content in enumerate(['{"id": 1}', '[{"id": 2}, {"id": 3}]', "null", '{"id"']):
         (tmp_path / f"{number}.json").write_text(content)
@@ -83,7 +91,7 @@ def test_series_include_both_ends_and_never_count_down(spark):
 
 def test_publishing_again_replaces_the_table_and_the_view(spark):
     for size in (3, 2):
-        catalog.publish_table(spark.range(size), "analytics", "numbers")
+        catalog.publish_table(spark.range(size), "analytics.numbers")
         catalog.publish_view(spark.range(size), "numbers_view")
     assert spark.table("analytics.numbers").count() == spark.table("numbers_view").count() == 2
 

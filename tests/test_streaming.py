@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,22 +64,22 @@ def test_a_running_stream_picks_up_new_files(spark, messy_data, warehouse):
     assert_matches_sql(warehouse.read(trips.TRIPS_TABLE).drop(trips.WEEK), messy_data, duckdb_sql.STREAMED_TRIPS)
 
 
-def test_poll_counts_survive_a_crash_and_old_state_is_released(spark, warehouse, tmp_path):
+def test_poll_health_survives_a_crash_and_old_state_is_released(spark, warehouse, tmp_path):
     stream = polls.HEALTH_STREAM
 
     def deliver(name, *answers):
-        rows = [{"response_id": response_id, "fetched_at": datetime(2026, 3, day)} for response_id, day in answers]
+        rows = [{"feed_id": 1, "attempt_no": tries, "fetched_at": datetime(2026, 3, day)} for tries, day in answers]
         archive = read_raw(spark, write_raw(tmp_path / name, order_polls=rows), stream.table)
         write_files(archive, stream.inbox(warehouse), mode="append")
 
     deliver("first", (1, 1), (2, 3))
     stream.start(warehouse).awaitTermination()
-    deliver("a copy, a late answer and a much newer one", (2, 3), (3, 1), (4, 30))
+    deliver("second", (1, 3), (3, 1), (4, 30))
     with pytest.raises(StreamingQueryException):
         crashing_after_its_writes(stream).start(warehouse).awaitTermination()
     resumed = stream.start(warehouse)
     resumed.awaitTermination()
 
-    counts = rows_of(warehouse.read(polls.HEALTH_TABLE), "hour_start", "polls")
-    assert counts == [(datetime(2026, 3, 1), 2), (datetime(2026, 3, 3), 1), (datetime(2026, 3, 30), 1)]
-    assert [operator.numRowsTotal for operator in resumed.lastProgress.stateOperators] == [1, 1]
+    days = rows_of(warehouse.read(polls.HEALTH_TABLE), "poll_date", "most_attempts")
+    assert days == [(date(2026, 3, 1), 3), (date(2026, 3, 3), 2), (date(2026, 3, 30), 4)]
+    assert [operator.numRowsTotal for operator in resumed.lastProgress.stateOperators] == [1]

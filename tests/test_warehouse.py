@@ -61,6 +61,13 @@ def test_rows_outside_the_replaced_days_are_refused(warehouse, dated, day):
     assert not table.exists()
 
 
+def test_days_from_a_wildly_wrong_clock_are_stored_like_any_other(warehouse, dated):
+    table = warehouse.table("staging.things", "day")
+    rows = dated((1, date.min, 0), (2, date(1582, 10, 7), 0), (3, date.max, 0))
+    assert [incremental.append_unseen(table, rows, ["id"]) for _ in range(2)] == [3, 0]
+    assert table.read().count() == 3
+
+
 def test_a_key_that_moves_leaves_its_old_day(warehouse, dated):
     table = warehouse.table("staging.things", "day")
     first_batch = dated((1, MON, 1), (2, WED, 1))
