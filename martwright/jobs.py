@@ -8,8 +8,9 @@ from martwright.plans.operations.monitoring import (
 )
 from martwright.plans.orders.catchup import orders_scheduled_catchup, pending_load_dates
 from martwright.plans.orders.extract import order_extract_retries
+from martwright.plans.orders.gate import orders_publish_gate
 from martwright.plans.orders.masters import shop_dimensions_refresh
-from martwright.plans.orders.sales import daily_orders_load, order_layer_counts, orders_backfill, orders_publish_gate
+from martwright.plans.orders.sales import daily_orders_load, order_layer_counts, orders_backfill
 from martwright.plans.orders.staging import orders_staging_upsert
 from martwright.plans.retail.channel_stars import (
     campaign_star_load,
@@ -168,10 +169,10 @@ JOBS_BY_AREA = {
         pending_load_dates,
         orders_scheduled_catchup,
         order_extract_retries,
+        orders_publish_gate,
         shop_dimensions_refresh,
         daily_orders_load,
         orders_backfill,
-        orders_publish_gate,
         order_layer_counts,
         orders_staging_upsert,
     ),

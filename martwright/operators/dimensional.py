@@ -144,6 +144,7 @@ class Star:
         totals = self.fact.groupBy(*grain).agg(*named(measures))
         for key, wanted in located.items():
             members = self.dimensions[key].select(key, *wanted)
+            # With a single key the totals are unique by it and already partitioned for the join.
             totals = totals.join(members, key, "left") if len(grain) == 1 else enrich(totals, members, [key])
         if grain.keys() <= set(attributes):
             return totals.select(*attributes, *measures)

@@ -1,4 +1,4 @@
-"""Sales per day, store and product: the daily load, the backfill, the publish gate and their reconciliation."""
+"""Sales per day, store and product: the daily load, the backfill and their reconciliation."""
 
 from __future__ import annotations
 
@@ -15,21 +15,13 @@ from martwright.functions.text import normalize_key
 from martwright.operators.joins import enrich
 from martwright.operators.rows import fill_defaults, slice_batch
 from martwright.plans.orders.masters import MASTERS, refresh_masters
-from martwright.plans.orders.staging import (
-    SALE_FIELDS,
-    complete_entries,
-    latest_orders,
-    orders_table,
-    read_polls,
-    stage_orders,
-)
-from martwright.session import materialize, side_by_side
+from martwright.plans.orders.staging import complete_entries, latest_orders, orders_table, read_polls, stage_orders
+from martwright.session import side_by_side
 from martwright.sources.http import is_ok
 from martwright.warehouse import Warehouse
 from martwright.warehouse.incremental import refresh_days, rows_per_day
 
 SALES_TABLE = "marts.daily_product_sales"
-PUBLISHED_TABLE = "published.daily_product_sales"
 
 # The days that the feeds serve. The last is still open: its orders keep coming.
 FIRST_DAY = date(2026, 3, 20)
@@ -119,37 +111,6 @@ def orders_backfill(
     return warehouse.read(SALES_TABLE).select(*SALES_KEY, *SALES_MEASURES)
 
 
-def orders_publish_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the sales of each day whose orders all have a known store and product. Returns each day's verdict.
-
-    A blocked day keeps whatever was published for it before. It is logged as an error, and
-    its unknown ids are listed in ``reports.blocked_sales_days``.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    refresh_masters(warehouse, data_dir)
-    totals = daily_totals(latest_orders(read_polls(spark, data_dir), ["order_date", *SALE_FIELDS]))
-    for master in MASTERS:
-        known = master.lookup(warehouse).select(master.id_column, F.lit(True).alias("known"))
-        unknown_id = F.when(F.col("known").isNull(), F.col(master.id_column))
-        totals = enrich(totals, known, [master.id_column]).withColumn(master.member, unknown_id).drop("known")
-    totals = materialize(totals)
-
-    unknown = totals.unpivot("sales_date", [master.member for master in MASTERS], "dimension", "unknown_id").dropna()
-    failing_orders = F.sum(F.when(F.coalesce("store", "product").isNotNull(), F.col("order_count")).otherwise(0))
-    verdicts = totals.groupBy("sales_date").agg(
-        F.sum("order_count").alias("order_count"),
-        failing_orders.alias("failing_orders"),
-        F.count_distinct("product").alias("unknown_products"),
-        F.count_distinct("store").alias("unknown_stores"),
-        (failing_orders == 0).alias("published"),
-        F.when(failing_orders == 0, F.count("*")).otherwise(0).alias("published_rows"),
-    )
-    findings = {"sales_gate": verdicts, "blocked_sales_days": unknown.distinct()}
-    verdicts = warehouse.store_all("reports", findings)["sales_gate"]
-    _publish_passing_days(warehouse, totals, verdicts)
-    return verdicts
-
-
 def order_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day in each layer, from answers through staged orders to sales rows, to show where they fall away."""
     polls = read_polls(spark, data_dir)
@@ -174,18 +135,3 @@ def order_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = polled.join(loaded, "logical_date", "left").fillna(0)
     dropped = (F.col("raw_entries") - F.col("staged_orders")).alias("dropped_entries")
     return layers.select(*polled.columns, "staged_orders", dropped, "sales_rows")
-
-
-def _publish_passing_days(warehouse: Warehouse, totals: DataFrame, verdicts: DataFrame) -> None:
-    # One verdict per day, so the calendar bounds what is collected.
-    passes = dict(verdicts.select("sales_date", "published").collect())
-    blocked = {day for day, passed in passes.items() if not passed}
-    if blocked:
-        with warehouse.log.step("gate_sales") as step:
-            step.status, step.message = "error", "blocked by unknown ids, see reports.blocked_sales_days"
-            step.rows_by_day = dict.fromkeys(blocked, 0)
-    published = warehouse.table(PUBLISHED_TABLE, "sales_date")
-    with warehouse.log.step("publish_sales") as step:
-        days = (passes.keys() | published.days()) - blocked
-        passing = with_labels(warehouse, totals.where(on_days("sales_date", days)))
-        step.rows_loaded = published.replace_days(passing, days)

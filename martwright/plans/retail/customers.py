@@ -18,6 +18,7 @@ from martwright.operators.rows import batches, fill_defaults, latest_per_key
 from martwright.plans.retail.model import CUSTOMER, FIRST_DAY, LINE_ORDER, in_calendar, is_sale, read_export
 from martwright.session import materialize
 from martwright.warehouse import Warehouse
+from martwright.warehouse.incremental import CLOSING_YEAR, extend_history
 
 CURRENT_TABLE = "marts.customers"
 HISTORY_TABLE = "snapshots.customers"
@@ -69,18 +70,25 @@ def customer_versions(history: DataFrame | None, lines: DataFrame) -> DataFrame:
     return apply_observations(history, states, ["customer_id"], "order_date", ["city", "segment"], FIRST_DAY)
 
 
+def snapshot_customers(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Apply lines to the stored history, giving each new version the next key."""
+
+    def advance(open_versions: DataFrame | None) -> DataFrame:
+        # A version is closed only by one with a higher key, so the highest key is on an open version.
+        return fill_keys(customer_versions(open_versions, lines), "customer_key", ["customer_id", "valid_from"])
+
+    with warehouse.log.step("snapshot_customers") as step:
+        step.rows_loaded = extend_history(warehouse.table(HISTORY_TABLE, CLOSING_YEAR), advance)
+
+
 def customer_history_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = RUN_CUTS
 ) -> DataFrame:
     """Keep a version, with a key of its own, for every move or change of segment. Returns all versions."""
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(HISTORY_TABLE)
     for lines in batches(read_export(spark, data_dir), "order_date", cuts):
-        with warehouse.log.step("load_customer_history") as step:
-            versions = customer_versions(table.read_if_exists(), lines)
-            keyed = fill_keys(versions, "customer_key", ["customer_id", "valid_from"])
-            step.rows_loaded = table.replace(keyed, "snapshot")
-    return with_inclusive_ends(table.read()).select(
+        snapshot_customers(warehouse, lines)
+    return with_inclusive_ends(warehouse.read(HISTORY_TABLE)).select(
         "customer_key", "customer_id", "city", "segment", "valid_from", "valid_to", "is_current"
     )
 

@@ -98,7 +98,8 @@ def hourly_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     hours = Warehouse(spark, warehouse_dir).store(f"{STAR_LAYER}.dim_time", time_dimension(spark))
     totals = sales_by(Star(star.fact, {"time_key": hours}), hours.columns).drop("total_quantity")
     # These windows see at most 25 rows.
-    period, whole = (F.sum("revenue").over(Window.partitionBy(*keys)) for keys in (["is_business_hour"], []))
+    period = F.sum("revenue").over(Window.partitionBy("is_business_hour"))
+    whole = F.sum("revenue").over(Window.partitionBy())
     return totals.withColumn("period_share_pct", percent(period, whole)).where(F.col("time_key").isNotNull())
 
 

@@ -12,7 +12,6 @@ from martwright.functions.text import safe_name
 from martwright.operators.rows import union_all
 from martwright.plans.trips.model import read_trips
 from martwright.session import side_by_side
-from martwright.sources.files import read_csv_export, read_parquet, write_files
 from martwright.warehouse import Warehouse
 from martwright.warehouse.compaction import compact
 
@@ -38,34 +37,33 @@ def has_payment_type(code: str) -> Column:
 
 
 def trips_format_conversion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the trips as CSV, convert that export to Parquet without loss, and return the Parquet rows."""
-    exports = f"{Warehouse(spark, warehouse_dir).root}/exports"
-    trips = with_pickup_month(read_trips(spark, data_dir).drop("pickup_zip", "loaded_at"))
-    write_files(trips, f"{exports}/trips_csv", "csv", mode="overwrite")
-    exported = read_csv_export(spark, f"{exports}/trips_csv", trips.schema)
-    write_files(exported, f"{exports}/trips_parquet", mode="overwrite")
-    return read_parquet(spark, f"{exports}/trips_parquet", trips.schema)
+    """Export the trips as CSV, convert that export to Parquet without loss, and return the Parquet rows.
+
+    The CSV files have header lines and are read back against their schema, so a bad value
+    fails the job. A rerun replaces both exports.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    as_csv = warehouse.table("exports.trips_csv", file_format="csv")
+    as_csv.replace(with_pickup_month(read_trips(spark, data_dir).drop("pickup_zip", "loaded_at")))
+    return warehouse.store("exports.trips_parquet", as_csv.read())
 
 
 def trips_partitioned_layout(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Lay the trips out by month and by payment type, and return monthly totals of three reads.
 
     The reads are of all trips, of January and of payment type 1. The last two open only
-    the folders that match.
+    the folders that match. A rerun replaces both layouts.
     """
-    exports = f"{Warehouse(spark, warehouse_dir).root}/exports"
-    by_month, by_payment = f"{exports}/trips_by_month", f"{exports}/trips_by_payment"
+    warehouse = Warehouse(spark, warehouse_dir)
+    by_month = warehouse.table("exports.trips_by_month", partition_by=MONTH_FOLDERS)
+    by_payment = warehouse.table("exports.trips_by_payment", partition_by=["payment_folder"])
     trips = with_pickup_month(read_trips(spark, data_dir))
     foldered = trips.withColumn("payment_folder", payment_folder(F.col("payment_type")))
-    side_by_side(
-        spark,
-        partial(write_files, trips, by_month, partition_by=MONTH_FOLDERS, mode="overwrite"),
-        partial(write_files, foldered, by_payment, partition_by=["payment_folder"], mode="overwrite"),
-    )
+    side_by_side(spark, partial(by_month.replace, trips), partial(by_payment.replace, foldered))
     reads = {
-        "all": read_parquet(spark, by_month, trips.schema),
-        "january": read_parquet(spark, by_month, trips.schema, where=F.col("pickup_month") == 1),
-        "payment_1": read_parquet(spark, by_payment, foldered.schema, where=has_payment_type("1")),
+        "all": by_month.read(),
+        "january": by_month.read().where(F.col("pickup_month") == 1),
+        "payment_1": by_payment.read().where(has_payment_type("1")),
     }
     return (
         union_all(rows.withColumn("read_name", F.lit(name)) for name, rows in reads.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,8 +48,8 @@ def read_csv(
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read back exactly what :func:`write_files` wrote as CSV, failing on a bad value.
+def read_csv_export(spark: SparkSession, path: str | list[str], schema: str | StructType) -> DataFrame:
+    """Read back exactly what this module wrote as CSV, failing on a bad value.
 
     Text may hold line breaks, so each file is read by one task, as it was written by one.
     """
@@ -78,6 +78,12 @@ def read_parquet(
     return (rows if where is None else rows.where(where)).select(*columns)
 
 
+def file_writer(rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Spark's writer, set up so that the format loses nothing."""
+    options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
+    return rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+
+
 def write_files(
     rows: DataFrame,
     path: str,
@@ -92,5 +98,4 @@ def write_files(
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    rows.write.save(path, format=file_format, mode=mode, partitionBy=list(partition_by) or None, **options)
+    file_writer(rows, file_format, partition_by).save(path, mode=mode)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import unseen_rows, upsert
+from martwright.operators.history import OPEN_END
 from martwright.operators.joins import with_match, without_match
 from martwright.operators.rows import union_all
 from martwright.session import materialize, spool
 from martwright.warehouse.table import Table
 
 LOAD_NO = "load_no"
+CLOSING_YEAR = "closing_year"
 
 _SOURCE_VERSION = "source_version"
 
@@ -72,6 +74,18 @@ def append_unseen(table: Table, source: DataFrame, keys: Sequence[str]) -> int:
     return table.append(unseen_rows(stored, source, keys))
 
 
+def extend_history(table: Table, advance: Callable[[DataFrame | None], DataFrame]) -> int:
+    """Advance a stored history without reading or rewriting its closed versions. Returns the rows written.
+
+    The table's day column must be ``CLOSING_YEAR``, which gives the open versions a folder of
+    their own. ``advance`` takes those, or None at first, and returns what becomes of them.
+    """
+    open_folder = {date(OPEN_END.year, 1, 1)}
+    open_versions = table.read_days(open_folder).drop(CLOSING_YEAR) if table.exists() else None
+    versions = advance(open_versions).withColumn(CLOSING_YEAR, F.trunc(F.to_date("valid_to"), "year"))
+    return table.append(versions, clear_days=open_folder)
+
+
 def refresh_days(
     target: Table,
     source: Table,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +32,9 @@ class Warehouse:
         self.log = RunLog(spark, f"{self.root}/run_log")
         self.started_at = utc_now()
 
-    def table(self, name: str, day_column: str | None = None) -> Table:
-        """The table of that name, whether or not it was written yet."""
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", day_column)
+    def table(self, name: str, day_column: str | None = None, **layout: Any) -> Table:
+        """The table of that name, whether or not it was written yet. See :class:`Table` for layouts."""
+        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", day_column, **layout)
 
     def read(self, name: str) -> DataFrame:
         """The newest rows of a table."""

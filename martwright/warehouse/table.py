@@ -1,4 +1,4 @@
-"""A Parquet table that is never written in place.
+"""A table that is never written in place.
 
 Every write goes to a new folder. Only when Spark has finished it does a small numbered file
 name the folders that now make up the table. So a load may read the table it is about to
@@ -11,14 +11,16 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.sources.files import file_writer, read_csv_export
 from martwright.sources.filesystem import Folder
 from martwright.sources.literals import values
 
@@ -34,6 +36,7 @@ class Version:
     number: int
     operation: str
     rows_written: int
+    file_format: str
     schema: dict
     folders: list[str]
     marks: dict[str, int]
@@ -51,12 +54,24 @@ class Table:
 
     With a ``day_column``, which is never null, each of its dates has a folder of its own. The
     column may hold the first days of weeks or months where daily folders would be too small.
+    ``partition_by`` makes subfolders by other columns, which filtered reads can skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        day_column: str | None = None,
+        partition_by: Sequence[str] = (),
+        file_format: Literal["parquet", "csv"] = "parquet",
+    ):
         self.spark = spark
         self.path = path
         self.day_column = day_column
+        self.partition_by = [day_column, *partition_by] if day_column else list(partition_by)
+        self.file_format = file_format
+        if self.partition_by and file_format != "parquet":
+            raise ValueError("only Parquet tables can be partitioned")
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version_count(self) -> int:
@@ -124,15 +139,13 @@ class Table:
         """Make ``rows`` the whole table and return their number."""
         return self._write(rows, [], operation, marks, max_rows_per_file)
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> int:
-        """Add ``rows`` without touching the stored ones and return their number."""
-        return self._write(rows, self.version().folders if self.exists() else [], "append", marks)
+    def append(self, rows: DataFrame, clear_days: Collection[date] = ()) -> int:
+        """Add ``rows`` and return their number. The stored rows stay, except those of ``clear_days``."""
+        return self._write(rows, self._folders_except(clear_days), "append", None)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], marks: Mapping[str, int] | None = None) -> int:
         """Replace ``days`` by ``rows`` and return their number. A day without rows is cleared."""
-        by_day = self.version().folders_by_day() if self.exists() else {}
-        kept = [folder for day, folders in by_day.items() if day not in days for folder in folders]
-        return self._write(rows, kept, "replace_days", marks, allowed_days=days)
+        return self._write(rows, self._folders_except(days), "replace_days", marks, allowed_days=days)
 
     def unused_folders(self, versions_to_keep: int) -> list[str]:
         """Folders that the newest versions do not need. Removing them is left to the operator."""
@@ -144,11 +157,17 @@ class Table:
     def _has_version(self, number: int) -> bool:
         return self._versions.contains(f"{number}.json")
 
+    def _folders_except(self, days: Collection[date]) -> list[str]:
+        endings = tuple(f"={day}" for day in days)
+        return [folder for folder in self.version().folders if not folder.endswith(endings)] if self.exists() else []
+
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return values(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
+        if version.file_format == "csv":
+            return read_csv_export(self.spark, paths, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def _write(
@@ -163,12 +182,13 @@ class Table:
         number = self.version_count()
         folder = f"write_id=w{uuid.uuid4().hex}"
         observation, metrics = Observation(), [F.count("*").alias("rows")]
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.day_column:
-            rows = rows.hint("rebalance", self.day_column)
             folder_names = F.collect_set(self.day_column).cast("array<string>")
             metrics += [F.count(self.day_column).alias("dated"), folder_names.alias("days")]
-        writer = rows.observe(observation, *metrics).write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.day_column)
+        writer = file_writer(rows.observe(observation, *metrics), self.file_format, self.partition_by)
+        writer.save(f"{self.path}/{folder}", maxRecordsPerFile=max_rows_per_file)
 
         seen = observation.get
         if self.day_column:
@@ -179,6 +199,7 @@ class Table:
             added = [f"{folder}/{self.day_column}={day}" for day in sorted(seen["days"])]
         else:
             added = [folder] if seen["rows"] else []
-        version = Version(number, operation, seen["rows"], rows.schema.jsonValue(), kept + added, dict(marks or {}))
+        schema = rows.schema.jsonValue()
+        version = Version(number, operation, seen["rows"], self.file_format, schema, kept + added, dict(marks or {}))
         self._versions.create_text(f"{number}.json", json.dumps(asdict(version)))
         return version.rows_written

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from hypothesis import HealthCheck, settings
 
@@ -30,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
         },
     )

@@ -99,8 +99,9 @@ def test_customer_keys_do_not_depend_on_how_runs_are_divided(spark, messy_data):
 
 
 def test_history_keeps_its_keys_and_closed_versions(spark, messy_data, warehouse):
-    customers.customer_history_load(spark, messy_data, warehouse.root)
+    customers.customer_history_load(spark, messy_data, warehouse.root, cuts=[date(2026, 1, 1), date(2026, 3, 8)])
     table = warehouse.table(customers.HISTORY_TABLE)
+    assert set(table.version(0).folders_by_day()[date(2025, 1, 1)]) < set(table.version().folders)
     first_year, both_years = table.read(0), table.read()
     identity = ["customer_key", "customer_id", "valid_from"]
     assert set(rows_of(first_year, *identity)) < set(rows_of(both_years, *identity))

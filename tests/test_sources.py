@@ -53,6 +53,9 @@ def test_csv_export_round_trip_loses_nothing(spark, tmp_path):
 def test_files_are_not_overwritten_unless_asked(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         files.write_files(spark.range(1), str(tmp_path))
+    for size in (3, 2):
+        files.write_files(spark.range(size), str(tmp_path / "numbers"), mode="overwrite")
+    assert files.read_parquet(spark, str(tmp_path / "numbers")).count() == 2
 
 
 def test_json_array_file_becomes_rows(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -41,6 +42,17 @@ def test_a_merge_that_fails_midway_leaves_the_version_before(spark, messy_data,
     assert rows_of(history, "version_no", "operation") == [(0, "write"), (1, "update"), (2, "delete")]
 
 
+def test_the_csv_export_has_headers_and_a_damaged_one_cannot_be_read(spark, messy_data, warehouse):
+    columns = layouts.trips_format_conversion(spark, messy_data, warehouse.root).columns
+    export = warehouse.table("exports.trips_csv")
+    folder = Path(export.path, *export.version().folders)
+    assert {path.read_text().partition("\n")[0] for path in folder.glob("*.csv")} == {",".join(columns)}
+    # This damaged record is made up for the test.
+    (folder / "damaged.csv").write_text(",".join(columns) + "\nseven" + "," * (len(columns) - 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        export.read().collect()
+
+
 def test_compaction_reports_fewer_files_and_equal_rows(spark, messy_data, warehouse):
     trip_count = layouts.trips_compaction(spark, messy_data, warehouse.root).count()
     load_days = len(warehouse.table("landing.trips").days())

@@ -96,9 +96,9 @@ def test_ingesting_posts_and_then_users_builds_the_same_warehouse(spark, messy_d
         marts.REPORT_TABLE: duckdb_sql.USER_ACTIVITY_REPORT,
         activity.SUMMARY_TABLE: duckdb_sql.USER_POST_SUMMARY,
         activity.DAILY_TABLE: duckdb_sql.POST_ACTIVITY_DAILY,
-        addresses.HISTORY_TABLE: duckdb_sql.USER_ADDRESS_SNAPSHOT,
     }.items():
         assert_matches_sql(warehouse.read(table), messy_data, sql)
+    assert_matches_sql(addresses.stored_versions(warehouse), messy_data, duckdb_sql.USER_ADDRESS_SNAPSHOT)
     statuses = dict(rows_of(warehouse.read("reports.user_warehouse_tests"), "test_name", "status"))
     assert (statuses["post_no_orphans"], statuses["fct_posts_post_id_unique"]) == ("FAIL", "PASS")
     assert spark.table("intermediate_posts").count() == sizes["fct_posts"]
