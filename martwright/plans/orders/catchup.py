@@ -67,6 +67,7 @@ def orders_scheduled_catchup(
 
     All of them go through staging and into the daily sales in one plan. They are recorded in
     the job's own log last, so a restart skips exactly the closed days that were completed.
+    Stores and products are named from the master tables as last refreshed.
     """
     warehouse, polls = Warehouse(spark, warehouse_dir), read_polls(spark, data_dir)
     own_log = warehouse.table(CATCHUP_LOG)

@@ -99,7 +99,8 @@ def orders_backfill(
 
     The range must lie within the days that the feeds serve. A day outside it changes only
     by losing an order that has moved into it. A warehouse without sales is first loaded with
-    the answers fetched before ``loaded_until``.
+    the answers fetched before ``loaded_until``. Stores and products are named from the master
+    tables as last refreshed.
     """
     if not first_day <= first_date <= last_date <= open_day:
         raise ValueError(f"{first_date} to {last_date} is not a forward range within {first_day} to {open_day}")

@@ -110,11 +110,12 @@ def segment_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue of the campaign star's facts per customer segment and product category."""
     valid = read_export(spark, data_dir).where(all_present(*CAMPAIGN_REQUIRED))
     product = F.struct(*BRANDED_PRODUCT.natural_key).alias("product")
+    variants = member_variants(valid, [CUSTOMER, BRANDED_PRODUCT], LINE_ORDER)
     star = Star(
         valid.select("customer_id", product, "total_amount"),
         {
-            "customer_id": CUSTOMER.members(valid, LINE_ORDER),
-            "product": BRANDED_PRODUCT.members(valid, LINE_ORDER).select(product, "product_category"),
+            "customer_id": CUSTOMER.members(variants, LINE_ORDER),
+            "product": BRANDED_PRODUCT.members(variants, LINE_ORDER).select(product, "product_category"),
         },
     )
     totals = star.summarize(

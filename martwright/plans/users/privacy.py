@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from martwright.functions.masking import mask_after_initial, mask_digits, mask_email, pseudonym
 from martwright.functions.text import normalize_key
 from martwright.operators.access import Role, mask_columns, role_view
+from martwright.operators.joins import lookup_normalized
 from martwright.operators.rows import union_all
-from martwright.plans.users.profiles import api_users, side_records, with_side_source
+from martwright.plans.users.profiles import RECORD_ORDER, SIDE_FIELDS, api_users, side_records
 from martwright.session import materialize
 from martwright.sources.catalog import publish_view
 
@@ -50,7 +51,8 @@ def role_based_views(spark: SparkSession, data_dir: str, roles: Sequence[Role] =
     A role's row filter may use the contact columns and the user's notification preferences.
     """
     contacts = api_users(spark, data_dir, "email", "phone", "location.city", "location.country")
-    users = materialize(with_side_source(contacts, side_records(spark, data_dir, "preferences"), "preferences"))
+    preferences = side_records(spark, data_dir, ["preferences"])
+    users = materialize(lookup_normalized(contacts, preferences, "email", RECORD_ORDER, SIDE_FIELDS["preferences"]))
     views = [
         publish_view(role_view(users, role), f"users_for_{role.name}").withColumn("role_name", F.lit(role.name))
         for role in roles

@@ -78,6 +78,11 @@ def read_parquet(
     return (rows if where is None else rows.where(where)).select(*columns)
 
 
+def grouped_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance rows: a small folder gets one file instead of one per task, and a large one many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def file_writer(rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """Spark's writer, set up so that the format loses nothing."""
     options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
@@ -91,11 +96,5 @@ def write_files(
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
 ) -> None:
-    """Write a folder of files, with a ``column=value`` subfolder per value of ``partition_by``.
-
-    Partitioned rows are rebalanced first: a small value gets one file instead of one per
-    task, and a very large value is still written by many tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    file_writer(rows, file_format, partition_by).save(path, mode=mode)
+    """Write a folder of files, with a ``column=value`` subfolder per value of ``partition_by``."""
+    file_writer(grouped_for_folders(rows, partition_by), file_format, partition_by).save(path, mode=mode)

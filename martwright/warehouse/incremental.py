@@ -110,18 +110,18 @@ def accumulate(target: Table, source: Table, summarize: Callable[[DataFrame], Da
     """Add to stored totals those of the rows that were appended to ``source`` since the last call.
 
     ``summarize`` returns ``keys``, among them the target's day column, and additive measures.
-    The totals and the mark move in one step, so no row is added twice or missed. Returns the
-    number of totals that changed.
+    The totals and the mark move in one step, so no row is added twice or missed. If the source
+    was rewritten, as by a compaction, everything is counted anew. Returns the rows written.
     """
-    counted, newest = target.mark(_SOURCE_VERSION), source.version().number
-    additions = materialize(summarize(source.read_appended_since(counted)))
-    changed = rows_per_day(additions, target.day_column)
-    totals = additions
-    if target.exists():
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in additions.dtypes if name not in keys]
-        totals = target.read_days(changed).unionByName(additions).groupBy(*keys).agg(*sums)
-    target.replace_days(totals, changed, {_SOURCE_VERSION: newest})
-    return sum(changed.values())
+    counted, marks = target.mark(_SOURCE_VERSION), {_SOURCE_VERSION: source.version().number}
+    appended = None if counted is None else source.read_appended_since(counted)
+    if appended is None:
+        return target.replace(summarize(source.read()), marks=marks)
+
+    additions = materialize(summarize(appended))
+    days = rows_per_day(additions, target.day_column)
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in additions.dtypes if name not in keys]
+    return target.replace_days(target.read_days(days).unionByName(additions).groupBy(*keys).agg(*sums), days, marks)
 
 
 def refresh_keys(

@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.files import file_writer, read_csv_export
+from martwright.sources.files import file_writer, grouped_for_folders, read_csv_export
 from martwright.sources.filesystem import Folder
 from martwright.sources.literals import values
 
+# Up to this many days, one file per task and day is cheaper than a shuffle that gathers each day.
+_FEW_DAYS = 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -75,7 +78,7 @@ class Table:
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version_count(self) -> int:
-        """How many versions were written. They are numbered from 0 without gaps."""
+        """How many versions were written. They count from 0 without gaps, so a search replaces a listing."""
         beyond = 1
         while self._has_version(beyond - 1):
             beyond *= 2
@@ -124,9 +127,11 @@ class Table:
         by_day = version.folders_by_day()
         return self._scan(version, [folder for day in sorted(days) for folder in by_day.get(day, [])])
 
-    def read_appended_since(self, number: int | None) -> DataFrame:
-        """The rows that an append-only table gained after a version, or all of them for None."""
-        version, earlier = self.version(), set() if number is None else set(self.version(number).folders)
+    def read_appended_since(self, number: int) -> DataFrame | None:
+        """The rows gained after a version; None if stored rows were rewritten meanwhile."""
+        version, earlier = self.version(), set(self.version(number).folders)
+        if not earlier <= set(version.folders):
+            return None
         return self._scan(version, [folder for folder in version.folders if folder not in earlier])
 
     def replace(
@@ -137,14 +142,19 @@ class Table:
         max_rows_per_file: int = 0,
     ) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, [], operation, marks, max_rows_per_file)
+        return self._write(grouped_for_folders(rows, self.partition_by), [], operation, marks, max_rows_per_file)
 
     def append(self, rows: DataFrame, clear_days: Collection[date] = ()) -> int:
-        """Add ``rows`` and return their number. The stored rows stay, except those of ``clear_days``."""
+        """Add a batch of rows and return their number. The stored rows stay, except those of ``clear_days``.
+
+        A batch is expected to touch few folders, so it is written without another shuffle.
+        """
         return self._write(rows, self._folders_except(clear_days), "append", None)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], marks: Mapping[str, int] | None = None) -> int:
         """Replace ``days`` by ``rows`` and return their number. A day without rows is cleared."""
+        if len(days) > _FEW_DAYS:
+            rows = grouped_for_folders(rows, self.partition_by)
         return self._write(rows, self._folders_except(days), "replace_days", marks, allowed_days=days)
 
     def unused_folders(self, versions_to_keep: int) -> list[str]:
@@ -182,8 +192,6 @@ class Table:
         number = self.version_count()
         folder = f"write_id=w{uuid.uuid4().hex}"
         observation, metrics = Observation(), [F.count("*").alias("rows")]
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.day_column:
             folder_names = F.collect_set(self.day_column).cast("array<string>")
             metrics += [F.count(self.day_column).alias("dated"), folder_names.alias("days")]

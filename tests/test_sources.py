@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.checks import DataQualityError
 from martwright.sources import catalog, files, http
 from martwright.sources.filesystem import Folder
 from martwright.sources.jdbc import Database
@@ -111,12 +113,21 @@ def test_database_round_trip_replaces_and_loses_nothing(spark):
     records = [(number, text, Decimal("-0.01")) for number, text in enumerate([*AWKWARD_TEXTS, "x" * 100_000])]
     rows = values(spark, records, "id bigint, name string, amount decimal(10,2)")
     database = Database.embedded(spark)
-    database.replace(rows, "things")
-    database.replace(rows, "things")
+    database.replace(rows, "things", len(records))
+    database.replace(rows, "things", len(records))
     assert database.count(spark, "things") == len(records)
     assert rows_of(database.read(spark, "things", "id", bounds=(5, 9))) == records
 
 
+def test_a_database_load_with_the_wrong_size_is_repeated_and_then_fails(spark, monkeypatch):
+    database, count = Database.embedded(spark), Mock(side_effect=[4, 2, 4, 4, 4])
+    monkeypatch.setattr(Database, "count", count)
+    database.replace(spark.range(2), "numbers", 2)
+    assert count.call_count == 2
+    with pytest.raises(DataQualityError, match="4 rows instead of 2"):
+        database.replace(spark.range(2), "numbers", 2)
+
+
 def test_a_failed_call_becomes_a_row_and_stops_no_other(spark, tmp_path):
     (tmp_path / "1.json").write_text('{"a": 1}')
     requests = values(spark, [(1,), (2,), (None,)], "id int")

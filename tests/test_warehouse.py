@@ -106,6 +106,9 @@ def test_totals_take_each_appended_row_exactly_once(warehouse, dated):
     add_up()
     add_up()
     assert rows_of(totals.read()) == [(MON, 2), (TUE, 1)]
+    compact(ledger, ledger, [F.asc("id")], rows_per_file=10)
+    add_up()
+    assert rows_of(totals.read()) == [(MON, 2), (TUE, 1)]
 
 
 def test_compaction_bounds_and_sorts_files_despite_a_mass_of_copies(spark, warehouse):
