@@ -10,7 +10,7 @@ from martwright.plans.orders.catchup import orders_scheduled_catchup, pending_lo
 from martwright.plans.orders.extract import order_extract_retries
 from martwright.plans.orders.gate import orders_publish_gate
 from martwright.plans.orders.masters import shop_dimensions_refresh
-from martwright.plans.orders.sales import daily_orders_load, order_layer_counts, orders_backfill
+from martwright.plans.orders.sales import daily_orders_load, order_detail_report, order_layer_counts, orders_backfill
 from martwright.plans.orders.staging import orders_staging_upsert
 from martwright.plans.retail.channel_stars import (
     campaign_star_load,
@@ -173,6 +173,7 @@ JOBS_BY_AREA = {
         shop_dimensions_refresh,
         daily_orders_load,
         orders_backfill,
+        order_detail_report,
         order_layer_counts,
         orders_staging_upsert,
     ),

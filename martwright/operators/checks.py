@@ -64,7 +64,11 @@ def matches(table: str, column: str, pattern: str) -> Check:
 
 def no_orphans(table: str, column: str, parent: str) -> Check:
     """Offenders: rows whose key is null or is not in the parent's column of the same name."""
-    return Check(f"{table}_{column}_no_orphans", lambda tables: without_match(tables[table], tables[parent], [column]))
+
+    def orphans(tables: Tables) -> DataFrame:
+        return without_match(tables[table], tables[parent], [column], probe=tables[table])
+
+    return Check(f"{table}_{column}_no_orphans", orphans)
 
 
 def foreign_key(table: str, column: str, parent: str) -> Check:

@@ -82,10 +82,12 @@ def add_dimension_keys(
     """Add each dimension's surrogate key to rows that carry its natural key.
 
     A row without a member is dropped, fails the job, gets ``UNKNOWN_MEMBER_KEY`` or gets null.
+    The rows' key column is scanned once more for each large dimension, to find its hot members.
     """
+    source = rows
     for dimension, table in dimensions.items():
         key_map = table.select(dimension.key, *dimension.natural_key)
-        rows = enrich(rows, key_map, dimension.natural_key, "inner" if on_missing == "drop" else "left")
+        rows = enrich(rows, key_map, dimension.natural_key, "inner" if on_missing == "drop" else "left", probe=source)
         if on_missing == "error":
             failure = F.raise_error(f"a fact has no member for {dimension.key}")
             rows = rows.withColumn(dimension.key, F.coalesce(dimension.key, failure))
@@ -130,7 +132,7 @@ class Star:
 
         rows = self.fact
         for key, members in zip(located, side_by_side(rows.sparkSession, *[partial(lookup, key) for key in located])):
-            rows = enrich(rows, members, [key])
+            rows = enrich(rows, members, [key], probe=self.fact)
         return rows
 
     def summarize(self, attributes: Sequence[str], **measures: Column) -> DataFrame:

@@ -12,30 +12,54 @@ from martwright.functions.conditions import all_of, all_present
 from martwright.functions.text import match_key
 from martwright.operators.ordered import OrderedGroups, last_known
 from martwright.operators.rows import first_per_key, latest_per_key, union_all
+from martwright.session import fits_broadcast, shuffle_partitions
 
+# A key is salted if it holds this share of a sample of this fraction of the rows.
+_HOT_SHARE = 0.01
+_PROBE_FRACTION = 0.01
 
-def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def enrich(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a lookup that has one row per key. A null key matches nothing.
 
-    Spark broadcasts the lookup if it measures it as small, and otherwise splits the
-    partitions of hot keys. It splits only joins whose two sides come straight from a
-    shuffle, which a lookup that was just aggregated by the same keys does not. Null-safe
-    equality gives the join keys of its own, and with them the shuffles that it needs.
+    Spark broadcasts the lookup if it finds it small, and otherwise splits the partitions of
+    hot keys. It splits only joins whose two sides come straight from a shuffle, which a lookup
+    that was just aggregated by the same keys does not. Null-safe equality gives the join keys
+    of its own, and with them the shuffles that it needs.
+
+    Spark also goes by compressed size, and so overlooks a mass of near-identical rows. Joins
+    of whole fact tables therefore pass a ``probe``: a table with the same keys that is cheap
+    to scan. Unless either side is small, the keys that are frequent there are salted.
     """
+    members = lookup.where(all_present(*keys))
+    if probe is not None and not fits_broadcast(members) and not fits_broadcast(probe):
+        lanes = _lanes_per_key(probe, members, keys)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % lanes)
+        members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
-    members = lookup.where(all_present(*keys)).withColumnsRenamed(aliases)
     matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(members, matches, how).drop(*aliases.values())
+    return rows.join(members.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
+
+
+def _lanes_per_key(probe: DataFrame, members: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key is spread: all for the at most 100 frequent keys, else one."""
+    key_hash = F.xxhash64(*[F.col(key).try_cast(members.schema[key].dataType) for key in keys])
+    sample = probe.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
+    frequent = sample.freqItems(["key_hash"], _HOT_SHARE).first()[0]
+    return F.when(key_hash.isin(frequent), shuffle_partitions(probe.sparkSession)).otherwise(1)
 
 
-def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return enrich(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return enrich(rows, other.select(*keys).distinct(), keys, "left_semi", probe)
 
 
-def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """The rows whose key is null or does not occur in ``other``."""
-    return enrich(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return enrich(rows, other.select(*keys).distinct(), keys, "left_anti", probe)
 
 
 def lookup_first(
@@ -52,15 +76,17 @@ def lookup_normalized(
     newest_by: Sequence[ColumnOrName],
     columns: Sequence[ColumnOrName],
     normalize: Callable[[ColumnOrName], Column] = match_key,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the newest record whose key is equal after normalising both sides.
 
     Records that are distinct as written can share a normalised key, so they are reduced to
     one per key before the join.
     """
-    newest = latest_per_key(records.withColumn("_match", normalize(key)).drop(key), ["_match"], newest_by)
-    matched = enrich(rows.withColumn("_match", normalize(key)), newest.select("_match", *columns), ["_match"])
-    return matched.drop("_match")
+    match = normalize(key).alias("_match")
+    newest = latest_per_key(records.select("*", match).drop(key), ["_match"], newest_by).select("_match", *columns)
+    normalized_probe = None if probe is None else probe.select(match)
+    return enrich(rows.select("*", match), newest, ["_match"], probe=normalized_probe).drop("_match")
 
 
 def join_as_of(

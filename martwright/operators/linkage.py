@@ -23,11 +23,12 @@ def linked_groups(records: DataFrame, id_column: str, link_columns: Sequence[str
     records = materialize(records.select(F.col(id_column).alias("node"), *link_columns))
     holdings = records.unpivot("node", list(link_columns), "link", "value").dropna()
     anchors = holdings.groupBy("link", "value").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    edges = enrich(holdings, anchors.where(F.col("holders") > 1), ["link", "value"], "inner")
+    edges = enrich(holdings, anchors.where(F.col("holders") > 1), ["link", "value"], "inner", probe=holdings)
 
     components = connected_components(edges.select("node", "other"))
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = records.select("node").join(enrich(components, groups, ["component"]), "node", "left")
+    linked = enrich(components, groups, ["component"], probe=components)
+    grouped = records.select("node").join(linked, "node", "left")
     return grouped.select(
         F.col("node").alias(id_column),
         F.coalesce("group_id", "node").alias("group_id"),
@@ -56,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = relabelings.pop()
     for relabeling in reversed(relabelings):
         later = components.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        components = enrich(relabeling, later, ["label"]).select("node", F.coalesce("final", "label").alias("label"))
+        followed = enrich(relabeling, later, ["label"], probe=relabeling)
+        components = followed.select("node", F.coalesce("final", "label").alias("label"))
     return materialize(components.withColumnRenamed("label", "component"))
 
 
@@ -76,5 +78,8 @@ def _lowest_neighbours(ends: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    half_done = enrich(edges, labels, ["node"]).select(F.col("other").alias("node"), F.col("label").alias("other"))
-    return enrich(half_done, labels, ["node"]).select(F.col("label").alias("node"), "other")
+    relabeled = edges
+    for end in ("node", "other"):
+        labeled = enrich(relabeled, labels.withColumnRenamed("node", end), [end], probe=edges)
+        relabeled = labeled.withColumn(end, F.col("label")).drop("label")
+    return relabeled

@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.conditions import all_present
+from martwright.functions.conditions import all_present, any_of, is_true
 from martwright.functions.temporal import moment
+from martwright.operators.joins import enrich
 from martwright.operators.rows import union_all
+from martwright.session import materialize, spool
 
 Rules = Mapping[str, Column]
 """Rule names with the condition under which a row breaks them. A null condition passes."""
@@ -28,9 +30,8 @@ def flag_violations(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def quarantine(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The clean rows, and the other rows whole with their ``failed_rules``."""
-    flagged = flag_violations(rows, rules)
-    is_clean = F.col("failed_rules") == ""
-    return flagged.where(is_clean).drop("failed_rules"), flagged.where(~is_clean)
+    is_broken = any_of(rules.values())
+    return rows.where(~is_true(is_broken)), flag_violations(rows.where(is_broken), rules)
 
 
 def violations_per_rule(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -41,11 +42,23 @@ def violations_per_rule(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with another one in ``columns``, and the rare others whose hash does.
+
+    Only the hashes are shuffled to find them. In a mostly clean table that spares the exact
+    comparison, which must follow, nearly all of its work.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    shared = spool(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    return enrich(hashed, shared, ["_hash"], "left_semi", probe=hashed).drop("_hash")
+
+
 def repeated_rows(rows: DataFrame, position: str) -> DataFrame:
     """The ``position`` of every row that equals an earlier one in all other columns."""
     content = [name for name in rows.columns if name != position]
-    originals = rows.groupBy(*content).agg(F.min(position).alias(position)).select(position)
-    return rows.select(position).join(originals, position, "left_anti")
+    suspects = materialize(possible_repeats(rows, content))
+    originals = suspects.groupBy(*content).agg(F.min(position).alias(position)).select(position)
+    return suspects.select(position).join(originals, position, "left_anti")
 
 
 def attribute_conflicts(rows: DataFrame, key: str, attributes: Sequence[str], first_by: str) -> DataFrame:

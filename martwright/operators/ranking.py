@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import enrich
 from martwright.operators.ordered import OrderedGroups, running_count, running_sum
+from martwright.session import materialize
 
 
 def top_k(rows: DataFrame, order_by: Sequence[Column], k: int, name: str) -> DataFrame:
@@ -37,7 +38,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], measure: str, rank: str, d
     Each distinct value is ranked once and joined back, so neither a large group nor a large
     tie ends up in one task.
     """
-    scored = rows.withColumn("_falling", -F.col(measure))
+    scored = materialize(rows).withColumn("_falling", -F.col(measure))
     ties = scored.groupBy(*keys, "_falling").agg(F.count("*").alias("_tied"))
     counted = OrderedGroups.of_any_size(ties, keys, ["_falling"]).scan(
         _rows=running_sum("_tied"), _values=running_count("_tied")
@@ -48,4 +49,5 @@ def rank_within(rows: DataFrame, keys: Sequence[str], measure: str, rank: str, d
         (F.col("_rows") - F.col("_tied") + 1).cast("int").alias(rank),
         F.col("_values").cast("int").alias(dense_rank),
     )
-    return enrich(scored.select(*rows.columns, tie), places, ["_tie"]).drop("_tie")
+    tagged = scored.select(*rows.columns, tie)
+    return enrich(tagged, places, ["_tie"], probe=tagged).drop("_tie")

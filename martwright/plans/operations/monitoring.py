@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,14 @@ LOAD_TIMES = {
 }
 
 
-def recent_run_steps(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
-    """The newest entries of the run log, newest first."""
-    return read_raw(spark, data_dir, "run_log").orderBy(F.desc("log_id")).limit(count)
+def recent_run_steps(
+    spark: SparkSession, data_dir: str, count: int = 25, logical_date: date | None = None
+) -> DataFrame:
+    """The newest entries of the run log, or of one logical date in it, newest first."""
+    entries = read_raw(spark, data_dir, "run_log")
+    if logical_date:
+        entries = entries.where(F.col("logical_date") == logical_date)
+    return entries.orderBy(F.desc("log_id")).limit(count)
 
 
 def run_step_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -36,17 +36,24 @@ due AS (
         FROM builds WHERE logical_date < DATE '2026-04-09' AND {business_date("finished_at")} > logical_date)
     USING (feed_id, logical_date))"""
 
+_LABELS = """
+    logical_date AS sales_date, store_id, coalesce(store_name, 'Unknown store') AS store_name,
+    coalesce(region, 'Unknown region') AS region, product_id,
+    coalesce(product_name, 'Unknown product') AS product_name, coalesce(category, 'Unassigned') AS category"""
 _GROSS = "coalesce(sum(entry.quantity * entry.unit_price_eur), 0)::DECIMAL(18,2) AS gross_sales_eur"
 _MEASURES = f"count(*) AS order_count, sum(entry.quantity)::BIGINT AS total_quantity, {_GROSS}"
 
 DAILY_PRODUCT_SALES = f"""
 WITH {_orders()}, {_MASTERS}
-SELECT logical_date AS sales_date, store_id, coalesce(store_name, 'Unknown store') AS store_name,
-       coalesce(region, 'Unknown region') AS region, product_id,
-       coalesce(product_name, 'Unknown product') AS product_name, coalesce(category, 'Unassigned') AS category,
-       {_MEASURES}
+SELECT {_LABELS}, {_MEASURES}
 FROM winners LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id) GROUP BY ALL"""
 
+ORDER_DETAIL_REPORT = f"""
+WITH {_orders()}, {_MASTERS}
+SELECT {_LABELS}, entry.order_id, entry.quantity, entry.unit_price_eur,
+       (entry.quantity * entry.unit_price_eur)::DECIMAL(18,2) AS total_amount_eur
+FROM winners LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id)"""
+
 ORDERS_BACKFILL = f"""
 WITH {_orders("fetched_at < TIMESTAMP '2026-04-02' OR logical_date BETWEEN DATE '2026-03-31' AND DATE '2026-04-05'")}
 SELECT logical_date AS sales_date, store_id, product_id, {_MEASURES} FROM winners GROUP BY ALL"""

@@ -15,7 +15,14 @@ from martwright.functions.text import normalize_key
 from martwright.operators.joins import enrich
 from martwright.operators.rows import fill_defaults, slice_batch
 from martwright.plans.orders.masters import MASTERS, refresh_masters
-from martwright.plans.orders.staging import complete_entries, latest_orders, orders_table, read_polls, stage_orders
+from martwright.plans.orders.staging import (
+    SALE_FIELDS,
+    complete_entries,
+    latest_orders,
+    orders_table,
+    read_polls,
+    stage_orders,
+)
 from martwright.session import side_by_side
 from martwright.sources.http import is_ok
 from martwright.warehouse import Warehouse
@@ -31,9 +38,14 @@ SALES_KEY = ("sales_date", "store_id", "product_id")
 SALES_MEASURES = ("order_count", "total_quantity", "gross_sales_eur")
 
 
+def order_amount() -> Column:
+    """Quantity times price; negative for a return."""
+    return F.col("quantity") * F.col("unit_price_eur")
+
+
 def gross_sales() -> Column:
-    """Aggregate: quantity times price over orders, returns included."""
-    return money(F.sum(F.col("quantity") * F.col("unit_price_eur"))).alias("gross_sales_eur")
+    """Aggregate: the amounts of all orders, returns included."""
+    return money(F.sum(order_amount())).alias("gross_sales_eur")
 
 
 def sales_key() -> list[Column]:
@@ -49,12 +61,13 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_labels(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
-    """Daily totals with the names of their store and product. No sale is lost for being unknown."""
+def with_labels(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Rows that have the sales key, with the names of their store and product. None is lost for being unknown."""
+    others = [name for name in sales.columns if name not in SALES_KEY]
     for master in MASTERS:
-        totals = fill_defaults(enrich(totals, master.lookup(warehouse), [master.id_column]), master.labels)
+        sales = fill_defaults(enrich(sales, master.lookup(warehouse), [master.id_column]), master.labels)
     described = [column for master in MASTERS for column in (master.id_column, *master.labels)]
-    return totals.select("sales_date", *described, *SALES_MEASURES)
+    return sales.select("sales_date", *described, *others)
 
 
 def refresh_sales(warehouse: Warehouse, also: Collection[date] = ()) -> None:
@@ -112,6 +125,15 @@ def orders_backfill(
     return warehouse.read(SALES_TABLE).select(*SALES_KEY, *SALES_MEASURES)
 
 
+def order_detail_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every order in its latest form with its store, product and amount: the rows behind the daily sales."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh_masters(warehouse, data_dir)
+    orders = latest_orders(read_polls(spark, data_dir), ["order_date", *SALE_FIELDS])
+    amount = money(order_amount()).alias("total_amount_eur")
+    return with_labels(warehouse, orders.select(*sales_key(), "order_id", "quantity", "unit_price_eur", amount))
+
+
 def order_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day in each layer, from answers through staged orders to sales rows, to show where they fall away."""
     polls = read_polls(spark, data_dir)

@@ -32,8 +32,14 @@ PRODUCT = Dimension(
 CUSTOMER = Dimension("customer_key", ("customer_id",), ("customer_name", "customer_segment", "customer_city"))
 PAYMENT = Dimension("payment_key", ("payment_type",))
 
-STAR_LAYER = "retail"
-DIMENSION_TABLES = {CUSTOMER: "dim_customer", PRODUCT: "dim_product", STORE: "dim_store", PAYMENT: "dim_payment"}
+FACT_TABLE = "retail.fact_sales"
+CALENDAR_TABLE = "retail.dim_date"
+DIMENSION_TABLES = {
+    CUSTOMER: "retail.dim_customer",
+    PRODUCT: "retail.dim_product",
+    STORE: "retail.dim_store",
+    PAYMENT: "retail.dim_payment",
+}
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +86,15 @@ def star_over_export(export: DataFrame) -> Star:
 
 def stored_star(warehouse: Warehouse) -> Star:
     """The star as a star load has stored it, joined on surrogate keys."""
-    tables = {dimension.key: name for dimension, name in DIMENSION_TABLES.items()} | {"date_key": "dim_date"}
-    dimensions = {key: warehouse.read(f"{STAR_LAYER}.{name}") for key, name in tables.items()}
-    return Star(warehouse.read(f"{STAR_LAYER}.fact_sales"), {**dimensions, "time_key": time_dimension(warehouse.spark)})
+    tables = {dimension.key: name for dimension, name in DIMENSION_TABLES.items()} | {"date_key": CALENDAR_TABLE}
+    dimensions = {key: warehouse.read(name) for key, name in tables.items()}
+    return Star(warehouse.read(FACT_TABLE), {**dimensions, "time_key": time_dimension(warehouse.spark)})
 
 
 def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Star:
     """The stored star if the warehouse has one, else the view of the export. Both give the same answers."""
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
-        if warehouse.table(f"{STAR_LAYER}.fact_sales").exists():
+        if warehouse.table(FACT_TABLE).exists():
             return stored_star(warehouse)
     return star_over_export(read_export(spark, data_dir))

@@ -17,7 +17,6 @@ from martwright.operators.joins import enrich, lookup_first
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import quarantine, required_fields
 from martwright.operators.reconcile import differences
-from martwright.operators.rows import first_per_key
 from martwright.plans.retail.model import (
     CUSTOMER,
     LINE_ORDER,
@@ -30,8 +29,8 @@ from martwright.plans.retail.model import (
     with_name_parts,
 )
 from martwright.plans.retail.products import CATALOG_CATEGORY, SKU_DIGITS, SKU_PREFIX
-from martwright.plans.retail.star import store_star
-from martwright.session import materialize, side_by_side
+from martwright.plans.retail.star import store_dimensions, store_facts
+from martwright.session import materialize, side_by_side, spool
 from martwright.warehouse import Warehouse
 
 LAYER = "normalized"
@@ -156,14 +155,19 @@ def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame])
     members = {
         dimension: rows.select(*dimension.natural_key, *dimension.attributes) for dimension, rows in sources.items()
     }
+    dimensions = store_dimensions(warehouse, members)
 
-    payments = tables["payments"].select("order_key", "payment_id", "payment_method_id")
-    first_payments = first_per_key(payments, ["order_key"], ["payment_id"])
-    orders = tables["order_headers"].where(in_calendar()).join(first_payments, "order_key")
-    sales = enrich(tables["order_lines"], orders, ["order_key"], "inner")
-    for parent in ("products", "stores", "payment_methods"):
-        sales = enrich(sales, tables[parent], [PRIMARY_KEYS[parent]])
-    return store_star(warehouse, sales, members)
+    def with_star_key(rows: DataFrame, dimension: Dimension, source_id: str) -> DataFrame:
+        key_map = add_dimension_keys(sources[dimension], {dimension: dimensions[dimension]})
+        return enrich(rows, spool(key_map.select(source_id, dimension.key)), [source_id], probe=rows)
+
+    # Each key is looked up in the table that it belongs to, so the lines take only two joins.
+    payments = with_star_key(tables["payments"], PAYMENT, "payment_method_id")
+    first_payments = payments.groupBy("order_key").agg(F.min_by(PAYMENT.key, "payment_id").alias(PAYMENT.key))
+    headers = with_star_key(tables["order_headers"].where(in_calendar()), STORE, "store_id")
+    orders = add_dimension_keys(headers, {CUSTOMER: dimensions[CUSTOMER]}).join(first_payments, "order_key")
+    lines = with_star_key(tables["order_lines"], PRODUCT, "product_id")
+    return store_facts(warehouse, enrich(lines, orders, ["order_key"], "inner", probe=tables["order_lines"]))
 
 
 def star_from_normalized(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -181,7 +185,7 @@ def load_route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = ["order_id", *HEADER_FIELDS[:3], "product_name", "payment_type", "quantity", "total_amount"]
     lines = kept_lines(export)
     headers = order_totals(lines).where(in_calendar())
-    through_orders = enrich(lines.drop(*HEADER_FIELDS), headers, ["order_id"], "inner")
+    through_orders = enrich(lines.drop(*HEADER_FIELDS), headers, ["order_id"], "inner", probe=lines)
     mismatches = differences(export.where(is_sale()).select(*compared), through_orders.select(*compared))
     return mismatches.withColumnsRenamed({"left_rows": "direct_rows", "right_rows": "normalized_rows"})
 
@@ -229,7 +233,7 @@ def _order_tables(orders: DataFrame, lines: DataFrame, masters: Mapping[str, Dat
         F.when(F.col("payment_type").isin(*AUTHORIZED_PAYMENTS), authorization).alias("authorization_code"),
     )
     with_products = add_dimension_keys(lines, {PRODUCTS: masters["products"]})
-    order_lines = enrich(with_products, orders.select("order_id", "order_key"), ["order_id"]).select(
+    order_lines = enrich(with_products, orders.select("order_id", "order_key"), ["order_id"], probe=lines).select(
         "line_no", "order_key", "product_id", "sold_at", "quantity", "unit_price", "total_amount"
     )
     return {"order_headers": headers, "order_lines": order_lines, "payments": payments}

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.conditions import all_present
-from martwright.operators.quality import attribute_conflicts, quarantine, repeated_rows, violations_per_rule
+from martwright.operators.quality import (
+    attribute_conflicts,
+    possible_repeats,
+    quarantine,
+    repeated_rows,
+    violations_per_rule,
+)
 from martwright.operators.rows import union_all
 from martwright.plans.retail.model import CUSTOMER, LINE_ORDER, PRODUCT, STORE, in_calendar, read_export
-from martwright.session import materialize
+from martwright.session import fits_broadcast, materialize
 from martwright.warehouse import Warehouse
 
+GRAIN = ("order_id", "product_name")
 ACCEPTED_PAYMENTS = ("Card", "Cash", "Gift card", "Transfer", "Invoice")
 MAX_PRODUCT_NAME_LENGTH = 100
 
@@ -34,8 +41,9 @@ def retail_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Store clean and quarantined lines apart, and return the verdict on every line."""
     warehouse, export, rules = Warehouse(spark, warehouse_dir), read_export(spark, data_dir), line_rules()
     repeats = warehouse.report("retail_repeated_lines", repeated_rows(export, LINE_ORDER))
-    marked = materialize(export.join(repeats.withColumn("is_repeat", F.lit(True)), LINE_ORDER, "left"))
-    clean, refused = quarantine(marked, rules)
+    marked = export.join(repeats.withColumn("is_repeat", F.lit(True)), LINE_ORDER, "left")
+    # Two tables are written from this join, so it is kept if it needs a shuffle.
+    clean, refused = quarantine(marked if fits_broadcast(repeats) else materialize(marked), rules)
     stored = warehouse.store_all(
         "staging", {"retail_clean": clean.drop("is_repeat"), "retail_quarantine": refused.drop("is_repeat")}
     )
@@ -49,12 +57,12 @@ def retail_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def retail_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that list a product on several lines. ``distinct_lines`` is 1 for pure repeats."""
-    lines = read_export(spark, data_dir).where(all_present("product_name"))
+    lines = possible_repeats(read_export(spark, data_dir).where(all_present("product_name")), GRAIN)
     variants = lines.groupBy(*[name for name in lines.columns if name != LINE_ORDER]).agg(
         F.count("*").alias("copies"), F.min(LINE_ORDER).alias("first_line_no"), F.max(LINE_ORDER).alias("last_line_no")
     )
     return (
-        variants.groupBy("order_id", "product_name")
+        variants.groupBy(*GRAIN)
         .agg(
             F.sum("copies").alias("line_count"),
             F.count("*").alias("distinct_lines"),

@@ -17,7 +17,7 @@ from martwright.operators.dimensional import Star
 from martwright.operators.metrics import share_of_total
 from martwright.operators.ordered import running_total
 from martwright.operators.ranking import rank_within, top_k
-from martwright.plans.retail.model import STAR_LAYER, open_star
+from martwright.plans.retail.model import open_star
 from martwright.warehouse import Warehouse
 
 # What reports call the star's attributes.
@@ -95,7 +95,7 @@ def hourly_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     Sales without a till time get no row but count in that total.
     """
     star = open_star(spark, data_dir, warehouse_dir)
-    hours = Warehouse(spark, warehouse_dir).store(f"{STAR_LAYER}.dim_time", time_dimension(spark))
+    hours = Warehouse(spark, warehouse_dir).store("retail.dim_time", time_dimension(spark))
     totals = sales_by(Star(star.fact, {"time_key": hours}), hours.columns).drop("total_quantity")
     # These windows see at most 25 rows.
     period = F.sum("revenue").over(Window.partitionBy("is_business_hour"))

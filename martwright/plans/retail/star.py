@@ -12,12 +12,13 @@ from martwright.functions.temporal import date_key
 from martwright.operators.calendar import calendar_between, calendar_covering, time_key
 from martwright.operators.dimensional import Dimension, add_dimension_keys
 from martwright.plans.retail.model import (
+    CALENDAR_TABLE,
     CUSTOMER,
     DIMENSION_TABLES,
+    FACT_TABLE,
     FIRST_DAY,
     LAST_DAY,
     LINE_ORDER,
-    STAR_LAYER,
     is_sale,
     read_export,
     with_name_parts,
@@ -40,29 +41,33 @@ FACT_COLUMNS = (
 )
 
 
-def store_star(warehouse: Warehouse, sales: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Replace the calendar, the four other dimensions and the fact table, and return the stored facts.
+def store_dimensions(warehouse: Warehouse, members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+    """Replace the calendar and the four other dimensions, and return those four as stored.
 
-    The facts are joined to the dimensions as stored, so Spark knows their true sizes when it
-    decides which to broadcast. The fact table also keeps ``order_id`` and ``time_key`` for
-    the reports that count orders or go by the hour.
+    Facts are joined to the stored tables, so Spark knows their true sizes when it decides
+    which to broadcast.
     """
-    names = {dimension: f"{STAR_LAYER}.{name}" for dimension, name in DIMENSION_TABLES.items()}
-    calendar_name, fact_name = f"{STAR_LAYER}.dim_date", f"{STAR_LAYER}.fact_sales"
 
-    def store_dimension(dimension: Dimension) -> DataFrame:
+    def store(dimension: Dimension) -> DataFrame:
         table = dimension.with_keys(members[dimension])
-        return warehouse.store(names[dimension], with_name_parts(table) if dimension is CUSTOMER else table)
+        return warehouse.store(DIMENSION_TABLES[dimension], with_name_parts(table) if dimension is CUSTOMER else table)
 
     _, *tables = side_by_side(
         warehouse.spark,
-        partial(warehouse.store, calendar_name, calendar_between(warehouse.spark, FIRST_DAY, LAST_DAY)),
-        *[partial(store_dimension, dimension) for dimension in names],
+        partial(warehouse.store, CALENDAR_TABLE, calendar_between(warehouse.spark, FIRST_DAY, LAST_DAY)),
+        *[partial(store, dimension) for dimension in members],
     )
-    timed = sales.withColumns({"date_key": date_key("order_date"), "time_key": time_key("sold_at")})
-    facts = add_dimension_keys(timed, dict(zip(names, tables))).select(*FACT_COLUMNS, "order_id", "time_key")
-    stored = warehouse.store(fact_name, facts)
-    warehouse.report_row_counts("retail_star_rows", [calendar_name, *names.values(), fact_name])
+    return dict(zip(members, tables))
+
+
+def store_facts(warehouse: Warehouse, keyed_sales: DataFrame) -> DataFrame:
+    """Replace the fact table, report the size of all six tables and return the stored facts.
+
+    The table also keeps ``order_id`` and ``time_key`` for the reports that count orders or go by the hour.
+    """
+    facts = keyed_sales.withColumns({"date_key": date_key("order_date"), "time_key": time_key("sold_at")})
+    stored = warehouse.store(FACT_TABLE, facts.select(*FACT_COLUMNS, "order_id", "time_key"))
+    warehouse.report_row_counts("retail_star_rows", [CALENDAR_TABLE, *DIMENSION_TABLES.values(), FACT_TABLE])
     return stored.select(*FACT_COLUMNS)
 
 
@@ -82,8 +87,9 @@ def retail_star_load(
         else:
             export = read_export(spark, data_dir)
         members = {dimension: dimension.members(export, LINE_ORDER) for dimension in DIMENSION_TABLES}
-        facts = store_star(warehouse, export.where(is_sale()), members)
-        step.rows_loaded = warehouse.table(f"{STAR_LAYER}.fact_sales").version().rows_written
+        dimensions = store_dimensions(warehouse, members)
+        facts = store_facts(warehouse, add_dimension_keys(export.where(is_sale()), dimensions))
+        step.rows_loaded = warehouse.table(FACT_TABLE).version().rows_written
     return facts
 
 

@@ -9,7 +9,7 @@ from martwright.functions.delimited import decode_single_byte, decode_utf8, spli
 from martwright.functions.numbers import parse_number
 from martwright.functions.temporal import parse_date
 from martwright.operators.checks import require_row_count
-from martwright.operators.joins import enrich
+from martwright.operators.joins import without_match
 from martwright.operators.rows import named
 from martwright.sources.raw import read_raw
 from martwright.warehouse import Warehouse
@@ -82,7 +82,8 @@ def csv_orders_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         F.min_by("problem", bad_record_no).alias("reason"),
     )
     refused = warehouse.report("refused_uploads", files.where(F.col("reason").isNotNull()))
-    orders = warehouse.store("marts.web_orders", enrich(records, refused, ["upload_id"], "left_anti").drop("problem"))
+    accepted = without_match(records, refused, ["upload_id"], probe=records)
+    orders = warehouse.store("marts.web_orders", accepted.drop("problem"))
 
     refused_records = refused.agg(F.sum("records")).first()[0] or 0
     parsed_records = warehouse.table("staging.upload_records").version().rows_written

@@ -14,6 +14,7 @@ from martwright.operators.access import Role, mask_columns, role_view
 from martwright.operators.joins import lookup_normalized
 from martwright.operators.rows import union_all
 from martwright.plans.users.profiles import RECORD_ORDER, SIDE_FIELDS, api_users, side_records
+from martwright.plans.users.staging import read_payloads
 from martwright.session import materialize
 from martwright.sources.catalog import publish_view
 
@@ -51,8 +52,10 @@ def role_based_views(spark: SparkSession, data_dir: str, roles: Sequence[Role] =
     A role's row filter may use the contact columns and the user's notification preferences.
     """
     contacts = api_users(spark, data_dir, "email", "phone", "location.city", "location.country")
-    preferences = side_records(spark, data_dir, ["preferences"])
-    users = materialize(lookup_normalized(contacts, preferences, "email", RECORD_ORDER, SIDE_FIELDS["preferences"]))
+    preferences, payloads = side_records(spark, data_dir, ["preferences"]), read_payloads(spark, data_dir)
+    users = materialize(
+        lookup_normalized(contacts, preferences, "email", RECORD_ORDER, SIDE_FIELDS["preferences"], probe=payloads)
+    )
     views = [
         publish_view(role_view(users, role), f"users_for_{role.name}").withColumn("role_name", F.lit(role.name))
         for role in roles

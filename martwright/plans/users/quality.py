@@ -61,7 +61,7 @@ def mart_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose author is missing or is no known user. No rows means that all is well."""
-    posts = first_posts(read_feed(spark, data_dir), ["user_id"])
-    orphans = without_match(posts, flatten_users(read_payloads(spark, data_dir)), ["user_id"])
+    feed, users = read_feed(spark, data_dir), flatten_users(read_payloads(spark, data_dir))
+    orphans = without_match(first_posts(feed, ["user_id"]), users, ["user_id"], probe=feed)
     reason = F.when(F.col("user_id").isNull(), "null_user").otherwise("unknown_user")
     return orphans.select("post_id", "user_id", "loaded_at", reason.alias("reason"))

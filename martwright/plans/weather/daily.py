@@ -96,7 +96,7 @@ def wide_weather(readings: DataFrame, staged_countries: DataFrame) -> DataFrame:
         F.upper(F.trim("currency_code")).alias("currency_code"),
     )
     usable = fill_defaults(readings.where(all_present("temp_max_c")), {"precipitation_mm": 0, "wind_speed_max_kmh": 0})
-    return enrich(usable, details, ["country_code"]).select(
+    return enrich(usable, details, ["country_code"], probe=readings).select(
         "observation_date",
         "city_name",
         *details.columns,

@@ -145,5 +145,5 @@ def refresh_keys(
     touched = spool(news.dropna().distinct())
     if touched.isEmpty():
         return None
-    rebuilt = build(**{name: with_match(rows, touched, keys) for name, rows in inputs.items()})
+    rebuilt = build(**{name: with_match(rows, touched, keys, probe=rows) for name, rows in inputs.items()})
     return target.replace(without_match(target.read(), touched, keys).unionByName(rebuilt), "refresh", marks)

@@ -62,6 +62,14 @@ def test_quarantine_names_all_broken_rules_in_order(spark):
     assert rows_of(quality.violations_per_rule(rows, rules)) == [("amount_positive", 1), ("missing_id", 1)]
 
 
+def test_rows_with_equal_hashes_are_repeats_only_if_they_are_equal(spark):
+    # Spark's hashes skip nulls, so the first two rows collide.
+    records = [(1, "a", None), (2, None, "a"), (3, None, "a"), (4, "b", "b")]
+    rows = values(spark, records, "line int, x string, y string")
+    assert rows_of(quality.possible_repeats(rows, ["x", "y"])) == records[:3]
+    assert rows_of(quality.repeated_rows(rows, "line")) == [(3,)]
+
+
 def test_a_source_turns_stale_only_after_a_whole_second_too_many(spark):
     now, limit = datetime(2026, 4, 10), timedelta(days=30)
     ages = {"just_in_time": limit + timedelta(seconds=0.9), "old": limit + timedelta(seconds=1), "future": -limit}

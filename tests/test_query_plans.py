@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import enrich, with_match, without_match
 from martwright.operators.rows import latest_per_key
 from martwright.plans.retail import kpis, reports
+from martwright.plans.retail.duckdb_sql import SALES_DETAIL_REPORT
 from martwright.plans.trips import analytics, layouts, medallion
 from martwright.plans.trips.model import read_trips
 from martwright.plans.uploads.csv_orders import csv_schema_inference
 from martwright.plans.users.addresses import posts_with_address_at_time
 from martwright.plans.users.quality import orphan_posts
-from tests.support import executed_plan, settings
+from tests.support import assert_matches_sql, executed_plan, rows_of, sample_data, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,6 +41,27 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, join):
         assert "skew=true" in executed_plan(join(facts, members, ["key"]))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_identical_rows_without_adaptive_execution_and_changes_no_result(spark, how, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id") % 5000).cast("int").alias("key")
+    facts = spark.range(0, 60_000, numPartitions=16).select(key)
+    members = spark.range(2500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = enrich(facts, members, ["key"], how, probe=facts)
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(per_task) < sum(per_task) / 4
+        assert rows_of(joined) == rows_of(facts.join(members, "key", how))
+
+
+def test_salted_joins_keep_results_filters_and_column_pruning(spark):
+    with settings(spark, AS_IF_LARGE):
+        report = reports.sales_detail_report(spark, sample_data("sf0.01"))
+        plan = executed_plan(report)
+        assert_matches_sql(report, sample_data("sf0.01"), SALES_DETAIL_REPORT)
+    assert "_salt" in plan and "GreaterThanOrEqual(order_date" in plan and "campaign_name" not in plan
+
+
 def test_the_year_filter_reaches_the_scan(spark, messy_data):
     plan = executed_plan(medallion.to_silver(medallion.trips_of_year(read_trips(spark, messy_data), 2016)))
     assert "GreaterThanOrEqual(pickup_datetime" in plan and "GreaterThan(fare_amount" in plan
