@@ -36,6 +36,7 @@ def masked_user_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the view ``masked_users``: personal data masked, with a token that links equal emails.
 
     Set ``spark.martwright.token.secret``, or anyone can test a guessed email against the tokens.
+    The secret shows in the view's query plan, so give outsiders a stored copy and not the view.
     """
     secret = spark.conf.get(TOKEN_SECRET_SETTING, "")
     if not secret:

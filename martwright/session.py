@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 partitions Spark would record only average block sizes and see no skew at all.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # A load repeats its plans for every batch, and has more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
