@@ -27,8 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the raw tables")
-        command.add_argument("--output", help="write the result to this new Parquet folder")
-        command.add_argument("--publish", metavar="NAMESPACE.TABLE", help="replace this catalog table by the result")
+        command.add_argument("--output", help="write the result to this Parquet folder")
+        command.add_argument("--publish", metavar="NAMESPACE.TABLE", help="publish the result as this catalog table")
+        command.add_argument("--save-mode", default="errorifexists", help="Spark's save mode for either of the two")
         command.add_argument("--preview-rows", type=int, default=20, help="rows to show if the result is not kept")
         _add_job_options(command, job)
     return parser
@@ -37,14 +38,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, output, publish, preview_rows = map(options.pop, ("job", "output", "publish", "preview_rows"))
+    job, output, publish = map(options.pop, ("job", "output", "publish"))
+    save_mode, preview_rows = options.pop("save_mode"), options.pop("preview_rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     result = JOBS[job](build_session(), **options)
     if output:
-        write_files(result, output)
+        write_files(result, output, mode=save_mode)
     if publish:
-        publish_table(result, publish)
+        publish_table(result, publish, save_mode)
     if not output and not publish:
         result.show(preview_rows, truncate=40)
 

@@ -11,10 +11,10 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def publish_table(rows: DataFrame, name: str) -> DataFrame:
-    """Publish the rows as the catalog table ``namespace.table``, replacing an earlier one, and return the table."""
+def publish_table(rows: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
+    """Publish the rows as the catalog table ``namespace.table`` in one of Spark's save modes, and return it."""
     spark = rows.sparkSession
     if namespace := name.rpartition(".")[0]:
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+    rows.write.saveAsTable(name, format="parquet", mode=mode)
     return spark.table(name)

@@ -94,10 +94,12 @@ def test_series_include_both_ends_and_never_count_down(spark):
     assert date_series(spark, last, first, "day").isEmpty() and integer_series(spark, 4, 2, "n").isEmpty()
 
 
-def test_publishing_again_replaces_the_table_and_the_view(spark):
+def test_publishing_again_replaces_a_view_and_if_asked_a_table(spark):
     for size in (3, 2):
-        catalog.publish_table(spark.range(size), "analytics.numbers")
+        catalog.publish_table(spark.range(size), "analytics.numbers", mode="overwrite")
         catalog.publish_view(spark.range(size), "numbers_view")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        catalog.publish_table(spark.range(1), "analytics.numbers")
     assert spark.table("analytics.numbers").count() == spark.table("numbers_view").count() == 2
 
 
