@@ -57,6 +57,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[gaps] = self._begins_piece[data[gaps + 1]]
+        # What follows a text's last character belongs to the next text.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = self._ids_of(cut_bytes(data, cuts, pa.string()))
