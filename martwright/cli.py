@@ -15,34 +15,45 @@ from martwright.jobs import JOBS
 from martwright.session import build_session
 from martwright.sources.catalog import publish_table
 from martwright.sources.files import write_files
+from martwright.warehouse import Warehouse
 
-_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the raw tables")
         command.add_argument("--output", help="write the result to this Parquet folder")
         command.add_argument("--publish", metavar="NAMESPACE.TABLE", help="publish the result as this catalog table")
         command.add_argument("--save-mode", default="errorifexists", help="Spark's save mode for either of the two")
+        if "warehouse_dir" in inspect.signature(job).parameters:
+            lasting_views = "afterwards, make these tables of the warehouse views of the catalog"
+            command.add_argument("--register", nargs="+", metavar="LAYER.TABLE", help=lasting_views)
         command.add_argument("--preview-rows", type=int, default=20, help="rows to show if the result is not kept")
         _add_job_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, publish = map(options.pop, ("job", "output", "publish"))
     save_mode, preview_rows = options.pop("save_mode"), options.pop("preview_rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), **options)
+    registered = options.pop("register", None) or []
+    if registered and not options["warehouse_dir"]:
+        raise SystemExit("--register needs --warehouse-dir")
+    result = jobs[job](build_session(), **options)
+    for name in registered:
+        Warehouse(result.sparkSession, options["warehouse_dir"]).register(name)
     if output:
         write_files(result, output, mode=save_mode)
     if publish:

@@ -11,15 +11,13 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
-    """The text as a value of ``data_type``; null unless it is one whole JSON document of that shape.
+    """The text as a value of ``data_type``; null unless it is one whole JSON document of that shape."""
+    return _in_envelope(as_column(text), f"document:{data_type},")["document"]
 
-    ``from_json`` alone ignores whatever follows the first value and may return part of a
-    document that was cut off. The text is therefore parsed inside an envelope whose last
-    field is reached only if the document before it was complete.
-    """
-    envelope = F.concat(F.lit('{"document":'), as_column(text), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"array<struct<document:{data_type},complete:boolean>>", _STRICT_JSON)
-    return F.get(F.filter(parsed, lambda entry: entry["complete"]), 0)["document"]
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON value of any kind, with nothing but white space around it."""
+    return _in_envelope(as_column(text), "").isNotNull()
 
 
 def parse_json_records(text: ColumnOrName, record_type: str) -> Column:
@@ -32,3 +30,16 @@ def parse_json_records(text: ColumnOrName, record_type: str) -> Column:
 def first_entry(mapping: ColumnOrName) -> Column:
     """The first ``key`` and ``value`` of a parsed JSON object in document order; null if it is empty."""
     return F.get(F.map_entries(mapping), 0)
+
+
+def _in_envelope(text: Column, document_field: str) -> Column:
+    """``from_json`` alone ignores whatever follows the first value and may return part of a cut-off document.
+
+    The text is therefore parsed inside an object whose last field is reached only if the
+    document before it was complete. It must also be the only element of an array: nothing but
+    white space can follow a value both in an object and in an array.
+    """
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(envelope, f"array<struct<{document_field}complete:boolean>>", _STRICT_JSON)
+    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(parsed, lambda entry: entry["complete"] & stands_alone), 0)

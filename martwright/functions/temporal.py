@@ -62,11 +62,6 @@ def to_utc_clock(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
-def to_instant(utc_time: ColumnOrName) -> Column:
-    """A UTC time, cut to the second, as the ``timestamp_ltz`` that a watermark needs."""
-    return F.timestamp_seconds(_epoch_seconds(as_column(utc_time)))
-
-
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds as UTC; null outside the years 1 to 9999."""
     seconds = as_column(seconds)

@@ -94,12 +94,14 @@ def change_summary(before: DataFrame, after: DataFrame, keys: Sequence[str], **t
     """
     content = F.struct(*[name for name in after.columns if name not in keys])
     earlier, later = before.select(*keys, content.alias("old")), after.select(*keys, content.alias("new"))
-    pairs = earlier.join(later, list(keys), "full")
-    old, new = F.col("old"), F.col("new")
-    return pairs.agg(
-        *named(totals),
+    return earlier.join(later, list(keys), "full").agg(*named(totals), *change_counts(F.col("old"), F.col("new")))
+
+
+def change_counts(old: Column, new: Column) -> list[Column]:
+    """Aggregates that count each kind of change between two structs, where null stands for an absent row."""
+    return [
         F.count_if(old.isNull()).alias("inserted"),
         F.count_if(old != new).alias("updated"),
         F.count_if(new.isNull()).alias("deleted"),
         F.count_if(old == new).alias("unchanged"),
-    )
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.conditions import all_present
-from martwright.operators.joins import enrich
+from martwright.operators.joins import SharedProbe, enrich
 from martwright.operators.keys import number_rows
 from martwright.operators.rows import first_per_key, named
 from martwright.session import side_by_side, spool
@@ -53,17 +53,20 @@ class Dimension:
         return self.with_keys(self.members(source, first_by))
 
 
-def member_variants(source: DataFrame, dimensions: Collection[Dimension], first_by: str) -> DataFrame:
+def member_variants(
+    source: DataFrame, dimensions: Collection[Dimension], first_by: str, lowest: Sequence[str] = ()
+) -> DataFrame:
     """A small stand-in for the source from which each of these dimensions can be built.
 
     It takes one scan, which pays off where every scan must read many columns to filter the
-    source. The dimensions must have no column in common.
+    source. The dimensions must have no column in common. The ``lowest`` columns keep their minimum.
     """
     column_sets = [[*dimension.natural_key, *dimension.attributes] for dimension in dimensions]
     columns = [name for column_set in column_sets for name in column_set]
     if len(set(columns)) < len(columns):
         raise ValueError("dimensions that share a column cannot share a scan")
-    return spool(source.groupingSets(column_sets, *columns).agg(F.min(first_by).alias(first_by)))
+    minimums = [F.min(name).alias(name) for name in (first_by, *lowest)]
+    return spool(source.groupingSets(column_sets, *columns).agg(*minimums))
 
 
 def build_dimensions(
@@ -82,12 +85,12 @@ def add_dimension_keys(
     """Add each dimension's surrogate key to rows that carry its natural key.
 
     A row without a member is dropped, fails the job, gets ``UNKNOWN_MEMBER_KEY`` or gets null.
-    The rows' key column is scanned once more for each large dimension, to find its hot members.
+    If any dimension is large, the rows' key columns are scanned once more to find its hot members.
     """
-    source = rows
+    probe = SharedProbe(rows.select(*dict.fromkeys(name for each in dimensions for name in each.natural_key)))
     for dimension, table in dimensions.items():
         key_map = table.select(dimension.key, *dimension.natural_key)
-        rows = enrich(rows, key_map, dimension.natural_key, "inner" if on_missing == "drop" else "left", probe=source)
+        rows = enrich(rows, key_map, dimension.natural_key, "inner" if on_missing == "drop" else "left", probe=probe)
         if on_missing == "error":
             failure = F.raise_error(f"a fact has no member for {dimension.key}")
             rows = rows.withColumn(dimension.key, F.coalesce(dimension.key, failure))

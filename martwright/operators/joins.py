@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +15,29 @@ from martwright.functions.conditions import all_of, all_present
 from martwright.functions.text import match_key
 from martwright.operators.ordered import OrderedGroups, last_known
 from martwright.operators.rows import first_per_key, latest_per_key, union_all
-from martwright.session import fits_broadcast, shuffle_partitions
+from martwright.session import fits_broadcast, materialize, shuffle_partitions
 
-# A key is salted if it holds this share of a sample of this fraction of the rows.
-_HOT_SHARE = 0.01
 _PROBE_FRACTION = 0.01
 
 
+class SharedProbe:
+    """A probe for several joins of one table, which is scanned at most once for all of them."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The stored sample in which frequent keys are looked for."""
+        return materialize(_sample(self.rows))
+
+
 def enrich(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: DataFrame | SharedProbe | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key. A null key matches nothing.
 
@@ -34,8 +51,9 @@ def enrich(
     to scan. Unless either side is small, the keys that are frequent there are salted.
     """
     members = lookup.where(all_present(*keys))
-    if probe is not None and not fits_broadcast(members) and not fits_broadcast(probe):
-        lanes = _lanes_per_key(probe, members, keys)
+    is_shared = isinstance(probe, SharedProbe)
+    if probe is not None and not fits_broadcast(members) and not fits_broadcast(probe.rows if is_shared else probe):
+        lanes = _lanes_per_key(probe.sample if is_shared else _sample(probe), members, keys)
         rows = rows.withColumn("_salt", F.spark_partition_id() % lanes)
         members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys = [*keys, "_salt"]
@@ -44,12 +62,25 @@ def enrich(
     return rows.join(members.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
 
 
-def _lanes_per_key(probe: DataFrame, members: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks a key is spread: all for the at most 100 frequent keys, else one."""
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_PROBE_FRACTION, seed=0)
+
+
+def _lanes_per_key(sample: DataFrame, members: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key is spread.
+
+    A key that would fill half a partition or more gets lanes of a quarter partition at most.
+    There cannot be more such keys than twice the partitions, so no more are collected.
+    """
+    partitions = shuffle_partitions(sample.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).try_cast(members.schema[key].dataType) for key in keys])
-    sample = probe.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
-    frequent = sample.freqItems(["key_hash"], _HOT_SHARE).first()[0]
-    return F.when(key_hash.isin(frequent), shuffle_partitions(probe.sparkSession)).otherwise(1)
+    counted = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    counts = dict(counted.orderBy(F.desc("count")).take(2 * partitions + 1))
+    total, hashes_by_lanes = counts.pop(None, 0), defaultdict(list)
+    for value, count in counts.items():
+        if (filled := partitions * count / total) >= 0.5:
+            hashes_by_lanes[min(partitions, 2 ** math.ceil(math.log2(4 * filled)))].append(value)
+    return F.coalesce(*[F.when(key_hash.isin(hashes), lanes) for lanes, hashes in hashes_by_lanes.items()], F.lit(1))
 
 
 def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:

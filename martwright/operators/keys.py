@@ -33,12 +33,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return placed.select(number.alias(name), *rows.columns)
 
 
-def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Give the next free keys, in order, to the rows that have none. Given keys never change."""
+def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str], taken: int = 0) -> DataFrame:
+    """Give the next free keys above ``taken``, in order, to the rows that have none. Given keys never change."""
     if key not in rows.columns:
-        return number_rows(rows, order_by, key)
+        return number_rows(rows, order_by, key, taken + 1)
     rows, highest = materialize_and_measure(rows, F.max(key))
-    newcomers = number_rows(rows.where(F.col(key).isNull()).drop(key), order_by, key, (highest or 0) + 1)
+    newcomers = number_rows(rows.where(F.col(key).isNull()).drop(key), order_by, key, max(highest or 0, taken) + 1)
     return newcomers.unionByName(rows.where(F.col(key).isNotNull()))
 
 

@@ -56,3 +56,9 @@ def require_same_rows(left: DataFrame, right: DataFrame, subject: str) -> None:
     example = differences(left, right).first()
     if example is not None:
         raise DataQualityError(f"{subject} differ, for example in {example}")
+
+
+def fingerprint(rows: DataFrame) -> int:
+    """A number that changes with any row or value, but not with the rows' order. It takes a scan and no shuffle."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return int(rows.agg(F.sum(row_hash.cast("decimal(20,0)"))).first()[0] or 0)

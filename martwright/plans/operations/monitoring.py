@@ -7,11 +7,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.temporal import local_date
+from martwright.functions.temporal import local_date, moment
 from martwright.operators.quality import freshness
-from martwright.plans.orders.catchup import BUSINESS_ZONE
+from martwright.operators.rows import union_all
+from martwright.plans.orders.staging import BUSINESS_ZONE
 from martwright.sources.http import is_ok
-from martwright.sources.raw import read_raw
+from martwright.sources.raw import has_raw, read_raw
 from martwright.warehouse import Warehouse
 
 # The watched sources and the column that tells when a row reached us.
@@ -25,11 +26,26 @@ LOAD_TIMES = {
 }
 
 
+def read_order_log(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The steps of order loads per feed: those in the raw ``run_log``, if there is one, and the warehouse's own.
+
+    An own entry's ``log_id`` is the microsecond in which it finished, so it sorts after the raw ones.
+    """
+    log_id = F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), "finished_at")
+    own = warehouse.log.read_per_feed().withColumns({"log_id": log_id, "rows_loaded": F.col("rows_loaded").cast("int")})
+    spark = warehouse.spark
+    return union_all([read_raw(spark, data_dir, "run_log"), own]) if has_raw(spark, data_dir, "run_log") else own
+
+
 def recent_run_steps(
-    spark: SparkSession, data_dir: str, count: int = 25, logical_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 25,
+    logical_date: date | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The newest entries of the run log, or of one logical date in it, newest first."""
-    entries = read_raw(spark, data_dir, "run_log")
+    entries = read_order_log(Warehouse(spark, warehouse_dir), data_dir).drop("run_started_at")
     if logical_date:
         entries = entries.where(F.col("logical_date") == logical_date)
     return entries.orderBy(F.desc("log_id")).limit(count)
@@ -40,28 +56,29 @@ def run_step_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     The newest log entries are listed beside it in ``reports.recent_run_steps``.
     """
-    Warehouse(spark, warehouse_dir).report("recent_run_steps", recent_run_steps(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.report("recent_run_steps", recent_run_steps(spark, data_dir, warehouse_dir=warehouse.root))
     step = ["feed_id", "logical_date", "step_name"]
     shown = ("run_id", "status", "rows_loaded", "message", "finished_at")
     outcome = [F.col(name).alias(f"last_{name}") for name in shown]
     return (
-        read_raw(spark, data_dir, "run_log")
+        read_order_log(warehouse, data_dir)
         .groupBy(*step)
         .agg(
             F.count("*").alias("attempts"),
             F.count_distinct("run_id").alias("runs"),
             _errors(),
-            F.max_by(F.struct(*outcome), "log_id").alias("outcome"),
+            F.max_by(F.struct(*outcome), F.struct("log_id", "attempt_no")).alias("outcome"),
         )
         .select(*step, "attempts", "runs", "errors", "outcome.*")
     )
 
 
-def run_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_audit_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Who ran which load step on which business day, how often and to what effect."""
     business_date = local_date("started_at", BUSINESS_ZONE).alias("business_date")
     return (
-        read_raw(spark, data_dir, "run_log")
+        read_order_log(Warehouse(spark, warehouse_dir), data_dir)
         .groupBy("actor", "step_name", business_date)
         .agg(
             F.count("*").alias("actions"),

@@ -10,33 +10,33 @@ from pyspark.sql import functions as F
 from martwright.functions.temporal import local_date, moment
 from martwright.operators.joins import enrich
 from martwright.operators.rows import fill_defaults, union_all
+from martwright.plans.operations.monitoring import read_order_log
 from martwright.plans.orders.sales import FIRST_DAY, OPEN_DAY, gross_sales, refresh_sales
-from martwright.plans.orders.staging import latest_orders, read_polls, stage_orders
-from martwright.session import materialize
-from martwright.sources.raw import read_raw
+from martwright.plans.orders.staging import (
+    BUSINESS_ZONE,
+    FEED_DAY,
+    latest_orders,
+    list_entries,
+    read_polls,
+    stage_orders,
+)
+from martwright.session import materialize, spool
 from martwright.warehouse import Warehouse
-from martwright.warehouse.run_log import utc_now
-
-BUSINESS_ZONE = "Europe/Tallinn"
-CATCHUP_LOG = "operations.catchup_log"
-
-FEED_DAY = ["feed_id", "logical_date"]
 
 
 def unfinished_days(run_log: DataFrame, polls: DataFrame, first_day: date, open_day: date) -> DataFrame:
     """Every feed's open day and each of its closed days that is not done, with the ``reason``.
 
     A day is done only by a build that finished after the day closed. An earlier one may
-    have missed the day's last orders.
+    have missed the day's last orders. Where the log tells when the build's run began, that counts.
     """
     if first_day > open_day:
         raise ValueError(f"the first day {first_day} lies after the open day {open_day}")
     feeds = union_all([run_log.select("feed_id"), polls.select("feed_id")]).distinct()
     days = feeds.withColumn("logical_date", F.explode(F.sequence(moment(first_day), moment(open_day))))
     is_build = (F.col("step_name") == "build_analytics") & (F.col("status") == "success")
-    runs = run_log.groupBy(*FEED_DAY).agg(
-        F.count("*").alias("entries"), F.max(F.when(is_build, F.col("finished_at"))).alias("last_built_at")
-    )
+    built_at = F.when(is_build, F.coalesce("run_started_at", "finished_at"))
+    runs = run_log.groupBy(*FEED_DAY).agg(F.count("*").alias("entries"), F.max(built_at).alias("last_built_at"))
     reason = (
         F.when(F.col("logical_date") == moment(open_day), "open_day")
         .when(F.col("entries").isNull(), "never_run")
@@ -47,10 +47,18 @@ def unfinished_days(run_log: DataFrame, polls: DataFrame, first_day: date, open_
 
 
 def pending_load_dates(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, open_day: date = OPEN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    open_day: date = OPEN_DAY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Each feed's queue of days to load, oldest first. The open day is due once all others are done."""
-    days = unfinished_days(read_raw(spark, data_dir, "run_log"), read_polls(spark, data_dir), first_day, open_day)
+    """Each feed's queue of days to load, oldest first. The open day is due once all others are done.
+
+    Days that loads into ``warehouse_dir`` have finished are done too.
+    """
+    run_log = read_order_log(Warehouse(spark, warehouse_dir), data_dir)
+    days = unfinished_days(run_log, read_polls(spark, data_dir), first_day, open_day)
     oldest_first = Window.partitionBy("feed_id").orderBy("logical_date")
     queue = days.withColumn("queue_position", F.row_number().over(oldest_first))
     return queue.where((F.col("reason") != "open_day") | (F.col("queue_position") == 1))
@@ -66,19 +74,15 @@ def orders_scheduled_catchup(
     """Load every feed's unfinished days and its open day. Returns the orders and sales of each day loaded.
 
     All of them go through staging and into the daily sales in one plan. They are recorded in
-    the job's own log last, so a restart skips exactly the closed days that were completed.
+    the warehouse's log last, so a restart skips exactly the closed days that were completed.
     Stores and products are named from the master tables as last refreshed.
     """
     warehouse, polls = Warehouse(spark, warehouse_dir), read_polls(spark, data_dir)
-    own_log = warehouse.table(CATCHUP_LOG)
-    unfinished = unfinished_days(read_raw(spark, data_dir, "run_log"), polls, first_day, open_day)
-    due = unfinished.select(*FEED_DAY, (F.col("reason") == "open_day").alias("is_open"))
-    if own_log.exists():
-        due = due.join(own_log.read().where(~F.col("is_open")), FEED_DAY, "left_anti")
-    due = materialize(due)
+    unfinished = unfinished_days(read_order_log(warehouse, data_dir), polls, first_day, open_day)
+    due = spool(unfinished.select(*FEED_DAY, (F.col("reason") == "open_day").alias("is_open")))
 
-    due_orders = due.withColumnRenamed("logical_date", "order_date")
-    orders = materialize(enrich(latest_orders(polls), due_orders, ["feed_id", "order_date"], "left_semi"))
+    due_orders, order_day = due.withColumnRenamed("logical_date", "order_date"), ["feed_id", "order_date"]
+    orders = materialize(enrich(latest_orders(polls), due_orders, order_day, "left_semi", probe=list_entries(polls)))
     stage_orders(warehouse, orders)
     refresh_sales(warehouse)
 
@@ -86,6 +90,7 @@ def orders_scheduled_catchup(
         F.count("*").alias("order_count"), gross_sales()
     )
     finished = fill_defaults(due.join(totals, FEED_DAY, "left"), {"order_count": 0, "gross_sales_eur": 0})
-    run_id = warehouse.log.run_id
-    own_log.append(finished.withColumns({"run_id": F.lit(run_id), "finished_at": moment(utc_now())}))
-    return own_log.read().where(F.col("run_id") == run_id).select(*finished.columns)
+    report = warehouse.report("caught_up_days", finished)
+    closed = report.where(~F.col("is_open")).withColumnRenamed("order_count", "rows_loaded")
+    warehouse.log.add_per_feed("build_analytics", closed, warehouse.started_at)
+    return report

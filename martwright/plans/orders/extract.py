@@ -14,7 +14,7 @@ from martwright.operators.changes import unseen_rows
 from martwright.operators.rows import first_per_key
 from martwright.plans.orders.staging import read_polls
 from martwright.session import side_by_side
-from martwright.sources.http import Source, Transport, ask_with_retries, fetch, fill_url, http_get
+from martwright.sources.http import Source, Transport, ask_with_retries, fetch, fill_url, http_get, no_pause
 from martwright.sources.raw import SCHEMAS
 from martwright.warehouse import Warehouse
 
@@ -40,8 +40,8 @@ def live_source(url: str, transport: Transport = http_get, connections: int = 8)
 
     def ask(requests: DataFrame, attempt_no: int) -> DataFrame:
         envelope = StructType([StructType.fromDDL(SCHEMAS["order_polls"])["orders"]]).simpleString()
-        answers = fetch(requests, fill_url(url, REQUEST), transport, connections)
-        return answers.select(*REQUEST, "http_status", parse_json("body", envelope)["orders"].alias("orders"))
+        answers = fetch(requests, fill_url(url, requests.columns), transport, connections)
+        return answers.select(*requests.columns, "http_status", parse_json("body", envelope)["orders"].alias("orders"))
 
     return ask
 
@@ -72,13 +72,15 @@ def land_attempts(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
 
 
 def order_extract_retries(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, url: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, url: str | None = None, connections: int = 8
 ) -> DataFrame:
     """Make every order request with up to three attempts, and return how each ended.
 
-    The recorded polls answer, without real pauses, unless ``url`` names a live source.
+    The recorded polls answer, without real pauses, unless ``url`` names a live source, to which
+    at most ``connections`` are open at a time.
     """
     polls = read_polls(spark, data_dir)
-    source, sleep = (live_source(url), time.sleep) if url else (recorded_source(polls), lambda seconds: None)
+    source = live_source(url, connections=connections) if url else recorded_source(polls)
+    sleep = time.sleep if url else no_pause
     attempts = ask_with_retries(polls.select(*REQUEST).distinct(), source, F.col("orders").isNotNull(), sleep=sleep)
     return land_attempts(Warehouse(spark, warehouse_dir), attempts)

@@ -16,6 +16,7 @@ from martwright.warehouse import Warehouse
 from martwright.warehouse.incremental import rows_per_day
 
 PUBLISHED_TABLE = "published.daily_product_sales"
+BLOCKED_TABLE = "operations.blocked_sales_days"
 
 
 def flag_unknown_ids(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
@@ -52,23 +53,23 @@ def orders_publish_gate(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Publish the sales of each day whose orders all have a known store and product. Returns each day's verdict.
 
     A blocked day keeps whatever was published for it before. It is logged as an error, and
-    its unknown ids are listed in ``reports.blocked_sales_days``.
+    its unknown ids are added to ``operations.blocked_sales_days`` under the run's id.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_masters(warehouse, data_dir)
     orders = latest_orders(read_polls(spark, data_dir), ["order_date", *SALE_FIELDS])
     totals = materialize(flag_unknown_ids(warehouse, daily_totals(orders)))
-    verdicts, blockers = side_by_side(
+    blockers = blocking_ids(totals).withColumn("run_id", F.lit(warehouse.log.run_id))
+    verdicts, _ = side_by_side(
         spark,
         lambda: warehouse.report("sales_gate", day_verdicts(totals)),
-        lambda: warehouse.report("blocked_sales_days", blocking_ids(totals)),
+        lambda: warehouse.table(BLOCKED_TABLE).append(blockers),
     )
 
-    blocked = set(rows_per_day(blockers, "sales_date"))
+    blocked = set(rows_per_day(verdicts.where(~F.col("published")), "sales_date"))
     if blocked:
-        with warehouse.log.step("gate_sales") as step:
-            step.status, step.message = "error", "blocked by unknown ids, see reports.blocked_sales_days"
-            step.rows_by_day = dict.fromkeys(blocked, 0)
+        with warehouse.log.step("gate_sales", blocked) as step:
+            step.status, step.message = "error", f"blocked by unknown ids, see this run in {BLOCKED_TABLE}"
     published = warehouse.table(PUBLISHED_TABLE, "sales_date")
     with warehouse.log.step("publish_sales") as step:
         days = (rows_per_day(verdicts, "sales_date").keys() | published.days()) - blocked

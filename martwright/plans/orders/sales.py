@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money
-from martwright.functions.temporal import on_days
+from martwright.functions.temporal import local_date, on_days
 from martwright.functions.text import normalize_key
 from martwright.operators.joins import enrich
 from martwright.operators.rows import fill_defaults, slice_batch
 from martwright.plans.orders.masters import MASTERS, refresh_masters
 from martwright.plans.orders.staging import (
+    BUSINESS_ZONE,
+    FEED_DAY,
     SALE_FIELDS,
     complete_entries,
     latest_orders,
@@ -26,7 +28,7 @@ from martwright.plans.orders.staging import (
 from martwright.session import side_by_side
 from martwright.sources.http import is_ok
 from martwright.warehouse import Warehouse
-from martwright.warehouse.incremental import refresh_days, rows_per_day
+from martwright.warehouse.incremental import refresh_days, stale_days
 
 SALES_TABLE = "marts.daily_product_sales"
 
@@ -71,19 +73,34 @@ def with_labels(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 
 def refresh_sales(warehouse: Warehouse, also: Collection[date] = ()) -> None:
-    """Rebuild the days whose staged orders changed, and the days in ``also``, logging each."""
+    """Rebuild the days whose staged orders changed, and the days in ``also``, logging each.
+
+    The table is marked with the versions of the masters that named its stores and products.
+    Once those have been loaded or reloaded, all days are rebuilt, so none keeps outdated labels.
+    """
     sales, orders = warehouse.table(SALES_TABLE, "sales_date"), orders_table(warehouse)
-    with warehouse.log.step("build_analytics") as step:
-        days = refresh_days(sales, orders, lambda staged: with_labels(warehouse, daily_totals(staged)), also)
-        step.rows_by_day = dict.fromkeys(days, 0) | rows_per_day(sales.read_days(days), "sales_date")
+    labelled_by = {master.table: warehouse.table(master.table).version_count() for master in MASTERS}
+    outdated = set() if labelled_by.items() <= sales.marks().items() else sales.days()
+    days = stale_days(sales, orders) | outdated | set(also)
+    with warehouse.log.step("build_analytics", days) as step:
+        if refresh_days(sales, orders, lambda staged: with_labels(warehouse, daily_totals(staged)), days, labelled_by):
+            step.rows_by_day = sales.last_written_days()
 
 
 def load_polls(warehouse: Warehouse, polls: DataFrame, also: Collection[date] = ()) -> None:
     """Take polled answers through staging into the daily sales."""
-    stage_orders(warehouse, complete_entries(polls))
+    stage_orders(warehouse, complete_entries(polls), also)
     refresh_sales(warehouse, also)
 
 
+def log_closed_days(warehouse: Warehouse, loaded_polls: DataFrame) -> None:
+    """Log as built each feed's days with a list that was fetched after the day closed. They are no longer pending."""
+    after_closing = local_date("fetched_at", BUSINESS_ZONE) > F.col("logical_date")
+    answers = loaded_polls.where(is_ok() & after_closing).groupBy(*FEED_DAY)
+    received = answers.agg(F.max(F.array_size("orders.quantity")).alias("rows_loaded"))
+    warehouse.log.add_per_feed("build_analytics", received.dropna(), warehouse.started_at)
+
+
 def daily_orders_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, logical_dates: Sequence[date] = ()
 ) -> DataFrame:
@@ -92,9 +109,12 @@ def daily_orders_load(
     if logical_dates:
         polls = polls.where(on_days("logical_date", logical_dates))
     side_by_side(
-        spark, partial(refresh_masters, warehouse, data_dir), partial(stage_orders, warehouse, complete_entries(polls))
+        spark,
+        partial(refresh_masters, warehouse, data_dir),
+        partial(stage_orders, warehouse, complete_entries(polls), logical_dates),
     )
     refresh_sales(warehouse, also=logical_dates)
+    log_closed_days(warehouse, polls)
     return warehouse.read(SALES_TABLE)
 
 
@@ -121,7 +141,9 @@ def orders_backfill(
     if not warehouse.table(SALES_TABLE).exists():
         load_polls(warehouse, slice_batch(polls, "fetched_at", None, loaded_until))
     days = [first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1)]
-    load_polls(warehouse, polls.where(F.col("logical_date").between(first_date, last_date)), also=days)
+    in_range = polls.where(F.col("logical_date").between(first_date, last_date))
+    load_polls(warehouse, in_range, also=days)
+    log_closed_days(warehouse, in_range)
     return warehouse.read(SALES_TABLE).select(*SALES_KEY, *SALES_MEASURES)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ from martwright.warehouse.incremental import upsert_days
 # The order in which entries apply. The source's own update time plays no part.
 ARRIVAL = ("loaded_at", "response_id", "position")
 
+BUSINESS_ZONE = "Europe/Tallinn"
+FEED_DAY = ["feed_id", "logical_date"]
+
 SALE_FIELDS = ("store_id", "product_id", "quantity", "unit_price_eur")
 REQUIRED_FIELDS = ("order_id", *SALE_FIELDS)
 ORDER_FIELDS = ("feed_id", "order_date", *SALE_FIELDS, "source_updated_at")
@@ -32,7 +35,7 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_table(warehouse: Warehouse) -> Table:
     """The staged orders, stored by day."""
-    return warehouse.table("staging.orders", "order_date")
+    return warehouse.table("staging.orders", "order_date", lookup_column="order_id")
 
 
 def list_entries(polls: DataFrame) -> DataFrame:
@@ -60,9 +63,9 @@ def latest_orders(polls: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> Dat
     return latest_per_key(complete_entries(polls).select("order_id", *fields, *ARRIVAL), ["order_id"], ARRIVAL)
 
 
-def stage_orders(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Upsert entries by order id. An order that moves to another day leaves its old one."""
-    with warehouse.log.step("load_orders") as step:
+def stage_orders(warehouse: Warehouse, entries: DataFrame, days: Collection[date] = ()) -> None:
+    """Upsert entries by order id, logged under their days and ``days``. An order that moves leaves its old day."""
+    with warehouse.log.step("load_orders", days) as step:
         step.rows_by_day = upsert_days(orders_table(warehouse), entries, ["order_id"], ARRIVAL)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.conditions import all_present
 from martwright.functions.numbers import money
-from martwright.operators.changes import upsert
 from martwright.operators.history import apply_observations, with_inclusive_ends
 from martwright.operators.joins import join_as_of
 from martwright.operators.keys import fill_keys
@@ -18,7 +17,7 @@ from martwright.operators.rows import batches, fill_defaults, latest_per_key
 from martwright.plans.retail.model import CUSTOMER, FIRST_DAY, LINE_ORDER, in_calendar, is_sale, read_export
 from martwright.session import materialize
 from martwright.warehouse import Warehouse
-from martwright.warehouse.incremental import CLOSING_YEAR, extend_history
+from martwright.warehouse.incremental import CLOSING_YEAR, extend_history, upsert_numbered
 
 CURRENT_TABLE = "marts.customers"
 HISTORY_TABLE = "snapshots.customers"
@@ -35,14 +34,14 @@ def extend_customers(warehouse: Warehouse, lines: DataFrame) -> None:
     )
     table = warehouse.table(CURRENT_TABLE)
     with warehouse.log.step("extend_customers") as step:
-        customers = upsert(
-            table.read_if_exists(),
+        step.rows_loaded = upsert_numbered(
+            table,
             sightings,
             ["customer_id"],
             order_by=["last_month", LINE_ORDER],
-            keep=["customer_key", "first_month"],
+            surrogate="customer_key",
+            number_by=["first_month", "customer_id"],
         )
-        step.rows_loaded = table.replace(fill_keys(customers, "customer_key", ["first_month", "customer_id"]), "upsert")
 
 
 def customer_keys_incremental(
@@ -67,7 +66,7 @@ def customer_versions(history: DataFrame | None, lines: DataFrame) -> DataFrame:
         LINE_ORDER,
     )
     states = latest_per_key(sightings, ["customer_id", "order_date"], [LINE_ORDER]).drop(LINE_ORDER)
-    return apply_observations(history, states, ["customer_id"], "order_date", ["city", "segment"], FIRST_DAY)
+    return apply_observations(history, states, ["customer_id"], "order_date", ["city", "segment"], FIRST_DAY, lines)
 
 
 def snapshot_customers(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -18,11 +18,11 @@ CALENDAR_GRAINS = ("year", "quarter", "month", "day")
 SKETCH_PRECISION = 14
 
 
-def sales_kpi_drilldown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sales_kpi_drilldown(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Revenue, exact order and customer counts and mean order value in total and per year, quarter, month and day."""
     day = F.col("full_date")
     periods = {grain: day if grain == "day" else F.trunc(day, grain) for grain in CALENDAR_GRAINS}
-    sales = open_star(spark, data_dir, warehouse_dir).widen(["full_date", "customer_id"]).withColumns(periods)
+    sales = open_star(spark, data_dir, star_dir).widen(["full_date", "customer_id"]).withColumns(periods)
     totals = measures_by_level(
         sales, CALENDAR_GRAINS, rollup_levels(CALENDAR_GRAINS), {"revenue": F.col("total_amount")}, DISTINCT_COUNTS
     )
@@ -36,26 +36,26 @@ def sales_kpi_drilldown(spark: SparkSession, data_dir: str, warehouse_dir: str |
     )
 
 
-def sales_kpi_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sales_kpi_cube(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Quantity, revenue and exact order and customer counts for every slice by region, segment and category.
 
     ``rolled_up`` tells a summed-over attribute from one that is truly null: it adds 4 for
     the region, 2 for the segment and 1 for the category.
     """
     attributes = ["store_region", "customer_segment", "product_category"]
-    sales = open_star(spark, data_dir, warehouse_dir).widen([*attributes, "customer_id"])
+    sales = open_star(spark, data_dir, star_dir).widen([*attributes, "customer_id"])
     sums = {"total_quantity": F.col("quantity"), "revenue": F.col("total_amount")}
     cube = measures_by_level(sales, attributes, cube_levels(attributes), sums, DISTINCT_COUNTS)
     return cube.withColumn("revenue", money("revenue")).withColumnsRenamed(REPORT_NAMES)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Estimated distinct buyers per store and month, per store, per month and overall.
 
     The sales are read once into one HyperLogLog sketch per store and month; the wider rows
     are unions of those sketches.
     """
-    sales = open_star(spark, data_dir, warehouse_dir).widen(["store_name", "full_date", "customer_id"])
+    sales = open_star(spark, data_dir, star_dir).widen(["store_name", "full_date", "customer_id"])
     cells = sales.groupBy("store_name", F.trunc("full_date", "month").alias("month_start")).agg(
         F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyers")
     )

@@ -32,14 +32,13 @@ PRODUCT = Dimension(
 CUSTOMER = Dimension("customer_key", ("customer_id",), ("customer_name", "customer_segment", "customer_city"))
 PAYMENT = Dimension("payment_key", ("payment_type",))
 
-FACT_TABLE = "retail.fact_sales"
-CALENDAR_TABLE = "retail.dim_date"
-DIMENSION_TABLES = {
-    CUSTOMER: "retail.dim_customer",
-    PRODUCT: "retail.dim_product",
-    STORE: "retail.dim_store",
-    PAYMENT: "retail.dim_payment",
-}
+# The layers of the star that is loaded from the export, and of the one that is loaded from normalised orders.
+DIRECT_STAR = "retail"
+NORMALIZED_STAR = "retail_from_orders"
+
+FACT_TABLE = "fact_sales"
+CALENDAR_TABLE = "dim_date"
+DIMENSION_TABLES = {CUSTOMER: "dim_customer", PRODUCT: "dim_product", STORE: "dim_store", PAYMENT: "dim_payment"}
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +83,20 @@ def star_over_export(export: DataFrame) -> Star:
     return Star(fact, members | times, derived=members.keys())
 
 
-def stored_star(warehouse: Warehouse) -> Star:
-    """The star as a star load has stored it, joined on surrogate keys."""
+def stored_star(warehouse: Warehouse, layer: str) -> Star:
+    """The star as a star load has stored it in a layer, joined on surrogate keys."""
     tables = {dimension.key: name for dimension, name in DIMENSION_TABLES.items()} | {"date_key": CALENDAR_TABLE}
-    dimensions = {key: warehouse.read(name) for key, name in tables.items()}
-    return Star(warehouse.read(FACT_TABLE), {**dimensions, "time_key": time_dimension(warehouse.spark)})
+    dimensions = {key: warehouse.read(f"{layer}.{name}") for key, name in tables.items()}
+    return Star(warehouse.read(f"{layer}.{FACT_TABLE}"), {**dimensions, "time_key": time_dimension(warehouse.spark)})
+
 
+def open_star(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> Star:
+    """The view of the export, or the stored star in ``star_dir``, such as ``<warehouse>/retail``.
 
-def open_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Star:
-    """The stored star if the warehouse has one, else the view of the export. Both give the same answers."""
-    if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
-        if warehouse.table(FACT_TABLE).exists():
-            return stored_star(warehouse)
-    return star_over_export(read_export(spark, data_dir))
+    A stored star is as old as its last load, and the one from normalised orders has no returns,
+    so neither is ever chosen unasked.
+    """
+    if star_dir is None:
+        return star_over_export(read_export(spark, data_dir))
+    root, _, layer = star_dir.rstrip("/").rpartition("/")
+    return stored_star(Warehouse(spark, root or "."), layer)

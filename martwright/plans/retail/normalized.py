@@ -12,7 +12,7 @@ from martwright.functions.conditions import all_present
 from martwright.functions.numbers import money
 from martwright.functions.text import padded_code, short_digest
 from martwright.operators import checks
-from martwright.operators.dimensional import Dimension, add_dimension_keys, snowflake
+from martwright.operators.dimensional import Dimension, add_dimension_keys, member_variants, snowflake
 from martwright.operators.joins import enrich, lookup_first
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import quarantine, required_fields
@@ -20,6 +20,7 @@ from martwright.operators.reconcile import differences
 from martwright.plans.retail.model import (
     CUSTOMER,
     LINE_ORDER,
+    NORMALIZED_STAR,
     PAYMENT,
     PRODUCT,
     STORE,
@@ -93,16 +94,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def normalize_orders(warehouse: Warehouse, export: DataFrame) -> dict[str, DataFrame]:
     """Replace the nine normalised tables and return them as stored."""
     lines = kept_lines(export)
-    orders, *masters = side_by_side(
+    orders, masters = side_by_side(
         warehouse.spark,
         partial(number_rows, order_totals(lines), ["order_id"], "order_key"),
-        lambda: warehouse.store_all(LAYER, _product_tables(export)),
-        lambda: warehouse.store_all(LAYER, _customer_tables(export)),
-        lambda: warehouse.store_all(LAYER, {"stores": STORES.build(export, LINE_ORDER)}),
-        lambda: warehouse.store_all(LAYER, {"payment_methods": PAYMENT_METHODS.build(export)}),
+        partial(_store_masters, warehouse, export),
     )
-    tables = {name: table for stored in masters for name, table in stored.items()}
-    return tables | warehouse.store_all(LAYER, _order_tables(orders, lines, tables))
+    return masters | warehouse.store_all(LAYER, _order_tables(orders, lines, masters))
 
 
 def retail_normalize_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -139,7 +136,7 @@ def retail_normalize_orders(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Load the retail star from normalised tables alone, and return the fact table.
+    """Load a retail star of its own from normalised tables alone, and return the fact table.
 
     An order system may hold several payments per order and several addresses per customer.
     The first payment and the first primary billing address count, so no line is multiplied.
@@ -155,7 +152,7 @@ def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame])
     members = {
         dimension: rows.select(*dimension.natural_key, *dimension.attributes) for dimension, rows in sources.items()
     }
-    dimensions = store_dimensions(warehouse, members)
+    dimensions = store_dimensions(warehouse, NORMALIZED_STAR, members)
 
     def with_star_key(rows: DataFrame, dimension: Dimension, source_id: str) -> DataFrame:
         key_map = add_dimension_keys(sources[dimension], {dimension: dimensions[dimension]})
@@ -167,7 +164,8 @@ def load_star_from_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame])
     headers = with_star_key(tables["order_headers"].where(in_calendar()), STORE, "store_id")
     orders = add_dimension_keys(headers, {CUSTOMER: dimensions[CUSTOMER]}).join(first_payments, "order_key")
     lines = with_star_key(tables["order_lines"], PRODUCT, "product_id")
-    return store_facts(warehouse, enrich(lines, orders, ["order_key"], "inner", probe=tables["order_lines"]))
+    sales = enrich(lines, orders, ["order_key"], "inner", probe=tables["order_lines"])
+    return store_facts(warehouse, NORMALIZED_STAR, sales)
 
 
 def star_from_normalized(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -190,6 +188,19 @@ def load_route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.withColumnsRenamed({"left_rows": "direct_rows", "right_rows": "normalized_rows"})
 
 
+def _store_masters(warehouse: Warehouse, export: DataFrame) -> dict[str, DataFrame]:
+    """All six master tables, from one scan of the export."""
+    variants = member_variants(export, [PRODUCTS, CUSTOMER, STORES, PAYMENT_METHODS], LINE_ORDER, ["unit_price"])
+    stored = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store_all(LAYER, _product_tables(variants)),
+        lambda: warehouse.store_all(LAYER, _customer_tables(variants)),
+        lambda: warehouse.store_all(LAYER, {"stores": STORES.build(variants, LINE_ORDER)}),
+        lambda: warehouse.store_all(LAYER, {"payment_methods": PAYMENT_METHODS.build(variants)}),
+    )
+    return {name: table for tables in stored for name, table in tables.items()}
+
+
 def _product_tables(export: DataFrame) -> dict[str, DataFrame]:
     prices = export.groupBy("product_name").agg(F.min("unit_price").alias("base_price"))
     products = PRODUCTS.with_keys(PRODUCTS.members(export, LINE_ORDER).join(prices, "product_name"))

@@ -1,7 +1,6 @@
 """Sales reports on the retail star.
 
-Each report reads the star stored in ``warehouse_dir`` if there is one, and otherwise answers
-straight from the export.
+Each report answers straight from the export, unless ``star_dir`` names a stored star.
 """
 
 from __future__ import annotations
@@ -38,32 +37,32 @@ def sales_by(star: Star, attributes: Sequence[str]) -> DataFrame:
     return totals.withColumn("revenue", money("revenue")).withColumnsRenamed(REPORT_NAMES)
 
 
-def category_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def category_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Lines, quantity, revenue and the mean line amount per product category."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["product_category"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["product_category"])
     return totals.withColumn("avg_line_amount", ratio("revenue", "line_count"))
 
 
-def daily_store_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_store_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Lines, quantity and revenue per day and store."""
-    return sales_by(open_star(spark, data_dir, warehouse_dir), ["full_date", "day_name", "store_name", "store_city"])
+    return sales_by(open_star(spark, data_dir, star_dir), ["full_date", "day_name", "store_name", "store_city"])
 
 
-def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, star_dir: str | None = None, count: int = 10) -> DataFrame:
     """The products with the highest revenue; ties go to the smaller name."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["product_name", "product_category", "product_brand"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["product_name", "product_category", "product_brand"])
     return top_k(totals.drop("line_count"), [F.desc("revenue"), F.asc("product_name")], count, "product_rank")
 
 
-def payment_share(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def payment_share(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Each payment type's lines, revenue and percentage of all revenue."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["payment_type"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["payment_type"])
     return share_of_total(totals.drop("total_quantity"), "revenue", "share_pct")
 
 
-def segment_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Customers, lines and revenue per customer segment, with revenue per line and per customer."""
-    customers = sales_by(open_star(spark, data_dir, warehouse_dir), ["customer_id", "customer_segment"])
+    customers = sales_by(open_star(spark, data_dir, star_dir), ["customer_id", "customer_segment"])
     segments = customers.groupBy("segment").agg(
         F.count("*").alias("customer_count"),
         F.sum("line_count").alias("line_count"),
@@ -74,27 +73,29 @@ def segment_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
 
 
-def region_running_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def region_running_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Each store region's daily revenue and its total so far."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["store_region", "full_date"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["store_region", "full_date"])
     daily = totals.select("region", "order_date", F.col("revenue").alias("daily_revenue"))
     running = running_total(daily, ["region"], "order_date", "daily_revenue", "running_revenue")
     return running.withColumn("running_revenue", money("running_revenue"))
 
 
-def product_rank_in_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def product_rank_in_category(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Every product's quantity and revenue, and its rank by revenue inside its category."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["product_category", "product_name"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["product_category", "product_name"])
     return rank_within(totals.drop("line_count"), ["category"], "revenue", "revenue_rank", "revenue_dense_rank")
 
 
-def hourly_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def hourly_sales(
+    spark: SparkSession, data_dir: str, star_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the time-of-day dimension, and report sales per hour through it.
 
     ``period_share_pct`` is the share of all revenue made in, or out of, business hours.
     Sales without a till time get no row but count in that total.
     """
-    star = open_star(spark, data_dir, warehouse_dir)
+    star = open_star(spark, data_dir, star_dir)
     hours = Warehouse(spark, warehouse_dir).store("retail.dim_time", time_dimension(spark))
     totals = sales_by(Star(star.fact, {"time_key": hours}), hours.columns).drop("total_quantity")
     # These windows see at most 25 rows.
@@ -103,13 +104,13 @@ def hourly_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return totals.withColumn("period_share_pct", percent(period, whole)).where(F.col("time_key").isNotNull())
 
 
-def store_daypart_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def store_daypart_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Each store's lines and revenue per part of the day, for sales with a till time."""
-    totals = sales_by(open_star(spark, data_dir, warehouse_dir), ["store_name", "day_part"])
+    totals = sales_by(open_star(spark, data_dir, star_dir), ["store_name", "day_part"])
     return totals.where(F.col("day_part").isNotNull()).drop("total_quantity")
 
 
-def sales_detail_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sales_detail_report(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Every sale with the attributes of all its dimensions, as one wide table."""
     attributes = [
         "full_date",
@@ -124,5 +125,5 @@ def sales_detail_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
         "customer_segment",
         "payment_type",
     ]
-    sales = open_star(spark, data_dir, warehouse_dir).widen(attributes)
+    sales = open_star(spark, data_dir, star_dir).widen(attributes)
     return sales.select("line_no", *attributes, "quantity", "total_amount").withColumnRenamed("full_date", "order_date")

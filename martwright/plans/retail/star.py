@@ -15,6 +15,7 @@ from martwright.plans.retail.model import (
     CALENDAR_TABLE,
     CUSTOMER,
     DIMENSION_TABLES,
+    DIRECT_STAR,
     FACT_TABLE,
     FIRST_DAY,
     LAST_DAY,
@@ -41,7 +42,9 @@ FACT_COLUMNS = (
 )
 
 
-def store_dimensions(warehouse: Warehouse, members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+def store_dimensions(
+    warehouse: Warehouse, layer: str, members: Mapping[Dimension, DataFrame]
+) -> dict[Dimension, DataFrame]:
     """Replace the calendar and the four other dimensions, and return those four as stored.
 
     Facts are joined to the stored tables, so Spark knows their true sizes when it decides
@@ -50,24 +53,26 @@ def store_dimensions(warehouse: Warehouse, members: Mapping[Dimension, DataFrame
 
     def store(dimension: Dimension) -> DataFrame:
         table = dimension.with_keys(members[dimension])
-        return warehouse.store(DIMENSION_TABLES[dimension], with_name_parts(table) if dimension is CUSTOMER else table)
+        table = with_name_parts(table) if dimension is CUSTOMER else table
+        return warehouse.store(f"{layer}.{DIMENSION_TABLES[dimension]}", table)
 
     _, *tables = side_by_side(
         warehouse.spark,
-        partial(warehouse.store, CALENDAR_TABLE, calendar_between(warehouse.spark, FIRST_DAY, LAST_DAY)),
+        partial(warehouse.store, f"{layer}.{CALENDAR_TABLE}", calendar_between(warehouse.spark, FIRST_DAY, LAST_DAY)),
         *[partial(store, dimension) for dimension in members],
     )
     return dict(zip(members, tables))
 
 
-def store_facts(warehouse: Warehouse, keyed_sales: DataFrame) -> DataFrame:
+def store_facts(warehouse: Warehouse, layer: str, keyed_sales: DataFrame) -> DataFrame:
     """Replace the fact table, report the size of all six tables and return the stored facts.
 
     The table also keeps ``order_id`` and ``time_key`` for the reports that count orders or go by the hour.
     """
     facts = keyed_sales.withColumns({"date_key": date_key("order_date"), "time_key": time_key("sold_at")})
-    stored = warehouse.store(FACT_TABLE, facts.select(*FACT_COLUMNS, "order_id", "time_key"))
-    warehouse.report_row_counts("retail_star_rows", [CALENDAR_TABLE, *DIMENSION_TABLES.values(), FACT_TABLE])
+    stored = warehouse.store(f"{layer}.{FACT_TABLE}", facts.select(*FACT_COLUMNS, "order_id", "time_key"))
+    tables = [f"{layer}.{name}" for name in (CALENDAR_TABLE, *DIMENSION_TABLES.values(), FACT_TABLE)]
+    warehouse.report_row_counts(f"{layer}_star_rows", tables)
     return stored.select(*FACT_COLUMNS)
 
 
@@ -87,9 +92,9 @@ def retail_star_load(
         else:
             export = read_export(spark, data_dir)
         members = {dimension: dimension.members(export, LINE_ORDER) for dimension in DIMENSION_TABLES}
-        dimensions = store_dimensions(warehouse, members)
-        facts = store_facts(warehouse, add_dimension_keys(export.where(is_sale()), dimensions))
-        step.rows_loaded = warehouse.table(FACT_TABLE).version().rows_written
+        dimensions = store_dimensions(warehouse, DIRECT_STAR, members)
+        facts = store_facts(warehouse, DIRECT_STAR, add_dimension_keys(export.where(is_sale()), dimensions))
+        step.rows_loaded = warehouse.table(f"{DIRECT_STAR}.{FACT_TABLE}").version().rows_written
     return facts
 
 

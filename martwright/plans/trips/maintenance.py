@@ -2,51 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import exact_sum
-from martwright.operators.changes import change_summary, delete_where, merge, update_where
-from martwright.operators.rows import fill_defaults, latest_per_key, union_all
+from martwright.functions.numbers import from_hundredths, hundredths
+from martwright.operators.changes import change_counts, delete_where, merge, update_where
+from martwright.operators.reconcile import fingerprint
+from martwright.operators.rows import latest_per_key
 from martwright.plans.trips.model import MAXIMUM_MILES, MINIMUM_FARE, read_trips
+from martwright.sources.literals import values
 from martwright.sources.raw import read_raw
 from martwright.warehouse import Table, Warehouse
+from martwright.warehouse.table import Marks
 
 MAINTAINED_TABLE = "silver.maintained_trips"
 COLUMNS = ("trip_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "pickup_zip")
 
+_HISTORY = """
+    version_no int, operation string, row_count bigint, fare_total bigint,
+    inserted bigint, updated bigint, deleted bigint, unchanged bigint"""
+
 
 def maintain_trips(warehouse: Warehouse, trips: DataFrame, corrections: DataFrame) -> Table:
-    """Write four versions: the trips, fares raised to the minimum, overlong trips deleted, corrections merged."""
-    newest = latest_per_key(corrections, ["trip_id"], ["issued_at", "correction_id"]).select("trip_id", "fare_amount")
-    below_minimum = F.col("fare_amount") < MINIMUM_FARE
-    table = warehouse.table(MAINTAINED_TABLE)
+    """Write four versions: the trips, fares raised to the minimum, overlong trips deleted, corrections merged.
+
+    Each version is marked with the input it came from. With the same trips, a run resumes at
+    the first unfinished step, and merges again only if the corrections have changed.
+    """
+    table, trips = warehouse.table(MAINTAINED_TABLE), trips.select(*COLUMNS)
+    fare, below_minimum = F.struct("fare_amount"), F.col("fare_amount") < MINIMUM_FARE
+
+    def stored() -> DataFrame:
+        return table.read().withColumn("old", fare)
+
+    def write(operation: str, rows: DataFrame, inputs: Marks) -> None:
+        changes, cents = Observation(), F.coalesce(F.sum(hundredths("fare_amount")), F.lit(0)).alias("fare_cents")
+        with warehouse.log.step(f"{operation}_trips") as step:
+            counted = rows.observe(changes, cents, *change_counts(F.col("old"), fare))
+            step.rows_loaded = table.replace(counted.drop("old"), operation, inputs, changes)
+
     steps = {
-        "write": lambda: trips.select(*COLUMNS).distinct(),
-        "update": lambda: update_where(table.read(), below_minimum, {"fare_amount": F.lit(MINIMUM_FARE)}),
-        "delete": lambda: delete_where(table.read(), F.col("trip_distance") > MAXIMUM_MILES),
-        "merge": lambda: merge(table.read(), newest, ["trip_id"]),
+        "write": lambda: trips.distinct().withColumn("old", F.when(F.lit(False), fare)),
+        "update": lambda: update_where(stored(), below_minimum, {"fare_amount": F.lit(MINIMUM_FARE)}),
+        "delete": lambda: delete_where(stored(), F.col("trip_distance") > MAXIMUM_MILES),
     }
-    for operation, next_state in steps.items():
-        with warehouse.log.step(f"{operation}_trips") as step:
-            step.rows_loaded = table.replace(next_state(), operation)
+    inputs = {"trips": fingerprint(trips)}
+    finished = table.mark("steps") if table.mark("trips") == inputs["trips"] else 0
+    for number, (operation, next_state) in enumerate(steps.items(), start=1):
+        if number > finished:
+            write(operation, next_state(), {**inputs, "steps": number})
+
+    inputs |= {"steps": len(steps), "corrections": fingerprint(corrections)}
+    if table.mark("corrections") != inputs["corrections"]:
+        newest = latest_per_key(corrections, ["trip_id"], ["issued_at", "correction_id"])
+        write("merge", merge(stored(), newest.select("trip_id", "fare_amount"), ["trip_id"]), inputs)
     return table
 
 
 def fare_history(table: Table) -> DataFrame:
-    """Each version's size and fare total, and what it changed against the version before."""
-
-    def fares(number: int) -> DataFrame:
-        return table.read(number).select("trip_id", "fare_amount")
-
-    def describe(number: int) -> DataFrame:
-        before = fares(number - 1) if number else fares(0).limit(0)
-        totals = {"row_count": F.count("new"), "fare_total": exact_sum("new.fare_amount")}
-        return change_summary(before, fares(number), ["trip_id"], **totals).select(
-            F.lit(number).alias("version_no"), F.lit(table.version(number).operation).alias("operation"), "*"
-        )
-
-    return fill_defaults(union_all(map(describe, range(table.version_count()))), {"fare_total": 0})
+    """Each version's size, fare total and changes, from what was counted while it was written."""
+    history, rows_before = [], 0
+    for version in map(table.version, range(table.version_count())):
+        marks, rows = version.marks, version.rows_written
+        inserted, updated = (0, 0) if version.operation == "compact" else (marks["inserted"], marks["updated"])
+        changes = (inserted, updated, rows_before + inserted - rows, rows - inserted - updated)
+        history.append((version.number, version.operation, rows, marks["fare_cents"], *changes))
+        rows_before = rows
+    return values(table.spark, history, _HISTORY).withColumn("fare_total", from_hundredths("fare_total"))
 
 
 def trips_update_delete_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -56,9 +78,6 @@ def trips_update_delete_merge(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def trips_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The history of the maintained trip table, which is built first if the warehouse lacks it."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table(MAINTAINED_TABLE)
-    if not table.exists():
-        trips_update_delete_merge(spark, data_dir, warehouse.root)
-    return fare_history(table)
+    """The history of the maintained trip table, which is first brought up to date."""
+    corrections = read_raw(spark, data_dir, "fare_corrections")
+    return fare_history(maintain_trips(Warehouse(spark, warehouse_dir), read_trips(spark, data_dir), corrections))

@@ -61,7 +61,7 @@ def to_gold(silver: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
 def trips_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = YEAR) -> DataFrame:
     """Replace the silver table by a year of cleaned trips, and return it."""
     silver = to_silver(trips_of_year(read_trips(spark, data_dir), year))
-    return Warehouse(spark, warehouse_dir).store(SILVER_TABLE, silver)
+    return Warehouse(spark, warehouse_dir).store(SILVER_TABLE, silver, {"year": year})
 
 
 def trips_medallion_gold(
@@ -70,7 +70,7 @@ def trips_medallion_gold(
     """Take a year of trips through bronze and silver, report the rows lost, and return the daily gold table."""
     warehouse = Warehouse(spark, warehouse_dir)
     bronze = warehouse.store("bronze.trips", trips_of_year(read_trips(spark, data_dir), year))
-    silver = warehouse.store(SILVER_TABLE, to_silver(bronze))
+    silver = warehouse.store(SILVER_TABLE, to_silver(bronze), {"year": year})
     gold, _ = side_by_side(
         spark,
         lambda: warehouse.store("gold.daily_trips", to_gold(silver)),
@@ -84,14 +84,14 @@ def trips_gold_airport(
 ) -> DataFrame:
     """Add an airport flag to the silver table, and return daily gold measures split by it.
 
-    The flag makes a new version of silver, unless it is there already. A warehouse without
-    silver first gets the table for ``year``.
+    The flag makes a new version of silver, unless it is there already. Silver is built first
+    if it is absent or holds another year.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     silver = warehouse.table(SILVER_TABLE)
-    before = silver.read() if silver.exists() else trips_silver(spark, data_dir, warehouse.root, year)
+    before = silver.read() if silver.mark("year") == year else trips_silver(spark, data_dir, warehouse.root, year)
     flagged = add_columns(before, {"is_airport_trip": F.col("trip_distance") > AIRPORT_MILES})
     if flagged.columns != before.columns:
         with warehouse.log.step("add_airport_flag") as step:
-            step.rows_loaded = silver.replace(flagged, "add_columns")
+            step.rows_loaded = silver.replace(flagged, "add_columns", silver.marks())
     return warehouse.store("gold.daily_trips_by_airport", to_gold(silver.read(), ["is_airport_trip"]))

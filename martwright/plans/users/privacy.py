@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,14 @@ from martwright.functions.text import normalize_key
 from martwright.operators.access import Role, mask_columns, role_view
 from martwright.operators.joins import lookup_normalized
 from martwright.operators.rows import union_all
+from martwright.plans.users.erased import without_erased
 from martwright.plans.users.profiles import RECORD_ORDER, SIDE_FIELDS, api_users, side_records
 from martwright.plans.users.staging import read_payloads
-from martwright.session import materialize
-from martwright.sources.catalog import publish_view
+from martwright.sources.catalog import publish_view, quoted, register_view
+from martwright.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+MASKED_TABLE = "published.masked_users"
+CONTACTS_TABLE = "marts.user_contacts"
 
 TOKEN_SECRET_SETTING = "spark.martwright.token.secret"
 
@@ -32,31 +33,60 @@ ROLES = (
 )
 
 
-def masked_user_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the view ``masked_users``: personal data masked, with a token that links equal emails.
+def masked_user_view(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Store the users with personal data masked and a token that links equal emails, and publish ``masked_users``.
 
-    Set ``spark.martwright.token.secret``, or anyone can test a guessed email against the tokens.
-    The secret shows in the view's query plan, so give outsiders a stored copy and not the view.
+    The view reads the stored rows alone, so its plan shows neither raw data nor a secret. With
+    ``spark.martwright.token.secret``, a token is a keyed hash of the email and never changes.
+    Without it, a token stands for the lowest user id that has the email: no guessed email can be
+    tested against it, but it changes when that user's email does. A ``namespace`` makes the view
+    a lasting one, and needs the secret.
     """
-    secret = spark.conf.get(TOKEN_SECRET_SETTING, "")
-    if not secret:
-        logger.warning("%s is not set, so email tokens can be guessed", TOKEN_SECRET_SETTING)
+    warehouse, secret = Warehouse(spark, warehouse_dir), spark.conf.get(TOKEN_SECRET_SETTING, "")
+    if namespace and not secret:
+        raise ValueError(f"set {TOKEN_SECRET_SETTING} before publishing lasting email tokens")
     names = [F.col("name.first").alias("first_name"), F.col("name.last").alias("last_name")]
-    users = api_users(spark, data_dir, *names, "email", "phone", "location.country")
-    tokenized = users.withColumn("email_token", pseudonym(normalize_key("email"), secret))
-    return publish_view(mask_columns(tokenized, MASKS), "masked_users")
+    users = without_erased(warehouse, api_users(spark, data_dir, *names, "email", "phone", "location.country"))
+    email_key = normalize_key("email").alias("email_key")
+    if secret:
+        tokenized = users.withColumn("email_token", pseudonym(email_key, secret))
+    else:
+        tokens = users.groupBy(email_key).agg(F.sha2(F.min("user_id").cast("string"), 256).alias("email_token"))
+        probe = read_payloads(spark, data_dir).select(email_key)
+        tokenized = enrich(users.select("*", email_key), tokens, ["email_key"], probe=probe).drop("email_key")
+    masked = warehouse.store(MASKED_TABLE, mask_columns(tokenized, MASKS))
+    if namespace:
+        warehouse.register(MASKED_TABLE, f"{namespace}.masked_users")
+    return publish_view(masked, "masked_users")
 
 
-def role_based_views(spark: SparkSession, data_dir: str, roles: Sequence[Role] = ROLES) -> DataFrame:
+def role_based_views(
+    spark: SparkSession,
+    data_dir: str,
+    roles: Sequence[Role] = ROLES,
+    warehouse_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
     """Publish a view ``users_for_<role>`` per role, and return all of them with hidden columns as null.
 
     A role's row filter may use the contact columns and the user's notification preferences.
+    With a ``namespace`` the views last, over a view ``all_contacts`` that no role should be granted.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     contacts = api_users(spark, data_dir, "email", "phone", "location.city", "location.country")
+    contacts = without_erased(warehouse, contacts)
     preferences, payloads = side_records(spark, data_dir, ["preferences"]), read_payloads(spark, data_dir)
-    users = materialize(
-        lookup_normalized(contacts, preferences, "email", RECORD_ORDER, SIDE_FIELDS["preferences"], probe=payloads)
+    users = warehouse.store(
+        CONTACTS_TABLE,
+        lookup_normalized(contacts, preferences, "email", RECORD_ORDER, SIDE_FIELDS["preferences"], probe=payloads),
     )
+    if namespace:
+        warehouse.register(CONTACTS_TABLE, source := f"{namespace}.all_contacts")
+        for role in roles:
+            query = f"SELECT {', '.join(map(quoted, role.columns))} FROM {quoted(source)} WHERE {role.row_filter}"
+            register_view(spark, f"{namespace}.users_for_{role.name}", query)
     views = [
         publish_view(role_view(users, role), f"users_for_{role.name}").withColumn("role_name", F.lit(role.name))
         for role in roles

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from martwright.functions.conditions import all_present
 from martwright.functions.temporal import parse_instant
 from martwright.functions.text import join_words
-from martwright.operators.changes import unseen_rows, upsert
-from martwright.operators.keys import fill_keys
+from martwright.operators.changes import unseen_rows
 from martwright.operators.rows import batches, first_per_key, latest_per_key, slice_batch
+from martwright.plans.users.erased import without_erased
 from martwright.sources.raw import read_raw
 from martwright.warehouse import Warehouse
-from martwright.warehouse.incremental import stamp_load
+from martwright.warehouse.incremental import stamp_load, upsert_numbered
 
 USERS_TABLE = "staging.users"
 POSTS_TABLE = "staging.posts"
@@ -90,10 +90,9 @@ def stage_users(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Upsert users. The newest delivery wins, and ``staging_id`` counts users in order of first arrival."""
     table = warehouse.table(USERS_TABLE)
     with warehouse.log.step("stage_users") as step:
-        deliveries = stamp_load(flatten_users(payloads), table).withColumn("first_arrival", F.struct(*ARRIVAL))
-        users = upsert(table.read_if_exists(), deliveries, ["user_id"], ARRIVAL, keep=["staging_id", "first_arrival"])
-        numbered = fill_keys(users, "staging_id", ["first_arrival"]).drop("first_arrival")
-        step.rows_loaded = table.replace(numbered, "upsert")
+        deliveries = stamp_load(without_erased(warehouse, flatten_users(payloads)), table)
+        deliveries = deliveries.withColumn("first_arrival", F.struct(*ARRIVAL))
+        step.rows_loaded = upsert_numbered(table, deliveries, ["user_id"], ARRIVAL, "staging_id", ["first_arrival"])
 
 
 def stage_posts(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -101,7 +100,7 @@ def stage_posts(warehouse: Warehouse, feed: DataFrame) -> None:
     table = warehouse.table(POSTS_TABLE)
     with warehouse.log.step("stage_posts") as step:
         unseen = unseen_rows(table.read_if_exists(), measured_posts(feed), ["post_id"], ARRIVAL)
-        step.rows_loaded = table.append(stamp_load(unseen, table))
+        step.rows_loaded = table.append(stamp_load(without_erased(warehouse, unseen), table))
 
 
 def users_staging_upsert(

@@ -101,9 +101,9 @@ def flatten_countries(answers: DataFrame) -> DataFrame:
     return fill_defaults(identified, {"currency_code": "", "currency_name": ""})
 
 
-def stage_countries(warehouse: Warehouse, answers: DataFrame) -> None:
+def stage_countries(warehouse: Warehouse, answers: DataFrame, name: str = STAGING_TABLE) -> None:
     """Upsert countries by code. Those that later answers omit stay."""
-    table = warehouse.table(STAGING_TABLE)
+    table = warehouse.table(name)
     with warehouse.log.step("stage_countries") as step:
         countries = upsert(table.read_if_exists(), flatten_countries(answers), ["country_code"], ARRIVAL)
         step.rows_loaded = table.replace(countries, "upsert")

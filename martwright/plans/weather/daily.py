@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.conditions import all_present
@@ -65,9 +65,16 @@ def flatten_readings(answers: DataFrame) -> DataFrame:
     return readings.where(all_present("observation_date"))
 
 
-def stage_weather(warehouse: Warehouse, answers: DataFrame) -> None:
+def reading_count() -> Column:
+    """How many valid dates an answer's ``body`` lists, repeats included."""
+    reports = parse_json_records("body", "struct<daily: struct<time: array<string>>>")
+    times = F.flatten(F.array_compact(F.transform(reports, lambda report: report["daily"]["time"])))
+    return F.array_size(F.filter(times, lambda time: parse_date(time).isNotNull()))
+
+
+def stage_weather(warehouse: Warehouse, answers: DataFrame, name: str = STAGING_TABLE) -> None:
     """Upsert readings, rewriting only their days. Revised measures win; a reading's coordinates stay."""
-    table = warehouse.table(STAGING_TABLE, "observation_date")
+    table = warehouse.table(name, "observation_date")
     with warehouse.log.step("stage_weather") as step:
         readings = flatten_readings(answers)
         step.rows_by_day = upsert_days(table, readings, READING_KEY, ARRIVAL, keep=["latitude", "longitude"])

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import parse_number
 from martwright.functions.payloads import parse_json
 from martwright.functions.temporal import from_epoch_seconds
-from martwright.operators.changes import upsert
 from martwright.operators.joins import join_as_of
-from martwright.operators.rows import first_per_key, latest_per_key
+from martwright.operators.rows import first_per_key, latest_per_key, slice_batch
 from martwright.plans.weather.answers import read_answers
 from martwright.sources.http import fill_url, lookup_enrich
 from martwright.warehouse import Warehouse
-from martwright.warehouse.incremental import LOAD_NO, stamp_load
+from martwright.warehouse.incremental import LOAD_NO, stamp_load, upsert_days
 
+READINGS_TABLE = "staging.position_readings"
 COORDINATES = ("latitude", "longitude")
 
 _POSITION = "struct<iss_position: struct<latitude: string, longitude: string>, timestamp: bigint>"
 _READING = "struct<current: struct<temperature_2m: double, wind_speed_10m: double, weather_code: int>>"
+_DAY = "observation_date"
 _FETCH_ORDER = ("loaded_at", "response_id")
 
 
@@ -49,17 +52,23 @@ def with_landed_readings(positions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def position_readings_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, weather_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    weather_url: str | None = None,
+    fetched_since: datetime | None = None,
 ) -> DataFrame:
     """Upsert every position with its weather by observation time, and return the table.
 
     The weather comes from landed answers, or from ``weather_url``, whose ``{latitude}`` and
-    ``{longitude}`` each position fills in. A position without weather is kept.
+    ``{longitude}`` each position fills in. A position without weather is kept. With
+    ``fetched_since`` only the later positions are taken, and only their days are rewritten.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table("staging.position_readings")
+    table = warehouse.table(READINGS_TABLE, _DAY)
     with warehouse.log.step("load_position_readings") as step:
-        positions = latest_positions(read_answers(spark, data_dir, "position"))
+        answers = read_answers(spark, data_dir, "position")
+        positions = latest_positions(slice_batch(answers, "loaded_at", fetched_since, None))
         if weather_url:
             enriched = lookup_enrich(positions, fill_url(weather_url, COORDINATES), "reading", _READING)
         else:
@@ -69,8 +78,9 @@ def position_readings_load(
             F.col("reading.current.temperature_2m").try_cast("decimal(5,1)").alias("temp_c"),
             F.col("reading.current.wind_speed_10m").try_cast("decimal(5,1)").alias("wind_speed_kmh"),
             "reading.current.weather_code",
+            F.to_date("observation_time").alias(_DAY),
         )
         # A later run wins over an equal position, because its weather may have landed meanwhile.
-        merged = upsert(table.read_if_exists(), stamp_load(rows, table), ["observation_time"], [*_FETCH_ORDER, LOAD_NO])
-        step.rows_loaded = table.replace(merged, "upsert")
-    return table.read().drop(*_FETCH_ORDER, LOAD_NO)
+        order = [*_FETCH_ORDER, LOAD_NO]
+        step.rows_by_day = upsert_days(table, stamp_load(rows, table), [_DAY, "observation_time"], order)
+    return table.read().drop(*order, _DAY)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from martwright.sources.filesystem import OwnFolder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PRIVATE_FOLDER_PROPERTY = "martwright.scratch"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,11 +79,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_private_folder(spark) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def leaving_no_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the enclosed job's intermediate results in a folder of their own, and remove it afterwards."""
+    folder, outer = OwnFolder(spark, shared_folder(spark), "private-"), _private_folder(spark)
+    spark.sparkContext.setLocalProperty(_PRIVATE_FOLDER_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_PRIVATE_FOLDER_PROPERTY, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    if _private_folder(rows.sparkSession):
+        return spool(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -111,3 +129,7 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
+
+
+def _private_folder(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getLocalProperty(_PRIVATE_FOLDER_PROPERTY)

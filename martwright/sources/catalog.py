@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -13,8 +17,60 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 def publish_table(rows: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
     """Publish the rows as the catalog table ``namespace.table`` in one of Spark's save modes, and return it."""
-    spark = rows.sparkSession
-    if namespace := name.rpartition(".")[0]:
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
+    _create_namespace(rows.sparkSession, name)
     rows.write.saveAsTable(name, format="parquet", mode=mode)
-    return spark.table(name)
+    return rows.sparkSession.table(name)
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Make ``namespace.view`` a view that lasts as long as the catalog, replacing an earlier one."""
+    _create_namespace(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
+    return spark.table(quoted(name))
+
+
+def register_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> DataFrame:
+    """Point the lasting table ``namespace.table`` at a Parquet folder. Its former files stay where they are."""
+    _create_namespace(spark, name)
+    table, location = quoted(name), "'{}'".format(folder.replace("\\", "\\\\").replace("'", "\\'"))
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet LOCATION {location}")
+    elif spark.catalog.getTable(table).tableType == "EXTERNAL" and spark.table(table).schema == schema.toNullable():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+    else:
+        raise ValueError(f"{name} is already the name of another kind of table")
+    return spark.table(table)
+
+
+def query_over_folders(schema: StructType, path: str, folders: Sequence[str]) -> str:
+    """SQL that reads Parquet folders inside ``path``. A folder may be followed by one ``/column=date``."""
+    days = defaultdict(list)
+    for folder in folders:
+        parent, _, partition = folder.partition("/")
+        column, _, day = partition.partition("=")
+        days[parent].append(f"{_identifier(column)} = DATE '{day}'" if partition else "true")
+
+    def select(source: str | None) -> str:
+        names = [_identifier(field.name) for field in schema]
+        kinds = [field.dataType.simpleString() for field in schema]
+        return "SELECT " + ", ".join(f"CAST({source or name} AS {kind}) AS {name}" for name, kind in zip(names, kinds))
+
+    parts = [
+        f"{select(None)} FROM parquet.{_identifier(f'{path}/{parent}')} WHERE {' OR '.join(conditions)}"
+        for parent, conditions in days.items()
+    ]
+    return " UNION ALL ".join(parts) or f"{select('NULL')} WHERE false"
+
+
+def quoted(name: str) -> str:
+    """A dotted name as it is safely written in SQL."""
+    return ".".join(map(_identifier, name.split(".")))
+
+
+def _identifier(part: str) -> str:
+    return "`{}`".format(part.replace("`", "``"))
+
+
+def _create_namespace(spark: SparkSession, name: str) -> None:
+    if namespace := name.rpartition(".")[0]:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")

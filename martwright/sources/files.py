@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from martwright.functions import ColumnOrName
+from martwright.functions.payloads import is_json, parse_json_records
 
 # RFC 4180 quoting, with padding and microseconds kept.
 _CSV_DIALECT = {
@@ -21,12 +22,11 @@ _CSV_DIALECT = {
 # An unquoted empty field is null and a quoted one is empty text. Spark tells the two apart
 # only if its null marker is a text that never occurs.
 _CSV_READ_OPTIONS = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-_CSV_WRITE_OPTIONS = {
-    **_CSV_DIALECT,
-    "lineSep": "\n",
+_WHOLE_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, **_WHOLE_TIMES, "lineSep": "\n"}, "json": _WHOLE_TIMES}
 
 
 def read_csv(
@@ -53,17 +53,33 @@ def read_csv_export(spark: SparkSession, path: str | list[str], schema: str | St
 
     Text may hold line breaks, so each file is read by one task, as it was written by one.
     """
-    return spark.read.options(**_CSV_READ_OPTIONS).csv(path, schema=schema, lineSep="\n", multiLine=True)
+    reader = spark.read.options(**_CSV_READ_OPTIONS)
+    return reader.csv(path, schema=schema, enforceSchema=False, lineSep="\n", multiLine=True)
 
 
-def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Files that each hold one JSON array or object, a row per object. A broken file fails the read."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+def read_json(
+    spark: SparkSession, path: str | list[str], schema: str | StructType, whole_files: bool = False
+) -> DataFrame:
+    """JSON Lines, a row per object. A cut-off value, trailing text or a value of the wrong type fails the read.
+
+    With ``whole_files``, each file is one array or object on any number of lines. Such a file is
+    read by one task and must fit in its memory, while JSON Lines are split at any size.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = F.ltrim("value", F.lit("\N{BOM}"))
+    failure = F.raise_error(F.concat(F.lit("not exactly one JSON value in "), "_metadata.file_path"))
+    records = F.from_json(F.when(is_json(text), text).otherwise(failure), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.read.text(path, wholetext=whole_files).where(text.rlike(r"\S")).select(F.inline(records))
 
 
 def read_landed_json(spark: SparkSession, paths: Sequence[str], schema: str | StructType, key: str) -> DataFrame:
-    """Landed API answers, each an object, an array or ``null``. Whatever has no ``key`` adds no row."""
-    return spark.read.json(list(paths), schema=schema, multiLine=True).where(F.col(key).isNotNull())
+    """Landed API answers, each a file with an object, an array or ``null``.
+
+    A record without ``key`` adds no row, nor does a file that is not exactly one JSON value.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = F.inline(parse_json_records("value", schema.simpleString()))
+    return spark.read.text(list(paths), wholetext=True).select(records).where(F.col(key).isNotNull())
 
 
 def read_parquet(
@@ -85,8 +101,7 @@ def grouped_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
 
 def file_writer(rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """Spark's writer, set up so that the format loses nothing."""
-    options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    return rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).partitionBy(*partition_by)
 
 
 def write_files(
@@ -98,3 +113,11 @@ def write_files(
 ) -> None:
     """Write a folder of files, with a ``column=value`` subfolder per value of ``partition_by``."""
     file_writer(grouped_for_folders(rows, partition_by), file_format, partition_by).save(path, mode=mode)
+
+
+def write_json_arrays(rows: DataFrame, path: str, key: str, rows_per_file: int = 50_000) -> None:
+    """Write files that are each one JSON array with an object per line, dividing the rows by a unique ``key``."""
+    file_no = F.pmod(F.xxhash64(key), F.lit(rows.count() // rows_per_file + 1))
+    objects = F.array_join(F.collect_list(F.to_json(F.struct(*rows.columns), _WHOLE_TIMES)), ",\n")
+    documents = rows.groupBy(file_no).agg(F.concat(F.lit("[\n"), objects, F.lit("\n]")).alias("document"))
+    documents.select("document").write.option("maxRecordsPerFile", 1).text(path)

@@ -1,4 +1,4 @@
-"""Small files on whatever storage the session can reach. Nothing here deletes anything."""
+"""Small files on whatever storage the session can reach."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._file_system.exists(self._hadoop_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """The visible entries of a small folder; none if it is absent."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(".")]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path(self._path, name))
@@ -42,3 +47,16 @@ class Folder:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class OwnFolder(Folder):
+    """A folder under a name that is made up here, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._path, True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from http import HTTPStatus
 
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.functions.payloads import parse_json
+from martwright.functions.temporal import to_utc_clock
 from martwright.operators.joins import enrich
 from martwright.session import materialize
 
@@ -28,6 +32,8 @@ Source = Callable[[DataFrame, int], DataFrame]
 MAX_ATTEMPTS = 3
 FIRST_PAUSE_SECONDS = 1
 
+_CONNECTIONS_PER_TASK = 8
+_ANSWER_BATCH_CHARS = 8 << 20
 _ANSWER_SCHEMA = pa.schema({"http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
 
 
@@ -66,16 +72,39 @@ def fetch(requests: DataFrame, url: Column, transport: Transport = http_get, con
         except Exception as failure:
             return None, None, repr(failure)
 
+    tasks = math.ceil(connections / _CONNECTIONS_PER_TASK)
+    threads = connections // tasks
+
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, address in enumerate(batch["_url"].to_pylist()):
-                # One answer at a time keeps large bodies from piling up in memory.
-                request = batch.slice(index, 1).drop_columns("_url")
-                answered = [pa.array([value], kind) for value, kind in zip(answer(address), _ANSWER_SCHEMA.types)]
-                yield pa.RecordBatch.from_arrays([*request.columns, *answered], names=schema.names)
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                # Answers are passed on by size, so that large bodies do not pile up in memory.
+                answers, size, passed_on = [], 0, 0
+                for addresses in itertools.batched(batch["_url"].to_pylist(), 4 * threads):
+                    answers += pool.map(answer, addresses)
+                    size += sum(len(body or "") for _, body, _ in answers[-len(addresses) :])
+                    if size >= _ANSWER_BATCH_CHARS or passed_on + len(answers) == len(batch):
+                        asked = batch.slice(passed_on, len(answers)).drop_columns("_url")
+                        answered = map(pa.array, zip(*answers), _ANSWER_SCHEMA.types)
+                        yield pa.RecordBatch.from_arrays([*asked.columns, *answered], names=schema.names)
+                        answers, size, passed_on = [], 0, passed_on + len(answers)
 
     schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER_SCHEMA)])
-    return requests.withColumn("_url", url).repartition(connections).mapInArrow(answer_batches, schema)
+    return requests.withColumn("_url", url).repartition(tasks).mapInArrow(answer_batches, schema)
+
+
+def stamped(source: Source) -> Source:
+    """A live source whose answers also get a ``fetched_at`` in UTC and a ``response_id``, as recorded ones have."""
+
+    def ask(requests: DataFrame, attempt_no: int) -> DataFrame:
+        answers = source(requests, attempt_no).withColumn("fetched_at", to_utc_clock(F.current_timestamp()))
+        return answers.withColumn("response_id", F.xxhash64(*requests.columns, "fetched_at"))
+
+    return ask
+
+
+def no_pause(seconds: float) -> None:
+    """Stands in for sleeping where the answers are recorded ones."""
 
 
 def pause_before(attempt_no: int) -> int:
@@ -89,16 +118,19 @@ def ask_with_retries(
     has_payload: Column,
     max_attempts: int = MAX_ATTEMPTS,
     sleep: Callable[[float], None] = time.sleep,
+    is_final: Column | None = None,
 ) -> DataFrame:
     """Ask ``source`` until each request is settled, and return one row per attempt made.
 
-    ``outcome`` is ``success`` for status 200 with a payload, ``rejected`` for a client error
-    other than 429, else ``retry``, or ``exhausted`` on the last attempt. ``wait_seconds``
-    totals the pauses so far. All open requests take their next attempt together, so no task
-    sleeps, and answers are kept in the shared folder, so no finished call is repeated.
+    ``outcome`` is ``success`` for status 200 with a payload, ``rejected`` for a failure that
+    ``is_final``, by default a client error other than 429, else ``retry``, or ``exhausted`` on
+    the last attempt. ``wait_seconds`` totals the pauses so far. All open requests take their
+    next attempt together, so no task sleeps, and answers are kept in the shared folder, so no
+    finished call is repeated.
     """
     status = F.col("http_status")
-    is_client_error = status.between(400, 499) & (status != HTTPStatus.TOO_MANY_REQUESTS.value)
+    if is_final is None:
+        is_final = status.between(400, 499) & (status != HTTPStatus.TOO_MANY_REQUESTS.value)
     attempts, pending, waited = [], requests, 0
     for attempt_no in range(1, max_attempts + 1):
         if attempts:
@@ -108,7 +140,7 @@ def ask_with_retries(
             waited += pause_before(attempt_no)
         outcome = (
             F.when(is_ok() & has_payload, "success")
-            .when(is_client_error, "rejected")
+            .when(is_final, "rejected")
             .otherwise("exhausted" if attempt_no == max_attempts else "retry")
         )
         verdict = {"attempt_no": F.lit(attempt_no), "outcome": outcome, "wait_seconds": F.lit(waited)}
@@ -134,4 +166,4 @@ def lookup_enrich(
     addresses = addressed.select("_address").dropna().distinct()
     answers = fetch(addresses, F.col("_address"), transport, connections).where(is_ok())
     payloads = materialize(answers.select("_address", parse_json("body", payload_type).alias(name)))
-    return enrich(addressed, payloads, ["_address"]).drop("_address")
+    return enrich(addressed, payloads, ["_address"], probe=addressed).drop("_address")

@@ -54,13 +54,27 @@ SCHEMAS = {
     "order_uploads": """
         upload_id bigint, file_name string, uploaded_at timestamp_ntz, charset string, field_sep string,
         content binary""",
+    "customer_feed": """
+        record_id bigint, customer_id bigint, received_at timestamp_ntz,
+        customer_name string, customer_city string, customer_segment string""",
+    "erasure_requests": "request_id bigint, user_id bigint, action string, requested_at timestamp_ntz",
+    "stock_levels": """
+        level_id bigint, store_no bigint, product_id string, stock_date date, quantity int,
+        reported_at timestamp_ntz""",
 }
 
 
+def has_raw(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder holds the table in any format."""
+    folder = Folder(spark, data_dir)
+    return any(folder.contains(f"{table}.{suffix}") for suffix in _READERS)
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One raw table, read against its declared schema.
 
-    It is the file or folder ``<table>.parquet`` in ``data_dir``, else ``<table>.csv``, else ``<table>.json``.
+    It is the file or folder ``<table>.parquet`` in ``data_dir``, else ``<table>.csv``, else
+    ``<table>.json`` in JSON Lines.
     """
     folder = Folder(spark, data_dir)
     suffix = next((suffix for suffix in _READERS if folder.contains(f"{table}.{suffix}")), "parquet")

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current from arriving files.
 
-The trip and sales streams may neither lose a late row nor trust a device's clock, so they use
-no watermark. Their state is the stored tables themselves: each micro-batch is a repeatable load
-that touches only its own days, and a batch that Spark runs again after a restart changes
-nothing. The poll health stream goes by our own clock, and keeps its state behind a watermark.
+A stream may neither lose a late row nor trust a device's clock, so none uses a watermark. Their
+state is the stored tables themselves: each micro-batch is a repeatable load that touches only
+its own days, and a batch that Spark runs again after a restart changes nothing.
 """

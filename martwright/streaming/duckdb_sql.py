@@ -18,5 +18,5 @@ POLL_HEALTH = """
 SELECT feed_id, fetched_at::DATE AS poll_date, max(fetched_at) AS last_poll_at,
        max(fetched_at) FILTER (delivered) AS last_delivery_at,
        max(len(orders)) FILTER (delivered)::INT AS largest_delivery, max(attempt_no) AS most_attempts,
-       bool_or(delivered IS NOT TRUE) AS had_failure
-FROM (SELECT *, http_status = 200 AND orders NOTNULL AS delivered FROM order_polls) GROUP BY ALL"""
+       count(*) AS polls, count(*) FILTER (delivered IS NOT TRUE) AS failed_polls
+FROM (SELECT DISTINCT *, http_status = 200 AND orders NOTNULL AS delivered FROM order_polls) GROUP BY ALL"""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.joins import without_match
 from martwright.operators.rows import batches
-from martwright.sources.files import write_files
+from martwright.session import spool
+from martwright.sources.files import read_parquet, write_files
+from martwright.sources.filesystem import Folder
 from martwright.sources.raw import SCHEMAS, read_raw
 from martwright.warehouse import Warehouse
 
@@ -22,17 +25,16 @@ _ANY_FILE_AGE = "36500d"
 class FileStream:
     """Passes Parquet files that arrive in ``<warehouse>/inbox/<table>`` to ``load``, batch by batch.
 
-    ``arrival`` is the column that tells when a row reached us. ``aggregate`` is an optional
-    stateful step; ``load`` then gets the result rows that a batch changed. ``max_batch_bytes``
-    keeps a backlog from becoming one enormous batch.
+    Rows with one ``key`` are copies, and ``arrival`` tells when a row reached us.
+    ``max_batch_bytes`` keeps a backlog from becoming one enormous batch.
     """
 
     name: str
     table: str
+    key: str
     arrival: str
     load: Callable[[Warehouse, DataFrame], None]
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
-    max_batch_bytes: int | None = 256 << 30
+    max_batch_bytes: int = 256 << 30
 
     def inbox(self, warehouse: Warehouse) -> str:
         """Where producers put their files."""
@@ -44,23 +46,27 @@ class FileStream:
         With ``every``, such as ``"5 minutes"``, it keeps watching the inbox. Without it, it
         ends when it has caught up. Either way the next start resumes where it stopped.
         """
-        reader = warehouse.spark.readStream.schema(SCHEMAS[self.table]).option("maxFileAge", _ANY_FILE_AGE)
-        if self.max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        events = reader.parquet(self.inbox(warehouse))
-        writer = self.aggregate(events).writeStream.outputMode("update") if self.aggregate else events.writeStream
+        reader = warehouse.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=self.max_batch_bytes)
+        events = reader.schema(SCHEMAS[self.table]).parquet(self.inbox(warehouse))
         return (
-            writer.foreachBatch(lambda rows, batch_id: self.load(warehouse, rows))
+            events.writeStream.foreachBatch(lambda rows, batch_id: self.load(warehouse, rows))
             .option("checkpointLocation", f"{warehouse.root}/streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
     def replay(self, warehouse: Warehouse, data_dir: str, deliveries: int) -> None:
-        """Deliver the archived table in order of arrival, catching up and stopping after each delivery."""
-        archive = read_raw(warehouse.spark, data_dir, self.table)
+        """Deliver what the inbox lacks of the archived table, in order of arrival, catching up after each delivery."""
+        spark, inbox = warehouse.spark, self.inbox(warehouse)
+        archive = read_raw(spark, data_dir, self.table)
+        if Folder(spark, inbox).exists():
+            delivered = read_parquet(spark, inbox, SCHEMAS[self.table], [self.key])
+            archive = spool(without_match(archive, delivered, [self.key], probe=archive))
+            if archive.isEmpty():
+                self.start(warehouse).awaitTermination()
+                return
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = archive.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] if shares else None
         for rows in batches(archive, self.arrival, cuts or []):
-            write_files(rows, self.inbox(warehouse), mode="append")
+            write_files(rows, inbox, mode="append")
             self.start(warehouse).awaitTermination()

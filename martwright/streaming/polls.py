@@ -5,51 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.temporal import to_instant, to_utc_clock
-from martwright.operators.changes import merge
-from martwright.session import materialize
 from martwright.sources.http import is_ok
 from martwright.streaming.file_stream import FileStream
 from martwright.warehouse import Warehouse
+from martwright.warehouse.incremental import append_unseen, refresh_days
 
+POLLS_TABLE = "operations.seen_polls"
 HEALTH_TABLE = "operations.poll_health"
-HEALTH_KEY = ("feed_id", "poll_date")
-
-# How long after our own poller stamped an answer its file may take to arrive.
-MAX_DELAY = "7 days"
 
 
 def daily_health(polls: DataFrame) -> DataFrame:
-    """How each feed's polls went on each UTC day. The watermark bounds the state.
-
-    Every measure is a minimum or a maximum, so an answer that comes again changes nothing
-    and needs no de-duplication.
-    """
-    received = F.when(is_ok(), F.array_size("orders"))
-    days = (
-        polls.withColumn("time", to_instant("fetched_at"))
-        .withWatermark("time", MAX_DELAY)
-        .groupBy("feed_id", F.window("time", "1 day").alias("poll_date"))
-        .agg(
-            F.max("fetched_at").alias("last_poll_at"),
-            F.max(F.when(received.isNotNull(), F.col("fetched_at"))).alias("last_delivery_at"),
-            F.max(received).alias("largest_delivery"),
-            F.max("attempt_no").alias("most_attempts"),
-            F.bool_or(received.isNull()).alias("had_failure"),
-        )
+    """How each feed's polls went on each UTC day. A poll has failed unless it delivered a list."""
+    received = F.col("received")
+    return polls.groupBy("feed_id", "poll_date").agg(
+        F.max("fetched_at").alias("last_poll_at"),
+        F.max(F.when(received.isNotNull(), F.col("fetched_at"))).alias("last_delivery_at"),
+        F.max(received).alias("largest_delivery"),
+        F.max("attempt_no").alias("most_attempts"),
+        F.count("*").alias("polls"),
+        F.count_if(received.isNull()).alias("failed_polls"),
     )
-    return days.withColumn("poll_date", to_utc_clock("poll_date.start").cast("date"))
 
 
-def store_health(warehouse: Warehouse, changed_days: DataFrame) -> None:
-    """Merge the rows that a batch changed into the stored table."""
-    table = warehouse.table(HEALTH_TABLE)
+def track_health(warehouse: Warehouse, answers: DataFrame) -> None:
+    """Record the polls of a batch that are new, however late they are, and recompute their days."""
+    polls = answers.select(
+        "response_id",
+        "feed_id",
+        "fetched_at",
+        "attempt_no",
+        F.when(is_ok(), F.array_size("orders")).alias("received"),
+        F.to_date("fetched_at").alias("poll_date"),
+    )
+    seen = warehouse.table(POLLS_TABLE, "poll_date")
     with warehouse.log.step("stream_poll_health") as step:
-        step.rows_loaded = table.replace(merge(table.read_if_exists(), materialize(changed_days), HEALTH_KEY), "merge")
+        step.rows_loaded = append_unseen(seen, polls, ["response_id"])
+        refresh_days(warehouse.table(HEALTH_TABLE, "poll_date"), seen, daily_health)
 
 
-# A backlog is taken in one batch: split up, its newer files could make its older ones look late.
-HEALTH_STREAM = FileStream("poll_health", "order_polls", "fetched_at", store_health, daily_health, max_batch_bytes=None)
+HEALTH_STREAM = FileStream("poll_health", "order_polls", "response_id", "fetched_at", track_health)
 
 
 def stream_poll_health(

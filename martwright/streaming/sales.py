@@ -9,7 +9,7 @@ from martwright.plans.orders.sales import SALES_TABLE, load_polls
 from martwright.streaming.file_stream import FileStream
 from martwright.warehouse import Warehouse
 
-SALES_STREAM = FileStream("daily_sales", "order_polls", "fetched_at", load_polls)
+SALES_STREAM = FileStream("daily_sales", "order_polls", "response_id", "fetched_at", load_polls)
 
 
 def stream_daily_sales(

@@ -60,8 +60,8 @@ def count_zone_hours(warehouse: Warehouse, events: DataFrame) -> None:
         accumulate(warehouse.table(HOURLY_TABLE, WEEK), ledger, _hourly_totals, HOURLY_KEY)
 
 
-TRIP_STREAM = FileStream("trips", "taxi_trips", "loaded_at", store_trips)
-ZONE_HOUR_STREAM = FileStream("zone_hours", "taxi_trips", "loaded_at", count_zone_hours)
+TRIP_STREAM = FileStream("trips", "taxi_trips", "trip_id", "loaded_at", store_trips)
+ZONE_HOUR_STREAM = FileStream("zone_hours", "taxi_trips", "trip_id", "loaded_at", count_zone_hours)
 
 
 def stream_trips_to_table(

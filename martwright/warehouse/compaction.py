@@ -18,6 +18,7 @@ def compact(source: Table, target: Table, order_by: Sequence[Column], rows_per_f
 
     The rows are cut into as many ranges as there must be files. A range that comes out too
     large spills into another file, so there are at most twice the fewest files possible.
+    The rows take their marks along, so an incremental load goes on where it was.
     """
     rows = source.read()
     row_count = rows.count()
@@ -28,7 +29,12 @@ def compact(source: Table, target: Table, order_by: Sequence[Column], rows_per_f
         max(1, math.ceil(row_count / rows_per_file)), *order_by, "_origin"
     )
     ordered = ranges.drop("_origin").sortWithinPartitions(*order_by)
-    written = target.replace(ordered, "compact", max_rows_per_file=rows_per_file)
+    written = target.replace(ordered, "compact", source.marks(), max_rows_per_file=rows_per_file)
     require_row_count(target.path, written, row_count)
-    sizes = [("before", len(rows.inputFiles()), row_count), ("after", len(target.read().inputFiles()), written)]
+    sizes = [("before", _file_count(rows), row_count), ("after", _file_count(target.read()), written)]
     return values(source.spark, sizes, "state string, file_count bigint, row_count bigint").coalesce(1)
+
+
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, which has listed the files anyway."""
+    return len(rows._jdf.inputFiles())

@@ -5,20 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import unseen_rows, upsert
 from martwright.operators.history import OPEN_END
 from martwright.operators.joins import with_match, without_match
+from martwright.operators.keys import fill_keys
 from martwright.operators.rows import union_all
 from martwright.session import materialize, spool
-from martwright.warehouse.table import Table
+from martwright.warehouse.table import Marks, Table
 
 LOAD_NO = "load_no"
 CLOSING_YEAR = "closing_year"
 
 _SOURCE_VERSION = "source_version"
+_HIGHEST_KEY = "highest_key"
+
+# So many keys can be pushed down to Parquet's Bloom filters. More are found by a scan of the key column.
+_MAX_LOOKUP_KEYS = 1000
+# A day that appends have spread over so many folders is rewritten as one.
+_MAX_FOLDERS_PER_DAY = 16
 
 
 def stamp_load(rows: DataFrame, table: Table) -> DataFrame:
@@ -40,6 +47,35 @@ def rows_per_day(rows: DataFrame, day_column: str) -> dict[date, int]:
     return {date.fromisoformat(day): count for day, count in counts.collect()}
 
 
+def upsert_numbered(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    surrogate: str,
+    number_by: Sequence[str],
+) -> int:
+    """Upsert into a table with a ``surrogate`` key, and return its size.
+
+    New keys are numbered on from the highest that the table ever had, in the order of
+    ``number_by``, whose values stay as first written. Only the stored rows that the source
+    names are regrouped; the others are copied to the new version without a shuffle.
+    """
+    first_values = [name for name in number_by if name not in keys]
+    changed, untouched, highest = upsert(None, source, keys, order_by, first_values), [], table.mark(_HIGHEST_KEY)
+    if not table.is_empty():
+        batch, stored = spool(changed), table.read()
+        named = batch.select(*keys)
+        matched = stored.join(named, list(keys), "left_semi")
+        changed = upsert(matched, batch, keys, order_by, [surrogate, *first_values])
+        untouched = [stored.join(named, list(keys), "left_anti")]
+        highest = stored.agg(F.max(surrogate)).first()[0] if highest is None else highest
+    highest, observed = max(highest or 0, 0), Observation()
+    rows = union_all([fill_keys(changed, surrogate, number_by, highest), *untouched])
+    new_highest = F.greatest(F.max(surrogate), F.lit(highest)).alias(_HIGHEST_KEY)
+    return table.replace(rows.observe(observed, new_highest), "upsert", observed=observed)
+
+
 def upsert_days(
     table: Table, source: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: Sequence[str] = ()
 ) -> dict[date, int]:
@@ -52,14 +88,18 @@ def upsert_days(
     batch = upsert(None, source, keys, order_by, keep)
     if table.is_empty():
         table.replace(batch)
-        return rows_per_day(table.read(), day)
+        return table.last_written_days()
 
-    batch = materialize(batch)
+    batch = spool(batch)
     loaded = rows_per_day(batch, day)
     if loaded:
         touched = set(loaded)
         if day not in keys:
-            touched |= rows_per_day(table.read().join(batch, list(keys), "left_semi"), day).keys()
+            stored = table.read()
+            if table.lookup_column and sum(loaded.values()) <= _MAX_LOOKUP_KEYS:
+                wanted = [key for (key,) in batch.select(table.lookup_column).collect()]
+                stored = stored.where(F.col(table.lookup_column).isin(wanted))
+            touched |= rows_per_day(stored.join(batch, list(keys), "left_semi"), day).keys()
         table.replace_days(upsert(table.read_days(touched), batch, keys, order_by, keep), touched)
     return loaded
 
@@ -68,10 +108,15 @@ def append_unseen(table: Table, source: DataFrame, keys: Sequence[str]) -> int:
     """Append the keys that a table stored by day lacks, and return their number.
 
     Rows with one key must be copies. They then share a day, so only the source's own days
-    are searched, however long ago the first copy came.
+    are searched, however long ago the first copy came. Days that have gathered many folders
+    are merged, so a stream's table does not fragment without end.
     """
     stored = table.read_days(rows_per_day(source, table.day_column)) if table.exists() else None
-    return table.append(unseen_rows(stored, source, keys))
+    appended = table.append(unseen_rows(stored, source, keys))
+    by_day = table.version().folders_by_day()
+    if fragmented := [day for day, folders in by_day.items() if len(folders) >= _MAX_FOLDERS_PER_DAY]:
+        table.replace_days(table.read_days(fragmented), fragmented, table.marks())
+    return appended
 
 
 def extend_history(table: Table, advance: Callable[[DataFrame | None], DataFrame]) -> int:
@@ -86,42 +131,48 @@ def extend_history(table: Table, advance: Callable[[DataFrame | None], DataFrame
     return table.append(versions, clear_days=open_folder)
 
 
+def stale_days(target: Table, source: Table) -> set[date]:
+    """The target's days whose source rows changed since its last :func:`refresh_days`."""
+    reflected = target.mark(_SOURCE_VERSION)
+    return source.days() | target.days() if reflected is None else source.days_changed_since(reflected)
+
+
 def refresh_days(
     target: Table,
     source: Table,
     build: Callable[[DataFrame], DataFrame],
     also: Collection[date] = (),
+    marks: Marks | None = None,
 ) -> set[date]:
-    """Rebuild the target's days whose source rows changed since its last refresh, and return them.
+    """Rebuild the target's stale days, and return them.
 
     ``build`` turns source rows into target rows of the same days, and ``also`` forces further
     days. The target remembers the source version that it reflects, so a run that stopped
     between writing the two is completed by the next.
     """
-    reflected, newest = target.mark(_SOURCE_VERSION), source.version().number
-    stale = source.days() | target.days() if reflected is None else source.days_changed_since(reflected)
-    stale |= set(also)
-    if stale or not target.exists():
-        target.replace_days(build(source.read_days(stale)), stale, {_SOURCE_VERSION: newest})
-    return stale
+    days = stale_days(target, source) | set(also)
+    if days or not target.exists():
+        marks = {**(marks or {}), _SOURCE_VERSION: source.version().number}
+        target.replace_days(build(source.read_days(days)), days, marks)
+    return days
 
 
 def accumulate(target: Table, source: Table, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> int:
     """Add to stored totals those of the rows that were appended to ``source`` since the last call.
 
-    ``summarize`` returns ``keys``, among them the target's day column, and additive measures.
-    The totals and the mark move in one step, so no row is added twice or missed. If the source
-    was rewritten, as by a compaction, everything is counted anew. Returns the rows written.
+    Both tables are stored by the same days. ``summarize`` returns ``keys``, among them the day,
+    and additive measures. The totals and the mark move in one step, so no row is added twice or
+    missed. Days that were rewritten, as by a compaction, are counted anew. Returns the rows written.
     """
     counted, marks = target.mark(_SOURCE_VERSION), {_SOURCE_VERSION: source.version().number}
-    appended = None if counted is None else source.read_appended_since(counted)
-    if appended is None:
+    if counted is None:
         return target.replace(summarize(source.read()), marks=marks)
 
-    additions = materialize(summarize(appended))
-    days = rows_per_day(additions, target.day_column)
+    days = source.days_changed_since(counted)
+    earlier = target.read_days(days - source.days_rewritten_since(counted))
+    additions = summarize(source.read_written_since(counted))
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in additions.dtypes if name not in keys]
-    return target.replace_days(target.read_days(days).unionByName(additions).groupBy(*keys).agg(*sums), days, marks)
+    return target.replace_days(earlier.unionByName(additions).groupBy(*keys).agg(*sums), days, marks)
 
 
 def refresh_keys(
@@ -135,10 +186,11 @@ def refresh_keys(
 
     ``build`` takes the sources' rows by name. Keys with rows past the stored marks are
     rebuilt from all their rows, old and new, so the result always equals a full build.
+    A target without those marks is built in full.
     """
     marks = {name: source.version().number for name, source in sources.items()}
     inputs = {name: source.read() for name, source in sources.items()}
-    if full_refresh or not target.exists():
+    if full_refresh or not marks.keys() <= target.marks().keys():
         return target.replace(build(**inputs), marks=marks)
 
     news = union_all(rows_past(source, target.mark(name)).select(*keys) for name, source in sources.items())

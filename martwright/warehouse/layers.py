@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.temporal import moment
 from martwright.operators.checks import Check, failed_rows, summarize_failures
 from martwright.session import scratch_folder, side_by_side
-from martwright.sources.catalog import publish_view
+from martwright.sources.catalog import publish_view, query_over_folders, register_table, register_view
+from martwright.sources.filesystem import Folder, OwnFolder
 from martwright.sources.literals import values
-from martwright.warehouse.run_log import RunLog, utc_now
-from martwright.warehouse.table import Table
+from martwright.warehouse.run_log import RunLog
+from martwright.warehouse.table import Marks, Table
 
 logger = logging.getLogger(__name__)
 
@@ -23,28 +25,31 @@ logger = logging.getLogger(__name__)
 class Warehouse:
     """One run's access to the warehouse at ``root``.
 
-    Without a root the run gets a new, empty warehouse in the session's shared folder.
+    Without a root the run gets a new, empty warehouse in the session's shared folder. A run
+    that replays the past names the UTC ``clock`` at which it starts.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, clock: datetime | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
-        self.log = RunLog(spark, f"{self.root}/run_log")
-        self.started_at = utc_now()
+        self.log = RunLog(spark, f"{self.root}/run_log", clock)
+        self.started_at = self.log.run_started_at
+        self._own_folders: list[OwnFolder] = []
 
     def table(self, name: str, day_column: str | None = None, **layout: Any) -> Table:
         """The table of that name, whether or not it was written yet. See :class:`Table` for layouts."""
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", day_column, **layout)
+        path = f"{self.root}/{name.replace('.', '/')}"
+        return Table(self.spark, path, day_column, own_folders=self._own_folders, **layout)
 
     def read(self, name: str) -> DataFrame:
         """The newest rows of a table."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace a table, log the load and return the rows as stored. A rerun adds no rows."""
         table = self.table(name)
         with self.log.step(f"store {name}") as step:
-            step.rows_loaded = table.replace(rows)
+            step.rows_loaded = table.replace(rows, marks=marks)
         return table.read()
 
     def store_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -60,6 +65,29 @@ class Warehouse:
         """Offer rows to the session's SQL users as the view ``layer_name``."""
         return publish_view(rows, name.replace(".", "_"))
 
+    def register(self, name: str, catalog_name: str | None = None) -> DataFrame:
+        """Offer a Parquet table's present version to all SQL users, as a lasting view of the same name.
+
+        Register it again after a load: the view never shows two versions together, nor a later one.
+        """
+        table, catalog_name = self.table(name), catalog_name or name
+        registrations = Folder(self.spark, f"{table.path}/_registered")
+        if not registrations.contains(catalog_name):
+            registrations.create_text(catalog_name, "")
+        query = query_over_folders(table.read().schema, table.path, table.version().folders)
+        return register_view(self.spark, catalog_name, query)
+
+    def renew_registrations(self, name: str) -> None:
+        """Point every view that :meth:`register` has made of a table at its present version."""
+        for catalog_name in Folder(self.spark, f"{self.table(name).path}/_registered").names():
+            self.register(name, catalog_name)
+
+    def store_in_catalog(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`store`, also pointing the lasting catalog table of that name at the new version."""
+        schema, table = self.store(name, rows).schema, self.table(name)
+        (folder,) = table.version().folders or ["no_rows"]
+        return register_table(self.spark, name, schema, f"{table.path}/{folder}")
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a job's findings as the table ``reports.<name>``."""
         return self.store(f"reports.{name}", rows)

@@ -5,21 +5,25 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.sources.filesystem import Folder
 from martwright.sources.literals import values
+from martwright.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
 SCHEMA = """
     run_id string, actor string, step_name string, logical_date date, status string, rows_loaded bigint,
-    message string, started_at timestamp_ntz, finished_at timestamp_ntz"""
+    message string, started_at timestamp_ntz, finished_at timestamp_ntz, run_started_at timestamp_ntz,
+    feed_id bigint, attempt_no int"""
 
 
 def utc_now() -> datetime:
@@ -42,44 +46,85 @@ class Step:
 
 
 class RunLog:
-    """A folder of JSON lines. Entries need no Spark job, so a failing cluster can still be logged."""
+    """Steps are JSON lines, which need no Spark job, so a failing cluster can still be logged.
 
-    def __init__(self, spark: SparkSession, path: str):
+    What a step did for each of any number of feeds is written by Spark, to a table beside them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, clock: datetime | None = None):
         self.spark = spark
         self.path = path
         self.run_id = str(uuid.uuid4())
+        self._began = utc_now()
+        self.run_started_at = clock or self._began
         self._folder = Folder(spark, path)
+        self._per_feed = Table(spark, f"{path}_per_feed")
+
+    def now(self) -> datetime:
+        """The time on this run's clock."""
+        return self.run_started_at + (utc_now() - self._began)
 
     @contextmanager
-    def step(self, name: str) -> Iterator[Step]:
-        """Log the enclosed work with its times and outcome. A failure is logged and raised again."""
-        step, started_at = Step(), utc_now()
+    def step(self, name: str, days: Collection[date] = ()) -> Iterator[Step]:
+        """Log the enclosed work with its times and outcome, once for each of its ``days``.
+
+        A failure is logged and raised again.
+        """
+        step, started_at = Step(), self.now()
         try:
             yield step
         except BaseException as failure:
-            step.status, step.message = "error", f"{type(failure).__name__}: {failure}"
+            step.status, step.message = "error", _describe(failure)
             raise
         finally:
-            self._append(name, step, started_at)
+            rows_by_day = (dict.fromkeys(days, 0) | step.rows_by_day) or {None: step.rows_loaded}
+            shared = self._entry(name, started_at, step.status, step.message)
+            entries = [{**shared, "logical_date": day, "rows_loaded": rows} for day, rows in rows_by_day.items()]
+            lines = "".join(json.dumps(entry, default=str) + "\n" for entry in entries)
+            self._folder.create_text(f"{uuid.uuid4().hex}.json", lines)
+            logger.info("%s: %s, %d rows. %s", name, step.status, sum(rows_by_day.values()), step.message or "")
+
+    @contextmanager
+    def failure_per_feed(self, name: str, feed_days: DataFrame) -> Iterator[None]:
+        """If the enclosed work fails, log that for each ``feed_id`` and ``logical_date``, and raise it again."""
+        started_at = self.now()
+        try:
+            yield
+        except Exception as failure:
+            outcome = {"status": F.lit("error"), "message": F.lit(_describe(failure)), "rows_loaded": F.lit(0)}
+            self.add_per_feed(name, feed_days.withColumns(outcome), started_at)
+            raise
+
+    def add_per_feed(self, name: str, feed_days: DataFrame, started_at: datetime) -> None:
+        """Log a step for each row. The rows' own columns of the log take the place of the defaults."""
+        defaults = {**self._entry(name, started_at, "success", None), "attempt_no": 1, "rows_loaded": 0}
+        fields = {column: F.lit(value) for column, value in defaults.items()}
+        fields |= {column: F.col(column) for column in feed_days.columns}
+        columns = [fields[field.name].cast(field.dataType).alias(field.name) for field in StructType.fromDDL(SCHEMA)]
+        self._per_feed.append(feed_days.select(*columns))
 
     def read(self) -> DataFrame:
-        """All entries of all runs."""
+        """All entries of all runs that speak of a step as a whole."""
         if not self._folder.exists():
             return values(self.spark, [], SCHEMA)
         return self.spark.read.json(self.path, schema=SCHEMA)
 
-    def _append(self, name: str, step: Step, started_at: datetime) -> None:
-        shared = {
+    def read_per_feed(self) -> DataFrame:
+        """All entries of all runs that speak of one feed and day."""
+        return self._per_feed.read() if self._per_feed.exists() else values(self.spark, [], SCHEMA)
+
+    def _entry(self, name: str, started_at: datetime, status: str, message: str | None) -> dict[str, str | None]:
+        return {
             "run_id": self.run_id,
             "actor": self.spark.sparkContext.sparkUser(),
             "step_name": name,
-            "status": step.status,
-            "message": step.message,
+            "status": status,
+            "message": message,
             "started_at": started_at.isoformat(),
-            "finished_at": utc_now().isoformat(),
+            "finished_at": self.now().isoformat(),
+            "run_started_at": self.run_started_at.isoformat(),
         }
-        rows_by_day = step.rows_by_day or {None: step.rows_loaded}
-        entries = [{**shared, "logical_date": day, "rows_loaded": rows} for day, rows in rows_by_day.items()]
-        lines = "".join(json.dumps(entry, default=str) + "\n" for entry in entries)
-        self._folder.create_text(f"{uuid.uuid4().hex}.json", lines)
-        logger.info("%s: %s, %d rows. %s", name, step.status, sum(rows_by_day.values()), step.message or "")
+
+
+def _describe(failure: BaseException) -> str:
+    return f"{type(failure).__name__}: {failure}"

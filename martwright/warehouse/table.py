@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import bisect
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Literal
 
@@ -20,12 +19,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.files import file_writer, grouped_for_folders, read_csv_export
-from martwright.sources.filesystem import Folder
+from martwright.sources.files import file_writer, grouped_for_folders, read_csv_export, read_json
+from martwright.sources.filesystem import Folder, OwnFolder
 from martwright.sources.literals import values
 
-# Up to this many days, one file per task and day is cheaper than a shuffle that gathers each day.
-_FEW_DAYS = 4
+Marks = Mapping[str, int]
+
+# Spark's frequent-items sketch counts exactly as long as it sees no more distinct values than this.
+_MAX_DAYS_PER_WRITE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class Version:
     schema: dict
     folders: list[str]
     marks: dict[str, int]
+    rows_written_by_day: dict[str, int] = field(default_factory=dict)
 
     def folders_by_day(self) -> dict[date, list[str]]:
         """The folders of a table that is stored by day."""
@@ -57,7 +59,8 @@ class Table:
 
     With a ``day_column``, which is never null, each of its dates has a folder of its own. The
     column may hold the first days of weeks or months where daily folders would be too small.
-    ``partition_by`` makes subfolders by other columns, which filtered reads can skip.
+    ``partition_by`` makes subfolders by other columns, which filtered reads can skip. A
+    ``lookup_column`` gets Bloom filters, so that a search for a few values skips the other files.
     """
 
     def __init__(
@@ -66,13 +69,17 @@ class Table:
         path: str,
         day_column: str | None = None,
         partition_by: Sequence[str] = (),
-        file_format: Literal["parquet", "csv"] = "parquet",
+        file_format: Literal["parquet", "csv", "json"] = "parquet",
+        lookup_column: str | None = None,
+        own_folders: list[OwnFolder] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.day_column = day_column
         self.partition_by = [day_column, *partition_by] if day_column else list(partition_by)
         self.file_format = file_format
+        self.lookup_column = lookup_column
+        self._own_folders = [] if own_folders is None else own_folders
         if self.partition_by and file_format != "parquet":
             raise ValueError("only Parquet tables can be partitioned")
         self._versions = Folder(spark, f"{path}/_versions")
@@ -99,9 +106,17 @@ class Table:
             raise LookupError(f"{self.path} has no version {max(number, 0)}")
         return Version(**json.loads(self._versions.read_text(f"{number}.json")))
 
+    def marks(self) -> Marks:
+        """The marks of the newest version; none if there is no table."""
+        return self.version().marks if self.exists() else {}
+
     def mark(self, name: str) -> int | None:
         """A mark of the newest version; None if there is no such mark or no table."""
-        return self.version().marks.get(name) if self.exists() else None
+        return self.marks().get(name)
+
+    def last_written_days(self) -> dict[date, int]:
+        """How many rows the newest write brought for each day."""
+        return {date.fromisoformat(day): rows for day, rows in self.version().rows_written_by_day.items()}
 
     def days(self) -> set[date]:
         """The days that have rows."""
@@ -112,6 +127,11 @@ class Table:
         before, now = self.version(number).folders_by_day(), self.version().folders_by_day()
         return {day for day in before.keys() | now.keys() if before.get(day) != now.get(day)}
 
+    def days_rewritten_since(self, number: int) -> set[date]:
+        """The changed days that did not merely gain rows."""
+        now = set(self.version().folders)
+        return {day for day, folders in self.version(number).folders_by_day().items() if not now.issuperset(folders)}
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the result."""
         version = self.version(number)
@@ -127,42 +147,47 @@ class Table:
         by_day = version.folders_by_day()
         return self._scan(version, [folder for day in sorted(days) for folder in by_day.get(day, [])])
 
-    def read_appended_since(self, number: int) -> DataFrame | None:
-        """The rows gained after a version; None if stored rows were rewritten meanwhile."""
-        version, earlier = self.version(), set(self.version(number).folders)
-        if not earlier <= set(version.folders):
-            return None
+    def read_written_since(self, number: int) -> DataFrame:
+        """The present rows that were written after a version, or all of them for a negative number."""
+        version, earlier = self.version(), set(self.version(number).folders if number >= 0 else ())
         return self._scan(version, [folder for folder in version.folders if folder not in earlier])
 
     def replace(
         self,
         rows: DataFrame,
         operation: str = "write",
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
+        observed: Observation | None = None,
         max_rows_per_file: int = 0,
     ) -> int:
-        """Make ``rows`` the whole table and return their number."""
-        return self._write(grouped_for_folders(rows, self.partition_by), [], operation, marks, max_rows_per_file)
+        """Make ``rows`` the whole table and return their number.
 
-    def append(self, rows: DataFrame, clear_days: Collection[date] = ()) -> int:
-        """Add a batch of rows and return their number. The stored rows stay, except those of ``clear_days``.
-
-        A batch is expected to touch few folders, so it is written without another shuffle.
+        What an observation of the rows has ``observed`` during the write is saved among the marks.
         """
-        return self._write(rows, self._folders_except(clear_days), "append", None)
+        return self._write(rows, [], operation, marks, observed, max_rows_per_file)
+
+    def append(self, rows: DataFrame, clear_days: Collection[date] = (), marks: Marks | None = None) -> int:
+        """Add a batch of rows and return their number. The stored rows stay, except those of ``clear_days``."""
+        return self._write(rows, self._folders_except(clear_days), "append", {**self.marks(), **(marks or {})})
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], marks: Mapping[str, int] | None = None) -> int:
+    def replace_days(self, rows: DataFrame, days: Collection[date], marks: Marks | None = None) -> int:
         """Replace ``days`` by ``rows`` and return their number. A day without rows is cleared."""
-        if len(days) > _FEW_DAYS:
-            rows = grouped_for_folders(rows, self.partition_by)
         return self._write(rows, self._folders_except(days), "replace_days", marks, allowed_days=days)
 
     def unused_folders(self, versions_to_keep: int) -> list[str]:
-        """Folders that the newest versions do not need. Removing them is left to the operator."""
+        """Folders that are still there but that the newest versions do not need, for a retention job to remove."""
         versions = [self.version(number) for number in range(self.version_count())]
         needed = {folder for version in versions[-max(versions_to_keep, 1) :] for folder in version.folders}
         written = {folder for version in versions for folder in version.folders}
-        return [f"{self.path}/{folder}" for folder in sorted(written - needed)]
+        here = Folder(self.spark, self.path)
+        return [f"{self.path}/{folder}" for folder in sorted(written - needed) if here.contains(folder)]
+
+    def discard_own_replaced_writes(self) -> None:
+        """Remove what this very run wrote and has since replaced. Those versions can no longer be read."""
+        needed = {folder.partition("/")[0] for folder in self.version().folders}
+        for folder in self._own_folders:
+            if folder.path == f"{self.path}/{folder.name}" and folder.name not in needed:
+                folder.remove()
 
     def _has_version(self, number: int) -> bool:
         return self._versions.contains(f"{number}.json")
@@ -176,8 +201,8 @@ class Table:
         if not folders:
             return values(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        if version.file_format == "csv":
-            return read_csv_export(self.spark, paths, schema)
+        if version.file_format != "parquet":
+            return (read_csv_export if version.file_format == "csv" else read_json)(self.spark, paths, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def _write(
@@ -185,29 +210,35 @@ class Table:
         rows: DataFrame,
         kept: list[str],
         operation: str,
-        marks: Mapping[str, int] | None,
+        marks: Marks | None,
+        observed: Observation | None = None,
         max_rows_per_file: int = 0,
         allowed_days: Collection[date] | None = None,
     ) -> int:
-        number = self.version_count()
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        number, folder = self.version_count(), OwnFolder(self.spark, self.path, "write_id=w")
+        self._own_folders.append(folder)
         observation, metrics = Observation(), [F.count("*").alias("rows")]
         if self.day_column:
-            folder_names = F.collect_set(self.day_column).cast("array<string>")
-            metrics += [F.count(self.day_column).alias("dated"), folder_names.alias("days")]
-        writer = file_writer(rows.observe(observation, *metrics), self.file_format, self.partition_by)
-        writer.save(f"{self.path}/{folder}", maxRecordsPerFile=max_rows_per_file)
+            day_name, limit = F.col(self.day_column).cast("string"), F.lit(_MAX_DAYS_PER_WRITE)
+            metrics.append(F.call_function("approx_top_k", day_name, limit, limit).alias("days"))
+        counted = grouped_for_folders(rows, self.partition_by).observe(observation, *metrics)
+        writer = file_writer(counted, self.file_format, self.partition_by)
+        if self.lookup_column:
+            writer.option(f"parquet.bloom.filter.enabled#{self.lookup_column}", True)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.save(folder.path, maxRecordsPerFile=max_rows_per_file)
 
         seen = observation.get
+        by_day = {day: count for day, count in seen.get("days") or [] if day is not None}
         if self.day_column:
-            if seen["dated"] < seen["rows"]:
+            if sum(by_day.values()) != seen["rows"]:
                 raise ValueError(f"{self.path}: {self.day_column} must not be null")
-            if allowed_days is not None and not set(seen["days"]) <= set(map(str, allowed_days)):
+            if allowed_days is not None and not by_day.keys() <= set(map(str, allowed_days)):
                 raise ValueError(f"{self.path}: some rows lie outside the days being replaced")
-            added = [f"{folder}/{self.day_column}={day}" for day in sorted(seen["days"])]
+            added = [f"{folder.name}/{self.day_column}={day}" for day in sorted(by_day)]
         else:
-            added = [folder] if seen["rows"] else []
-        schema = rows.schema.jsonValue()
-        version = Version(number, operation, seen["rows"], self.file_format, schema, kept + added, dict(marks or {}))
+            added = [folder.name] if seen["rows"] else []
+        schema, marks = rows.schema.jsonValue(), {**(marks or {}), **(observed.get if observed else {})}
+        version = Version(number, operation, seen["rows"], self.file_format, schema, kept + added, marks, by_day)
         self._versions.create_text(f"{number}.json", json.dumps(asdict(version)))
         return version.rows_written

@@ -34,3 +34,9 @@ def test_a_result_is_written_published_or_previewed(spark, messy_data, tmp_path,
     assert spark.table("analytics.top_products").count() == 10
     cli.main(["top_products", "--data-dir", messy_data, "--preview-rows", "2"])
     assert "only showing top 2 rows" in capsys.readouterr().out
+
+
+def test_a_jobs_tables_are_registered_for_sql_users(spark, messy_data, warehouse):
+    places = ["--data-dir", messy_data, "--warehouse-dir", warehouse.root]
+    cli.main(["shop_dimensions_refresh", *places, "--register", "staging.shop_stores"])
+    assert spark.table("staging.shop_stores").count() == warehouse.read("staging.shop_stores").count() > 0

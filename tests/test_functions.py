@@ -128,6 +128,13 @@ def test_only_whole_json_documents_are_parsed(check):
     check(lambda body: payloads.parse_json(body, "struct<a: int>")["a"], cases)
 
 
+def test_nothing_but_white_space_may_follow_a_json_value(check):
+    trailing = ['[1],"next":1', '[1],"complete":true} x', "[1],[2]", "[1]] x", "null x"]
+    valid = dict.fromkeys(['{"a": 1}', " [1]\r\n", "null", '"text"', "1.5"], True)
+    check(payloads.is_json, valid | dict.fromkeys([*trailing, '{"a"', "", " ", "NaN", None], False))
+    check(lambda body: payloads.parse_json(body, "array<int>"), dict.fromkeys(trailing))
+
+
 def test_records_come_from_an_object_or_an_array(check):
     cases = {'{"a": 1}': [1], ' [{"a": 1}, {"a": 2}]': [1, 2], "null": [], '[{"a": 1}': [], None: []}
     check(lambda body: payloads.parse_json_records(body, "struct<a: int>")["a"], cases)

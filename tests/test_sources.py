@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import Mock
@@ -62,7 +64,23 @@ def test_files_are_not_overwritten_unless_asked(spark, tmp_path):
 
 def test_json_array_file_becomes_rows(spark, tmp_path):
     (tmp_path / "a.json").write_text('[\n{"id": 1},\n{"id": 2}\n]')
-    assert rows_of(files.read_json(spark, str(tmp_path), "id int")) == [(1,), (2,)]
+    assert rows_of(files.read_json(spark, str(tmp_path), "id int", whole_files=True)) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("table", ["shop_stores", "order_polls", "user_payloads"])
+def test_json_lines_round_trip_whole(spark, messy_data, tmp_path, table):
+    rows = read_raw(spark, messy_data, table)
+    files.write_files(rows, str(tmp_path / f"{table}.json"), "json")
+    again = read_raw(spark, str(tmp_path), table)
+    assert again.count() == rows.count() and again.exceptAll(rows).isEmpty()
+
+
+@pytest.mark.parametrize("whole_files", [False, True])
+@pytest.mark.parametrize("content", ['[{"id": 1}, {"id"', '{"id": 1} {"id": 2}', '[{"id": 1}] x', '{"id": "one"}'])
+def test_json_that_is_cut_off_continued_or_mistyped_fails(spark, tmp_path, content, whole_files):
+    (tmp_path / "a.json").write_text(content)
+    with pytest.raises(Exception, match="not exactly one JSON value|MALFORMED_RECORD"):
+        files.read_json(spark, str(tmp_path), "id int", whole_files).collect()
 
 
 def test_a_raw_table_may_come_as_csv_or_json(spark, tmp_path):
@@ -73,7 +91,7 @@ def test_a_raw_table_may_come_as_csv_or_json(spark, tmp_path):
 
 
 def test_landed_json_may_be_an_object_an_array_or_null(spark, tmp_path):
-    for number, content in enumerate(['{"id": 1}', '[{"id": 2}, {"id": 3}]', "null", '{"id"']):
+    for number, content in enumerate(['{"id": 1}', '[{"id": 2}, {"id": 3}]', "null", '{"id"', '{"id": 4} x']):
         (tmp_path / f"{number}.json").write_text(content)
     paths = [str(path) for path in tmp_path.iterdir()]
     assert rows_of(files.read_landed_json(spark, paths, "id int", key="id")) == [(1,), (2,), (3,)]
@@ -138,6 +156,16 @@ def test_a_failed_call_becomes_a_row_and_stops_no_other(spark, tmp_path):
     assert rows_of(outcomes) == [(None, None, None, True), (1, 200, '{"a": 1}', False), (2, None, None, True)]
 
 
+def test_a_task_makes_its_calls_side_by_side_and_each_request_gets_its_own_answer(spark):
+    def transport(url):
+        time.sleep(0.02)
+        return 200, f"{url} {threading.get_ident()}"
+
+    answers = rows_of(http.fetch(spark.range(100), F.col("id").cast("string"), transport, connections=4), "id", "body")
+    assert [(number, body.split()[0]) for number, body in answers] == [(number, str(number)) for number in range(100)]
+    assert len({body.split()[1] for _, body in answers}) == 4
+
+
 def test_retries_stop_at_success_or_a_final_refusal(spark):
     statuses = {"ok": [200], "missing": [404], "busy": [429, 200], "down": [503, None, 500]}
     requests = values(spark, statuses.items(), "name string, statuses array<int>")

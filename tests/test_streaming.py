@@ -17,12 +17,13 @@ from martwright.sources.files import write_files
 from martwright.sources.raw import read_raw
 from martwright.streaming import duckdb_sql, polls, trips
 from martwright.streaming.sales import SALES_STREAM
-from tests.support import assert_matches_sql, rows_of, write_raw
+from tests.support import assert_matches_sql, rows_of, settings, write_raw
 
 STREAMS = [
     pytest.param(trips.TRIP_STREAM, trips.TRIPS_TABLE, duckdb_sql.STREAMED_TRIPS, id="trips"),
     pytest.param(trips.ZONE_HOUR_STREAM, trips.HOURLY_TABLE, duckdb_sql.HOURLY_ZONE_TRIPS, id="zone_hours"),
     pytest.param(SALES_STREAM, SALES_TABLE, DAILY_PRODUCT_SALES, id="daily_sales"),
+    pytest.param(polls.HEALTH_STREAM, polls.HEALTH_TABLE, duckdb_sql.POLL_HEALTH, id="poll_health"),
 ]
 
 
@@ -64,22 +65,28 @@ def test_a_running_stream_picks_up_new_files(spark, messy_data, warehouse):
     assert_matches_sql(warehouse.read(trips.TRIPS_TABLE).drop(trips.WEEK), messy_data, duckdb_sql.STREAMED_TRIPS)
 
 
-def test_poll_health_survives_a_crash_and_old_state_is_released(spark, warehouse, tmp_path):
-    stream = polls.HEALTH_STREAM
-
-    def deliver(name, *answers):
-        rows = [{"feed_id": 1, "attempt_no": tries, "fetched_at": datetime(2026, 3, day)} for tries, day in answers]
-        archive = read_raw(spark, write_raw(tmp_path / name, order_polls=rows), stream.table)
-        write_files(archive, stream.inbox(warehouse), mode="append")
-
-    deliver("first", (1, 1), (2, 3))
-    stream.start(warehouse).awaitTermination()
-    deliver("second", (1, 3), (3, 1), (4, 30))
-    with pytest.raises(StreamingQueryException):
-        crashing_after_its_writes(stream).start(warehouse).awaitTermination()
-    resumed = stream.start(warehouse)
-    resumed.awaitTermination()
-
-    days = rows_of(warehouse.read(polls.HEALTH_TABLE), "poll_date", "most_attempts")
-    assert days == [(date(2026, 3, 1), 3), (date(2026, 3, 3), 2), (date(2026, 3, 30), 4)]
-    assert [operator.numRowsTotal for operator in resumed.lastProgress.stateOperators] == [1]
+def test_poll_health_counts_polls_that_are_a_month_late_or_follow_a_far_future_one(spark, warehouse, tmp_path):
+    def deliver(*answers):
+        rows = [dict(zip(("response_id", "feed_id", "fetched_at", "http_status", "orders"), each)) for each in answers]
+        data_dir = write_raw(tmp_path / str(len(answers)), order_polls=rows)
+        return polls.stream_poll_health(spark, data_dir, warehouse.root, deliveries=1)
+
+    deliver((1, 1, datetime(2026, 3, 30), 200, []), (2, 1, datetime(2036, 1, 1), 200, []))
+    a_month_late = datetime(2026, 2, 28)
+    health = deliver((3, 2, a_month_late, 500), (4, 2, a_month_late, 200), (5, 1, datetime(2026, 3, 30)))
+    assert rows_of(health, "feed_id", "poll_date", "polls", "failed_polls") == [
+        (1, date(2026, 3, 30), 2, 1),
+        (1, date(2036, 1, 1), 1, 0),
+        (2, date(2026, 2, 28), 2, 2),
+    ]
+    assert warehouse.table(polls.HEALTH_TABLE).days_changed_since(0) == {date(2026, 2, 28), date(2026, 3, 30)}
+
+
+def test_a_folder_gets_one_file_however_many_partitions_and_a_rerun_delivers_nothing(spark, messy_data, warehouse):
+    as_if_large = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, as_if_large):
+        for _ in range(2):
+            stored = trips.stream_trips_to_table(spark, messy_data, warehouse.root, deliveries=2)
+    assert len(stored.inputFiles()) == len(warehouse.table(trips.TRIPS_TABLE).version().folders)
+    inbox = spark.read.parquet(trips.TRIP_STREAM.inbox(warehouse))
+    assert inbox.count() == read_raw(spark, messy_data, "taxi_trips").count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.sources.literals import values
 from martwright.warehouse import incremental
 from martwright.warehouse.compaction import compact
-from tests.support import rows_of
+from tests.support import counted_work, rows_of
 
 MON, TUE, WED = (date(2026, 3, day) for day in (2, 3, 4))
 
@@ -122,3 +122,51 @@ def test_compaction_bounds_and_sorts_files_despite_a_mass_of_copies(spark, wareh
     assert all(found == sorted(found, key=lambda value: (value is None, value)) for found in files)
     assert rows_of(target.read()) == rows_of(source.read())
     assert rows_of(summary) == [("after", len(files), 1000), ("before", 25, 1000)]
+
+
+def test_a_one_row_batch_neither_shuffles_nor_checkpoints_the_stored_table(spark, warehouse, monkeypatch):
+    def upsert(ids, seq):
+        incremental.upsert_numbered(table, ids.withColumn("seq", F.lit(seq)), ["id"], ["seq"], "key", ["id"])
+
+    def counting_checkpoint(rows):
+        checkpointed.append((stored := checkpoint(rows)).count())
+        return stored
+
+    table, checkpointed, checkpoint = warehouse.table("staging.members"), [], type(spark.range(0)).checkpoint
+    upsert(spark.range(5000), 1)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", counting_checkpoint)
+    with counted_work(spark) as work:
+        upsert(spark.range(7, 8), 2)
+        upsert(spark.range(-1, 0), 2)
+    assert work["shuffled"] < 50 and max(checkpointed) == 1
+    assert rows_of(table.read().where("seq = 2"), "id", "key") == [(-1, 5001), (7, 8)]
+
+
+def test_a_few_keys_are_found_without_reading_the_other_days(spark, warehouse, dated):
+    table = warehouse.table("staging.things", "day", lookup_column="id")
+    day = F.date_add(F.lit(MON), (F.col("id") % 30).cast("int")).alias("day")
+    table.replace(spark.range(30_000).select(F.col("id").cast("int"), day, F.lit(0).alias("seq")))
+    with counted_work(spark) as work:
+        incremental.upsert_days(table, dated((15_000, TUE, 1)), ["id"], ["seq"])
+    assert table.last_written_days() == {MON: 999, TUE: 1001}
+    assert work["read"] < 6000
+
+
+def test_many_appends_do_not_fragment_a_day_and_totals_stay_right(warehouse, dated, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_FOLDERS_PER_DAY", 3)
+    ledger, totals = warehouse.table("silver.things", "day"), warehouse.table("gold.counts", "day")
+    for number in range(5):
+        incremental.append_unseen(ledger, dated((number, TUE if number else MON, 0)), ["id"])
+        incremental.accumulate(totals, ledger, lambda rows: rows.groupBy("day").count(), ["day"])
+    assert len(ledger.version().folders) == 3
+    assert rows_of(totals.read()) == [(MON, 1), (TUE, 4)]
+
+
+def test_a_registered_view_shows_one_version_only(spark, warehouse, dated):
+    table = warehouse.table("marts.daily", "day")
+    table.replace(dated())
+    assert warehouse.register("marts.daily").isEmpty()
+    table.replace(dated((1, MON, 0), (2, TUE, 0), (3, WED, 0)))
+    table.replace_days(dated((4, TUE, 1)), {TUE, WED})
+    warehouse.register("marts.daily")
+    assert rows_of(spark.newSession().table("marts.daily")) == [(1, MON, 0), (4, TUE, 1)]
