@@ -7,9 +7,11 @@ from martwright.plans.operations.monitoring import (
     source_freshness,
 )
 from martwright.plans.orders.catchup import orders_scheduled_catchup, pending_load_dates
+from martwright.plans.orders.deletions import orders_deletion_sync
 from martwright.plans.orders.extract import order_extract_retries
 from martwright.plans.orders.gate import orders_publish_gate
 from martwright.plans.orders.masters import shop_dimensions_refresh
+from martwright.plans.orders.runs import orders_extract_to_sales, orders_recovery_from_log
 from martwright.plans.orders.sales import daily_orders_load, order_detail_report, order_layer_counts, orders_backfill
 from martwright.plans.orders.staging import orders_staging_upsert
 from martwright.plans.retail.channel_stars import (
@@ -26,6 +28,7 @@ from martwright.plans.retail.customers import (
 )
 from martwright.plans.retail.database import database_publish_readback
 from martwright.plans.retail.kpis import approx_active_customers, sales_kpi_cube, sales_kpi_drilldown
+from martwright.plans.retail.late_customers import late_arriving_dimension_load
 from martwright.plans.retail.normalized import load_route_reconciliation, retail_normalize_orders, star_from_normalized
 from martwright.plans.retail.products import product_sku_catalog, product_snowflake, snowflake_category_weekday_sales
 from martwright.plans.retail.quality import dimension_conflict_report, retail_grain_check, retail_quarantine
@@ -42,6 +45,7 @@ from martwright.plans.retail.reports import (
     top_products,
 )
 from martwright.plans.retail.star import customer_dimension, date_dimension, retail_star_load
+from martwright.plans.retail.stock import stock_balance_by_month
 from martwright.plans.trips.analytics import (
     approx_fare_percentiles,
     daily_trip_summary,
@@ -58,7 +62,9 @@ from martwright.plans.trips.fare_model import fare_model_check
 from martwright.plans.trips.layouts import trips_compaction, trips_format_conversion, trips_partitioned_layout
 from martwright.plans.trips.maintenance import trips_update_delete_merge, trips_version_history
 from martwright.plans.trips.medallion import trips_gold_airport, trips_medallion_gold, trips_silver
+from martwright.plans.trips.publication import catalog_publish_readback
 from martwright.plans.uploads.csv_orders import csv_orders_load, csv_schema_inference
+from martwright.plans.users.account_files import account_files_load
 from martwright.plans.users.activity import post_activity_daily_incremental, user_post_summary_incremental
 from martwright.plans.users.addresses import (
     posts_with_address_at_time,
@@ -67,6 +73,7 @@ from martwright.plans.users.addresses import (
     user_load_change_summary,
     users_as_of,
 )
+from martwright.plans.users.erasure import user_erasure
 from martwright.plans.users.marts import post_fact_mart, user_activity_report, user_dimension_mart, user_warehouse_build
 from martwright.plans.users.privacy import masked_user_view, role_based_views
 from martwright.plans.users.profiles import (
@@ -85,6 +92,7 @@ from martwright.plans.weather.countries import (
     country_staging_upsert,
 )
 from martwright.plans.weather.daily import daily_weather_mart, weather_quality_summary, weather_staging_upsert
+from martwright.plans.weather.extraction import api_extract_landing
 from martwright.plans.weather.positions import position_readings_load
 from martwright.streaming.polls import stream_poll_health
 from martwright.streaming.sales import stream_daily_sales
@@ -104,6 +112,7 @@ JOBS_BY_AREA = {
         daily_weather_mart,
         weather_quality_summary,
         position_readings_load,
+        api_extract_landing,
     ),
     "retail": (
         webshop_star_load,
@@ -140,6 +149,8 @@ JOBS_BY_AREA = {
         retail_star_load,
         customer_dimension,
         date_dimension,
+        late_arriving_dimension_load,
+        stock_balance_by_month,
     ),
     "users": (
         user_post_summary_incremental,
@@ -164,6 +175,8 @@ JOBS_BY_AREA = {
         orphan_posts,
         users_staging_upsert,
         posts_insert_new,
+        account_files_load,
+        user_erasure,
     ),
     "orders": (
         pending_load_dates,
@@ -176,6 +189,9 @@ JOBS_BY_AREA = {
         order_detail_report,
         order_layer_counts,
         orders_staging_upsert,
+        orders_extract_to_sales,
+        orders_recovery_from_log,
+        orders_deletion_sync,
     ),
     "operations": (
         recent_run_steps,
@@ -203,6 +219,7 @@ JOBS_BY_AREA = {
         trips_silver,
         trips_medallion_gold,
         trips_gold_airport,
+        catalog_publish_readback,
     ),
     "streaming": (
         stream_poll_health,

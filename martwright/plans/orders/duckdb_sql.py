@@ -9,7 +9,7 @@ entries AS (
     SELECT *, unnest(orders) AS entry, generate_subscripts(orders, 1) AS place
     FROM order_polls WHERE http_status = 200 AND ({polled})),
 winners AS (
-    SELECT DISTINCT ON (entry.order_id) feed_id, logical_date, fetched_at, entry,
+    SELECT DISTINCT ON (entry.order_id) feed_id, logical_date, fetched_at, response_id, entry,
            lower(trim(entry.store_id, ' ')) AS store_id, lower(trim(entry.product_id, ' ')) AS product_id
     FROM entries
     WHERE entry.order_id NOTNULL AND entry.store_id NOTNULL AND entry.product_id NOTNULL
@@ -122,3 +122,57 @@ SHOP_DIMENSIONS_REFRESH = """
 UNION ALL BY NAME
 (SELECT DISTINCT ON (store_id) 'store' AS dimension, store_id AS member_id, store_name AS member_name, city, region
  FROM shop_stores WHERE store_id NOTNULL ORDER BY row_no DESC)"""
+
+ORDERS_DELETION_SYNC = f"""
+WITH {_orders()},
+final_lists AS (
+    SELECT DISTINCT ON (feed_id, logical_date) feed_id, logical_date, fetched_at AS listed_at, response_id AS list_id,
+           [listed.order_id FOR listed IN orders IF listed.order_id NOTNULL] AS order_ids
+    FROM order_polls WHERE http_status = 200 AND is_final AND len(orders) = order_count
+    ORDER BY fetched_at DESC, response_id DESC)
+SELECT entry.order_id, feed_id, logical_date AS order_date,
+       (entry.quantity * entry.unit_price_eur)::DECIMAL(18,2) AS amount_eur,
+       listed_at NOTNULL AND (listed_at, list_id) > (fetched_at, response_id)
+           AND NOT list_contains(order_ids, entry.order_id) AS is_deleted,
+       CASE WHEN is_deleted THEN listed_at END AS deleted_at
+FROM winners LEFT JOIN final_lists USING (feed_id, logical_date)"""
+
+ORDERS_EXTRACT_TO_SALES = f"""
+WITH {_FEED_DAYS}, {_MASTERS},
+last_runs AS (
+    SELECT DISTINCT ON (feed_id, logical_date) feed_id, logical_date, run_id
+    FROM order_polls SEMI JOIN due USING (feed_id, logical_date) ORDER BY fetched_at DESC, response_id DESC),
+tries AS (
+    SELECT DISTINCT ON (feed_id, logical_date, attempt_no) *
+    FROM order_polls SEMI JOIN last_runs USING (feed_id, logical_date, run_id)
+    WHERE attempt_no BETWEEN 1 AND 3 ORDER BY response_id),
+settling AS (
+    SELECT DISTINCT ON (feed_id, logical_date) response_id FROM tries
+    WHERE http_status = 200 AND orders NOTNULL OR http_status BETWEEN 400 AND 499 AND http_status <> 429
+    ORDER BY attempt_no),
+{_orders("response_id IN (FROM settling)")}
+SELECT * EXCLUDE (region, category) FROM (
+    SELECT {_LABELS}, {_MEASURES}
+    FROM winners LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id) GROUP BY ALL)"""
+
+ORDERS_RECOVERY_FROM_LOG = """
+WITH slots AS (
+    SELECT feed_id, clock, unnest(generate_series(DATE '2026-03-20', clock::DATE, INTERVAL 1 DAY))::DATE AS logical_date
+    FROM (SELECT DISTINCT feed_id FROM order_polls),
+         unnest(['2026-03-30 18:00', '2026-04-04 18:00', '2026-04-09 18:00']::TIMESTAMP[]) clocks (clock)),
+answered AS (
+    SELECT DISTINCT ON (slots.feed_id, slots.logical_date, clock) slots.*, len(orders) AS received,
+           coalesce(http_status = 200 AND orders NOTNULL, false) AS loads,
+           CASE WHEN loads OR http_status BETWEEN 400 AND 499 AND http_status <> 429 THEN 1 ELSE 3 END AS tries,
+           loads AND clock::DATE > slots.logical_date AS closes
+    FROM slots LEFT JOIN order_polls polls
+      ON polls.feed_id = slots.feed_id AND polls.logical_date = slots.logical_date AND fetched_at <= clock
+    ORDER BY fetched_at DESC, response_id DESC),
+requested AS (
+    FROM answered
+    QUALIFY coalesce(clock <= min(clock) FILTER (closes) OVER (PARTITION BY feed_id, logical_date), true))
+SELECT feed_id, logical_date,
+       CASE WHEN bool_or(closes) THEN 'done' WHEN bool_or(loads) THEN 'loaded_while_open' ELSE 'failed' END AS state,
+       count(*)::INT AS runs, sum(tries)::INT AS attempts, sum(tries - loads::INT)::INT AS failed_attempts,
+       (arg_max(received, clock) FILTER (loads))::INT AS orders_received
+FROM requested GROUP BY feed_id, logical_date"""

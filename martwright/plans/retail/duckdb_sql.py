@@ -340,3 +340,34 @@ GROUP BY ALL HAVING value_count > 1"""
 
 DATABASE_PUBLISH_READBACK = """
 SELECT line_no, order_id, order_date, customer_id, product_name, quantity, total_amount FROM retail_export"""
+
+LATE_ARRIVING_DIMENSION_LOAD = """
+WITH records AS (FROM customer_feed WHERE customer_id NOTNULL),
+arrivals AS (
+    SELECT customer_id, row_number() OVER (ORDER BY received_at, record_id) AS known_key,
+           1 + (received_at >= '2025-07-01')::INT + (received_at >= '2026-01-01')::INT AS arrival_run
+    FROM (SELECT DISTINCT ON (customer_id) * FROM records ORDER BY received_at, record_id)),
+newest AS (SELECT DISTINCT ON (customer_id) * FROM records ORDER BY received_at DESC, record_id DESC)
+SELECT line_no, order_date, customer_id, coalesce(known_key, -1) AS customer_key,
+       CASE WHEN known_key ISNULL THEN 'Unknown' ELSE newest.customer_name END AS customer_name,
+       CASE WHEN known_key ISNULL THEN 'Unknown' ELSE newest.customer_segment END AS customer_segment, total_amount,
+       1 + (order_date >= '2025-07-01')::INT + (order_date >= '2026-01-01')::INT AS loaded_run,
+       CASE WHEN arrival_run > loaded_run THEN arrival_run END AS repaired_run
+FROM retail_export LEFT JOIN arrivals USING (customer_id) LEFT JOIN newest USING (customer_id)
+WHERE order_date BETWEEN '2025-01-01' AND '2026-12-31' AND store_name NOTNULL AND product_name NOTNULL
+  AND customer_id NOTNULL AND payment_type NOTNULL AND quantity NOTNULL AND total_amount NOTNULL"""
+
+STOCK_BALANCE_BY_MONTH = """
+WITH periods AS (
+    SELECT 'month' AS grain, make_date(2026, month, 1) AS period_start, make_date(2026, month + 1, 1) AS period_end
+    FROM range(1, 7) months (month)
+    UNION ALL SELECT 'quarter', make_date(2026, month, 1), make_date(2026, month + 3, 1)
+    FROM range(1, 7, 3) months (month)),
+closings AS (
+    SELECT DISTINCT ON (grain, period_start, store_no, product_id) *, stock_date < period_start AS carried
+    FROM periods JOIN stock_levels ON stock_date < period_end
+    WHERE store_no NOTNULL AND product_id NOTNULL AND quantity NOTNULL
+    ORDER BY stock_date DESC, reported_at DESC, level_id DESC)
+SELECT grain, period_start, store_no, sum(quantity)::BIGINT AS closing_quantity, count(*) AS item_count,
+       count(*) FILTER (carried) AS carried_items
+FROM closings GROUP BY grain, period_start, ROLLUP (store_no)"""

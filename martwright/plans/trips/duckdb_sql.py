@@ -157,3 +157,12 @@ SELECT '{column}' AS column_name, count({column}) AS value_count, count(*) FILTE
 FROM taxi_trips"""
     for column in ("passenger_count", "trip_distance", "fare_amount", "total_amount")
 )
+
+CATALOG_PUBLISH_READBACK = f"""
+SELECT publication_no, layer, pickup_datetime::DATE AS pickup_date, count(*) AS trip_count,
+       sum(total_amount::DECIMAL(18,2))::DECIMAL(18,2) AS total_revenue
+FROM (SELECT *, unnest(['bronze', 'silver', 'gold']) AS layer
+      FROM (SELECT *, unnest([1, 2]) AS publication_no FROM taxi_trips))
+WHERE (publication_no = 2 OR loaded_at < TIMESTAMP '2016-03-01')
+  AND (layer = 'bronze' OR year(pickup_datetime) = 2016 AND {IS_COMPLETED})
+GROUP BY ALL"""

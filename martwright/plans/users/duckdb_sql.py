@@ -215,3 +215,31 @@ WITH {_PROFILES}
 SELECT 'steward' AS role_name, user_id, email, phone, location.city, location.country FROM profiles
 UNION ALL SELECT 'analyst', user_id, NULL, NULL, location.city, location.country FROM profiles
 UNION ALL SELECT 'marketer', user_id, email, NULL, NULL, location.country FROM profiles WHERE newsletter_opt_in"""
+
+ACCOUNT_FILES_LOAD = """
+SELECT 'csv' AS file_format, record_id, email, account_status, source_system, NULL::BOOLEAN AS newsletter_opt_in,
+       NULL::VARCHAR AS preferred_channel, updated_at
+FROM account_extracts WHERE kind = 'status'
+UNION ALL
+SELECT unnest(['json_array', 'json_lines']), record_id, email, NULL, NULL, newsletter_opt_in, preferred_channel,
+       updated_at
+FROM account_extracts WHERE kind = 'preferences' """
+
+USER_ERASURE = f"""
+WITH {_STAGING}, {_HISTORY},
+erased AS (
+    SELECT user_id, CASE WHEN bool_or(action = 'delete') THEN 'delete' ELSE 'anonymise' END AS action
+    FROM erasure_requests WHERE user_id NOTNULL AND action IN ('delete', 'anonymise') GROUP BY user_id),
+emails AS (SELECT DISTINCT user_id, lower(trim(email, ' ')) AS email_key FROM user_payloads WHERE email_key <> ''),
+owned AS (
+    SELECT user_id, unnest(['staging_users', 'dim_users']) AS table_name FROM users
+    UNION ALL SELECT user_id, unnest(['staging_posts', 'fct_posts']) FROM posts
+    UNION ALL SELECT user_id, 'snap_users' FROM versions
+    UNION ALL SELECT user_id, 'staging_accounts'
+    FROM emails JOIN account_extracts ON email_key = lower(trim(email, ' '))),
+listed AS (
+    SELECT *, unnest(['staging_users', 'dim_users', 'staging_posts', 'fct_posts', 'snap_users', 'staging_accounts'])
+              AS table_name FROM erased)
+SELECT user_id, table_name, action, count(owned.user_id) FILTER (action = 'delete') AS rows_deleted,
+       count(owned.user_id) FILTER (action = 'anonymise') AS rows_anonymised
+FROM listed LEFT JOIN owned USING (user_id, table_name) GROUP BY ALL"""

@@ -108,3 +108,29 @@ SELECT DISTINCT ON (observation_time) observation_time, north AS latitude, east
 FROM positions LEFT JOIN (FROM answers WHERE endpoint = 'current')
      ON latitude = north AND longitude = east AND fetched_at >= seen_at
 ORDER BY fetched_at, response_id"""
+
+API_EXTRACT_LANDING = f"""
+WITH asked AS (
+    SELECT endpoint, fetched_at::DATE AS request_date, fetched_at, response_id,
+           CASE WHEN endpoint = 'countries' THEN region END AS region,
+           CASE WHEN endpoint = 'daily' THEN country_code END AS country_code,
+           CASE WHEN endpoint = 'daily' THEN city_name END AS city_name,
+           CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS doc,
+           CASE WHEN endpoint = 'countries' THEN 1 ELSE 4 END AS allowed
+    FROM api_responses
+    WHERE endpoint = 'countries' AND region NOTNULL OR endpoint = 'daily' AND country_code || city_name NOTNULL),
+settled AS (
+    SELECT DISTINCT ON (endpoint, request_date, region, country_code, city_name) *,
+           doc NOTNULL AND turn <= allowed AS landed
+    FROM (SELECT *, row_number() OVER (PARTITION BY endpoint, request_date, region, country_code, city_name
+                                       ORDER BY fetched_at, response_id) AS turn FROM asked)
+    ORDER BY landed DESC, turn)
+SELECT endpoint, request_date, region, country_code, city_name,
+       CASE WHEN landed THEN 'landed' ELSE 'failed' END AS outcome,
+       CASE WHEN landed THEN turn ELSE allowed END::INT AS attempts,
+       CASE WHEN landed THEN response_id END AS response_id,
+       CASE WHEN NOT landed THEN NULL
+            WHEN endpoint = 'countries' THEN json_array_length(doc)
+            ELSE len([day FOR day IN (doc ->> '$.daily.time[*]') || (doc ->> '$[*].daily.time[*]')
+                      IF {real_date("day")} NOTNULL]) END::BIGINT AS record_count
+FROM settled"""

@@ -72,9 +72,37 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         tables[name] = draw.with_copies(tables[name])
     trip_ids = [trip["trip_id"] for trip in tables["taxi_trips"][:30]] + [10_000, 10_001]
     tables["fare_corrections"] = draw.numbered("correction_id", [_correction(draw, trip_ids) for _ in range(60)])
+    tables["customer_feed"] = draw.numbered("record_id", [_registration(draw) for _ in range(20)])
+    tables["stock_levels"] = draw.numbered("level_id", [_stock_level(draw) for _ in range(150)])
+    asked = [(1, "anonymise"), (2, "anonymise"), (2, "delete"), (3, "access"), (4, "Delete"), (None, "delete")]
+    asked += [(5, "delete"), (5, "delete"), (6, None), (999, "anonymise")]
+    requests = [{"user_id": user, "action": action, "requested_at": LOAD_TIMES[0]} for user, action in asked]
+    tables["erasure_requests"] = draw.numbered("request_id", requests)
     return tables
 
 
+def _registration(draw: Picker) -> dict:
+    return {
+        "customer_id": draw.mostly(*range(12)),
+        "received_at": draw.around(datetime(2025, 7, 1), datetime(2026, 1, 1), datetime(2026, 6, 1)),
+        "customer_name": draw.choice(NAMES),
+        "customer_city": draw.choice(PLACES),
+        "customer_segment": draw.pick("Retail", "Unknown", None),
+    }
+
+
+def _stock_level(draw: Picker) -> dict:
+    days = [date(2016, 1, 1), date(2026, 1, 31), date(2026, 2, 1), date(2026, 4, 1)]
+    days += [date(2026, 6, 30), date(2026, 7, 1)]
+    return {
+        "store_no": draw.mostly(*range(5)),
+        "product_id": draw.mostly("P1", "p1", " P1", "", "P2", "P3"),
+        "stock_date": draw.mostly(*days),
+        "quantity": draw.mostly(0, -3, 7, 2**31 - 1),
+        "reported_at": draw.around(datetime(2026, 8, 1)),
+    }
+
+
 def _trip(draw: Picker) -> dict:
     # The third instant lies in the hour that New York skips for summer time.
     pickup = draw.around(

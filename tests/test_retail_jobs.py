@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.checks import DataQualityError
-from martwright.plans.retail import channel_stars, customers, duckdb_sql, kpis, normalized, products, reports
+from martwright.plans.retail import (
+    channel_stars,
+    customers,
+    duckdb_sql,
+    kpis,
+    late_customers,
+    normalized,
+    products,
+    reports,
+)
 from martwright.plans.retail.database import database_publish_readback
 from martwright.plans.retail.model import read_export
 from martwright.plans.retail.quality import retail_quarantine
@@ -43,7 +52,7 @@ def loaded(spark, messy_data, tmp_path_factory):
 
 @pytest.mark.parametrize("report", STAR_REPORTS)
 def test_the_stored_star_alone_answers_every_report(spark, loaded, messy_data, tmp_path, report):
-    answer = report(spark, str(tmp_path / "no raw tables"), loaded.root)
+    answer = report(spark, str(tmp_path / "no raw tables"), f"{loaded.root}/retail")
     assert_matches_sql(answer, messy_data, getattr(duckdb_sql, report.__name__.upper()))
 
 
@@ -82,7 +91,7 @@ def test_second_payments_and_addresses_multiply_no_fact(spark, messy_data, wareh
     shipping = addresses.withColumns({"address_type": F.lit("shipping"), "city": F.lit("Depot")})
     tables |= {"payments": payments.unionByName(instalments), "addresses": addresses.unionByName(shipping)}
     assert_matches_sql(normalized.load_star_from_tables(warehouse, tables), messy_data, duckdb_sql.STAR_FROM_NORMALIZED)
-    assert warehouse.read("retail.dim_customer").where("customer_city = 'Depot'").isEmpty()
+    assert warehouse.read("retail_from_orders.dim_customer").where("customer_city = 'Depot'").isEmpty()
 
 
 def test_a_snowflake_that_disagrees_with_the_star_fails_the_report(spark, messy_data, monkeypatch):
@@ -136,3 +145,30 @@ def test_customer_estimates_stay_within_five_percent(spark, messy_data, tmp_path
         exact = [tuple(row.values()) for row in run_sql(data_dir, duckdb_sql.EXACT_ACTIVE_CUSTOMERS).to_pylist()]
         assert estimates.keys() == {row[:3] for row in exact}
         assert all(abs(estimates[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
+
+
+def test_reports_answer_from_the_export_or_the_named_star_whichever_was_loaded_last(spark, loaded, messy_data):
+    normalized.star_from_normalized(spark, messy_data, loaded.root)
+    from_star = reports.category_sales(spark, sample_data("sf0.001"), f"{loaded.root}/retail")
+    assert_matches_sql(from_star, messy_data, duckdb_sql.CATEGORY_SALES)
+    from_newer_export = reports.hourly_sales(spark, sample_data("sf0.001"), warehouse_dir=loaded.root)
+    assert_matches_sql(from_newer_export, sample_data("sf0.001"), duckdb_sql.HOURLY_SALES)
+
+
+def test_a_sale_waits_on_the_placeholder_and_its_repair_rewrites_no_other(spark, warehouse, tmp_path):
+    sale = {"store_name": "s", "product_name": "p", "payment_type": "Cash", "quantity": 1, "total_amount": 1}
+    export = [dict(sale, line_no=customer, customer_id=customer, order_date=date(2025, 3, 1)) for customer in (7, 8, 9)]
+    receipts = [(8, 1, "Early"), (7, 7, "Late"), (8, 8, None)]
+    feed = [
+        {"record_id": month, "customer_id": customer, "received_at": datetime(2025, month, 1), "customer_name": name}
+        for customer, month, name in receipts
+    ]
+    data_dir, cutoff = write_raw(tmp_path, retail_export=export, customer_feed=feed), date(2025, 7, 1)
+    facts = late_customers.late_arriving_dimension_load(spark, data_dir, warehouse.root, [cutoff, cutoff])
+    assert rows_of(facts, "customer_id", "customer_key", "customer_name", "loaded_run", "repaired_run") == [
+        (7, 2, "Late", 1, 2),
+        (8, 1, None, 1, None),
+        (9, -1, "Unknown", 1, None),
+    ]
+    assert rows_of(warehouse.read(late_customers.RUNS_TABLE)) == [(1, 3, 0, 2), (2, 0, 1, 1)]
+    assert warehouse.table(late_customers.FACT_TABLE).days_rewritten_since(0) == {date.max}

@@ -7,13 +7,14 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 from statistics import mean
+from unittest.mock import Mock
 
 import pytest
 
-from martwright.plans.trips import analytics, layouts, maintenance, medallion
+from martwright.plans.trips import analytics, duckdb_sql, layouts, maintenance, medallion, publication
 from martwright.plans.trips.fare_model import fare_model_check
 from martwright.plans.trips.model import read_trips
-from tests.support import rows_of, sample_data, write_raw
+from tests.support import assert_matches_sql, executed_plan, rows_of, sample_data, write_raw
 
 
 def test_bronze_is_raw_and_the_loss_in_silver_is_reported(spark, messy_data, warehouse):
@@ -119,3 +120,35 @@ def test_fare_model_halves_the_baseline_error_on_later_trips(spark, warehouse):
     model_error, baseline_error = warehouse.read("reports.fare_model_errors").first()
     assert model_error == pytest.approx(mean(abs(fare - predicted) for fare, predicted in scored))
     assert model_error <= baseline_error / 2
+
+
+def test_airport_measures_are_of_the_year_asked_for_whatever_silver_held(spark, messy_data, warehouse):
+    medallion.trips_silver(spark, messy_data, warehouse.root, year=2015)
+    gold = medallion.trips_gold_airport(spark, messy_data, warehouse.root)
+    assert_matches_sql(gold, messy_data, duckdb_sql.TRIPS_GOLD_AIRPORT)
+
+
+def test_maintenance_resumes_where_it_stopped_and_never_rewinds(spark, messy_data, warehouse, monkeypatch):
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(maintenance, "delete_where", Mock(side_effect=OSError("cluster lost")))
+        maintenance.trips_update_delete_merge(spark, messy_data, warehouse.root)
+    for _ in range(2):
+        maintenance.trips_update_delete_merge(spark, messy_data, warehouse.root)
+    history = maintenance.trips_version_history(spark, messy_data, warehouse.root)
+    assert_matches_sql(history, messy_data, duckdb_sql.TRIPS_VERSION_HISTORY)
+    assert "Join" not in executed_plan(history)
+
+    another = spark.sql("SELECT 1L AS correction_id, -99L AS trip_id, 5D AS fare_amount, 0 AS issued_at")
+    table = maintenance.maintain_trips(warehouse, read_trips(spark, messy_data), another)
+    versions = rows_of(maintenance.fare_history(table), "version_no", "operation", "inserted", "updated")
+    assert versions[4:] == [(4, "merge", 1, 0)]
+
+
+def test_published_layers_are_found_by_name_in_another_session(spark, messy_data, warehouse):
+    publication.catalog_publish_readback(spark, messy_data, warehouse.root, "raw", "clean", "served")
+    other = spark.newSession()
+    kinds = [other.catalog.getTable(name).tableType for name in ("raw.published_trips", "clean.completed_trips")]
+    assert kinds == ["EXTERNAL", "VIEW"]
+    assert rows_of(other.table("raw.published_trips")) == rows_of(read_trips(spark, messy_data))
+    served_trips = other.sql("SELECT sum(trip_count) FROM served.daily_revenue").first()[0]
+    assert served_trips == other.table("clean.completed_trips").count()

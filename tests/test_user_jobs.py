@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.access import Role
-from martwright.plans.users import activity, addresses, duckdb_sql, marts, privacy, profiles, staging
+from martwright.plans.users import activity, addresses, duckdb_sql, erasure, marts, privacy, profiles, staging
+from martwright.warehouse.compaction import compact
 from tests.support import assert_matches_sql, rows_of, settings, write_raw
 
 
@@ -133,3 +136,99 @@ def test_a_role_view_lacks_the_columns_that_the_role_may_not_see(spark, messy_da
     in_town = profiles.api_users(spark, messy_data, "phone", "location.city").where("city = 'Alby'")
     assert rows_of(spark.table("users_for_courier")) == rows_of(in_town, "user_id", "phone")
     assert set(rows_of(visible, "role_name", "email", "city", "country")) == {("courier", None, None, None)}
+
+
+def test_compacted_marts_keep_refreshing_and_one_without_marks_is_rebuilt(warehouse, load):
+    def post_counts():
+        return rows_of(summary.read(), "total_posts") + rows_of(daily.read(), "posts_count")
+
+    summary, daily = warehouse.table(activity.SUMMARY_TABLE), warehouse.table(activity.DAILY_TABLE, "load_date")
+    load([user(1, "u1", 1)], [post(1, 1, "a", 2)])
+    for table in (summary, daily):
+        compact(table, table, [F.asc("user_key")], rows_per_file=10)
+        assert table.marks() == table.version(0).marks
+    load(posts=[post(2, 1, "a", 2), post(3, 1, "a", 2)])
+    assert post_counts() == [(3,), (3,)]
+    for table in (summary, daily):
+        table.replace(table.read())
+    load(posts=[post(4, 1, "a", 2)])
+    assert post_counts() == [(4,), (4,)]
+
+
+def test_lasting_views_need_a_secret_and_show_it_nowhere(spark, messy_data, warehouse):
+    with pytest.raises(ValueError):
+        privacy.masked_user_view(spark, messy_data, warehouse.root, "shared")
+    with settings(spark, {privacy.TOKEN_SECRET_SETTING: "made-up-secret"}):
+        masked = privacy.masked_user_view(spark, messy_data, warehouse.root, "shared")
+    privacy.role_based_views(spark, messy_data, warehouse_dir=warehouse.root, namespace="shared")
+    lasting = spark.newSession().table("shared.masked_users")
+    assert rows_of(lasting) == rows_of(masked)
+    assert all("made-up-secret" not in view._jdf.queryExecution().toString() for view in (lasting, masked))
+    assert spark.newSession().table("shared.users_for_analyst").columns == ["user_id", "city", "country"]
+
+
+def test_without_a_secret_a_token_tells_nothing_about_its_email(spark, tmp_path):
+    def token(email):
+        data_dir = write_raw(tmp_path / email, user_payloads=[user(1, "u", 1, email=email)])
+        return privacy.masked_user_view(spark, data_dir).first().email_token
+
+    assert token("ann@x.test") == token("bo@x.test")
+
+
+@pytest.fixture
+def people(tmp_path_factory):
+    """Write three users, each of whose personal values contains their name, beside some requests."""
+
+    def write(*requests):
+        names = dict(enumerate(["deleted", "anonymous", "kept"], start=1))
+        payloads = [
+            user(n, f"u{n}", day, name={"first": name}, email=f"{name}{day}@x.test")
+            | {"location": {"city": name * day, "country": "EE"}}
+            for n, name in names.items()
+            for day in (1, 2)
+        ]
+        accounts = [{"record_id": n, "kind": "status", "email": f" {name}1@X.test"} for n, name in names.items()]
+        asked = [{"request_id": n, "user_id": who, "action": action} for n, (who, action) in enumerate(requests)]
+        return write_raw(
+            tmp_path_factory.mktemp("people"),
+            user_payloads=payloads,
+            post_feed=[post(n, n, name, 3) for n, name in names.items()],
+            account_extracts=accounts,
+            erasure_requests=asked,
+        )
+
+    return write
+
+
+def names_in_files(folder, but=()):
+    paths = [path for path in Path(folder).rglob("*.parquet") if not str(path).startswith(but)]
+    content = " ".join(str(list(pq.ParquetFile(path).read().to_pydict().values())) for path in paths).lower()
+    return {name for name in ("deleted", "anonymous", "kept") if name in content}
+
+
+def test_erased_values_are_in_no_file_and_no_later_load_brings_them_back(spark, warehouse, people):
+    data_dir = people((1, "anonymise"), (1, "delete"), (2, "anonymise"), (3, "access"))
+    report = rows_of(erasure.user_erasure(spark, data_dir, warehouse.root))
+    owned = {name: 2 if name == "snap_users" else 1 for name in sorted(erasure.REPORTED)}
+    assert report[:6] == [(1, name, "delete", count, 0) for name, count in owned.items()]
+    assert report[6:] == [(2, name, "anonymise", 0, count) for name, count in owned.items()]
+    assert names_in_files(warehouse.root) == {"kept"}
+
+    versions = [warehouse.table(holding.name).version_count() for holding in erasure.REPORTED.values()]
+    assert rows_of(erasure.user_erasure(spark, data_dir, warehouse.root)) == report
+    assert versions == [warehouse.table(holding.name).version_count() for holding in erasure.REPORTED.values()]
+    for job in (marts.user_warehouse_build, profiles.user_profile_integration):
+        job(spark, data_dir, warehouse.root)
+    assert names_in_files(warehouse.root) == {"kept"}
+    members = rows_of(warehouse.read(marts.DIMENSION_TABLE), "user_id", "first_name", "country")
+    assert members == [(2, None, "EE"), (3, "Kept", "EE")]
+
+
+def test_erasure_reaches_derived_tables_and_views_and_lists_what_earlier_runs_left(spark, warehouse, people):
+    marts.user_warehouse_build(spark, people(), warehouse.root)
+    warehouse.register(marts.REPORT_TABLE, "shared.activity")
+    erasure.user_erasure(spark, people((1, "delete"), (2, "anonymise")), warehouse.root)
+    assert rows_of(spark.table("shared.activity"), "user_id", "current_city") == [(2, None), (3, "keptkept")]
+    leftovers = tuple(folder for (folder,) in rows_of(warehouse.read(f"reports.{erasure.LEFTOVERS_REPORT}")))
+    assert all(Path(folder).exists() for folder in leftovers)
+    assert names_in_files(warehouse.root, but=leftovers) == {"kept"}
