@@ -45,6 +45,8 @@ def plan_mix(
     Null is a source like any other. Repeated rows share their draw and are taken equally
     often, and a source without words is not taken at all.
     """
+    if budget_share < 0 or max_epochs < 0:
+        raise ValueError("neither the budget nor the epochs can be negative")
     # The struct makes the null source a key that joins.
     keyed = set_aside(
         docs,

@@ -104,7 +104,8 @@ def _features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             distinct, _ = runs(owners, hashes)
             owners, strengths = owners[distinct], np.add.reduceat(weights[order].ravel(), distinct)
             firsts, counts = runs(owners)
-            yield owners, hashes[distinct], strengths / np.repeat(np.sqrt(np.add.reduceat(strengths**2, firsts)), counts)
+            norms = np.sqrt(np.add.reduceat(strengths**2, firsts))
+            yield owners, hashes[distinct], strengths / np.repeat(norms, counts)
 
 
 def _all_features(words: Sequence[str]) -> list[np.ndarray]:

@@ -85,7 +85,8 @@ class TokenStore:
         made = cls(path, id_type, index_files, [sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
         hashed = entries.select(*made._key_hashes(), *_PLACE)
         hashed.groupBy("index_file").applyInArrow(lambda rows: _write_index_file(path, rows), "keys long").count()
-        folder.create_text("store.json", json.dumps({key: value for key, value in asdict(made).items() if key != "path"}))
+        description = {name: value for name, value in asdict(made).items() if name != "path"}
+        folder.create_text("store.json", json.dumps(description))
         return made
 
     @classmethod

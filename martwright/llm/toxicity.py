@@ -93,7 +93,7 @@ class ToxicityModel:
         with the word that is most peculiar to toxic documents is labelled toxic, and the others
         are left out. Null ids and labels are ignored; an id with both labels is toxic.
         """
-        known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents))
         with Workspace(docs.sparkSession, "toxicity") as workspace:
             labelled = workspace.store(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
@@ -158,7 +158,7 @@ def _strongest_evidence(texts: DataFrame, counts: DataFrame, training: Training)
     suspects = F.broadcast(evidence.orderBy(F.desc("evidence"), "word").limit(training.max_suspects))
 
     words = texts.select("unit", "text", _distinct_words(F.col("text"))).join(suspects, "word")
-    return words.groupBy("unit").agg(F.max(F.struct("evidence", "word", "text")).alias("best")).select("best.word", "best.text")
+    return words.groupBy("unit").agg(F.max(F.struct("evidence", "word", "text")).alias("best")).select("best.*")
 
 
 def _fit(witnesses: Counter[str], common: list[str], confusable: list[str], training: Training) -> KernelMachine:

@@ -6,7 +6,8 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import scratch_folder
+from martwright.session import shared_folder
+from martwright.sources.filesystem import OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,17 +32,15 @@ class Workspace:
     """A new folder inside the shared folder, removed with its tables at the end of the ``with`` block."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = scratch_folder(spark, purpose)
+        self._folder = OwnFolder(spark, shared_folder(spark), f"{purpose}-")
         self._numbers = itertools.count()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a table of this workspace."""
-        return store(rows, f"{self._folder}/{next(self._numbers)}")
+        return store(rows, f"{self._folder.path}/{next(self._numbers)}")
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folder.remove()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import re
@@ -37,9 +38,13 @@ def windows(words: list[str], width: int) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
 
 
+@functools.cache
+def _library(tokenizer: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(tokenizer))
+
+
 def library_ids(tokenizer: str, texts: Iterable[str | None]) -> list[list[int]]:
-    library = Tokenizer.from_file(tokenizer_file(tokenizer))
-    return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    return [_library(tokenizer).encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def token_places(rows: list[tuple[int, str | None]]) -> list[tuple]:
@@ -119,6 +124,7 @@ class Katz:
         for history, counts in self.followers.items():
             self.seen[len(history)].update(counts.values())
         self.words = self.followers[()]
+        self._smoothed_total = self.words.total() + len(self.words) + 1
         self._normalized = {}
 
     @staticmethod
@@ -150,10 +156,10 @@ class Katz:
 
     def figures(self, text: str | None) -> tuple[int, int, float, float]:
         """Tokens, known tokens, the add-one score and the model's score."""
-        events, smoothed = self.events(text), self.words.total() + len(self.words) + 1
+        events = self.events(text)
         return (
             len(events),
             sum(word in self.words for _, word in events),
-            sum(math.log10((self.words[word] + 1) / smoothed) for _, word in events),
+            sum(math.log10((self.words[word] + 1) / self._smoothed_total) for _, word in events),
             sum(math.log10(self.probability((context,), word)) for context, word in events),
         )
