@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.masking import mask_after_initial, mask_digits, mask_email, pseudonym
 from martwright.functions.text import normalize_key
 from martwright.operators.access import Role, mask_columns, role_view
-from martwright.operators.joins import lookup_normalized
+from martwright.operators.joins import enrich, lookup_normalized
 from martwright.operators.rows import union_all
 from martwright.plans.users.erased import without_erased
 from martwright.plans.users.profiles import RECORD_ORDER, SIDE_FIELDS, api_users, side_records
