@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martwright.llm import queries
+from martwright import cli
+from martwright.llm import duckdb_sql, queries
+from martwright.llm.__main__ import JOBS
 from martwright.llm.tables import read_table
 from martwright.session import side_by_side
 from martwright.sources.literals import values
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, with_clashes, write_corpus
-from tests.support import executed_plan, rows_of, sample_data
+from tests.support import assert_matches_sql, executed_plan, rows_of, sample_data
 
 COLUMNS = {
     queries.token_shards: "doc_id start n_tokens ids_crc32 copy_no",
@@ -61,6 +63,18 @@ def test_rule_queries_run_no_python_and_pair_no_rows_blindly(spark, data_dir, qu
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop|Cartesian", executed_plan(query(spark, data_dir)))
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicate_groups])
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert assert_matches_sql(query(spark, data_dir), data_dir, getattr(duckdb_sql, query.__name__.upper())) > 0
+
+
+def test_the_command_line_runs_a_query_with_its_options(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    data_dir, output = write_corpus(tmp_path, documents=[(1, "one"), (2, "one two")]), str(tmp_path / "counts")
+    cli.main(["token_counts", "--data-dir", data_dir, "--limit", "1", "--output", output], JOBS)
+    assert rows_of(spark.read.parquet(output)) == [(1, 3, 1, False), (2, 7, 2, True)]
+
+
 def test_license_and_benchmark_digests_of_worked_examples(spark, tmp_path):
     docs = [(1, "CC BY-NC. All rights reserved; cc by"), (2, None), (3, "under the MIT License")]
     data_dir = write_corpus(tmp_path, documents=docs, benchmark=[(9, "by NC"), (10, "nc all")])
