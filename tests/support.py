@@ -42,10 +42,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
