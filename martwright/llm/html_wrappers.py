@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by wrapper induction.
 
 Every page of a host is aligned with one reference page. A place of the reference where most
-pages have the same text is template; the places that vary are slots. Menus and adverts can vary
-as well, so of the slots, those that their markup shows to be such are left out too.
+pages have the same text, or one of a few that take turns, is template; the places that vary are
+slots. Menus and adverts can vary freely as well, so slots whose markup shows them to be such are left out too.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections import Counter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import whole_text
@@ -24,15 +24,17 @@ from martwright.operators.joins import enrich
 from martwright.session import spool
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+# A text recurs at a place if this share of the host's pages, and two at least, have it there.
+_RECURRING_SHARE = 0.02
 
 
 def induce_wrappers(pages: DataFrame, min_share: float = 0.5) -> DataFrame:
     """A wrapper for each ``host`` that has a template: its ``reference`` tree and the ``constants`` in it.
 
     ``pages`` has a ``url`` and ``html``. The reference is the smallest page of the host's commonest
-    layout. A text is constant at a place if over ``min_share`` of the host's pages, and two at
-    least, have it there. Pages with the same article count as one, so copies make no template.
-    Pages without a host in their address take no part.
+    layout. The texts that recur at a place are its constants if together they stand on over
+    ``min_share`` of the host's pages. Pages with the same article count as one, so copies make
+    no template. Pages without a host in their address take no part.
     """
     with Workspace(pages.sparkSession, "wrappers") as workspace:
         hosted = pages.select(_host(), whole_text("html")).where("host IS NOT NULL")
@@ -49,8 +51,11 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.5) -> DataFrame:
         paired = enrich(trees, hosts, ["host"], "inner", probe=trees)
         sightings = map_batches(paired, _align, "host string, pages long, place int, digest long")
         counted = sightings.groupBy("host", "pages", "place", "digest").count()
-        constant = counted.where(F.col("count") > F.greatest(F.col("pages") * min_share, F.lit(1)))
-        constants = constant.groupBy("host").agg(F.collect_list(F.struct("place", "digest")).alias("constants"))
+        recurring = counted.where(F.col("count") >= F.greatest(F.col("pages") * _RECURRING_SHARE, F.lit(2)))
+        share = F.sum("count").over(Window.partitionBy("host", "place")) / F.col("pages")
+        constant = recurring.withColumn("share", share).where(F.col("share") > min_share)
+        listed = F.to_json(F.collect_list(F.array("place", "digest")))
+        constants = constant.groupBy("host").agg(listed.alias("constants"))
         return spool(hosts.join(constants, "host").drop("pages"))
 
 
@@ -74,6 +79,11 @@ def _host() -> Column:
 _load_tree = functools.lru_cache(maxsize=256)(json.loads)
 
 
+@functools.lru_cache(maxsize=256)
+def _load_constants(listed: str) -> set[tuple[int, int]]:
+    return set(map(tuple, json.loads(listed)))
+
+
 def _outline(batches: Batches) -> Batches:
     for batch in batches:
         articles, layouts, trees = [], [], []
@@ -104,7 +114,7 @@ def _extract(batches: Batches) -> Batches:
         for row in batch.select(["html", "reference", "constants"]).to_pylist():
             page, template = Page(row["html"]), set()
             if row["reference"]:
-                constants = {(constant["place"], constant["digest"]) for constant in row["constants"]}
+                constants = _load_constants(row["constants"])
                 for (_, place, _), (_, leaf, text_digest) in match_trees(_load_tree(row["reference"]), page.tree)[1]:
                     if (place, text_digest) in constants:
                         template.update(block for block in page.leaves[leaf] if not _is_article_prose(block))
@@ -162,9 +172,12 @@ def _around_content(page: Page) -> set[Element]:
 
 
 def _article(content: list[Block]) -> list[Block]:
-    """What tells a page from its copies: the blocks of the container that has the most text."""
+    """What tells a page from its copies: the headline, and the container whose text is most like prose.
+
+    Long blocks weigh more than their length, since a frame has much text too, but in short ones.
+    """
     sizes = Counter()
     for block in content:
-        sizes[block.parent.parent] += len(block.text)
+        sizes[block.parent.parent] += len(block.text) ** 2
     largest = max(sizes, key=sizes.get, default=None)
     return [block for block in content if block.parent.parent is largest or block.parent.tag == "h1"]

@@ -21,7 +21,6 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -212,9 +211,10 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 
 def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(address).scheme == "file":
-        return fs.LocalFileSystem(), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(address)
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)
 
 
 @contextlib.contextmanager

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import threading
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,9 @@ from martwright.sources.filesystem import OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+_settings_found = weakref.WeakKeyDictionary()
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back.
@@ -18,14 +25,23 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     The shuffle files behind it are freed at once. Left to garbage collection, those of several
     passes over a corpus would lie on the executors' disks at the same time.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so the last of several threads to leave restores what the first found."""
+    with _lock:
+        found = _settings_found.setdefault(spark, [])
+        found.append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _lock:
+            spark.conf.set(_FREE_SHUFFLES, found.pop())
 
 
 class Workspace:

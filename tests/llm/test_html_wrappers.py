@@ -59,6 +59,13 @@ def test_what_a_hosts_pages_share_is_template_and_what_varies_is_content(spark):
     assert texts[3] == "Site of sites\nOne story\nTell a friend\nFine print"
 
 
+def test_texts_that_take_turns_at_one_place_are_template(spark):
+    slogans = ["Buy hats", "Buy socks", "Buy boots"]
+    pages = [unmarked_page(f"The story number {n}", banner=f"<h4>{slogans[n % 3]}</h4>") for n in range(9)]
+    texts = extracted(spark, *[("http://a.test/", page) for page in pages])
+    assert texts == [f"The story number {n}" for n in range(9)]
+
+
 def test_copies_of_a_page_make_no_template_and_articles_keep_shared_lines(spark):
     copy = ("http://a.test/", "<div><p>The only story</div>")
     dated = ("http://a.test/", "<div><p>The only story</div><h6>Monday</h6>")
