@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.conditions import is_true
 from martwright.operators.joins import enrich
 from martwright.operators.rows import first_per_key, named, union_all
+from martwright.session import fits_broadcast
 
 
 def upsert(
@@ -47,12 +48,16 @@ def unseen_rows(
 ) -> DataFrame:
     """The rows to append so that the first write wins: the earliest of each key that the target lacks.
 
-    Leave out ``order_by`` if rows with one key are always copies.
+    Leave out ``order_by`` if rows with one key are always copies. For a small source, the
+    target's keys are first narrowed to its own, so that they need no shuffle.
     """
     earliest = first_per_key(source, keys, order_by) if order_by else source.dropDuplicates(list(keys))
     if target is None:
         return earliest
-    return earliest.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
+    stored, wanted = target.select(*keys), source.select(*keys)
+    if fits_broadcast(wanted) and not fits_broadcast(stored):
+        stored = stored.join(wanted, list(keys), "left_semi")
+    return earliest.join(stored, list(keys), "left_anti").select(*source.columns)
 
 
 def merge(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,16 +7,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.changes import unseen_rows
 from martwright.operators.joins import enrich, with_match, without_match
 from martwright.operators.rows import latest_per_key
+from martwright.plans.orders.deletions import orders_deletion_sync
+from martwright.plans.orders.duckdb_sql import ORDERS_DELETION_SYNC
 from martwright.plans.retail import kpis, reports
-from martwright.plans.retail.duckdb_sql import SALES_DETAIL_REPORT
+from martwright.plans.retail.duckdb_sql import RETAIL_QUARANTINE, SALES_DETAIL_REPORT, STAR_FROM_NORMALIZED
+from martwright.plans.retail.normalized import star_from_normalized
+from martwright.plans.retail.quality import retail_quarantine
 from martwright.plans.trips import analytics, layouts, medallion
 from martwright.plans.trips.model import read_trips
 from martwright.plans.uploads.csv_orders import csv_schema_inference
-from martwright.plans.users.addresses import posts_with_address_at_time
+from martwright.plans.users.addresses import posts_with_address_at_time, user_address_snapshot
+from martwright.plans.users.duckdb_sql import USER_ADDRESS_SNAPSHOT, USER_ERASURE
+from martwright.plans.users.erasure import user_erasure
 from martwright.plans.users.quality import orphan_posts
-from tests.support import assert_matches_sql, executed_plan, rows_of, sample_data, settings
+from tests.support import assert_matches_sql, counted_work, executed_plan, rows_of, sample_data, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -106,3 +113,25 @@ def test_all_levels_of_a_cube_share_three_sorts(spark, messy_data):
 )
 def test_no_python_per_row_and_no_pairing_of_all_rows(spark, messy_data, tiny_pieces, job):
     assert not re.search("EvalPython|InArrow|InPandas|NestedLoop|Cartesian", executed_plan(job(spark, messy_data)))
+
+
+def test_a_small_batch_finds_its_unseen_rows_without_shuffling_the_stored_keys(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), counted_work(spark) as work:
+        assert rows_of(unseen_rows(spark.range(50_000), spark.range(49_999, 50_001), ["id"])) == [(50_000,)]
+    assert work["shuffled"] < 10
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (retail_quarantine, RETAIL_QUARANTINE),
+        (star_from_normalized, STAR_FROM_NORMALIZED),
+        (user_address_snapshot, USER_ADDRESS_SNAPSHOT),
+        (orders_deletion_sync, ORDERS_DELETION_SYNC),
+        (user_erasure, USER_ERASURE),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_the_plans_for_large_tables_give_the_same_rows(spark, messy_data, job, sql):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(job(spark, messy_data), messy_data, sql)
