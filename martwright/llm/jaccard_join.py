@@ -12,6 +12,7 @@ linked with nothing, not even with its copies.
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -175,7 +176,8 @@ class JaccardJoin:
         room = F.least("holder.room", "partner.room")
         possible = meetings.where(self._is_enough(room, F.col("holder.size"), F.col("partner.size")))
         counted = possible.groupBy(node.alias("node"), other.alias("other")).agg(
-            F.count("*").alias("shared"), F.min(F.least("holder.matches", "partner.matches")).alias("required")
+            F.sum(F.least("holder.weight", "partner.weight")).alias("shared"),
+            F.min(F.least("holder.matches", "partner.matches")).alias("required"),
         )
         return counted.where("shared >= required").drop("required")
 
@@ -185,8 +187,10 @@ class JaccardJoin:
             own = sets.select("node", "size", "tokens").toDF(end, f"{end}_size", f"{end}_tokens")
             pairs = enrich(pairs, own, [end], probe=candidates)
         overlap, size, other_size = F.col("overlap"), F.col("node_size"), F.col("other_size")
+        common = F.map_zip_with("node_tokens", "other_tokens", lambda _, own, other: F.when(own == other, own))
+        total = F.aggregate(F.array_compact(F.map_values(common)), F.lit(0).cast("long"), operator.add)
         # Exploding keeps the filter from computing the intersection a second time.
-        measured = pairs.withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("node_tokens", "other_tokens")))))
+        measured = pairs.withColumn("overlap", F.explode(F.array(total)))
         similarity = overlap / (size + other_size - overlap)
         return measured.where(self._is_enough(overlap, size, other_size)).select(
             "node", "other", similarity.alias("similarity")
@@ -200,12 +204,6 @@ def _with_components(rows: DataFrame, labels: DataFrame | None, probe: DataFrame
 
 
 def _postings(sets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Each prefix ``token`` with its ``holder``.
-
-    The holder's ``room`` bounds its overlap with any set for which this is one of the first common tokens.
-    """
-    prefix = F.slice("tokens", 1, F.col("prefix").cast("int")).alias("prefix")
-    prefixes = _with_components(sets.select("node", "size", "matches", F.size("tokens").alias("shared"), prefix), labels)
-    room = F.col("shared") - F.greatest(F.col("position") - F.col("matches") + 1, F.lit(0))
-    holder = F.struct("node", "component", "size", "matches", room.alias("room")).alias("holder")
-    return prefixes.select("*", F.posexplode_outer("prefix").alias("position", "token")).select("token", holder)
+    """Each prefix ``token`` with its ``holder``."""
+    prefixes = _with_components(sets.drop("tokens"), labels).select("*", F.inline("prefix"))
+    return prefixes.select("token", F.struct("node", "component", "size", "matches", "weight", "room").alias("holder"))

@@ -1,8 +1,11 @@
-"""The shingle sets of a corpus, ordered from rare to frequent, each with a prefix of its own length."""
+"""The shingle sets of a corpus, ordered from rare to frequent, each with a prefix of its own length.
+
+Shingles that stand in exactly the same sets always match together. They are therefore one
+token, whose weight is their number: all that two near copies have in common is a few tokens.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -30,6 +33,10 @@ _MAX_MATCHES = 8
 # The cost of verifying one shingle, against that of pairing two holders of a prefix token.
 _VERIFY_COST = 0.05
 
+_SETS = """
+    node long, size long, matches long, prefix array<struct<token: long, weight: long, room: long>>,
+    tokens map<long, long>"""
+
 
 @dataclass(frozen=True)
 class ShingleIndex:
@@ -37,8 +44,9 @@ class ShingleIndex:
 
     ``members`` has each row's ``row_key``, the ``size`` of its set and its ``node``, null for an empty set.
     ``sets`` has the nodes that share enough shingles with others to have a link: ``node``, ``size``,
-    the shared shingles as ``tokens`` from rare to frequent, how many of those are the ``prefix``,
-    and how many ``matches`` a partner must have in it.
+    the weights of their shared ``tokens``, their ``prefix``, and how many ``matches`` a partner must
+    have in it. A prefix token comes with its ``weight`` inside the prefix and with ``room``, which
+    bounds the overlap with any set for which it holds one of the first common shingles.
     """
 
     members: DataFrame
@@ -61,8 +69,7 @@ def build_index(
 
     by_shingle = map_batches(texts.select("text"), partial(_deal_shingles, width, salted, sharding), BLOCKS)
     by_node = sharding.apply(by_shingle, partial(_count_holders, salted, sharding), BLOCKS)
-    schema = "node long, size long, matches long, prefix long, tokens array<long>"
-    sets = sharding.apply(by_node, partial(_order_sets, threshold), schema)
+    sets = sharding.apply(by_node, partial(_order_sets, threshold), _SETS)
     return ShingleIndex(surveyed.drop("crowded"), workspace.store(sets))
 
 
@@ -133,43 +140,53 @@ def _deal_shingles(width: int, salted: Broadcast[pd.Series], sharding: Sharding,
 def _count_holders(
     salted: Broadcast[pd.Series], sharding: Sharding, shard: int, keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray
 ) -> pa.RecordBatch:
-    """Tell each node the shingles it shares with others, as short tokens with their numbers of holders."""
+    """Tell each node the tokens it shares with others, with their numbers of holders and their weights here."""
     order = np.argsort(keys)
     firsts, lengths = runs(keys[order])
     order = order[np.repeat((lengths > 1) | (keys[order[firsts]] < 0), lengths)]
     order = order[np.lexsort((nodes[order], keys[order]))]
     order = order[runs(keys[order], nodes[order])[0]]
+    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
 
-    firsts, lengths = runs(keys[order])
-    tokens, holders = shard << 32 | np.arange(len(firsts)), lengths.copy()
-    salted_keys = keys[order[firsts]][keys[order[firsts]] < 0]
-    tokens[: len(salted_keys)], holders[: len(salted_keys)] = salted_keys, salted.value.to_numpy()[-1 - salted_keys]
-    tokens, holders = np.repeat(tokens, lengths), np.repeat(holders, lengths)
+    firsts, lengths = runs(keys)
+    tokens, holders = np.repeat(np.add.reduceat(nodes, firsts), lengths), np.repeat(lengths, lengths)
+    is_salted = keys < 0
+    tokens[is_salted], holders[is_salted] = keys[is_salted], salted.value.to_numpy()[-1 - keys[is_salted]]
 
     shared = np.flatnonzero(holders > 1)
-    shared = shared[np.argsort(nodes[order[shared]], kind="stable")]
-    nodes, sizes = nodes[order[shared]], sizes[order[shared]]
-    return sharding.deal(nodes % sharding.count, nodes, sizes, holders[shared], tokens[shared])
+    shared = shared[np.lexsort((tokens[shared], nodes[shared]))]
+    firsts, weights = runs(nodes[shared], tokens[shared])
+    nodes, sizes, holders, tokens = (column[shared[firsts]] for column in (nodes, sizes, holders, tokens))
+    return sharding.deal(nodes % sharding.count, nodes, sizes, holders, tokens, weights)
 
 
-def _order_sets(
-    threshold: Fraction, shard: int, nodes: np.ndarray, sizes: np.ndarray, holders: np.ndarray, tokens: np.ndarray
-) -> pa.RecordBatch:
+def _order_sets(threshold: Fraction, shard: int, *entries: np.ndarray) -> pa.RecordBatch:
     """Shingles that no other set has would come first and match nothing, so they only use up prefix."""
+    nodes, sizes, holders, tokens, weights = entries
     order = np.lexsort((tokens, holders, nodes))
-    nodes, sizes, holders, tokens = nodes[order], sizes[order], holders[order], tokens[order]
-    firsts, shared = runs(nodes)
-    can_link = shared * threshold.denominator >= sizes[firsts] * threshold.numerator
-    matches, prefixes = [], []
-    for first, count in zip(firsts[can_link], shared[can_link]):
-        base_prefix = count - math.ceil(threshold * int(sizes[first])) + 1
-        matches.append(choose_matches(holders[first : first + count], base_prefix, sizes[first]))
-        prefixes.append(base_prefix + matches[-1] - 1)
+    distinct, _ = runs(nodes[order], tokens[order])
+    weights = np.add.reduceat(weights[order], distinct)
+    nodes, sizes, holders, tokens = (column[order[distinct]] for column in (nodes, sizes, holders, tokens))
+
+    firsts, counts = runs(nodes)
+    shared = np.add.reduceat(weights, firsts)
+    least_overlaps = -(-sizes[firsts] * threshold.numerator // threshold.denominator)
+    base_prefixes = shared - least_overlaps + 1
+    can_link, matches = base_prefixes > 0, np.ones(len(firsts), np.int64)
+    for index in np.flatnonzero(can_link):
+        own = slice(firsts[index], firsts[index] + counts[index])
+        matches[index] = choose_matches(np.repeat(holders[own], weights[own]), base_prefixes[index], sizes[own.start])
+
+    owners = np.repeat(np.arange(len(firsts)), counts)
+    positions = np.cumsum(weights) - weights - (np.cumsum(shared) - shared)[owners]
+    inside = np.minimum(weights, (base_prefixes + matches - 1)[owners] - positions)
+    rooms = shared[owners] - np.maximum(positions - matches[owners] + 1, 0)
+    prefixes = pa.StructArray.from_arrays([tokens, inside, rooms], ["token", "weight", "room"]).filter(inside > 0)
     columns = {
-        "node": nodes[firsts[can_link]],
-        "size": sizes[firsts[can_link]],
-        "matches": np.array(matches, np.int64),
-        "prefix": np.array(prefixes, np.int64),
-        "tokens": lists_of(tokens[np.repeat(can_link, shared)], shared[can_link]),
+        "node": nodes[firsts],
+        "size": sizes[firsts],
+        "matches": matches,
+        "prefix": lists_of(prefixes, np.bincount(owners[inside > 0], minlength=len(firsts))),
+        "tokens": pa.MapArray.from_arrays(np.append(firsts, len(tokens)).astype(np.int32), tokens, weights),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns).filter(can_link)
