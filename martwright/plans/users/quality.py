@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.operators.joins import without_match
+from martwright.plans.users.erased import without_erased
 from martwright.plans.users.staging import first_posts, flatten_users, latest_users, read_feed, read_payloads
 from martwright.session import materialize, side_by_side
 from martwright.warehouse import Warehouse
@@ -44,6 +45,7 @@ def mart_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
     The offenders are kept in ``reports.user_mart_tests_failed_rows``.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     payloads, feed = read_payloads(spark, data_dir), read_feed(spark, data_dir)
     users, posts = side_by_side(
         spark,
@@ -56,7 +58,8 @@ def mart_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         "users": users,
         "posts": posts,
     }
-    return Warehouse(spark, warehouse_dir).run_checks("user_mart_tests", SOURCE_CHECKS + MODEL_CHECKS, tables)
+    tables |= {name: without_erased(warehouse, rows) for name, rows in tables.items() if "user_id" in rows.columns}
+    return warehouse.run_checks("user_mart_tests", SOURCE_CHECKS + MODEL_CHECKS, tables)
 
 
 def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ def stand_in_session(master, shared_folder=None):
     spark.conf.get.return_value = shared_folder
     spark.sparkContext.master = master
     spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.getLocalProperty.return_value = None
     return spark
 
 
@@ -47,3 +50,13 @@ def test_a_failing_task_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         session.side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_job_that_leaves_no_scratch_removes_what_its_threads_stored_and_nothing_else(spark):
+    outside = session.spool(spark.range(1))
+    with session.leaving_no_scratch(spark):
+        (inside,) = session.side_by_side(spark, lambda: session.materialize(spark.range(1)))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert rows_of(outside) == rows_of(session.spool(outside)) == [(0,)]
