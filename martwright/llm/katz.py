@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +44,7 @@ _END = -1
 # Logarithms are summed as whole multiples of this, so that the order of addition changes no score.
 _LOG_UNIT = 2.0**-32
 _PAIRS, _CONTEXTS, _QUESTIONS = range(3)
+_SUMS = ("tokens", "known", "log_counts", "log_probability")
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ class _Vocabulary:
 
     def spread(self, contexts: np.ndarray) -> np.ndarray:
         """Over how many shards each context's pairs lie, so that it fills a quarter of a shard at most."""
-        widths = np.minimum(4 * self.shards * self.common.to_numpy()[: 4 * self.shards] // max(self.tokens, 1) + 1, self.shards)
+        shares = self.common.to_numpy()[: 4 * self.shards] / max(self.tokens, 1)
+        widths = np.minimum(np.ceil(4 * self.shards * shares).astype(np.int64), self.shards)
         return np.append(widths, 1)[np.where((contexts >= 0) & (contexts < len(widths)), contexts, -1)]
 
     def shard(self, contexts: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -109,7 +111,8 @@ class KatzModel:
         store(sharding.apply(dealt, _merge_pairs, f"{BLOCKS}, tokens long, seen array<long>"), f"{path}/pairs")
         with Workspace(spark, "katz") as workspace:
             contexts = model._normalized_contexts(workspace)
-            store(sharding.route(map_batches(contexts, partial(_deal_contexts, model.vocabulary), BLOCKS)), f"{path}/contexts")
+            dealt = map_batches(contexts, partial(_deal_contexts, model.vocabulary), BLOCKS)
+            store(sharding.route(dealt), f"{path}/contexts")
         Folder(spark, path).create_text("model.json", json.dumps(settings))
         return model
 
@@ -133,7 +136,7 @@ class KatzModel:
         """
         known = self.vocabulary.value
         with Workspace(self.spark, "katz") as workspace:
-            sums = [F.sum(name).alias(name) for name in ("tokens", "known", "log_counts", "log_probability")]
+            sums = [F.sum(name).alias(name) for name in _SUMS]
             answers = workspace.store(self._ask_shards(docs).groupBy("doc_id", "word").agg(*sums))
 
             # What backed off to a rare word goes one table further.
@@ -180,10 +183,11 @@ class KatzModel:
     def _ask_shards(self, docs: DataFrame) -> DataFrame:
         """Send each text's pairs to their shards, where they stream past the shard's tables.
 
-        A shard that a very common pair makes busy is copied into several lanes.
+        A shard that a very common pair makes busy is copied into several lanes. A text has an
+        answer from nearly every shard, so the answers too return in blocks.
         """
         shards = self.vocabulary.value.shards
-        fair_share = 2 * self.train_tokens / min(shards, shuffle_partitions(self.spark))
+        fair_share = 2 * self.train_tokens / shuffle_partitions(self.spark)
         loads = self._table("pairs").select("shard", F.ceil(F.col("tokens") / fair_share).alias("lanes"))
         lanes = dict(loads.where("lanes > 1").collect())
         sharding = Sharding(shards * max(lanes.values(), default=1))
@@ -196,9 +200,11 @@ class KatzModel:
         for kind, name in ((_PAIRS, "pairs"), (_CONTEXTS, "contexts")):
             rows = rows.union(self._table(name).select(F.explode(copies), "block", F.lit(kind)))
 
-        schema = "doc_id long, word long, tokens long, known long, log_counts long, log_probability long"
         in_order = rows.repartition("shard").sortWithinPartitions("shard", "kind")
-        return map_batches(in_order, partial(_answer, self.vocabulary, self._pair_discounts()), schema)
+        by_document = Sharding(min(shards, shuffle_partitions(self.spark)))
+        answers = map_batches(in_order, partial(_answer, self.vocabulary, self._pair_discounts(), by_document), BLOCKS)
+        gathered = by_document.route(answers).hint("rebalance", "shard").sortWithinPartitions("shard")
+        return map_batches(gathered, _add_up_answers, ", ".join(f"{name} long" for name in ("doc_id", "word", *_SUMS)))
 
 
 def _broadcast_vocabulary(words: DataFrame, shards: int, max_common_words: int) -> Broadcast[_Vocabulary]:
@@ -307,7 +313,9 @@ def _log_units(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64)
 
 
-def _answer(vocabulary: Broadcast[_Vocabulary], discounts: Discounts, batches: Batches) -> Batches:
+def _answer(
+    vocabulary: Broadcast[_Vocabulary], discounts: Discounts, by_document: Sharding, batches: Batches
+) -> Batches:
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, own_rows in itertools.groupby(rows, lambda row: row["shard"]):
         tables = {_PAIRS: [np.empty(0, np.int64)] * 3, _CONTEXTS: [np.empty(0, np.int64)] * 4}
@@ -317,8 +325,16 @@ def _answer(vocabulary: Broadcast[_Vocabulary], discounts: Discounts, batches: B
                 tables[kind] = unpack(blocks)
                 continue
             shard = _Shard(vocabulary.value, discounts, tables.pop(_PAIRS), tables.pop(_CONTEXTS))
-            for some in itertools.batched(blocks, min(vocabulary.value.shards, 32)):
-                yield from shard.answer(*unpack(some))
+            for some in itertools.batched(blocks, min(vocabulary.value.shards, 128)):
+                doc_ids, *answers = shard.answer(*unpack(some))
+                yield by_document.deal(mix(doc_ids) % by_document.count, doc_ids, *answers)
+
+
+def _add_up_answers(batches: Batches) -> Batches:
+    for batch in batches:
+        doc_ids, words, *measures = unpack(batch["block"].to_pylist())
+        doc_ids, words, *sums = _summed((doc_ids, words), _pair_order(doc_ids, words), *measures)
+        yield pa.record_batch({"doc_id": doc_ids, "word": pa.array(words, mask=words == 0), **dict(zip(_SUMS, sums))})
 
 
 class _Shard:
@@ -333,8 +349,8 @@ class _Shard:
         self._contexts = pd.Index(contexts[0])
         self._counts, self._totals, self._log_backoffs = map(np.append, contexts[1:], (0, 1, 0))
 
-    def answer(self, doc_ids: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Sums per document, then a row for each token that backs off to a rare word.
+    def answer(self, doc_ids: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+        """The id, a word and the sums: per document with word 0, then for each token that backs off to a rare word.
 
         Every token of a text is also the context of one, so the contexts' counts are the tokens' counts.
         """
@@ -345,14 +361,9 @@ class _Shard:
         probabilities[to_common] = self._known.common_probabilities(words[to_common])
         probabilities[to_rare] = 1
 
-        measures = {
-            "tokens": np.ones_like(words),
-            "known": np.sign(self._counts[at]),
-            "log_counts": _log_units(self._counts[at] + 1),
-            "log_probability": _log_units(probabilities) + backs_off * self._log_backoffs[at],
-        }
-        firsts, _ = runs(doc_ids)
-        sums = {name: np.add.reduceat(values, firsts) for name, values in measures.items()}
-        yield pa.record_batch({"doc_id": doc_ids[firsts], "word": pa.nulls(len(firsts), pa.int64()), **sums})
-        pending = {name: np.full(to_rare.sum(), int(name == "tokens")) for name in measures}
-        yield pa.record_batch({"doc_id": doc_ids[to_rare], "word": words[to_rare], **pending})
+        log_probabilities = _log_units(probabilities) + backs_off * self._log_backoffs[at]
+        measures = np.sign(self._counts[at]), _log_units(self._counts[at] + 1), log_probabilities
+        firsts, tokens = runs(doc_ids)
+        settled = [doc_ids[firsts], np.zeros_like(firsts), tokens, *np.add.reduceat(measures, firsts, axis=1)]
+        pending = np.broadcast_arrays(doc_ids[to_rare], words[to_rare], 1, 0, 0, 0)
+        return [np.concatenate(parts) for parts in zip(settled, pending)]
