@@ -73,16 +73,19 @@ def build_index(
     return ShingleIndex(surveyed.drop("crowded"), workspace.store(sets))
 
 
-def choose_matches(holders: np.ndarray, base_prefix: int, size: int) -> int:
-    """How many prefix tokens a set asks of its partners (Wang, Li and Feng, "Can we beat the prefix filtering?").
+def choose_matches(holders: np.ndarray, weights: np.ndarray, base_prefix: int, size: int) -> int:
+    """How many prefix shingles a set asks of its partners (Wang, Li and Feng, "Can we beat the prefix filtering?").
 
-    ``holders`` counts the sets with each of its tokens. Asking for m matches lengthens the prefix
-    by m - 1 tokens, whose other holders must all be paired with the set. In return, at most an
-    m-th of those pairings can end as a candidate that has to be verified.
+    Asking for m matches lengthens the prefix by m - 1 shingles, whose other ``holders`` must all
+    be paired with the set. In return fewer candidates are left to verify: by estimate, those that
+    share a token of weight m, or else those that are among the holders of all the last m shingles.
     """
-    pairings = np.cumsum(holders[: base_prefix + _MAX_MATCHES - 1] - 1)[base_prefix - 1 :]
-    candidates = pairings / np.arange(1, len(pairings) + 1)
-    return 1 + int(np.argmin(pairings + candidates * 2 * size * _VERIFY_COST))
+    pairings = np.repeat(holders - 1, weights)[: base_prefix + _MAX_MATCHES - 1]
+    matches = np.arange(1, len(pairings) - base_prefix + 2)
+    in_base_prefix = np.cumsum(weights) - weights < base_prefix
+    by_one_token = (weights >= matches[:, None]) @ ((holders - 1) * in_base_prefix)
+    candidates = np.maximum(by_one_token, pairings[base_prefix - 1])
+    return int(matches[np.argmin(np.cumsum(pairings)[base_prefix - 1 :] + candidates * 2 * size * _VERIFY_COST)])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +178,7 @@ def _order_sets(threshold: Fraction, shard: int, *entries: np.ndarray) -> pa.Rec
     can_link, matches = base_prefixes > 0, np.ones(len(firsts), np.int64)
     for index in np.flatnonzero(can_link):
         own = slice(firsts[index], firsts[index] + counts[index])
-        matches[index] = choose_matches(np.repeat(holders[own], weights[own]), base_prefixes[index], sizes[own.start])
+        matches[index] = choose_matches(holders[own], weights[own], base_prefixes[index], sizes[own.start])
 
     owners = np.repeat(np.arange(len(firsts)), counts)
     positions = np.cumsum(weights) - weights - (np.cumsum(shared) - shared)[owners]

@@ -78,12 +78,14 @@ def test_a_mass_of_near_copies_takes_a_linear_number_of_comparisons(spark, monke
 
 
 def test_a_prefix_grows_only_while_the_next_tokens_are_cheap():
-    def matches(holders):
-        return choose_matches(np.array(holders), base_prefix=3, size=200)
-
-    assert matches([3] * 3 + [9000] * 50) == 1
-    assert matches([3] * 6 + [9000] * 50) == 4
-    assert matches([3] * 4) == 2
+    def matches(*tokens):
+        holders, weights = np.array(tokens).T
+        return choose_matches(holders, weights, base_prefix=9, size=200)
+
+    assert matches((3, 3), (3, 3), (3, 3), (9000, 50)) == 1
+    assert matches((3, 3), (3, 3), (3, 3), (4, 50)) == 4
+    assert matches((3, 3), (3, 1), (3, 1), (3, 4), (4, 1)) == 2
+    assert matches((3, 150)) == 1
 
 
 def test_a_threshold_of_zero_is_refused():
