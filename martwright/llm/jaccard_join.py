@@ -185,7 +185,7 @@ class JaccardJoin:
         pairs = candidates
         for end in ("node", "other"):
             own = sets.select("node", "size", "tokens").toDF(end, f"{end}_size", f"{end}_tokens")
-            pairs = enrich(pairs, own, [end], probe=candidates)
+            pairs = enrich(pairs, own, [end], "inner", probe=candidates)
         overlap, size, other_size = F.col("overlap"), F.col("node_size"), F.col("other_size")
         common = F.map_zip_with("node_tokens", "other_tokens", lambda _, own, other: F.when(own == other, own))
         total = F.aggregate(F.array_compact(F.map_values(common)), F.lit(0).cast("long"), operator.add)

@@ -23,11 +23,12 @@ from martwright.llm.columns import row_key, whole_text
 from martwright.llm.tasks import Batches, map_batches, schema_of, text_slices
 from martwright.llm.workspace import Workspace
 
-# Shingles that so many texts of one batch share are counted ahead, and the most frequent are salted.
+# Shingles that so many texts of one batch share are counted ahead, and salted if they fill this share of a shard.
 _CROWD = 3
+_SALTED_SHARE = 0.001
 _MAX_SALTED = 1 << 16
-# The shard tells part of a shingle's hash, and these bits tell it from the others of its shard.
-_KEY_SHIFT = 16
+# These bits tell a shingle from the others of its shard, and a token from the others of two sets.
+_SHORT_HASH = (1 << 48) - 1
 
 _MAX_MATCHES = 8
 # The cost of verifying one shingle, against that of pairing two holders of a prefix token.
@@ -56,20 +57,24 @@ class ShingleIndex:
 def build_index(
     docs: DataFrame, width: int, threshold: Fraction, shard_entries: int, workspace: Workspace
 ) -> ShingleIndex:
-    """Count in how many distinct sets of the corpus each shingle stands, and order every set by that."""
+    """Count in how many texts of the corpus each shingle stands, and order every set by that."""
     spark = docs.sparkSession
     texts = docs.select(row_key(), whole_text())
     schema = f"{schema_of(texts, 'row_key')}, node long, size long, crowded array<struct<shingle: long, texts: long>>"
     surveyed = workspace.store(map_batches(texts, partial(_survey, width), schema))
 
+    entries = surveyed.agg(F.sum("size")).first()[0] or 0
+    sharding = Sharding.for_entries(spark, entries, shard_entries)
     crowded = surveyed.select(F.inline("crowded")).groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    frequent = crowded.orderBy(F.desc("texts"), "shingle").limit(_MAX_SALTED).toArrow()
+    heavy = crowded.where(F.col("texts") > _SALTED_SHARE * entries / sharding.count)
+    frequent = heavy.orderBy(F.desc("texts"), "shingle").limit(_MAX_SALTED).toArrow()
     salted = spark.sparkContext.broadcast(pd.Series(frequent["texts"].to_numpy(), frequent["shingle"].to_numpy()))
-    sharding = Sharding.for_entries(spark, surveyed.agg(F.sum("size")).first()[0] or 0, shard_entries)
 
-    by_shingle = map_batches(texts.select("text"), partial(_deal_shingles, width, salted, sharding), BLOCKS)
-    by_node = sharding.apply(by_shingle, partial(_count_holders, salted, sharding), BLOCKS)
-    sets = sharding.apply(by_node, partial(_order_sets, threshold), _SETS)
+    # Row numbers pack far tighter than nodes. Sorted, a repeated task gives each text the number it had.
+    numbered = texts.sortWithinPartitions("text").select(F.monotonically_increasing_id().alias("row"), "text")
+    by_shingle = map_batches(numbered, partial(_deal_shingles, width, salted, sharding), BLOCKS)
+    by_row = sharding.apply(by_shingle, partial(_count_holders, salted, sharding), BLOCKS)
+    sets = sharding.apply(by_row, partial(_order_sets, threshold), _SETS)
     return ShingleIndex(surveyed.drop("crowded"), workspace.store(sets))
 
 
@@ -129,48 +134,69 @@ def _survey(width: int, batches: Batches) -> Batches:
 
 
 def _deal_shingles(width: int, salted: Broadcast[pd.Series], sharding: Sharding, batches: Batches) -> Batches:
-    """Send each shingle's holders to its shard. A salted one goes by holder, under a negative key."""
+    """Entries of a key, a row and a size.
+
+    Each shingle goes to its shard with size 0; a salted one goes by row, under a negative key.
+    Each row also introduces itself once, with its node as the key and the size of its set.
+    """
     for batch in text_slices(batches):
         shingles, sizes, nodes = _shingle_sets(batch["text"], width)
-        is_first = ~pd.Index(nodes).duplicated()
-        shingles, sizes, nodes = shingles[np.repeat(is_first, sizes)], sizes[is_first], nodes[is_first]
-        nodes, sizes = np.repeat(nodes, sizes), np.repeat(sizes, sizes)
-        ranks = salted.value.index.get_indexer(shingles)
-        keys = np.where(ranks < 0, (shingles.view(np.uint64) >> np.uint64(_KEY_SHIFT)).view(np.int64), -1 - ranks)
-        yield sharding.deal(np.where(ranks < 0, shingles, nodes) % sharding.count, keys, nodes, sizes)
+        is_first = ~pd.Index(nodes).duplicated() & (sizes > 0)
+        shingles = shingles[np.repeat(is_first, sizes)]
+        rows, sizes, nodes = batch["row"].to_numpy()[is_first], sizes[is_first], nodes[is_first]
+
+        holders, ranks = np.repeat(rows, sizes), salted.value.index.get_indexer(shingles)
+        spread = np.where(ranks < 0, shingles, np.repeat(nodes, sizes))
+        keys = np.where(ranks < 0, shingles >> 16 & _SHORT_HASH, -1 - ranks)
+        entries = zip((spread, keys, holders, np.zeros_like(keys)), (nodes, nodes, rows, sizes))
+        spread, *columns = map(np.concatenate, entries)
+        yield sharding.deal(spread % sharding.count, *columns)
 
 
 def _count_holders(
-    salted: Broadcast[pd.Series], sharding: Sharding, shard: int, keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray
+    salted: Broadcast[pd.Series], sharding: Sharding, shard: int, keys: np.ndarray, rows: np.ndarray, sizes: np.ndarray
 ) -> pa.RecordBatch:
-    """Tell each node the tokens it shares with others, with their numbers of holders and their weights here."""
+    """Entries of a row, a number of holders, a token and a weight, for each token that a row shares with others.
+
+    The first row of each node also gets its introduction back, as a token without holders.
+    """
+    introduced = np.flatnonzero(sizes)
+    introduced = introduced[np.lexsort((rows[introduced], keys[introduced]))]
+    chosen = introduced[runs(keys[introduced])[0]]
+    introductions = rows[chosen], np.zeros_like(chosen), keys[chosen], sizes[chosen]
+
+    keys, rows = keys[sizes == 0], rows[sizes == 0]
     order = np.argsort(keys)
     firsts, lengths = runs(keys[order])
     order = order[np.repeat((lengths > 1) | (keys[order[firsts]] < 0), lengths)]
-    order = order[np.lexsort((nodes[order], keys[order]))]
-    order = order[runs(keys[order], nodes[order])[0]]
-    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+    keys, rows = keys[order], rows[order]
 
     firsts, lengths = runs(keys)
-    tokens, holders = np.repeat(np.add.reduceat(nodes, firsts), lengths), np.repeat(lengths, lengths)
+    tokens, holders = np.repeat(np.add.reduceat(mix(rows), firsts) & _SHORT_HASH, lengths), np.repeat(lengths, lengths)
     is_salted = keys < 0
     tokens[is_salted], holders[is_salted] = keys[is_salted], salted.value.to_numpy()[-1 - keys[is_salted]]
 
-    shared = np.flatnonzero(holders > 1)
-    shared = shared[np.lexsort((tokens[shared], nodes[shared]))]
-    firsts, weights = runs(nodes[shared], tokens[shared])
-    nodes, sizes, holders, tokens = (column[shared[firsts]] for column in (nodes, sizes, holders, tokens))
-    return sharding.deal(nodes % sharding.count, nodes, sizes, holders, tokens, weights)
+    order = np.lexsort((tokens, rows))
+    firsts, weights = runs(rows[order], tokens[order])
+    shared = *(column[order[firsts]] for column in (rows, holders, tokens)), weights
+    rows, *columns = map(np.concatenate, zip(shared, introductions))
+    return sharding.deal(mix(rows) % sharding.count, rows, *columns)
 
 
-def _order_sets(threshold: Fraction, shard: int, *entries: np.ndarray) -> pa.RecordBatch:
-    """Shingles that no other set has would come first and match nothing, so they only use up prefix."""
-    nodes, sizes, holders, tokens, weights = entries
-    order = np.lexsort((tokens, holders, nodes))
-    distinct, _ = runs(nodes[order], tokens[order])
+def _tokens_by_node(rows: np.ndarray, holders: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """Node, size, holders, token and whole weight for the introduced rows, each from its rarest token on."""
+    order = np.lexsort((tokens, holders, rows))
+    distinct, _ = runs(rows[order], tokens[order])
     weights = np.add.reduceat(weights[order], distinct)
-    nodes, sizes, holders, tokens = (column[order[distinct]] for column in (nodes, sizes, holders, tokens))
+    rows, holders, tokens = (column[order[distinct]] for column in (rows, holders, tokens))
+    leading = np.repeat(*runs(rows))
+    kept = (holders[leading] == 0) & (holders > 0)
+    return [column[kept] for column in (tokens[leading], weights[leading], holders, tokens, weights)]
 
+
+def _order_sets(threshold: Fraction, shard: int, *entries: np.ndarray) -> pa.RecordBatch:
+    """Shingles that no other text has would come first and match nothing, so they only use up prefix."""
+    nodes, sizes, holders, tokens, weights = _tokens_by_node(*entries)
     firsts, counts = runs(nodes)
     shared = np.add.reduceat(weights, firsts)
     least_overlaps = -(-sizes[firsts] * threshold.numerator // threshold.denominator)
