@@ -150,24 +150,24 @@ def digest(blocks: list[Block]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(block.text for block in blocks).encode()) >> 1
 
 
-def match_trees(reference: Tree, tree: Tree) -> tuple[int, list[tuple[Tree, Tree]]]:
+def match_trees(exemplar: Tree, tree: Tree) -> tuple[int, list[tuple[Tree, Tree]]]:
     """Simple tree matching (Yang, 1991): the weight of the best order-keeping match, and its pairs of leaves.
 
     Nodes match if their parents match and their labels agree. Leaves weigh more if their texts agree too.
     """
-    if reference[0] != tree[0]:
+    if exemplar[0] != tree[0]:
         return 0, []
     if tree[0] == "#text":
-        return 3 if reference[2] == tree[2] else 1, [(reference, tree)]
+        return 3 if exemplar[2] == tree[2] else 1, [(exemplar, tree)]
 
     # Each cell holds a weight and the chain of child matches that gives it.
     above = [(0, None)] * (len(tree[1]) + 1)
-    for reference_child in reference[1]:
+    for exemplar_child in exemplar[1]:
         row = [(0, None)]
         for index, child in enumerate(tree[1]):
             best = row[-1] if row[-1][0] >= above[index + 1][0] else above[index + 1]
-            if reference_child[0] == child[0]:
-                weight, pairs = match_trees(reference_child, child)
+            if exemplar_child[0] == child[0]:
+                weight, pairs = match_trees(exemplar_child, child)
                 if above[index][0] + weight > best[0]:
                     best = above[index][0] + weight, (pairs, above[index][1])
             row.append(best)

@@ -1,6 +1,6 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Every page of a host is aligned with one reference page. A place of the reference where most
+Every page of a host is aligned with one exemplar page. A place of the exemplar where most
 pages have the same text, or one of a few that take turns, is template; the places that vary are
 slots. Menus and adverts can vary freely as well, so slots whose markup shows them to be such are left out too.
 """
@@ -29,9 +29,9 @@ _RECURRING_SHARE = 0.02
 
 
 def induce_wrappers(pages: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """A wrapper for each ``host`` that has a template: its ``reference`` tree and the ``constants`` in it.
+    """A wrapper for each ``host`` that has a template: its ``exemplar`` tree and the ``constants`` in it.
 
-    ``pages`` has a ``url`` and ``html``. The reference is the smallest page of the host's commonest
+    ``pages`` has a ``url`` and ``html``. The exemplar is the smallest page of the host's commonest
     layout. The texts that recur at a place are its constants if together they stand on over
     ``min_share`` of the host's pages. Pages with the same article count as one, so copies make
     no template. Pages without a host in their address take no part.
@@ -45,7 +45,7 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.5) -> DataFrame:
         smallest = F.min(F.struct(F.length("tree"), "tree"))["tree"]
         layouts = trees.groupBy("host", "layout").agg(F.count("*").alias("pages"), smallest.alias("tree"))
         commonest = F.max(F.struct("pages", F.length("tree"), "tree"))["tree"]
-        hosts = layouts.groupBy("host").agg(F.sum("pages").alias("pages"), commonest.alias("reference"))
+        hosts = layouts.groupBy("host").agg(F.sum("pages").alias("pages"), commonest.alias("exemplar"))
         hosts = workspace.store(hosts.where("pages > 1"))
 
         paired = enrich(trees, hosts, ["host"], "inner", probe=trees)
@@ -62,7 +62,7 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.5) -> DataFrame:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``: its content blocks in page order, one to a line.
 
-    Character references are decoded and white space inside a block becomes one space. A page
+    Character exemplars are decoded and white space inside a block becomes one space. A page
     whose host has no wrapper, or that has no address, is judged by its markup alone. A null or
     empty page gives an empty text, broken markup is read as far as it goes, and repeated rows
     are each answered.
@@ -98,8 +98,8 @@ def _outline(batches: Batches) -> Batches:
 def _align(batches: Batches) -> Batches:
     for batch in batches:
         rows, places, digests = [], [], []
-        for row, (reference, tree) in enumerate(zip(batch["reference"].to_pylist(), batch["tree"].to_pylist())):
-            for (_, place, _), (_, _, text_digest) in match_trees(_load_tree(reference), json.loads(tree))[1]:
+        for row, (exemplar, tree) in enumerate(zip(batch["exemplar"].to_pylist(), batch["tree"].to_pylist())):
+            for (_, place, _), (_, _, text_digest) in match_trees(_load_tree(exemplar), json.loads(tree))[1]:
                 rows.append(row)
                 places.append(place)
                 digests.append(text_digest)
@@ -111,11 +111,11 @@ def _align(batches: Batches) -> Batches:
 def _extract(batches: Batches) -> Batches:
     for batch in batches:
         texts = []
-        for row in batch.select(["html", "reference", "constants"]).to_pylist():
+        for row in batch.select(["html", "exemplar", "constants"]).to_pylist():
             page, template = Page(row["html"]), set()
-            if row["reference"]:
+            if row["exemplar"]:
                 constants = _load_constants(row["constants"])
-                for (_, place, _), (_, leaf, text_digest) in match_trees(_load_tree(row["reference"]), page.tree)[1]:
+                for (_, place, _), (_, leaf, text_digest) in match_trees(_load_tree(row["exemplar"]), page.tree)[1]:
                     if (place, text_digest) in constants:
                         template.update(block for block in page.leaves[leaf] if not _is_article_prose(block))
             texts.append("\n".join(block.text for block in _content_by_markup(page) if block not in template))

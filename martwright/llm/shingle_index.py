@@ -61,11 +61,11 @@ def build_index(
     spark = docs.sparkSession
     texts = docs.select(row_key(), whole_text())
     schema = f"{schema_of(texts, 'row_key')}, node long, size long, crowded array<struct<shingle: long, texts: long>>"
-    surveyed = workspace.store(map_batches(texts, partial(_survey, width), schema))
+    described = workspace.store(map_batches(texts, partial(_describe_texts, width), schema))
 
-    entries = surveyed.agg(F.sum("size")).first()[0] or 0
+    entries = described.agg(F.sum("size")).first()[0] or 0
     sharding = Sharding.for_entries(spark, entries, shard_entries)
-    crowded = surveyed.select(F.inline("crowded")).groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    crowded = described.select(F.inline("crowded")).groupBy("shingle").agg(F.sum("texts").alias("texts"))
     heavy = crowded.where(F.col("texts") > _SALTED_SHARE * entries / sharding.count)
     frequent = heavy.orderBy(F.desc("texts"), "shingle").limit(_MAX_SALTED).toArrow()
     salted = spark.sparkContext.broadcast(pd.Series(frequent["texts"].to_numpy(), frequent["shingle"].to_numpy()))
@@ -75,7 +75,7 @@ def build_index(
     by_shingle = map_batches(numbered, partial(_deal_shingles, width, salted, sharding), BLOCKS)
     by_row = sharding.apply(by_shingle, partial(_count_holders, salted, sharding), BLOCKS)
     sets = sharding.apply(by_row, partial(_order_sets, threshold), _SETS)
-    return ShingleIndex(surveyed.drop("crowded"), workspace.store(sets))
+    return ShingleIndex(described.drop("crowded"), workspace.store(sets))
 
 
 def choose_matches(holders: np.ndarray, weights: np.ndarray, base_prefix: int, size: int) -> int:
@@ -116,7 +116,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     return shingles, sizes, mix(np.diff(sums, prepend=0))
 
 
-def _survey(width: int, batches: Batches) -> Batches:
+def _describe_texts(width: int, batches: Batches) -> Batches:
     """Each text's node and size. A batch's crowded shingles ride along on its first row."""
     for batch in text_slices(batches):
         shingles, sizes, nodes = _shingle_sets(batch["text"], width)
