@@ -10,8 +10,8 @@ import pytest
 
 from martwright.plans.users import account_files
 from martwright.plans.weather import extraction, positions
+from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import rows_of, write_raw
-from tests.test_sources import AWKWARD_TEXTS
 
 TWO_DAYS = json.dumps({"daily": {"time": ["2025-04-01", "2025-02-30", None, "2025-04-02"]}})
 

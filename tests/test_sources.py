@@ -17,11 +17,9 @@ from martwright.sources.filesystem import Folder
 from martwright.sources.jdbc import Database
 from martwright.sources.literals import date_series, integer_series, values
 from martwright.sources.raw import read_raw
+from tests.messy_tables import AWKWARD_TEXTS
 from tests.support import rows_of, settings
 
-LINE_BREAKS = ["\n", "\r", "a\r\nb"]
-AWKWARD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'a"b', *LINE_BREAKS, "\\", '\\"', "\\N", "#x", "\N{BOM}", "😀"]
-
 
 def test_csv_keeps_padding_and_honours_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id;name\r\n1; padded \r\n2;"a;""b"""\r\n3;\r\n')
