@@ -6,6 +6,7 @@ entries that are bound for one shard into a compressed block, and Spark shuffles
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,14 +29,14 @@ _FEW_ENTRIES = 200_000
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Integer columns as one block: runs are collapsed, and bytes of like significance are compressed together."""
+    """The number of entries, then their integer columns: runs collapsed, bytes of like significance together."""
     parts = []
     for column in columns:
         firsts, lengths = runs(column)
         parts.append(len(firsts).to_bytes(8, "little"))
         for numbers in (column[firsts], lengths):
             parts.append(numbers.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes())
-    return zstandard.compress(b"".join(parts), 1)
+    return len(columns[0]).to_bytes(8, "little") + zstandard.compress(b"".join(parts), 1)
 
 
 def unpack(blocks: Iterable[bytes]) -> list[np.ndarray]:
@@ -43,8 +44,27 @@ def unpack(blocks: Iterable[bytes]) -> list[np.ndarray]:
     return [np.concatenate(pieces) for pieces in zip(*[list(_columns(block)) for block in blocks])]
 
 
+def unpack_in_parts(blocks: Iterable[bytes]) -> Iterator[list[np.ndarray]]:
+    """The columns of any number of blocks, in parts that fit in memory however well they were compressed."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        if (size := size + int.from_bytes(block[:8], "little")) >= SHARD_ENTRIES // 2:
+            yield unpack(held)
+            held, size = [], 0
+    if held:
+        yield unpack(held)
+
+
+def unpack_by_shard(batches: Batches) -> Iterator[list[np.ndarray]]:
+    """Like :func:`unpack_in_parts` for rows that are sorted by shard. No part mixes two shards."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own_rows in itertools.groupby(rows, lambda row: row["shard"]):
+        yield from unpack_in_parts(row["block"] for row in own_rows)
+
+
 def _columns(block: bytes) -> Iterator[np.ndarray]:
-    data = np.frombuffer(zstandard.decompress(block), np.uint8)
+    data = np.frombuffer(zstandard.decompress(block[8:]), np.uint8)
     while len(data):
         count = int.from_bytes(data[:8], "little")
         planes, data = data[8 : 8 + 16 * count], data[8 + 16 * count :]
@@ -107,6 +127,4 @@ def _deal(width: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatc
 
 
 def _deal_again(width: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for first, length in zip(*runs(batch["shard"].to_numpy())):
-            yield _deal(width, *unpack(batch["block"].slice(first, length).to_pylist()))
+    return (_deal(width, *columns) for columns in unpack_by_shard(batches))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import counting_within, hash_strings, mix, runs, split_words
-from martwright.llm.blocks import BLOCKS, SHARD_ENTRIES, Sharding, pack, unpack
+from martwright.llm.blocks import BLOCKS, SHARD_ENTRIES, Sharding, pack, unpack, unpack_by_shard, unpack_in_parts
 from martwright.llm.columns import whole_text
 from martwright.llm.good_turing import RELIABLE_COUNT, Discounts
 from martwright.llm.tasks import Batches, map_batches, text_slices
@@ -201,9 +201,9 @@ class KatzModel:
             rows = rows.union(self._table(name).select(F.explode(copies), "block", F.lit(kind)))
 
         in_order = rows.repartition("shard").sortWithinPartitions("shard", "kind")
-        by_document = Sharding(min(shards, shuffle_partitions(self.spark)))
+        by_document = Sharding(shuffle_partitions(self.spark))
         answers = map_batches(in_order, partial(_answer, self.vocabulary, self._pair_discounts(), by_document), BLOCKS)
-        gathered = by_document.route(answers).hint("rebalance", "shard").sortWithinPartitions("shard")
+        gathered = by_document.route(answers).repartition("shard").sortWithinPartitions("shard")
         return map_batches(gathered, _add_up_answers, ", ".join(f"{name} long" for name in ("doc_id", "word", *_SUMS)))
 
 
@@ -325,14 +325,13 @@ def _answer(
                 tables[kind] = unpack(blocks)
                 continue
             shard = _Shard(vocabulary.value, discounts, tables.pop(_PAIRS), tables.pop(_CONTEXTS))
-            for some in itertools.batched(blocks, min(vocabulary.value.shards, 128)):
-                doc_ids, *answers = shard.answer(*unpack(some))
+            for questions in unpack_in_parts(blocks):
+                doc_ids, *answers = shard.answer(*questions)
                 yield by_document.deal(mix(doc_ids) % by_document.count, doc_ids, *answers)
 
 
 def _add_up_answers(batches: Batches) -> Batches:
-    for batch in batches:
-        doc_ids, words, *measures = unpack(batch["block"].to_pylist())
+    for doc_ids, words, *measures in unpack_by_shard(batches):
         doc_ids, words, *sums = _summed((doc_ids, words), _pair_order(doc_ids, words), *measures)
         yield pa.record_batch({"doc_id": doc_ids, "word": pa.array(words, mask=words == 0), **dict(zip(_SUMS, sums))})
 

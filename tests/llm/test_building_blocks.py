@@ -63,6 +63,12 @@ def test_blocks_give_back_what_was_packed(numbers):
     assert (first.tolist(), second.tolist()) == (numbers * 2, numbers[::-1] * 2)
 
 
+def test_blocks_that_compress_to_nothing_are_still_unpacked_in_bounded_parts():
+    block = blocks.pack([np.zeros(blocks.SHARD_ENTRIES // 4, np.int64)])
+    sizes = [len(column) for (column,) in blocks.unpack_in_parts([block] * 9)]
+    assert len(block) < 100 and max(sizes) <= blocks.SHARD_ENTRIES and sum(sizes) == 9 * blocks.SHARD_ENTRIES // 4
+
+
 def test_entries_reach_their_shard_through_several_levels(spark):
     sharding = blocks.Sharding(count=20, fan_out=3)
 
