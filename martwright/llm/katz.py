@@ -16,71 +16,42 @@ context are spread over as many shards as they need, each of which has a copy of
 
 from __future__ import annotations
 
-import itertools
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import counting_within, hash_strings, mix, runs, split_words
-from martwright.llm.blocks import BLOCKS, SHARD_ENTRIES, Sharding, pack, unpack, unpack_by_shard, unpack_in_parts
+from martwright.llm.blocks import BLOCKS, SHARD_ENTRIES, Sharding
 from martwright.llm.columns import whole_text
 from martwright.llm.good_turing import RELIABLE_COUNT, Discounts
-from martwright.llm.tasks import Batches, map_batches, text_slices
+from martwright.llm.katz_tasks import (
+    CONTEXTS,
+    LOG_UNIT,
+    LOWEST_LONG,
+    PAIRS,
+    QUESTIONS,
+    SUMS,
+    Vocabulary,
+    add_up_answers,
+    answer_questions,
+    count_pairs,
+    count_words,
+    deal_contexts,
+    deal_questions,
+    merge_pairs,
+    sum_successors,
+)
+from martwright.llm.tasks import map_batches
 from martwright.llm.workspace import Workspace, store
 from martwright.operators.joins import enrich
 from martwright.session import materialize, shuffle_partitions
 from martwright.sources.filesystem import Folder
 
-_LOWEST_LONG = -(1 << 63)
-_END = -1
-# Logarithms are summed as whole multiples of this, so that the order of addition changes no score.
-_LOG_UNIT = 2.0**-32
-_PAIRS, _CONTEXTS, _QUESTIONS = range(3)
-_SUMS = ("tokens", "known", "log_counts", "log_probability")
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """What every task knows: the unigram distribution's constants and the counts of the common words.
-
-    A common word's code is its rank. Any other word's code is its hash, which is negative.
-    """
-
-    common: pd.Series
-    tokens: int
-    distinct: int
-    discounts: Discounts
-    total: float
-    unknown_probability: float
-    shards: int
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        ranks = self.common.index.get_indexer(hashes)
-        return np.where(ranks < 0, hashes, ranks)
-
-    def common_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        return self.discounts.apply(self.common.to_numpy()[codes]) / self.total
-
-    def probability(self, count: Column) -> Column:
-        return F.coalesce(self.discounts.column(count) / self.total, F.lit(self.unknown_probability))
-
-    def spread(self, contexts: np.ndarray) -> np.ndarray:
-        """Over how many shards each context's pairs lie, so that it fills a quarter of a shard at most."""
-        shares = self.common.to_numpy()[: 4 * self.shards] / max(self.tokens, 1)
-        widths = np.minimum(np.ceil(4 * self.shards * shares).astype(np.int64), self.shards)
-        return np.append(widths, 1)[np.where((contexts >= 0) & (contexts < len(widths)), contexts, -1)]
-
-    def shard(self, contexts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        return (mix(contexts) % self.shards + steps % self.spread(contexts)) % self.shards
-
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -88,7 +59,7 @@ class KatzModel:
 
     spark: SparkSession
     path: str
-    vocabulary: Broadcast[_Vocabulary]
+    vocabulary: Broadcast[Vocabulary]
 
     @classmethod
     def train(
@@ -101,17 +72,17 @@ class KatzModel:
         A model of no texts knows only the unknown word.
         """
         spark, texts = docs.sparkSession, docs.select(whole_text())
-        counted = map_batches(texts, _count_words, "word long, count long")
+        counted = map_batches(texts, count_words, "word long, count long")
         words = store(counted.groupBy("word").agg(F.sum("count").alias("count")), f"{path}/words")
         sharding = Sharding.for_entries(spark, words.agg(F.sum("count")).first()[0] or 0, shard_entries)
         settings = {"shards": sharding.count, "max_common_words": max_common_words}
         model = cls(spark, path, _broadcast_vocabulary(words, **settings))
 
-        dealt = map_batches(texts, partial(_count_pairs, model.vocabulary), BLOCKS)
-        store(sharding.apply(dealt, _merge_pairs, f"{BLOCKS}, tokens long, seen array<long>"), f"{path}/pairs")
+        dealt = map_batches(texts, partial(count_pairs, model.vocabulary), BLOCKS)
+        store(sharding.apply(dealt, merge_pairs, f"{BLOCKS}, tokens long, seen array<long>"), f"{path}/pairs")
         with Workspace(spark, "katz") as workspace:
             contexts = model._normalized_contexts(workspace)
-            dealt = map_batches(contexts, partial(_deal_contexts, model.vocabulary), BLOCKS)
+            dealt = map_batches(contexts, partial(deal_contexts, model.vocabulary), BLOCKS)
             store(sharding.route(dealt), f"{path}/contexts")
         Folder(spark, path).create_text("model.json", json.dumps(settings))
         return model
@@ -136,24 +107,24 @@ class KatzModel:
         """
         known = self.vocabulary.value
         with Workspace(self.spark, "katz") as workspace:
-            sums = [F.sum(name).alias(name) for name in _SUMS]
+            sums = [F.sum(name).alias(name) for name in SUMS]
             answers = workspace.store(self._ask_shards(docs).groupBy("doc_id", "word").agg(*sums))
 
             # What backed off to a rare word goes one table further.
             backed_off = answers.where(F.col("word").isNotNull())
             counted = enrich(backed_off, self._table("words"), ["word"], probe=backed_off)
-            log_probability = F.round(F.log10(known.probability(F.col("count"))) / _LOG_UNIT).cast("long")
+            log_probability = F.round(F.log10(known.probability(F.col("count"))) / LOG_UNIT).cast("long")
             rest = counted.select("doc_id", (F.col("tokens") * log_probability).alias("log_probability"))
             parts = answers.where(F.col("word").isNull()).unionByName(rest, allowMissingColumns=True)
 
             smoothed_total = np.log10(known.tokens + known.distinct + 1)
             return materialize(
                 parts.groupBy("doc_id").agg(*sums).select(
-                    F.nullif("doc_id", F.lit(_LOWEST_LONG)).alias("doc_id"),
+                    F.nullif("doc_id", F.lit(LOWEST_LONG)).alias("doc_id"),
                     F.col("tokens").alias("n_tokens"),
                     F.col("known").alias("n_known"),
-                    (F.col("log_counts") * _LOG_UNIT - F.col("tokens") * smoothed_total).alias("add_one_score"),
-                    (F.col("log_probability") * _LOG_UNIT).alias("score"),
+                    (F.col("log_counts") * LOG_UNIT - F.col("tokens") * smoothed_total).alias("add_one_score"),
+                    (F.col("log_probability") * LOG_UNIT).alias("score"),
                 )
             )
 
@@ -166,7 +137,7 @@ class KatzModel:
 
     def _normalized_contexts(self, workspace: Workspace) -> DataFrame:
         """Each ``context`` with its ``count``, the ``total`` that its pairs are divided by, and its ``backoff``."""
-        summarize = partial(_sum_successors, self.vocabulary, self._pair_discounts())
+        summarize = partial(sum_successors, self.vocabulary, self._pair_discounts())
         schema = "context long, word long, count long, freed double, covered double"
         parts = workspace.store(map_batches(self._table("pairs").select("block"), summarize, schema))
         rare = parts.select("context", "word").join(self._table("words"), "word")
@@ -192,22 +163,23 @@ class KatzModel:
         lanes = dict(loads.where("lanes > 1").collect())
         sharding = Sharding(shards * max(lanes.values(), default=1))
 
-        texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST_LONG)).alias("doc_id"), whole_text())
-        questions = map_batches(texts, partial(_deal_questions, self.vocabulary, lanes, sharding), BLOCKS)
-        rows = sharding.route(questions).withColumn("kind", F.lit(_QUESTIONS))
+        texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_LONG)).alias("doc_id"), whole_text())
+        questions = map_batches(texts, partial(deal_questions, self.vocabulary, lanes, sharding), BLOCKS)
+        rows = sharding.route(questions).withColumn("kind", F.lit(QUESTIONS))
         lane_count = F.from_json(F.lit(json.dumps(lanes)), "map<string, long>")[F.col("shard").cast("string")]
         copies = F.sequence("shard", shards * F.coalesce(lane_count, F.lit(1)) - 1, F.lit(shards))
-        for kind, name in ((_PAIRS, "pairs"), (_CONTEXTS, "contexts")):
+        for kind, name in ((PAIRS, "pairs"), (CONTEXTS, "contexts")):
             rows = rows.union(self._table(name).select(F.explode(copies), "block", F.lit(kind)))
 
         in_order = rows.repartition("shard").sortWithinPartitions("shard", "kind")
         by_document = Sharding(shuffle_partitions(self.spark))
-        answers = map_batches(in_order, partial(_answer, self.vocabulary, self._pair_discounts(), by_document), BLOCKS)
+        answer = partial(answer_questions, self.vocabulary, self._pair_discounts(), by_document)
+        answers = map_batches(in_order, answer, BLOCKS)
         gathered = by_document.route(answers).repartition("shard").sortWithinPartitions("shard")
-        return map_batches(gathered, _add_up_answers, ", ".join(f"{name} long" for name in ("doc_id", "word", *_SUMS)))
+        return map_batches(gathered, add_up_answers, ", ".join(f"{name} long" for name in ("doc_id", "word", *SUMS)))
 
 
-def _broadcast_vocabulary(words: DataFrame, shards: int, max_common_words: int) -> Broadcast[_Vocabulary]:
+def _broadcast_vocabulary(words: DataFrame, shards: int, max_common_words: int) -> Broadcast[Vocabulary]:
     count = F.col("count")
     low_counts = range(1, RELIABLE_COUNT + 1)
     tokens, distinct, *seen = words.agg(
@@ -220,149 +192,5 @@ def _broadcast_vocabulary(words: DataFrame, shards: int, max_common_words: int)
     common = words.where(count >= max(2, tokens / max_common_words)).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     counts = pd.Series(common["count"].to_numpy(), common["word"].to_numpy())
-    vocabulary = _Vocabulary(counts, tokens, distinct, discounts, total, (freed or 1) / total, shards)
+    vocabulary = Vocabulary(counts, tokens, distinct, discounts, total, (freed or 1) / total, shards)
     return words.sparkSession.sparkContext.broadcast(vocabulary)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The negative hashes of all texts' tokens in a row, and how many each text has."""
-    words, owners = split_words(texts)
-    tokens = np.full(len(words) + len(texts), _END)
-    tokens[np.arange(len(words)) + owners] = hash_strings(words) | _LOWEST_LONG
-    return tokens, np.bincount(owners, minlength=len(texts)) + 1
-
-
-def _pair_order(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """An order that brings equal contexts, and within them equal words, together."""
-    context_ranks, word_ranks = (pd.factorize(codes, sort=True)[0] for codes in (contexts, words))
-    return np.argsort(context_ranks << 32 | word_ranks)
-
-
-def _summed(keys: Sequence[np.ndarray], order: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys, which ``order`` brings together, followed by the sums of the values."""
-    keys = [column[order] for column in keys]
-    firsts, _ = runs(*keys)
-    return [*(column[firsts] for column in keys), *(np.add.reduceat(column[order], firsts) for column in values)]
-
-
-def _count_words(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        tokens = np.sort(_tokens(batch["text"])[0])
-        firsts, counts = runs(tokens)
-        yield pa.record_batch({"word": tokens[firsts], "count": counts})
-
-
-def _count_pairs(vocabulary: Broadcast[_Vocabulary], batches: Batches) -> Batches:
-    known = vocabulary.value
-    for batch in text_slices(batches):
-        words = known.codes(_tokens(batch["text"])[0])
-        pairs = np.roll(words, 1), words
-        contexts, words, counts = _summed(pairs, _pair_order(*pairs), np.ones_like(words))
-        yield Sharding(known.shards).deal(known.shard(contexts, words), contexts, words, counts)
-
-
-def _merge_pairs(shard: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    contexts, words, counts = _summed((contexts, words), _pair_order(contexts, words), counts)
-    seen = np.bincount(counts[counts <= RELIABLE_COUNT] - 1, minlength=RELIABLE_COUNT)
-    block = pack([contexts, words, counts])
-    return pa.record_batch({"shard": [shard], "block": [block], "tokens": [counts.sum()], "seen": [seen]})
-
-
-def _sum_successors(vocabulary: Broadcast[_Vocabulary], discounts: Discounts, batches: Batches) -> Batches:
-    """Per context: its count, the count that discounts free, and the probability of its common successors.
-
-    Each rare successor follows in a row of its own, to be looked up.
-    """
-    for block in (block.as_py() for batch in batches for block in batch["block"]):
-        contexts, words, counts = unpack([block])
-        is_rare = words < 0
-        covered = np.zeros(len(words))
-        covered[~is_rare] = vocabulary.value.common_probabilities(words[~is_rare])
-        firsts, _ = runs(contexts)
-        measures = {"count": counts, "freed": counts - discounts.apply(counts), "covered": covered}
-        sums = {name: np.add.reduceat(values, firsts) for name, values in measures.items()}
-        yield pa.record_batch({"context": contexts[firsts], "word": pa.nulls(len(firsts), pa.int64()), **sums})
-        zeros = {name: np.zeros(is_rare.sum(), values.dtype) for name, values in measures.items()}
-        yield pa.record_batch({"context": contexts[is_rare], "word": words[is_rare], **zeros})
-
-
-def _deal_contexts(vocabulary: Broadcast[_Vocabulary], batches: Batches) -> Batches:
-    known = vocabulary.value
-    for some in itertools.batched(batches, 50):
-        contexts, counts, totals, backoffs = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-        spread = known.spread(contexts)
-        copies = [np.repeat(column, spread) for column in (contexts, counts, totals, _log_units(backoffs))]
-        yield Sharding(known.shards).deal(known.shard(copies[0], counting_within(spread)), *copies)
-
-
-def _deal_questions(
-    vocabulary: Broadcast[_Vocabulary], lanes: dict[int, int], sharding: Sharding, batches: Batches
-) -> Batches:
-    known = vocabulary.value
-    lane_counts = np.ones(known.shards, np.int64)
-    lane_counts[list(lanes)] = list(lanes.values())
-    for batch in text_slices(batches):
-        tokens, lengths = _tokens(batch["text"])
-        words = known.codes(tokens)
-        contexts, doc_ids = np.roll(words, 1), np.repeat(batch["doc_id"].to_numpy(), lengths)
-        shards = known.shard(contexts, words)
-        yield sharding.deal(shards + known.shards * (mix(doc_ids) % lane_counts[shards]), doc_ids, contexts, words)
-
-
-def _log_units(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(values) / _LOG_UNIT).astype(np.int64)
-
-
-def _answer(
-    vocabulary: Broadcast[_Vocabulary], discounts: Discounts, by_document: Sharding, batches: Batches
-) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, own_rows in itertools.groupby(rows, lambda row: row["shard"]):
-        tables = {_PAIRS: [np.empty(0, np.int64)] * 3, _CONTEXTS: [np.empty(0, np.int64)] * 4}
-        for kind, same_kind in itertools.groupby(own_rows, lambda row: row["kind"]):
-            blocks = (row["block"] for row in same_kind)
-            if kind != _QUESTIONS:
-                tables[kind] = unpack(blocks)
-                continue
-            shard = _Shard(vocabulary.value, discounts, tables.pop(_PAIRS), tables.pop(_CONTEXTS))
-            for questions in unpack_in_parts(blocks):
-                doc_ids, *answers = shard.answer(*questions)
-                yield by_document.deal(mix(doc_ids) % by_document.count, doc_ids, *answers)
-
-
-def _add_up_answers(batches: Batches) -> Batches:
-    for doc_ids, words, *measures in unpack_by_shard(batches):
-        doc_ids, words, *sums = _summed((doc_ids, words), _pair_order(doc_ids, words), *measures)
-        yield pa.record_batch({"doc_id": doc_ids, "word": pa.array(words, mask=words == 0), **dict(zip(_SUMS, sums))})
-
-
-class _Shard:
-    """One shard's tables in memory. The last element of each array answers for whatever the table lacks."""
-
-    def __init__(
-        self, known: _Vocabulary, discounts: Discounts, pairs: Sequence[np.ndarray], contexts: Sequence[np.ndarray]
-    ):
-        self._known = known
-        self._pairs = pd.Index(mix(pairs[0]) ^ pairs[1])
-        self._discounted = np.append(discounts.apply(pairs[2]), 0)
-        self._contexts = pd.Index(contexts[0])
-        self._counts, self._totals, self._log_backoffs = map(np.append, contexts[1:], (0, 1, 0))
-
-    def answer(self, doc_ids: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        """The id, a word and the sums: per document with word 0, then for each token that backs off to a rare word.
-
-        Every token of a text is also the context of one, so the contexts' counts are the tokens' counts.
-        """
-        at = self._contexts.get_indexer(contexts)
-        probabilities = self._discounted[self._pairs.get_indexer(mix(contexts) ^ words)] / self._totals[at]
-        backs_off = probabilities == 0
-        to_common, to_rare = backs_off & (words >= 0), backs_off & (words < 0)
-        probabilities[to_common] = self._known.common_probabilities(words[to_common])
-        probabilities[to_rare] = 1
-
-        log_probabilities = _log_units(probabilities) + backs_off * self._log_backoffs[at]
-        measures = np.sign(self._counts[at]), _log_units(self._counts[at] + 1), log_probabilities
-        firsts, tokens = runs(doc_ids)
-        settled = [doc_ids[firsts], np.zeros_like(firsts), tokens, *np.add.reduceat(measures, firsts, axis=1)]
-        pending = np.broadcast_arrays(doc_ids[to_rare], words[to_rare], 1, 0, 0, 0)
-        return [np.concatenate(parts) for parts in zip(settled, pending)]
