@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from martwright.llm.arrays import StringMemo, cut_bytes, lists_of, string_bytes
 
 # First bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PIECES_PER_CALL = 2000
+_PIECES_PER_LINE = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,23 +43,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._ids_of = StringMemo(self._encode_pieces)
+        added = self._tokenizer.get_added_tokens_decoder()
+        absorbs_space = any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added.values())
+        self._can_cut = self._is_plain_byte_level() and not absorbs_space
 
         # By first byte: whether the white space before a character begins a piece.
-        self._begins_piece = np.zeros(256, bool)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if self._is_plain_byte_level() and not any(token.rstrip or len(token.content.split()) != 1 for token in added):
-            self._begins_piece[ord("!") :] = True
-            self._begins_piece[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        self._is_visible = np.arange(256) > ord(" ")
+        self._is_visible[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._ids_of = StringMemo(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each text."""
+        if not self._can_cut:
+            encoded = self._ask_library(texts)
+            return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
         data, offsets = string_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[gaps] = self._begins_piece[data[gaps + 1]]
-        # What follows a text's last character belongs to the next text.
-        is_cut[offsets - 1] = False
+        is_cut = self._may_cut(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = self._ids_of(cut_bytes(data, cuts, pa.string()))
@@ -70,17 +74,30 @@ class Encoder:
         plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
         return self._tokenizer.normalizer is None and plain.items() <= options.items()
 
+    def _may_cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each offset into some strings' bytes, whether the tokenizer starts anew there."""
+        starts_anew = np.zeros(len(data) + 1, bool)
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        starts_anew[gaps] = self._is_visible[data[gaps + 1]]
+        # What follows a string's last character belongs to the next string.
+        starts_anew[offsets - 1] = False
+        return starts_anew
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            encoded.append(lists_of(np.array(encoding.ids, np.uint32), lengths))
-        return pa.concat_arrays(encoded)
+        """The library is faster on a line of pieces than on each alone. The tokens' sizes divide its ids again."""
+        data, offsets = string_bytes(pieces)
+        ends_line = ~self._may_cut(data, offsets)[offsets]
+        ends_line[::_PIECES_PER_LINE] = True
+        ids = self._ask_library(cut_bytes(data, offsets[ends_line], pa.string())).flatten().to_numpy()
+        return lists_of(ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")))
+
+    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in texts.to_pylist()), pa.list_(pa.uint32()))
 
 
 @functools.lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder:
-    """The process's encoder, which keeps the pieces it knows from task to task."""
+    """The process's encoder, which keeps the pieces it knows from task to task. A task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
