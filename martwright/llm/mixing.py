@@ -15,9 +15,6 @@ from martwright.session import spool
 # Takes a table with one row per ``source`` and adds a ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# A source's documents are summed in this many ranges of their draws, so that only one range has to be sorted.
-_DRAW_RANGE_BITS = 14
-
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
     """Weights by source name. A source that is not named weighs nothing."""
@@ -96,8 +93,13 @@ def _water_level(sources: DataFrame, budget_share: float, max_epochs: float) ->
 
 
 def _last_draws(sizes: DataFrame, remainders: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents' words come nearest to the remainder."""
-    ranged = sizes.withColumn("draw_range", F.shiftright("draw", 64 - _DRAW_RANGE_BITS))
+    """Per source, the draw up to which its documents' words come nearest to the remainder.
+
+    The documents are summed in ranges of their draws, and only the range that holds the answer is
+    opened. Neither step sorts more rows of a source than about the square root of all documents.
+    """
+    range_bits = max(1, sizes.count().bit_length() // 2)
+    ranged = sizes.withColumn("draw_range", F.shiftright("draw", 64 - range_bits))
     ranges = ranged.groupBy("origin", "draw_range").agg(F.sum("size").alias("size")).join(remainders, "origin")
     last_ranges = _reaching_remainder(ranges, F.col("draw_range")).drop("size")
 
