@@ -36,8 +36,9 @@ def plan_mix(
     The sources share ``budget_share`` of all words by weight. None gives more than
     ``max_epochs`` times its size; what it cannot give is shared among the others, and a budget
     that even all together cannot give stays unmet. Every document is taken once per whole epoch
-    of its source. For the fraction that is left, documents are taken in a seeded order up to
-    the target, which is thus met to within half a document.
+    of its source. For the fraction that is left, documents are taken in a seeded order, first
+    that fraction of the long ones and then short ones up to the target. The target is thus met
+    to within half a document, and as a rule half a short one.
 
     Null is a source like any other. Repeated rows share their draw and are taken equally
     often, and a source without words is not taken at all.
@@ -52,20 +53,28 @@ def plan_mix(
         draw=F.xxhash64(F.lit(seed), "doc_id", whole_text()),
     )
     sizes = spool(keyed.select("origin", "size", "draw"))
-    totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    documents, mean_size = sizes.agg(F.count("*"), F.avg("size")).first()
+    is_long = F.col("size") > 2 * (mean_size or 0)
+    totals = sizes.groupBy("origin").agg(
+        F.sum("size").alias("source_size"), F.sum(F.when(is_long, F.col("size")).otherwise(0)).alias("long_size")
+    )
     sources = spool(weighting(totals.withColumn("source", F.col("origin.source"))))
 
-    size, target = F.col("source_size"), F.col("target")
+    size, long_size = F.col("source_size"), F.col("long_size")
     level = _water_level(sources, budget_share, max_epochs)
-    filled = F.when(F.col("weight") > 0, F.least(size * float(max_epochs), F.col("weight") * level)).otherwise(0.0)
-    targets = sources.select("origin", size, filled.alias("target"))
-    targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)))
-    remainders = targets.select("origin", (target - F.col("epochs") * size).alias("remainder"))
-    plans = spool(targets.join(_last_draws(sizes, remainders), "origin", "left"))
+    target = F.when(F.col("weight") > 0, F.least(size * float(max_epochs), F.col("weight") * level)).otherwise(0.0)
+    epochs = F.coalesce(F.try_divide(target, size), F.lit(0.0))
+    plans = sources.select("origin", size, long_size, target.alias("target"), epochs.alias("epochs"))
+
+    fraction, range_bits = F.col("epochs") % 1, max(1, documents.bit_length() // 2)
+    plans = _with_last_draw(plans, sizes.where(is_long), fraction * long_size, range_bits, "last_long_draw")
+    short_words = F.least(fraction * (size - long_size) + F.col("missed"), size - long_size)
+    plans = _with_last_draw(plans, sizes.where(~is_long), short_words, range_bits, "last_short_draw")
 
-    copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    last_draw = F.when(is_long, F.col("last_long_draw")).otherwise(F.col("last_short_draw"))
+    copies = (F.floor("epochs") + F.when(F.col("draw") <= last_draw, 1).otherwise(0)).cast("int")
     planned = enrich(keyed, plans, ["origin"], probe=sizes)
-    return bring_back(planned, docs, size=F.col("size"), source_size=size, target=target, copies=copies.cast("int"))
+    return bring_back(planned, docs, size=F.col("size"), source_size=size, target=F.col("target"), copies=copies)
 
 
 def mix(docs: DataFrame, weighting: Weighting, **options) -> DataFrame:
@@ -92,22 +101,26 @@ def _water_level(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level = raised
 
 
-def _last_draws(sizes: DataFrame, remainders: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents' words come nearest to the remainder.
+def _with_last_draw(plans: DataFrame, sizes: DataFrame, words: Column, range_bits: int, name: str) -> DataFrame:
+    """Add the draw up to which a source's documents come nearest to ``words``, and by how many they have ``missed``.
 
     The documents are summed in ranges of their draws, and only the range that holds the answer is
     opened. Neither step sorts more rows of a source than about the square root of all documents.
     """
-    range_bits = max(1, sizes.count().bit_length() // 2)
     ranged = sizes.withColumn("draw_range", F.shiftright("draw", 64 - range_bits))
+    remainders = plans.select("origin", words.alias("remainder"))
     ranges = ranged.groupBy("origin", "draw_range").agg(F.sum("size").alias("size")).join(remainders, "origin")
     last_ranges = _reaching_remainder(ranges, F.col("draw_range")).drop("size")
 
     inside = enrich(ranged, last_ranges, ["origin", "draw_range"], "inner")
     draws = inside.groupBy("origin", "remainder", "draw").agg(F.sum("size").alias("size"))
     overshoots = 2 * F.col("remainder") < F.col("size")
-    last_draw = F.try_subtract(F.col("draw"), overshoots.cast("long"))
-    return _reaching_remainder(draws, F.col("draw")).select("origin", last_draw.alias("last_draw"))
+    last_draws = _reaching_remainder(draws, F.col("draw")).select(
+        "origin",
+        F.try_subtract(F.col("draw"), overshoots.cast("long")).alias(name),
+        (F.col("remainder") - F.when(overshoots, 0).otherwise(F.col("size"))).alias("missed"),
+    )
+    return spool(plans.drop("missed").join(last_draws, "origin", "left").fillna({"missed": 0}))
 
 
 def _reaching_remainder(rows: DataFrame, order: Column) -> DataFrame:

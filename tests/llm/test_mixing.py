@@ -58,6 +58,12 @@ def test_targets_are_met_within_half_a_document_whatever_the_partitioning(spark)
     assert rows_of(plan_mix(docs, weights, seed=1)) != rows_of(planned)
 
 
+def test_short_documents_make_up_for_what_a_long_one_misses(spark):
+    docs = sized(spark, {"a": [1] * 600 + [150, 250], "b": [1] * 1000})
+    ((_, _, target, taken, _, _), _) = per_source(plan_mix(docs, named_weights({"a": 1, "b": 3})))
+    assert taken == target == 500
+
+
 def test_the_mix_repeats_whole_rows(spark):
     rows = [(None, "a b", "x"), (1, "c", "x"), (1, "c", "x"), (2, None, "x"), (3, "d e f g", None)]
     docs = with_clashes(values(spark, rows, "doc_id bigint, text string, source string"))
