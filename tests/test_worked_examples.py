@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.jobs import JOBS
-from tests.support import write_raw
+from tests.support import rows_of, write_raw
 
 MON, TUE = date(2025, 3, 31), date(2025, 4, 1)
 
@@ -22,6 +22,8 @@ INK = {"product_code": "I", "product_name": "ink", "product_category": "Office",
 TEA = {"product_code": "T", "product_name": "tea", "product_category": "Food", "product_brand": "Leaf"}
 ANN = {"customer_id": 1, "customer_name": "Ann May Lee", "customer_city": "Alby", "customer_segment": "Home"}
 BO = {"customer_id": 2, "customer_name": "Bo", "customer_city": "Bree", "customer_segment": "Firm"}
+MAIL = {"campaign_name": "Spring", "campaign_type": "Email", "traffic_source": "list"}
+ADS = {"campaign_name": "Spring", "campaign_type": "Ads", "traffic_source": "search"}
 
 
 def line(line_no, order_id, day, hour, payment_type, quantity, amount, *members, **changes):
@@ -33,12 +35,12 @@ def line(line_no, order_id, day, hour, payment_type, quantity, amount, *members,
 
 # Lines 1 and 2 are equal, 3 disagrees with its order's header, 5 is a return, and 6 lies before the calendar.
 EXPORT = [
-    line(1, 10, MON, 8, "Card", 2, "10.00", NORTH, PEN, ANN),
-    line(2, 10, MON, 8, "Card", 2, "10.00", NORTH, PEN, ANN),
-    line(3, 10, TUE, 17, "Cash", 1, "15.00", NORTH, INK, ANN, customer_city="Cork"),
-    line(4, 1234567, TUE, 18, "Cash", 1, "5.01", SOUTH, TEA, BO),
-    line(5, 30, TUE, None, "Cash", -1, "-5.00", SOUTH, PEN, BO, product_category="Gifts"),
-    line(6, 40, date(2024, 12, 31), 9, "Cash", 1, "4.00", SOUTH, TEA, BO),
+    line(1, 10, MON, 8, "Card", 2, "10.00", NORTH, PEN, ANN, **MAIL),
+    line(2, 10, MON, 8, "Card", 2, "10.00", NORTH, PEN, ANN, **MAIL),
+    line(3, 10, TUE, 17, "Cash", 1, "15.00", NORTH, INK, ANN, **MAIL, customer_city="Cork"),
+    line(4, 1234567, TUE, 18, "Cash", 1, "5.01", SOUTH, TEA, BO, **ADS),
+    line(5, 30, TUE, None, "Cash", -1, "-5.00", SOUTH, PEN, BO, **ADS, product_category="Gifts"),
+    line(6, 40, date(2024, 12, 31), 9, "Cash", 1, "4.00", SOUTH, TEA, BO, **MAIL),
 ]
 
 
@@ -50,12 +52,12 @@ def trip(trip_id, day, hour, miles, fare, zone=1):
 
 
 TRIPS = [
-    trip(1, 1, 9, 1.99, 2.49),
-    trip(2, 1, 9, 2.0, 10.0),
+    trip(1, 1, 9, 1.99, 2.49) | {"payment_type": "1"},
+    trip(2, 1, 9, 2.0, 10.0) | {"payment_type": "01"},
     trip(3, 1, 8, 50.01, 10.0),
     trip(4, 1, 7, 4.0, 1.0),
     trip(5, 8, 7, 50.0, None),
-    trip(6, None, 0, 1.0, -3.0),
+    trip(6, None, 0, 1.0, -3.0) | {"payment_type": "1"},
 ]
 CORRECTIONS = [
     {"correction_id": number, "trip_id": trip_id, "fare_amount": fare, "issued_at": datetime(2016, 2, 1)}
@@ -76,26 +78,24 @@ def payload(user_id, day, first, email, city, phone=None):
     }
 
 
+def post(day, post_id, user_id, body):
+    delivery = {"delivery_id": day, "loaded_at": datetime(2026, 2, day)}
+    return {**delivery, "post_id": post_id, "user_id": user_id, "body": body}
+
+
 PAYLOADS = [
     payload(1, 1, "ann", "a@x.test", "Alby"),
     payload(1, 2, "ann", "a@x.test", "Alby"),
     payload(1, 20, " ANN-li ", " A@x.test", "Bree", "12-345-678"),
     payload(2, 2, None, "b@x.test", None, "12345678"),
 ]
-POSTS = [
-    {"delivery_id": day, "post_id": post_id, "user_id": user_id, "body": body, "loaded_at": datetime(2026, 2, day)}
-    for day, post_id, user_id, body in [
-        (19, 1, 1, " ab "),
-        (20, 2, 1, "abc"),
-        (21, 1, 2, "x"),
-        (22, 3, 9, ""),
-        (23, 4, None, ""),
-    ]
-]
+POSTS = [post(19, 1, 1, " ab "), post(20, 2, 1, "abc"), post(21, 1, 2, "x"), post(22, 3, 9, ""), post(23, 4, None, "")]
 ACCOUNTS = [
     {"record_id": 1, "kind": "status", "email": "a@X.test ", "account_status": "active", "updated_at": MON},
     {"record_id": 2, "kind": "status", "email": "a@x.test", "account_status": "closed"},
     {"record_id": 3, "kind": "preferences", "email": "\tb@x.test", "preferred_channel": "sms"},
+    {"record_id": 4, "kind": "loyalty", "email": "b@x.test", "loyalty_tier": "gold", "updated_at": MON},
+    {"record_id": 5, "kind": "loyalty", "email": "B@x.test", "risk_level": "low", "updated_at": MON},
 ]
 
 
@@ -103,15 +103,31 @@ def country(name, population, area):
     return {"cca3": name, "name": {"common": name}, "population": population, "area": area}
 
 
+def daily(days, highs, lows=None):
+    return {"daily": {"time": list(map(str, days)), "temperature_2m_max": highs, "temperature_2m_min": lows}}
+
+
+NESTED = {"capital": ["Alby", "Bree"], "latlng": [-1.00005, 2], "currencies": {"ZZZ": {"name": "Zed"}, "AAA": {}}}
 RESPONSES = [
     {"response_id": day, "endpoint": "countries", "region": "nORTH", "fetched_at": datetime(2025, 4, day)}
     | {"http_status": 200, "body": body}
     for day, body in [
         (1, json.dumps([country("Old", 9, 1)])),
-        (2, json.dumps([country("B", 1, 8.9), country("A", 2, 16), country("Speck", 5_000_001, 0.9), {}])),
+        (2, json.dumps([country("B", 1, 8.9), country("A", 2, 16) | NESTED, country("Speck", 5_000_001, 0.9), {}])),
         (3, json.dumps([country("Bad", 9, 1)]) + ',"next":1'),
     ]
 ]
+# The second answer revises a day of the first, which also lists a date that does not exist.
+WEATHER = [
+    {"response_id": day, "endpoint": "daily", "fetched_at": datetime(2025, 4, day), "http_status": 200}
+    | {"country_code": code, "city_name": city, "latitude": Decimal(day), "body": json.dumps(body)}
+    for day, code, city, body in [
+        (4, "A", "Alby", daily([MON, TUE, "2025-02-30"], [1.25, 2.0, 9.0], [-0.25])),
+        (5, "A", "Alby", [daily([TUE], [None], [1.0])]),
+        (6, "a", "Bree", daily([TUE], [3.0])),
+        (7, "A", "Alby", None),
+    ]
+]
 
 
 def entry(order_id, store_id="S1", quantity=2):
@@ -198,6 +214,61 @@ EXPECTED = {
         month,2025-04-01,15.01,3,2,5.00
         day,2025-03-31,20.00,1,1,20.00
         day,2025-04-01,15.01,3,2,5.00""",
+    "sales_kpi_cube": """
+        rolled_up,region,segment,category,revenue,order_count,customer_count
+        0,N,Home,Office,35.00,1,1
+        0,-,Firm,Food,5.01,1,1
+        0,-,Firm,Office,-5.00,1,1
+        1,N,Home,-,35.00,1,1
+        1,-,Firm,-,0.01,2,1
+        2,N,-,Office,35.00,1,1
+        2,-,-,Food,5.01,1,1
+        2,-,-,Office,-5.00,1,1
+        3,N,-,-,35.00,1,1
+        3,-,-,-,0.01,2,1
+        4,-,Home,Office,35.00,1,1
+        4,-,Firm,Food,5.01,1,1
+        4,-,Firm,Office,-5.00,1,1
+        5,-,Home,-,35.00,1,1
+        5,-,Firm,-,0.01,2,1
+        6,-,-,Food,5.01,1,1
+        6,-,-,Office,30.00,2,2
+        7,-,-,-,35.01,3,2""",
+    "webshop_star_load": """
+        sale_key,order_id,customer_key,product_key,customer_segment,product_category,amount
+        1,40,2,3,Firm,Food,4.00
+        2,10,1,2,Home,Office,10.00
+        3,10,1,2,Home,Office,10.00
+        4,10,1,1,Home,Office,15.00
+        5,30,2,2,Firm,Office,-5.00
+        6,1234567,2,3,Firm,Food,5.01""",
+    "webshop_product_sales": """
+        product_code,product_category,total_quantity,revenue
+        I,Office,1,15.00
+        P,Office,3,15.00
+        T,Food,2,9.01""",
+    "campaign_star_load": """
+        line_no,date_key,customer_key,product_key,campaign_key,payment_key
+        1,20250331,1,1,2,1
+        2,20250331,1,1,2,1
+        4,20250401,2,2,1,2
+        5,20250401,2,1,1,2
+        6,20241231,2,2,2,2""",
+    "weekday_campaign_sales": """
+        iso_weekday,day_name,campaign_type,line_count,revenue
+        1,Monday,Email,2,20.00
+        2,Tuesday,Ads,2,0.01
+        2,Tuesday,Email,1,4.00""",
+    "segment_category_sales": """
+        customer_segment,product_category,line_count,revenue
+        Home,Office,2,20.00
+        Firm,Food,2,9.01
+        Firm,Office,1,-5.00""",
+    "product_snowflake": """
+        product_key,product_name,category_key,category_name,brand_key,brand_name
+        1,tea,1,Food,2,Leaf
+        2,ink,2,Office,-,-
+        3,pen,2,Office,1,Acme""",
     "retail_star_load": """
         line_no,date_key,store_key,product_key,customer_key,payment_key
         1,20250331,1,3,1,1
@@ -249,6 +320,35 @@ EXPECTED = {
         True,Friday,4,5.87
         False,All,2,-3.00
         False,Friday,1,-""",
+    "trips_per_holiday": """
+        pickup_date,holiday_name,trip_count,avg_fare
+        2016-01-01,New Year's Day,4,5.87""",
+    "trip_fare_sequence": """
+        trip_id,prev_fare,next_fare,fare_delta,running_avg_fare
+        4,-,10.00,-,1.00
+        3,1.00,2.49,9.00,5.50
+        1,10.00,10.00,-7.51,4.50
+        2,2.49,-,7.51,5.87
+        5,-,-,-,-""",
+    "trip_column_profile": """
+        column_name,value_count,null_count,min_value,max_value
+        passenger_count,0,6,-,-
+        trip_distance,6,0,1.0,50.01
+        fare_amount,5,1,-3.0,10.0
+        total_amount,5,1,-3.0,10.0""",
+    "trips_partitioned_layout": """
+        read_name,pickup_year,pickup_month,trip_count,fare_total
+        all,2016,1,5,23.49
+        all,-,-,1,-3.00
+        january,2016,1,5,23.49
+        payment_1,2016,1,1,2.49
+        payment_1,-,-,1,-3.00""",
+    "stream_hourly_zone_trips": """
+        hour_start,trip_count,fare_total,late_trips
+        2016-01-01 07:00:00,0,0.00,1
+        2016-01-01 08:00:00,0,0.00,1
+        2016-01-01 09:00:00,0,0.00,2
+        2016-01-08 07:00:00,1,0.00,0""",
     "top_fares_per_day": """
         pickup_date,fare_rank,trip_id
         2016-01-01,1,2
@@ -277,6 +377,24 @@ EXPECTED = {
         2026-02-01,1,0,0,1
         2026-02-02,1,0,1,2
         2026-02-20,0,1,0,2""",
+    "user_dimension_mart": """
+        user_key,first_name,last_name,full_name,email,city
+        u1,Ann-Li,O'Neil,Ann-Li O'Neil,a@x.test,Bree
+        u2,-,O'Neil,-,b@x.test,-""",
+    "post_fact_mart": """
+        post_id,user_key,author_name,body,body_length
+        1,u1,Ann-Li O'Neil,ab,2
+        2,u1,Ann-Li O'Neil,abc,3
+        3,-,-,,0
+        4,-,-,,0""",
+    "users_as_of": """
+        as_of,user_id,version_no,city,valid_from
+        2026-02-15 00:00:00,1,1,Alby,2026-02-01 00:00:00
+        2026-02-15 00:00:00,2,1,-,2026-02-02 00:00:00
+        2026-03-01 00:00:00,1,2,Bree,2026-02-20 00:00:00
+        2026-03-01 00:00:00,2,1,-,2026-02-02 00:00:00
+        2026-03-15 00:00:00,1,2,Bree,2026-02-20 00:00:00
+        2026-03-15 00:00:00,2,1,-,2026-02-02 00:00:00""",
     "user_activity_report": """
         user_id,full_name,email,current_city,previous_city,total_posts,avg_post_length
         1,Ann-Li O'Neil,a@x.test,Bree,Alby,2,3
@@ -302,7 +420,18 @@ EXPECTED = {
         preferred_channel,-,2
         matched,status,1
         matched,preferences,0
-        matched,loyalty,0""",
+        matched,loyalty,1""",
+    "profile_loyalty_enrichment": """
+        user_id,email,account_status,loyalty_tier,risk_level,snapshot_date,in_snapshot
+        1,a@x.test,active,-,-,-,False
+        2,b@x.test,-,-,low,2025-03-31,True""",
+    "email_key_reconciliation": """
+        kind,email_key,match_class
+        status,a@x.test,matched
+        status,b@x.test,users_only
+        preferences,a@x.test,users_only
+        preferences,b@x.test,users_only
+        preferences,\tb@x.test,extract_only""",
     "linked_account_groups": """
         user_id,group_id,group_size
         1,1,2
@@ -316,6 +445,29 @@ EXPECTED = {
     "continent_population": """
         continent,country_count,populous_count,population
         North,4,1,5000004""",
+    "country_staging_upsert": """
+        country_code,capital,latitude,population,area_km2,currency_code,currency_name
+        Old,-,-,9,1.00,,
+        A,Alby,-1.0001,2,16.00,ZZZ,Zed
+        B,-,-,1,8.90,,
+        Speck,-,-,5000001,0.90,,""",
+    "weather_staging_upsert": """
+        country_code,city_name,observation_date,latitude,temp_max_c,temp_min_c,loaded_at
+        A,Alby,2025-03-31,4.0000,1.3,-0.3,2025-04-04 00:00:00
+        A,Alby,2025-04-01,4.0000,-,1.0,2025-04-05 00:00:00
+        a,Bree,2025-04-01,6.0000,3.0,-,2025-04-06 00:00:00""",
+    "weather_quality_summary": """
+        weather_rows,countries_rows,null_temperatures,null_min_temperatures,unknown_country_rows,status
+        3,4,1,1,1,WARNING""",
+    "order_detail_report": """
+        order_id,sales_date,store_name,quantity,total_amount_eur
+        a,2025-03-31,Renamed,2,6.00
+        b,2025-03-31,Renamed,-1,-3.00
+        moves,2025-04-01,Unknown store,2,6.00""",
+    "stream_daily_sales": """
+        sales_date,store_id,store_name,region,category,order_count,total_quantity,gross_sales_eur
+        2025-03-31,s1,Renamed,Unknown region,Unassigned,2,1,3.00
+        2025-04-01,s9,Unknown store,Unknown region,Unassigned,1,2,6.00""",
     "daily_orders_load": """
         sales_date,store_id,store_name,product_name,order_count,total_quantity,gross_sales_eur
         2025-03-31,s1,Renamed,Unknown product,2,1,3.00
@@ -331,6 +483,14 @@ EXPECTED = {
         actor,business_date,actions,errors,feeds,rows_loaded
         -,2026-03-29,1,0,1,3
         -,2026-03-30,2,2,1,3""",
+    "source_freshness": """
+        source_name,newest_load,is_stale
+        taxi_trips,2016-01-09 00:00:00,True
+        post_feed,2026-02-23 00:00:00,True
+        user_payloads,2026-02-20 00:00:00,True
+        order_polls,2025-04-02 02:00:00,True
+        api_responses,2025-04-07 00:00:00,True
+        order_uploads,2026-03-11 00:00:00,False""",
     "stock_balance_by_month": """
         grain,period_start,store_no,closing_quantity,item_count,carried_items
         month,2026-05-01,1,4,1,0
@@ -352,6 +512,8 @@ def data_dir(spark, tmp_path_factory):
         {"level_id": number, "store_no": store, "product_id": "P1", "stock_date": day, "quantity": quantity}
         for number, (store, day, quantity) in enumerate(counts)
     ]
+    # One upload is exactly thirty days old, and the other lies after the clock.
+    uploads = [{"upload_id": month, "uploaded_at": datetime(2026, month, 11)} for month in (3, 4)]
     return write_raw(
         tmp_path_factory.mktemp("examples"),
         retail_export=EXPORT,
@@ -360,7 +522,8 @@ def data_dir(spark, tmp_path_factory):
         user_payloads=PAYLOADS,
         post_feed=POSTS,
         account_extracts=ACCOUNTS,
-        api_responses=RESPONSES,
+        api_responses=RESPONSES + WEATHER,
+        order_uploads=uploads,
         order_polls=POLLS,
         run_log=LOG,
         shop_stores=[{"row_no": 1, "store_id": "S1"}, {"row_no": 2, "store_id": "s1 ", "store_name": "Renamed"}],
@@ -374,3 +537,43 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, data_dir, job):
     columns, *expected = csv.reader(row.strip() for row in EXPECTED[job].strip().splitlines())
     rows = JOBS[job](spark, data_dir).select(*columns).collect()
     assert sorted(["-" if value is None else str(value) for value in row] for row in rows) == sorted(expected)
+
+
+def test_the_calendar_has_no_gaps_and_counts_weeks_across_the_new_year(spark, data_dir):
+    fields = ["date_key", "quarter_no", "day_of_year", "iso_week", "day_name", "is_weekend", "is_observed"]
+    days = rows_of(JOBS["date_dimension"](spark, data_dir), *fields)
+    assert len(days) == 1 + 31 + 28 + 31 + 1
+    assert [days[0], days[5], days[6], days[-1]] == [
+        (20241231, 4, 366, 1, "Tuesday", False, True),
+        (20250105, 1, 5, 1, "Sunday", True, False),
+        (20250106, 1, 6, 2, "Monday", False, False),
+        (20250401, 2, 91, 14, "Tuesday", False, True),
+    ]
+
+
+def test_recent_steps_go_by_their_place_in_the_log_and_not_by_their_clock(spark, data_dir):
+    assert [row.log_id for row in JOBS["recent_run_steps"](spark, data_dir, count=2).collect()] == [3, 2]
+
+
+def test_every_declared_data_test_finds_its_planted_fault(spark, tmp_path):
+    users = [
+        payload(1, 1, "ann", "a@x.test", "Alby"),
+        payload(2, 1, "bo", None, "Bree") | {"login": {"uuid": "u1"}},
+        payload(3, 1, "cy", "c.x.test", "Cork"),
+        payload(4, 1, "di", None, "Dale") | {"login": None},
+    ]
+    repeated = [post(1, 1, 1, None), post(2, 1, 9, "later"), post(3, 1, 9, "last")]
+    posts = [*repeated, post(4, None, 9, "no id"), post(5, 2, 4, "no user"), post(6, 3, None, "no author")]
+    report = JOBS["mart_test_suite"](spark, write_raw(tmp_path, user_payloads=users, post_feed=posts))
+    assert dict(rows_of(report.where("status = 'FAIL'"), "test_name", "failures")) == {
+        "raw_uuid_not_null": 1,
+        "raw_post_id_not_null": 1,
+        "raw_post_id_unique": 1,
+        "user_key_unique": 1,
+        "user_email_not_null": 1,
+        "user_email_valid": 1,
+        "post_user_not_null": 1,
+        "post_user_relationship": 1,
+        "post_no_orphans": 2,
+        "post_body_not_null": 1,
+    }
