@@ -16,7 +16,7 @@ import operator
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.blocks import SHARD_ENTRIES
@@ -25,7 +25,7 @@ from martwright.llm.components import label_components
 from martwright.llm.shingle_index import ShingleIndex, build_index
 from martwright.llm.workspace import Workspace
 from martwright.operators.joins import enrich
-from martwright.session import materialize
+from martwright.session import materialize, spool
 
 
 @dataclass(frozen=True)
@@ -53,18 +53,26 @@ class JaccardJoin:
         work. Repeated rows are each answered. A null id is the ``component_id`` only if all are null.
         """
         with Workspace(docs.sparkSession, "jaccard") as workspace:
-            grouped = self._grouped(docs, workspace)
+            grouped = self._grouped(self._index(docs, workspace), workspace)
             component_id = F.coalesce("component_id", "row_key.doc_id").alias("component_id")
             return materialize(grouped.select("row_key.doc_id", F.col("size").alias("n_shingles"), component_id))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of each group: that with the lowest id, null first. Of rows equal in id and text, one stays."""
+        """One row of each group: that with the lowest id, null first. Of rows equal in id and text, one stays.
+
+        What goes is decided on the keys alone. The texts are shuffled only if too many keys go
+        to broadcast them, or if their row is repeated.
+        """
+        keyed = set_aside(docs, row_key=row_key())
         with Workspace(docs.sparkSession, "jaccard") as workspace:
-            grouped = self._grouped(docs, workspace)
-            surplus = materialize(grouped.where(F.col("row_key") != F.col("keeper")).select("row_key"))
-        kept = set_aside(docs, row_key=row_key()).join(surplus, "row_key", "left_anti")
-        first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")) == 1
-        return bring_back(kept.withColumn("is_first", first).where("is_first"), docs)
+            index = self._index(docs, workspace)
+            stays = (F.col("row_key") == F.coalesce("keeper", "row_key")).alias("stays")
+            keys = self._grouped(index, workspace).groupBy("row_key", stays).agg(F.count("*").alias("copies"))
+            thinned = spool(keys.where("NOT stays OR copies > 1").drop("copies"))
+            repeated = spool(thinned.where("stays").select("row_key"))
+            singles = enrich(keyed, thinned.select("row_key"), ["row_key"], "left_anti", probe=index.members)
+            repeats = enrich(keyed, repeated, ["row_key"], "left_semi", probe=index.members)
+        return bring_back(singles.unionByName(repeats.dropDuplicates(["row_key"])), docs)
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and which set each row has. Links can be quadratic in number.
@@ -96,9 +104,8 @@ class JaccardJoin:
         above, below = self._ratio.as_integer_ratio()
         return overlap * (above + below) >= (size + other_size) * above
 
-    def _grouped(self, docs: DataFrame, workspace: Workspace) -> DataFrame:
+    def _grouped(self, index: ShingleIndex, workspace: Workspace) -> DataFrame:
         """The index's members, with ``component_id`` and ``keeper`` where a group has several rows."""
-        index = self._index(docs, workspace)
         labels = self._components(index.sets, workspace)
         members = workspace.store(_with_components(index.members, labels, probe=index.members))
         groups = members.groupBy("component").agg(

@@ -11,7 +11,7 @@ from martwright.llm.jaccard_join import JaccardJoin
 from martwright.llm.shingle_index import choose_matches
 from tests.llm import brute_force
 from tests.llm.corpora import NO_BROADCASTS, ODD_TEXTS, documents, prose
-from tests.support import rows_of, settings
+from tests.support import counted_work, rows_of, settings
 
 
 def families(seed: int) -> dict[int, str | None]:
@@ -64,6 +64,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 3, 4, 5, 6, 7, 7, 9]
 
 
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark):
+    texts = {number: prose(random.Random(number % 45), 30) for number in range(50)}
+    kept = JaccardJoin().deduplicate(documents(spark, texts))
+    with counted_work(spark) as work:
+        assert rows_of(kept, "doc_id", "text") == list(texts.items())[:45]
+    assert work["shuffled"] == 0
+
+
+def test_masses_of_repeated_rows_leave_one_row_per_group_without_broadcasts(spark):
+    rows = [(None, None), (1, "same words"), (2, "Same words")] * 400 + [(3, "alone"), (4, "")]
+    with settings(spark, NO_BROADCASTS):
+        kept = rows_of(JaccardJoin().deduplicate(documents(spark, rows)), "doc_id", "text")
+    assert kept == [(None, None), (1, "same words"), (3, "alone"), (4, "")]
+
+
 def test_a_mass_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     words, verified, verify = prose(random.Random(1), 200).split(), [], JaccardJoin._verify
     texts = {number: " ".join([*words[: number % 200], f"x{number}", *words[number % 200 :]]) for number in range(600)}
