@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import functools
 import html
+import itertools
+import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import xxhash
 
 _MARKUP = re.compile(
@@ -36,9 +39,8 @@ _FRAME_WORDS = frozenset(
 _ENDS_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 _END_OF = {tag: re.compile(f"</{tag}[^>]*>?", re.IGNORECASE) for tag in _UNSEEN}
 
-# Deeper elements join their ancestor, and the middle of a longer list of children is matched as one leaf.
-_MAX_DEPTH = 48
-_MAX_CHILDREN = 64
+# Two lists of children that both reach this length are matched faster with arrays, to the same result.
+_LONG_LIST = 24
 
 
 @dataclass(eq=False, slots=True)
@@ -61,8 +63,12 @@ class Block:
     linked: bool
 
 
-# [label, children] for an element, and [label, leaf number, digest of the text] for a leaf.
+# The nodes in page order, without nesting, so that a tree of any depth can be stored and walked: [label, number of
+# nodes in its subtree] for an element, and [label, leaf number, digest of the text] for a leaf.
 Tree = list
+# A match in progress. It yields two trees with a node of each, is sent the match of those nodes, and returns its own.
+# A match is a weight and a trail, which is None, a list of two leaves, or a tuple of two trails.
+_Matching = Generator[tuple[Tree, int, Tree, int], tuple, tuple]
 
 
 class Page:
@@ -79,7 +85,7 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._read(source)
-        self.tree = self._tree(root, 0)
+        self.tree = self._tree(root)
 
     def _read(self, source: str) -> None:
         position = 0
@@ -131,18 +137,21 @@ class Page:
             closed, self._in_link = self._open.pop().tag, False
             self._open_tags[closed] -= 1
 
-    def _tree(self, node: Element | Block, depth: int) -> Tree:
-        if isinstance(node, Block) or depth == _MAX_DEPTH:
-            return self._leaf([node])
-        children, edge = node.children, _MAX_CHILDREN // 2
-        if len(children) <= _MAX_CHILDREN:
-            return [node.label, [self._tree(child, depth + 1) for child in children]]
-        first, last = ([self._tree(child, depth + 1) for child in part] for part in (children[:edge], children[-edge:]))
-        return [node.label, [*first, self._leaf(children[edge:-edge]), *last]]
-
-    def _leaf(self, nodes: list[Element | Block]) -> Tree:
-        self.leaves.append(list(_blocks_under(nodes)))
-        return ["#text", len(self.leaves) - 1, digest(self.leaves[-1])]
+    def _tree(self, root: Element) -> Tree:
+        tree, unfinished = [[root.label, 1]], [(0, iter(root.children))]
+        while unfinished:
+            start, children = unfinished[-1]
+            child = next(children, None)
+            if child is None:
+                tree[start][1] = len(tree) - start
+                unfinished.pop()
+            elif isinstance(child, Block):
+                tree.append(["#text", len(self.leaves), digest([child])])
+                self.leaves.append([child])
+            else:
+                unfinished.append((len(tree), iter(child.children)))
+                tree.append([child.label, 1])
+        return tree
 
 
 def digest(blocks: list[Block]) -> int:
@@ -150,40 +159,45 @@ def digest(blocks: list[Block]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(block.text for block in blocks).encode()) >> 1
 
 
-def match_trees(exemplar: Tree, tree: Tree) -> tuple[int, list[tuple[Tree, Tree]]]:
+def match_trees(exemplar: Tree, tree: Tree) -> tuple[int, list[tuple[list, list]]]:
     """Simple tree matching (Yang, 1991): the weight of the best order-keeping match, and its pairs of leaves.
 
     Nodes match if their parents match and their labels agree. Leaves weigh more if their texts agree too.
+    Every node takes part, at any width and depth, so the work is at worst the product of the trees' sizes.
     """
-    if exemplar[0] != tree[0]:
-        return 0, []
-    if tree[0] == "#text":
-        return 3 if exemplar[2] == tree[2] else 1, [(exemplar, tree)]
-
-    # Each cell holds a weight and the chain of child matches that gives it.
-    above = [(0, None)] * (len(tree[1]) + 1)
-    for exemplar_child in exemplar[1]:
-        row = [(0, None)]
-        for index, child in enumerate(tree[1]):
-            best = row[-1] if row[-1][0] >= above[index + 1][0] else above[index + 1]
-            if exemplar_child[0] == child[0]:
-                weight, pairs = match_trees(exemplar_child, child)
-                if above[index][0] + weight > best[0]:
-                    best = above[index][0] + weight, (pairs, above[index][1])
-            row.append(best)
-        above = row
-    (weight, chain), matched = above[-1], []
-    while chain:
-        pairs, chain = chain
-        matched += pairs
-    return weight + 1, matched
-
-
-def label_paths(tree: Tree) -> set[str]:
-    """The distinct paths of labels in a tree. Pages of one layout share them, however long their lists are."""
-    if tree[0] == "#text":
-        return set()
-    return {tree[0], *(f"{tree[0]}/{path}" for child in tree[1] for path in label_paths(child))}
+    if exemplar == tree:
+        pairs = [(node, node) for node in tree if node[0] == "#text"]
+        return len(tree) + 2 * len(pairs), pairs
+
+    running, match = [_match_nodes(exemplar, 0, tree, 0)], None
+    while running:
+        try:
+            running.append(_match_nodes(*running[-1].send(match)))
+            match = None
+        except StopIteration as finished:
+            running.pop()
+            match = finished.value
+
+    pairs, trails = [], [match[1]]
+    while trails:
+        if isinstance(trail := trails.pop(), list):
+            pairs.append(tuple(trail))
+        elif trail:
+            trails += trail
+    return match[0], pairs
+
+
+def label_paths(tree: Tree) -> set[int]:
+    """A hash of each distinct path of labels. Pages of one layout share them, however long their lists are."""
+    paths, ancestors = set(), [(len(tree), 0)]
+    for at, node in enumerate(tree):
+        if node[0] != "#text":
+            while ancestors[-1][0] <= at:
+                ancestors.pop()
+            path = xxhash.xxh3_64_intdigest(node[0].encode(), ancestors[-1][1])
+            ancestors.append((at + node[1], path))
+            paths.add(path)
+    return paths
 
 
 @functools.lru_cache(maxsize=4096)
@@ -196,11 +210,127 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     return ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]]), framing
 
 
-def _blocks_under(nodes: list[Element | Block]) -> Iterator[Block]:
-    waiting = nodes[::-1]
-    while waiting:
-        node = waiting.pop()
-        if isinstance(node, Block):
-            yield node
-        else:
-            waiting += node.children[::-1]
+def _match_nodes(exemplar: Tree, own_at: int, tree: Tree, other_at: int) -> _Matching:
+    """Match two nodes of one label."""
+    if tree[other_at][0] == "#text":
+        return _match_leaves(exemplar[own_at], tree[other_at])
+    owns, others = _children(exemplar, own_at), _children(tree, other_at)
+    if len(owns) >= _LONG_LIST and len(others) >= _LONG_LIST:
+        return (yield from _match_long_lists(exemplar, owns, tree, others))
+
+    # Each cell holds a weight and the trail of child matches that gives it.
+    above = [(0, None)] * (len(others) + 1)
+    for own in owns:
+        row, label = [(0, None)], exemplar[own][0]
+        for index, other in enumerate(others):
+            best = row[-1] if row[-1][0] >= above[index + 1][0] else above[index + 1]
+            if label == tree[other][0]:
+                if label == "#text":
+                    weight, trail = _match_leaves(exemplar[own], tree[other])
+                else:
+                    weight, trail = yield exemplar, own, tree, other
+                if above[index][0] + weight > best[0]:
+                    best = above[index][0] + weight, (trail, above[index][1])
+            row.append(best)
+        above = row
+    return above[-1][0] + 1, above[-1][1]
+
+
+def _match_leaves(own: list, other: list) -> tuple[int, list]:
+    return 3 if own[2] is not None and own[2] == other[2] else 1, [own, other]
+
+
+def _match_long_lists(exemplar: Tree, owns: list[int], tree: Tree, others: list[int]) -> _Matching:
+    """Match two lists of children without weighing every pair by itself.
+
+    Children are of one kind if they differ only in texts that the other list lacks. Two kinds
+    with no text in common weigh what their shapes weigh.
+    """
+    own_parts, other_parts = [_subtree(exemplar, at) for at in owns], [_subtree(tree, at) for at in others]
+    shared = _digests(itertools.chain(*own_parts)) & _digests(itertools.chain(*other_parts))
+    own_kinds, kind_of_own = _group(own_parts, shared)
+    other_kinds, kind_of_other = _group(other_parts, shared)
+    own_shapes, shape_of_own_kind = _group(own_kinds, ())
+    other_shapes, shape_of_other_kind = _group(other_kinds, ())
+
+    def weigh(own: Tree, candidates: list[Tree]) -> Generator[tuple, tuple, np.ndarray]:
+        weights = np.zeros(len(candidates), np.int32)
+        for index, other in enumerate(candidates):
+            if own[0][0] == other[0][0]:
+                weights[index], _ = yield own, 0, other, 0
+        return weights
+
+    holders, by_shape, by_text = defaultdict(list), [], []
+    for number, kind in enumerate(other_kinds):
+        for text in _digests(kind):
+            holders[text].append(number)
+    for shape in own_shapes:
+        by_shape.append((yield from weigh(shape, other_shapes)))
+    for kind in own_kinds:
+        alike = np.fromiter({number for text in _digests(kind) for number in holders[text]}, np.int32)
+        by_text.append((alike, (yield from weigh(kind, [other_kinds[number] for number in alike]))))
+
+    def weights_of(index: int) -> np.ndarray:
+        weights = by_shape[shape_of_own_kind[kind_of_own[index]]][shape_of_other_kind]
+        weights.put(*by_text[kind_of_own[index]])
+        return weights[kind_of_other]
+
+    total, trails = 1, None
+    for own, other in sorted(_best_pairs(weights_of, len(owns), len(others))):
+        weight, trail = yield exemplar, owns[own], tree, others[other]
+        total, trails = total + weight, (trail, trails)
+    return total, trails
+
+
+def _best_pairs(weights_of: Callable[[int], np.ndarray], height: int, width: int) -> Iterator[tuple[int, int]]:
+    """The heaviest order-keeping pairs of row and column. To save memory, rows are worked out again band by band."""
+
+    def next_row(above: np.ndarray, index: int) -> np.ndarray:
+        row = above.copy()
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weights_of(index)), out=row[1:])
+        return row
+
+    bands = list(itertools.batched(range(height), math.isqrt(height)))
+    tops = [np.zeros(width + 1, np.int32)]
+    for band in bands[:-1]:
+        tops.append(functools.reduce(next_row, band, tops[-1]))
+    column = width
+    for band in reversed(bands):
+        rows = list(itertools.accumulate(band, next_row, initial=tops.pop()))
+        for index in reversed(band):
+            row = rows.pop()
+            column = int(row.searchsorted(row[column]))
+            if row[column] > rows[-1][column]:
+                column -= 1
+                yield index, column
+
+
+def _size(node: list) -> int:
+    return 1 if node[0] == "#text" else node[1]
+
+
+def _subtree(tree: Tree, at: int) -> Tree:
+    return tree[at : at + _size(tree[at])]
+
+
+def _children(tree: Tree, at: int) -> list[int]:
+    children, child, end = [], at + 1, at + tree[at][1]
+    while child < end:
+        children.append(child)
+        child += _size(tree[child])
+    return children
+
+
+def _digests(nodes: Iterable[list]) -> set[int]:
+    return {node[2] for node in nodes if node[0] == "#text"} - {None}
+
+
+def _group(trees: list[Tree], telling: Container[int]) -> tuple[list[Tree], np.ndarray]:
+    """The distinct trees once leaf numbers and all but the telling digests are blanked, and which one each tree is."""
+
+    def blanked(node: list) -> tuple:
+        return ("#text", None, node[2] if node[2] in telling else None) if node[0] == "#text" else tuple(node)
+
+    distinct = {}
+    numbers = [distinct.setdefault(tuple(map(blanked, tree)), len(distinct)) for tree in trees]
+    return list(distinct), np.array(numbers)

@@ -90,7 +90,7 @@ def _outline(batches: Batches) -> Batches:
         for source in batch["html"]:
             page = Page(source.as_py())
             articles.append(digest(_article(_content_by_markup(page))))
-            layouts.append(xxhash.xxh32_intdigest(" ".join(sorted(label_paths(page.tree))).encode()))
+            layouts.append(xxhash.xxh32_intdigest(json.dumps(sorted(label_paths(page.tree))).encode()))
             trees.append(json.dumps(page.tree, separators=(",", ":")))
         yield pa.record_batch({"host": batch["host"], "article": articles, "layout": layouts, "tree": trees})
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from martwright.llm import html_tree
 from martwright.llm.html_tree import Page, match_trees
 from martwright.llm.html_wrappers import extract_main_text, induce_wrappers
 from martwright.sources.literals import values
@@ -59,6 +62,35 @@ def test_what_a_hosts_pages_share_is_template_and_what_varies_is_content(spark):
     assert texts[3] == "Site of sites\nOne story\nTell a friend\nFine print"
 
 
+@pytest.mark.parametrize(
+    ("lengths", "depth"),
+    [((4, 60, 80, 200), 0), ((200, 3000, 3100), 0), ((3000, 3100), 0), ((2, 4, 6), 5000)],
+    ids=["short exemplar", "long exemplar", "all very long", "deep"],
+)
+def test_a_constant_in_the_middle_is_template_at_any_width_and_depth(spark, lengths, depth):
+    stories = [[f"Part {number} of {length}" for number in range(length)] for length in lengths]
+    noticed = [[*story[: len(story) // 2], "Read on below", *story[len(story) // 2 :]] for story in stories]
+    pages = [("http://a.test/", unmarked_page(*paragraphs, banner="<div>" * depth)) for paragraphs in noticed]
+    assert [text.split("\n") for text in extracted(spark, *pages)] == stories
+
+
+def test_long_lists_are_matched_just_as_short_ones(monkeypatch):
+    draw = random.Random(1)
+
+    def markup(depth):
+        if not depth or draw.random() < 0.3:
+            return f"{draw.randrange(30)}<br>"
+        tag = draw.choice(["div", "div", "section"])
+        return f"<{tag}>{''.join(markup(depth - 1) for _ in range(draw.randrange(4)))}</{tag}>"
+
+    for _ in range(200):
+        trees = [Page("".join(markup(3) for _ in range(draw.randrange(15)))).tree for _ in range(2)]
+        expected = match_trees(*trees)
+        with monkeypatch.context() as patch:
+            patch.setattr(html_tree, "_LONG_LIST", 1)
+            assert match_trees(*trees) == expected
+
+
 def test_texts_that_take_turns_at_one_place_are_template(spark):
     slogans = ["Buy hats", "Buy socks", "Buy boots"]
     pages = [unmarked_page(f"The story number {n}", banner=f"<h4>{slogans[n % 3]}</h4>") for n in range(9)]
