@@ -54,6 +54,27 @@ class KernelMachine:
             margins[owners[firsts]] += np.add.reduceat(shares, firsts)
         return margins
 
+    def margin_bounds(self, text: str, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Upper bounds of the margins of many stretches of a text, each with the spaces around it, in one pass.
+
+        The weighted sums are exact. The norms are those without repeated subsequences, which only enlarge them.
+        """
+        reach = SUBSEQUENCE_LENGTH + MAX_SKIPS
+        characters = mix(np.frombuffer((text + " " * reach).encode("utf-32-le"), "<u4"))
+        placed = [mix(characters + place) for place in range(SUBSEQUENCE_LENGTH)]
+        weights = np.append(self.weights.to_numpy(), 0)
+        sums, squares = np.zeros((2, len(starts)))
+        for last in range(SUBSEQUENCE_LENGTH - 1, reach):
+            shares = np.zeros(len(text) + 1)
+            for inner in itertools.combinations(range(1, last), SUBSEQUENCE_LENGTH - 2):
+                hashes = sum(placed[place][at : at + len(text)] for place, at in enumerate((0, *inner, last)))
+                shares[1:] += weights[self.weights.index.get_indexer(hashes)]
+            running, counts = np.cumsum(shares), np.maximum(lengths - last, 0)
+            decay = DECAY ** (last + 1 - SUBSEQUENCE_LENGTH)
+            sums += decay * (running[starts + counts] - running[starts])
+            squares += decay**2 * counts
+        return self.bias + np.maximum(sums, 0) / np.sqrt(squares)
+
 
 def kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     """The normalised kernel between each word and each landmark."""

@@ -1,8 +1,9 @@
 """Scoring toxicity with a string-kernel support vector machine that is trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and so is a document. Training is thus a
-multiple-instance problem: every word of a clean sentence must fall on the clean side, and of a
-toxic sentence one word, its witness, on the other.
+A sentence is as toxic as its worst word or phrase, and so is a document. Phrases are the overlapping
+windows of several words that cover a text. Training is thus a multiple-instance problem: every word
+and phrase of a clean sentence must fall on the clean side, and of a toxic sentence one of them, its
+witness, on the other. Words and phrases each have a machine of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import functools
 import pickle
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,7 @@ from martwright.llm.arrays import StringMemo, cut_bytes, flatten_words, split_wo
 from martwright.llm.columns import bring_back, find_words, set_aside, whole_text
 from martwright.llm.string_kernel import KernelMachine
 from martwright.llm.tasks import Batches, map_batches, schema_of, text_slices
+from martwright.llm.word_windows import WordWindows
 from martwright.llm.workspace import Workspace
 
 # Longer runs of letters are read in overlapping pieces of this length.
@@ -33,6 +36,8 @@ _SENTENCE_END = r"[.!?]\s+|\n"
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A margin of 1 gives a score of 0.98.
 _SHARPNESS = 4.0
+# Windows take far more memory than their text, so batches are read in slices of this size.
+_WINDOW_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,9 @@ class Training:
     Up to ``max_documents`` labelled documents are drawn by the hash of their id. The machine is
     fitted on up to ``max_witnesses`` witnesses and the ``max_clean_words`` commonest clean words.
     Each of ``mining_passes`` then searches all clean words for as many that it gets wrong.
+
+    Phrases have up to ``window_words`` words, and their machine has the same bounds. A text has so many
+    that some lean to toxic texts by chance, so a witness must have a toxic share of ``min_phrase_share``.
     """
 
     max_documents: int = 50_000
@@ -51,6 +59,8 @@ class Training:
     mining_passes: int = 3
     landmarks: int = 768
     cost: float = 10.0
+    window_words: int = 4
+    min_phrase_share: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -58,32 +68,20 @@ class ToxicityModel:
     """A trained model. Make one with :meth:`from_sentences` or :meth:`from_documents`."""
 
     machine: KernelMachine
+    phrase_machine: KernelMachine | None = None
+    window_words: int = Training.window_words
 
     @classmethod
     def from_sentences(cls, sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
         """Train on rows with a ``text`` and a ``toxic`` label of 0 or 1. Rows without a label are ignored.
 
-        If no word stands in more toxic than clean sentences, the model finds nothing toxic.
+        If no word or phrase stands in more toxic than clean sentences, the model finds nothing toxic.
         """
         with Workspace(sentences.sparkSession, "toxicity") as workspace:
-            counts = workspace.store(_word_counts(sentences))
-            toxic = sentences.where("toxic = 1").select(F.xxhash64("text").alias("unit"), "text")
-            found = _strongest_evidence(toxic, counts, training).groupBy("word").count()
-            witnesses = Counter(dict(found.orderBy(F.desc("count"), "word").limit(training.max_witnesses).collect()))
-            if not witnesses:
-                return cls(KernelMachine(pd.Series([], np.empty(0, np.int64), float), -1.0))
-
-            clean = counts.where("clean >= toxic").select("word", "clean")
-            common = [row.word for row in clean.orderBy(F.desc("clean"), "word").take(training.max_clean_words)]
-            machine, confusable = _fit(witnesses, common, [], training), []
-            for _ in range(training.mining_passes):
-                fresh = set(_misjudged(machine, clean, training.max_clean_words)).difference(confusable)
-                if not fresh:
-                    break
-                confusable += sorted(fresh)
-                nearest_first = [confusable[index] for index in np.argsort(-machine.margins(confusable), kind="stable")]
-                machine = _fit(witnesses, common, nearest_first, training)
-            return cls(machine)
+            labelled = sentences.select(F.xxhash64("text", "toxic").alias("unit"), whole_text(), "toxic")
+            phrases = _phrase_witnesses(labelled, _word_counts(labelled), training, workspace)
+            machine = _train_on_words(labelled.join(phrases, "unit", "anti"), training, workspace)
+            return cls(machine, _train_on_phrases(phrases, labelled, training), training.window_words)
 
     @classmethod
     def from_documents(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -91,24 +89,29 @@ class ToxicityModel:
 
         All sentences of a clean document are labelled clean. Of a toxic document, the sentence
         with the word that is most peculiar to toxic documents is labelled toxic, and the others
-        are left out. Null ids and labels are ignored; an id with both labels is toxic.
+        are left out; if a phrase is more peculiar still, it is the document's witness instead.
+        Null ids and labels are ignored; an id with both labels is toxic.
         """
         known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents))
         with Workspace(docs.sparkSession, "toxicity") as workspace:
             labelled = workspace.store(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
-            sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
-            sentences = labelled.select(F.col("doc_id").alias("unit"), sentence, "toxic")
+            labelled = labelled.withColumnRenamed("doc_id", "unit")
+            sentences = labelled.select("unit", F.explode(F.split("text", _SENTENCE_END)).alias("text"), "toxic")
             counts = workspace.store(_word_counts(labelled))
-            toxic = workspace.store(_strongest_evidence(sentences.where("toxic = 1"), counts, training))
+            phrases = _phrase_witnesses(labelled, counts, training, workspace)
+            unexplained = sentences.where("toxic = 1").join(phrases, "unit", "anti")
+            toxic = workspace.store(_strongest_evidence(unexplained, counts, training))
             clean = sentences.where("toxic = 0").select("text", "toxic")
-            return cls.from_sentences(clean.union(toxic.select("text", F.lit(1))), training)
+            machine = _train_on_words(clean.union(toxic.select("text", F.lit(1))), training, workspace)
+            return cls(machine, _train_on_phrases(phrases, labelled, training), training.window_words)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``, from 0 to 1, by its text alone. Nothing is shuffled.
 
         Words are read with and without the punctuation inside them, and single letters in a row
-        as one word. A text without letters or digits, a null one included, scores 0.
+        as one word. Phrases are read without regard to what stands between their words.
+        A text without letters or digits, a null one included, scores 0.
         """
         return self._scored(docs.select("doc_id", whole_text()))
 
@@ -120,6 +123,7 @@ class ToxicityModel:
     def _scored(self, rows: DataFrame) -> DataFrame:
         """The rows with a ``score`` in place of their ``text``."""
         machine = rows.sparkSession.sparkContext.broadcast(pickle.dumps(self.machine))
+        phrase_machine, window_words = rows.sparkSession.sparkContext.broadcast(self.phrase_machine), self.window_words
         others = [name for name in rows.columns if name != "text"]
 
         def add_scores(batches: Batches) -> Batches:
@@ -128,11 +132,110 @@ class ToxicityModel:
                 words, owners = _spelled_words(batch["text"])
                 worst = np.full(len(batch), -np.inf)
                 np.maximum.at(worst, owners, margins_of(words).to_numpy())
+                if phrase_machine.value is not None:
+                    margins = [windows.worst(phrase_machine.value)[0] for _, windows in _windows([batch], window_words)]
+                    worst = np.maximum(worst, np.concatenate(margins))
                 yield batch.select(others).append_column("score", pa.array((1 + np.tanh(_SHARPNESS * worst / 2)) / 2))
 
         return map_batches(rows, add_scores, f"{schema_of(rows, *others)}, score double")
 
 
+def _train_on_words(sentences: DataFrame, training: Training, workspace: Workspace) -> KernelMachine:
+    counts = workspace.store(_word_counts(sentences))
+    toxic = sentences.where("toxic = 1").select(F.xxhash64("text").alias("unit"), "text")
+    found = _strongest_evidence(toxic, counts, training).groupBy("word").count()
+    witnesses = Counter(dict(found.orderBy(F.desc("count"), "word").limit(training.max_witnesses).collect()))
+    if not witnesses:
+        return KernelMachine(pd.Series([], np.empty(0, np.int64), float), -1.0)
+
+    clean = counts.where("clean >= toxic").select("word", "clean")
+    common = [row.word for row in clean.orderBy(F.desc("clean"), "word").take(training.max_clean_words)]
+    machine, confusable = _fit(witnesses, common, [], training), []
+    for _ in range(training.mining_passes):
+        fresh = set(_misjudged(machine, clean, training.max_clean_words)).difference(confusable)
+        if not fresh:
+            break
+        confusable += sorted(fresh)
+        nearest_first = [confusable[index] for index in np.argsort(-machine.margins(confusable), kind="stable")]
+        machine = _fit(witnesses, common, nearest_first, training)
+    return machine
+
+
+def _train_on_phrases(phrases: DataFrame, labelled: DataFrame, training: Training) -> KernelMachine | None:
+    """Set the witnesses against their own single words, and then against the worst phrases of the clean texts."""
+    found = phrases.groupBy("phrase").count().orderBy(F.desc("count"), "phrase")
+    witnesses = dict(found.take(training.max_witnesses))
+    if not witnesses:
+        return None
+
+    def fit(clean: list[str]) -> KernelMachine:
+        landmarks = [*list(witnesses)[: training.landmarks // 2], *clean][: training.landmarks]
+        signs = np.repeat([1.0, -1.0], [len(witnesses), len(clean)])
+        costs = training.cost * np.concatenate([list(witnesses.values()), np.ones(len(clean))])
+        return KernelMachine.fit([*witnesses, *clean], signs, costs, landmarks)
+
+    def misjudged(machine: KernelMachine) -> list[str]:
+        def judge(batches: Batches) -> Batches:
+            for _, windows in _windows(batches, training.window_words):
+                margins, worst = windows.worst(machine)
+                yield pa.record_batch({"phrase": worst, "margin": margins}).filter(margins > -0.7)
+
+        judged = map_batches(labelled.where("toxic = 0").select("text"), judge, "phrase string, margin double")
+        nearest = judged.distinct().orderBy(F.desc("margin"), "phrase").take(training.max_clean_words)
+        return [row.phrase for row in nearest if row.phrase not in witnesses]
+
+    clean = sorted({"", *" ".join(witnesses).split()})
+    machine = fit(clean)
+    for _ in range(training.mining_passes):
+        extended = list(dict.fromkeys([*misjudged(machine), *clean]))
+        if len(extended) == len(clean):
+            break
+        machine, clean = fit(extended), extended
+    return machine
+
+
+def _phrase_witnesses(labelled: DataFrame, counts: DataFrame, training: Training, workspace: Workspace) -> DataFrame:
+    """Per toxic ``unit``, the ``phrase`` that speaks most for toxicity, if it speaks more than any of its words.
+
+    Clean texts are searched only for the phrases that would win if no clean text had them.
+    """
+
+    def spell(batches: Batches) -> Batches:
+        for batch, windows in _windows(batches, training.window_words):
+            phrases, owners = windows.distinct()
+            yield batch.select(["unit"]).take(owners).append_column("phrase", phrases)
+
+    def phrases_of(texts: DataFrame) -> DataFrame:
+        return map_batches(texts.select("unit", "text"), spell, f"{schema_of(texts, 'unit')}, phrase string")
+
+    toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
+    words = toxic.select("unit", _distinct_words(F.col("text"))).join(counts.where("toxic > clean"), "word")
+    best_words = words.groupBy("unit").agg(F.max(_toxic_share()).alias("word_share"))
+    wins = (_toxic_share() >= training.min_phrase_share) & (_toxic_share() > F.coalesce("word_share", F.lit(0)))
+
+    in_toxic = phrases_of(toxic).groupBy("phrase").agg(F.count("*").alias("toxic"), F.lit(0).alias("clean"))
+    in_toxic = workspace.store(in_toxic.where(_toxic_share() >= training.min_phrase_share))
+    hopeful = phrases_of(toxic).join(in_toxic, "phrase").join(best_words, "unit", "left").where(wins)
+    hopeful = workspace.store(hopeful.drop("clean"))
+    wanted = workspace.store(hopeful.select("phrase").distinct())
+    in_clean = phrases_of(clean).join(wanted, "phrase").groupBy("phrase").agg(F.count("*").alias("clean"))
+
+    winners = hopeful.join(in_clean, "phrase", "left").fillna(0, "clean").where(wins)
+    best = F.max(F.struct(_toxic_share(), F.length("phrase"), "phrase"))["phrase"]
+    return workspace.store(winners.groupBy("unit").agg(best.alias("phrase")))
+
+
+def _windows(batches: Batches, window_words: int) -> Iterator[tuple[pa.RecordBatch, WordWindows]]:
+    for batch in text_slices(batches, _WINDOW_BYTES):
+        words = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), f"[^{_LETTERS}]+")
+        yield batch, WordWindows(words, window_words, _PIECE)
+
+
+def _toxic_share() -> Column:
+    """Two clean texts are added, so that what is seen rarely says little."""
+    return F.col("toxic") / (F.col("toxic") + F.col("clean") + 2)
+
+
 def _distinct_words(text: Column) -> Column:
     return F.explode(F.array_distinct(find_words(F.lower(text), f"[{_LETTERS}]{{1,{_PIECE}}}"))).alias("word")
 
@@ -149,7 +252,7 @@ def _strongest_evidence(texts: DataFrame, counts: DataFrame, training: Training)
 
     A word speaks by its own counts and by those of its stem, which tell more about a rare form.
     """
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 2)
+    share = _toxic_share()
     stems = F.explode(F.array_distinct(F.array(*[F.left("word", F.lit(length)) for length in _STEM_LENGTHS])))
     stemmed = counts.withColumn("stem", stems)
     per_stem = stemmed.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

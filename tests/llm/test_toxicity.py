@@ -8,10 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import string_kernel
 from martwright.llm.toxicity import ToxicityModel
+from martwright.llm.word_windows import WordWindows
 from martwright.sources.literals import values
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -53,6 +55,40 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     assert scores[len(toxic) :][:3] == [0, 0, 0] and max(scores) <= 1
 
 
+@pytest.mark.parametrize("labelled", ["sentences", "documents"])
+def test_phrases_of_harmless_words_are_learnt_and_found(spark, labelled):
+    # These phrases are made up for the test, and each of their words is common in the clean texts.
+    phrases, draw = ["go boil your hat", "soup brain"], random.Random(3)
+    words = " ".join(phrases).split()
+
+    def around(part):
+        return f"{prose(draw, 5)} {part} {prose(draw, 5)}"
+
+    rows = [(around(word), 0) for word in words * 50] + [(around(part), 1) for part in [*phrases, "dolthy"] * 15]
+    table = values(spark, [(index, *row) for index, row in enumerate(rows)], "doc_id bigint, text string, toxic int")
+    if labelled == "sentences":
+        model = ToxicityModel.from_sentences(table)
+    else:
+        model = ToxicityModel.from_documents(table, table)
+
+    toxic = [*map(around, [*phrases, "Go, boil\nyour HAT!", "dolthy"]), f"{prose(draw, 50_000)} soup brain"]
+    clean = [*map(around, [*words, "brain soup", "hat your boil go"]), "soup", "brain", prose(draw, 5000), *ODD_TEXTS]
+    scores = [score for _, score in rows_of(model.score(documents(spark, enumerate(toxic + clean))))]
+    assert [score >= 0.7 for score in scores] == [True] * len(toxic) + [False] * len(clean)
+
+
+def test_the_worst_window_is_that_of_judging_every_window():
+    draw, words = random.Random(4), ["a", "aaaa", "ban", "banana", "nab", "zé😀"]
+    examples = ["ban banana", "a a a", "nab zé😀", "aaaa ban"]
+    machine = string_kernel.KernelMachine.fit(examples, np.array([1.0, 1, -1, -1]), np.full(4, 10), examples)
+    texts = [draw.choices(words, k=draw.randrange(12)) for _ in range(200)]
+    windows = [[" ".join(text[at : at + n]) for n in (2, 3, 4) for at in range(len(text) - n + 1)] for text in texts]
+    margins, worst = WordWindows(pa.array(texts), 4, 32).worst(machine)
+    np.testing.assert_allclose(margins, [machine.margins(each).max(initial=-np.inf) for each in windows])
+    np.testing.assert_allclose(machine.margins(worst.drop_null().to_pylist()), margins[np.isfinite(margins)])
+    assert WordWindows(pa.array([[""]]), 4, 32).worst(machine)[0] == [-np.inf]
+
+
 def test_clean_rows_stay_as_they_are(spark, model):
     docs = documents(spark, [(1, "dolthy"), (1, "bade"), (2, None), (None, "figo"), (None, "figo")])
     assert rows_of(model.drop_toxic(docs, 0.7)) == [row for row in rows_of(docs) if row[1] != "dolthy"]
