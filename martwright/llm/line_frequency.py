@@ -16,11 +16,11 @@ from martwright.session import spool
 class LineLimits:
     """How often a host may repeat a line, and how much of a document must remain.
 
-    A line may stand in ``host_share`` of the host's documents. That limit is raised to
-    ``min_documents`` for small hosts and lowered to ``max_documents`` for large ones.
+    A line may stand in ``min_documents`` of a host's documents, however large the host is. Only if
+    a ``host_share`` is given does the limit rise to that share of them, up to ``max_documents``.
     """
 
-    host_share: float = 0.002
+    host_share: float | None = None
     min_documents: int = 5
     max_documents: int = 1000
     min_remaining_share: float = 0.3
@@ -70,9 +70,13 @@ def _normalized(text: Column) -> Column:
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """Distinct counts are spread by text, so neither a huge host nor a line of all its texts fills one task."""
     occurrences = lines.select("row_key.host_hash", "row_key.text_hash", "line_hash")
-    hosts = occurrences.groupBy("host_hash").agg(F.count_distinct("text_hash").alias("host_documents"))
     counted = occurrences.groupBy("host_hash", "line_hash").agg(F.count_distinct("text_hash").alias("documents"))
-    repeated = spool(counted.where(F.col("documents") > limits.min_documents))
+    repeated = counted.where(F.col("documents") > limits.min_documents)
+    if limits.host_share is None:
+        return repeated.select("line_hash", "documents")
+
+    repeated = spool(repeated)
+    hosts = occurrences.groupBy("host_hash").agg(F.count_distinct("text_hash").alias("host_documents"))
     limit = F.least(F.col("host_documents") * limits.host_share, F.lit(limits.max_documents))
     over_limit = enrich(repeated, hosts, ["host_hash"], "inner", probe=repeated).where(F.col("documents") > limit)
     return over_limit.select("line_hash", "documents")

@@ -53,6 +53,17 @@ def test_lines_are_counted_per_host_and_distinct_text(spark):
         ]
 
 
+def test_the_default_limit_is_the_same_for_hosts_of_every_size(spark):
+    draw = random.Random(1)
+    rows = [
+        (None, prose(draw, 9) + "\nin five" * (number < 5) + "\nin six" * (number < 6), name)
+        for name, size in [("small", 10), ("large", 5000)]
+        for number in range(size)
+    ]
+    removed = remove_frequent_lines(hosted(spark, rows)).groupBy("source").sum("n_removed_lines")
+    assert rows_of(removed) == [("large", 6), ("small", 6)]
+
+
 def test_the_limit_grows_with_the_host_up_to_its_ceiling(spark):
     draw = random.Random(1)
 
