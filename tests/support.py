@@ -94,9 +94,14 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+    tracker, store, stage_ids = context.statusTracker(), context._jsc.sc().statusStore(), set()
+    for job in tracker.getJobIdsForGroup(group):
+        # Skipped stages do no work, and are the first that Spark forgets once its history is full.
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        ran = {stage.stageId for stage in stages if stage and stage.numCompletedTasks + stage.numFailedTasks}
+        assert len(ran) >= store.job(job).numCompletedStages(), "Spark has forgotten a stage that ran"
+        stage_ids |= ran
+    for stage in map(store.lastStageAttempt, stage_ids):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 

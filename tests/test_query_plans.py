@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import unseen_rows
 from martwright.operators.joins import enrich, with_match, without_match
-from martwright.operators.rows import latest_per_key
+from martwright.operators.rows import latest_per_key, union_all
 from martwright.plans.orders.deletions import orders_deletion_sync
 from martwright.plans.orders.duckdb_sql import ORDERS_DELETION_SYNC
 from martwright.plans.retail import kpis, reports
@@ -121,6 +121,14 @@ def test_a_small_batch_finds_its_unseen_rows_without_shuffling_the_stored_keys(s
     assert work["shuffled"] < 10
 
 
+def test_work_is_counted_whole_when_more_stages_are_skipped_than_spark_remembers(spark):
+    rows = union_all(spark.range(n, n + 1, numPartitions=1).repartition(2) for n in range(50)).coalesce(1)
+    with counted_work(spark) as work:
+        for _ in range(30):
+            assert len(rows.collect()) == 50
+    assert work["shuffled"] == 50
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
