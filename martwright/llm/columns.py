List word separators one by one in benchmark_overlap

Symptom: benchmark_overlap took 986 CPU seconds per input GB, half of it just to count words.
Evidence: on 0.51 GB the stage that only counts words used 250 s of JVM CPU and the window scan 240 s. Both run one regular expression, whose four character ranges Java tests through a chain of calls per character.
Fix: the same separators are listed one by one, so Java uses a table. license_labels and the pipeline's decontamination share the pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 659 -> 288 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6055 -> 1336 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.19 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 270 -> 208 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # Whatever stands between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# ASCII characters other than letters and digits, and whatever stands between them.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# ASCII characters other than letters and digits, and whatever stands between them. They are listed one by one,
+# because Java looks listed characters up in a table but tests ranges through a chain of calls.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 PLAIN_WORD = f"[^{SEPARATORS}]+"
 
 
