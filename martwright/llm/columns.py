Read and split each text once in benchmark_overlap

Symptom: benchmark_overlap read, hashed and split every text twice, once for its windows and once to count its words.
Evidence: on 0.51 GB the counting scan used 43 s of JVM CPU beside 83 s for the window scan.
Fix: the window scan also stores one small row per document with its word count, and the result is joined from those rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 659 -> 288 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6055 -> 1336 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.19 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 270 -> 208 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,9 +36,14 @@ def count_words(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def plain_words(text: Column) -> Column:
     """The words without ASCII punctuation, with A to Z in lower case."""
-    return find_words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), PLAIN_WORD)
+    return find_words(lower_ascii(text), PLAIN_WORD)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -56,8 +61,10 @@ def word_windows(rows: DataFrame, lengths: Iterable[int]) -> DataFrame:
 
     The hash equals ``xxhash64`` of the window as an array. Spark's generated code does not copy
     ``words`` per window, so use it in the same stage and drop it before any shuffle.
+
+    Every input row gives exactly one row that ``is_first``. Its hash is null if no window fits.
     """
-    position = F.col("position")
+    position, lengths = F.col("position"), sorted(set(lengths))
 
     def window(length: int) -> Column:
         members = [F.get("words", position + step) for step in range(length)]
@@ -65,8 +72,11 @@ def word_windows(rows: DataFrame, lengths: Iterable[int]) -> DataFrame:
 
     # A plain explode makes Spark add a filter for empty arrays, which would split every text a second time.
     placed = rows.select("*", F.posexplode_outer("words").alias("position", "word")).drop("word")
-    windows = placed.select("*", F.inline_outer(F.array(*map(window, sorted(set(lengths))))))
-    return windows.where(position + F.col("length") <= F.coalesce(F.array_size("words"), F.lit(0)))
+    windows = placed.select("*", F.inline_outer(F.array(*map(window, lengths))))
+    fits = position + F.col("length") <= F.array_size("words")
+    is_first = (F.coalesce(position, F.lit(0)) == 0) & (F.col("length") == lengths[0])
+    marks = {"window_hash": F.when(fits, F.col("window_hash")), "is_first": is_first}
+    return windows.where(fits | is_first).withColumns(marks)
 
 
 def window_words() -> Column:
@@ -74,6 +84,32 @@ def window_words() -> Column:
     return F.slice("words", F.col("position") + 1, F.col("length"))
 
 
+def screen_texts(docs: DataFrame, lengths: Iterable[int], wanted: DataFrame, member: Column) -> DataFrame:
+    """Split each text once, to count its words and to find the windows that may be among the ``wanted`` ones.
+
+    ``member`` is derived from ``window_hash``, and its values in ``wanted`` are broadcast as a set.
+    Each window in that set gives a row with its ``row_key``, ``position`` and words, as ``window``.
+    Exactly one row per input row has ``n_words``; its ``window`` may be null.
+    """
+    # The count is the size of the same list of matches, which Spark evaluates once.
+    n_words = count_words(lower_ascii(whole_text()), PLAIN_WORD)
+    texts = docs.select(row_key(), plain_words(whole_text()).alias("words"), n_words.alias("n_words"))
+    hash_set = F.broadcast(wanted.select(member.alias("member")).distinct())
+    windows = word_windows(texts, lengths).join(hash_set, member == F.col("member"), "left")
+    is_first, is_member = F.col("is_first"), F.col("member").isNotNull()
+    return windows.where(is_first | is_member).select(
+        "row_key",
+        F.when(is_first, F.col("n_words")).alias("n_words"),
+        "position",
+        F.when(is_member, window_words()).alias("window"),
+    )
+
+
+def word_counts(screened: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``row_key`` and ``n_words`` of each row that went into :func:`screen_texts`."""
+    return screened.where(F.col("n_words").isNotNull()).select("row_key.doc_id", "row_key", "n_words")
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside the input's columns under neutral names that clash with nothing."""
     neutral = [f"input_{index}" for index in range(len(docs.columns))]

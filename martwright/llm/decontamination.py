@@ -11,16 +11,16 @@ from martwright.llm.columns import (
     PLAIN_WORD,
     SEPARATORS,
     bring_back,
-    count_words,
     find_words,
     let,
     or_empty,
     plain_words,
     row_key,
+    screen_texts,
     set_aside,
     whole_text,
     window_words,
-    word_windows,
+    word_counts,
 )
 from martwright.operators.joins import enrich
 from martwright.session import spool
@@ -43,8 +43,9 @@ def find_contamination(
     Texts without words, on either side, take part in no hit. An item without an id hits words
     but is not listed. Repeated items count once, and repeated rows are each answered alike.
     """
-    counted = docs.select("doc_id", row_key(), count_words(whole_text(), PLAIN_WORD).alias("n_words"))
-    return enrich(counted, _hits(docs, benchmark, window, max_hashes), ["row_key"]).select(
+    windows = spool(_benchmark_windows(benchmark, window))
+    screened = spool(_screen(docs, windows, window, max_hashes))
+    return enrich(word_counts(screened), _hits(_suspects(screened), windows), ["row_key"]).select(
         "doc_id", "n_words", or_empty("hit_words").alias("hit_words"), or_empty("item_ids").alias("item_ids")
     )
 
@@ -63,7 +64,9 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove either documents or spans, not {remove!r}")
-    hits = spool(_hits(docs, benchmark, window, max_hashes).select("row_key", "hit_words"))
+    windows = spool(_benchmark_windows(benchmark, window))
+    suspects = spool(_suspects(_screen(docs, windows, window, max_hashes)))
+    hits = spool(_hits(suspects, windows).select("row_key", "hit_words"))
     keyed = set_aside(docs, row_key=row_key(), text=F.col("text"))
     if remove == "documents":
         return bring_back(enrich(keyed, hits.select("row_key"), ["row_key"], "left_anti"), docs)
@@ -72,16 +75,20 @@ def decontaminate(
     return bring_back(enrich(keyed, hits, ["row_key"]), docs, text=cleaned)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_hashes: int) -> DataFrame:
-    """``hit_words`` and ``item_ids`` for each ``row_key`` that has any."""
-    windows = spool(_benchmark_windows(benchmark, window))
+def _screen(docs: DataFrame, windows: DataFrame, window: int, max_hashes: int) -> DataFrame:
+    """The texts' word counts, and the ``wording`` of each place that the set of hashes lets through."""
     window_count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
     member = F.col("window_hash") if window_count <= max_hashes else F.pmod("window_hash", F.lit(max_hashes))
-    hash_set = F.broadcast(windows.select(member.alias("member")).distinct())
+    screened = screen_texts(docs, lengths or [window], windows, member)
+    return screened.select("row_key", "n_words", "position", F.array_join("window", " ").alias("wording"))
 
-    texts = docs.select(row_key(), plain_words(whole_text()).alias("words"))
-    passed = word_windows(texts, lengths or [window]).join(hash_set, member == F.col("member"), "left_semi")
-    suspects = spool(passed.select("row_key", "position", F.array_join(window_words(), " ").alias("wording")))
+
+def _suspects(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("wording").isNotNull()).drop("n_words")
+
+
+def _hits(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """``hit_words`` and ``item_ids`` for each ``row_key`` that has any."""
     verified = enrich(suspects, windows.drop("window_hash"), ["wording"], "inner", probe=suspects)
 
     def union_of(arrays: Column) -> Column:

@@ -7,9 +7,10 @@ import random
 import pytest
 
 from martwright.llm.decontamination import MAX_HASHES, decontaminate, find_contamination
+from martwright.llm.tables import read_table
 from martwright.sources.literals import values
 from tests.llm import brute_force
-from tests.llm.corpora import NO_BROADCASTS, ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpora import NO_BROADCASTS, ODD_TEXTS, documents, prose, with_clashes, write_corpus
 from tests.support import rows_of, settings
 
 
@@ -36,6 +37,22 @@ def test_hits_are_those_of_a_plain_scan(spark, max_hashes):
     assert found == [(doc_id, len(brute_force.plain_words(text)), *hits[doc_id]) for doc_id, text in texts.items()]
 
 
+def test_one_pass_over_the_texts_answers_every_odd_and_repeated_row(spark, tmp_path):
+    rows = [(None, None), (None, "a b c"), (1, ""), (2, "a"), (3, "x a b"), (3, "x a b"), (3, "x y"), (4, "?")]
+    docs = read_table(spark, write_corpus(tmp_path, documents=rows), "documents")
+    found = find_contamination(docs, benchmark(spark, [(7, "a b"), (8, "a b c")]))
+    assert rows_of(found) == [
+        (None, 0, [], []),
+        (None, 3, [0, 1, 2], [7, 8]),
+        (1, 0, [], []),
+        (2, 1, [], []),
+        (3, 2, [], []),
+        *[(3, 3, [1, 2], [7])] * 2,
+        (4, 0, [], []),
+    ]
+    assert not set(found.inputFiles()) & set(docs.inputFiles())
+
+
 def test_documents_or_just_their_spans_are_removed(spark):
     rows = [(None, "- Keep É: the SECRET answer! And this."), (1, None)]
     rows += [(2, "clean"), (2, "clean"), (2, "secret-answer")]
