Shuffle each trip once in trip_fare_sequence

Symptom: trip_fare_sequence wrote and read 69 MB of shuffle for 0.03 GB of trips.
Evidence: all 1.6 million trips were shuffled twice, 25 MB to drop repeated rows and then 44 MB to group them by day.
Fix: copies share their day and place, so OrderedGroups.scan_distinct drops them in the window's own shuffle and sort. Large days are still cut into pieces, and a mass of copies of one row still collapses before the shuffle.
Effect: at 1 GB of input CPU 406 -> 399 s, shuffle 0.72 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 50 MB; at 6 GB of input CPU 1408 -> 1062 s, shuffle 4.30 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 447 -> 400 s, shuffle 0.72 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 50 MB.

@@ -134,9 +134,9 @@ def top_fares_per_day(spark: SparkSession, data_dir: str, count: int = 3) -> Dat
 
 def trip_fare_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's fare beside those of the trips before and after it that day, and the day's mean so far."""
-    trips = _dated_fares(spark, data_dir).withColumn("cents", hundredths("fare_amount")).drop("fare_amount").distinct()
+    trips = _dated_fares(spark, data_dir).withColumn("cents", hundredths("fare_amount")).drop("fare_amount")
     days = OrderedGroups.of_any_size(trips, ["pickup_date"], ["pickup_datetime", "trip_id"])
-    scanned = days.scan(
+    scanned = days.scan_distinct(
         before=previous("cents"), after=following("cents"), total=running_sum("cents"), fares=running_count("cents")
     )
     return scanned.rows.select(

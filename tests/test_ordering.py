@@ -15,7 +15,7 @@ from martwright.operators.keys import fill_keys, number_rows, sequence_codes
 from martwright.operators.ordered import OrderedGroups
 from martwright.operators.ranking import rank_within, top_k, top_n_per_group
 from martwright.sources.literals import values
-from tests.support import rows_of, settings
+from tests.support import counted_work, rows_of, settings
 
 NOON = datetime(2026, 3, 1, 12)
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -56,6 +56,39 @@ def test_scan_equals_a_loop_over_each_group(spark, tiny_pieces, is_cut):
     assert len(found) == len(records) and set(found) == expected
 
 
+@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "one group"])
+@pytest.mark.parametrize("is_cut", [False, True], ids=["whole", "cut"])
+def test_a_distinct_scan_equals_a_scan_of_the_distinct_rows(spark, tiny_pieces, is_cut, keys):
+    draw = random.Random(4)
+    times = [None, *[NOON + timedelta(microseconds=tick) for tick in range(300)]]
+    records = [(skewed_key(draw), time, draw.choice([None, number])) for number, time in enumerate(times)]
+    records += records[::3] + records[7:8] * 150
+    rows = values(spark, records, "key string, time timestamp_ntz, value int")
+    groups = (OrderedGroups.of_any_size if is_cut else OrderedGroups)(rows, keys, ["time"])
+    assert bool(groups.cuts) == is_cut
+    kinds = [ordered.previous, ordered.following, ordered.last_known, ordered.running_sum, ordered.running_count]
+    measures = {kind.__name__: kind("value") for kind in kinds}
+    expected = OrderedGroups(rows.distinct(), keys, ["time"]).scan(**measures)
+    assert rows_of(groups.scan_distinct(**measures).rows) == rows_of(expected.rows)
+
+
+def test_a_distinct_scan_keeps_rows_that_differ_only_in_a_value(spark):
+    rows = values(spark, [(1, 1, None), (1, 1, 5), (1, 1, 6)] * 2, "key int, time int, value int")
+    scanned = OrderedGroups(rows, ["key"], ["time"]).scan_distinct(total=ordered.running_sum("value"))
+    assert rows_of(scanned.rows, "value") == [(None,), (5,), (6,)]
+
+
+def test_a_distinct_scan_spreads_a_hot_group_and_shuffles_no_mass_of_copies(spark):
+    rows = spark.range(400_000).select(F.least("id", F.lit(299_999)).alias("id"))
+    rows = rows.withColumns({"key": F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")), "value": F.col("id") % 7})
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), counted_work(spark) as work:
+        scanned = OrderedGroups.of_any_size(rows, ["key"], ["id"]).scan_distinct(before=ordered.previous("value")).rows
+        per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("before").alias("rows"))
+        largest, total = per_task.agg(F.max("rows"), F.sum("rows")).first()
+    assert total == 199_999 and largest < total / 3
+    assert work["shuffled"] < 301_000
+
+
 def test_a_hot_group_is_spread_over_many_tasks(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")))
     with settings(spark, {**MANY_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):

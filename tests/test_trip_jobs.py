@@ -14,7 +14,7 @@ import pytest
 from martwright.plans.trips import analytics, duckdb_sql, layouts, maintenance, medallion, publication
 from martwright.plans.trips.fare_model import fare_model_check
 from martwright.plans.trips.model import read_trips
-from tests.support import assert_matches_sql, executed_plan, rows_of, sample_data, write_raw
+from tests.support import assert_matches_sql, counted_work, executed_plan, rows_of, sample_data, write_raw
 
 
 def test_bronze_is_raw_and_the_loss_in_silver_is_reported(spark, messy_data, warehouse):
@@ -152,3 +152,19 @@ def test_published_layers_are_found_by_name_in_another_session(spark, messy_data
     assert rows_of(other.table("raw.published_trips")) == rows_of(read_trips(spark, messy_data))
     served_trips = other.sql("SELECT sum(trip_count) FROM served.daily_revenue").first()[0]
     assert served_trips == other.table("clean.completed_trips").count()
+
+
+@pytest.mark.parametrize("busy_day_trips", [0, 1_000], ids=["even days", "one busy day"])
+def test_the_fare_sequence_shuffles_each_trip_once(spark, tmp_path, tiny_pieces, busy_day_trips):
+    start = datetime(2016, 1, 1)
+    times = [None, *[start + timedelta(hours=hour) for hour in range(2_000)]]
+    times += [start + timedelta(minutes=number // 2) for number in range(busy_day_trips)]
+    trips = [
+        {"trip_id": number, "pickup_datetime": time, "fare_amount": number / 4 if number % 5 else None}
+        for number, time in enumerate(times)
+    ]
+    trips += trips[::7]
+    data_dir = write_raw(tmp_path, taxi_trips=trips)
+    with counted_work(spark) as work:
+        assert_matches_sql(analytics.trip_fare_sequence(spark, data_dir), data_dir, duckdb_sql.TRIP_FARE_SEQUENCE)
+    assert work["shuffled"] < len(trips) + 50
