@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from martwright.llm.license_templates import KEY_PHRASES, Template
 from martwright.llm.licenses import scan_licenses
+from martwright.llm.tables import read_table
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents
-from tests.support import rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, write_corpus
+from tests.support import executed_plan, rows_of
 
 
 def test_exact_phrases_are_found_at_every_place(spark):
@@ -34,6 +36,21 @@ def test_exact_phrases_are_found_at_every_place(spark):
     assert found == sorted(expected, key=lambda row: (row[0] is not None, row))
 
 
+def test_odd_and_repeated_rows_are_split_without_character_ranges(spark, tmp_path):
+    rows = [(None, None), (None, "CC\x00BY"), (1, ""), (2, "cc"), (3, "x cc~by"), (3, "x cc~by"), (3, "cc\x80by")]
+    found = scan_licenses(read_table(spark, write_corpus(tmp_path, documents=rows), "documents"))
+    assert rows_of(found) == [
+        (None, 0, []),
+        (None, 2, [(0, 1, "cc-by", 1.0)]),
+        (1, 0, []),
+        (2, 1, []),
+        (3, 1, []),
+        *[(3, 3, [(1, 2, "cc-by", 1.0)])] * 2,
+    ]
+    classes = re.findall(r"\[\^.*?]", executed_plan(found))
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_edits_shift_the_diagonal_without_breaking_the_span(spark):
     words = [f"w{number}" for number in range(20)]
     texts = {
